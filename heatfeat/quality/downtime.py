@@ -37,6 +37,7 @@ def daily_downtime(shop: Shop) -> DataFrame:
         *(F.col("last_day") + 1, F.lit(-1), F.lit(None)),
     )
     calendar = Window.partitionBy("cause").orderBy("day")
+    lost = F.expr(f"operations * {SECONDS_PER_DAY} - IF(shop_day = day, unused, 0)")
     return (
         stoppages.select("cause", events.alias("day", "opened", "unused"))
         .groupBy("cause", "day")
@@ -45,10 +46,6 @@ def daily_downtime(shop: Shop) -> DataFrame:
             {"operations": F.sum("opened").over(calendar), "next_day": F.lead("day").over(calendar)}
         )
         .where("operations > 0")
-        .selectExpr(
-            "explode(sequence(day, next_day - 1)) AS shop_day",
-            "cause",
-            "operations",
-            f"double(operations * {SECONDS_PER_DAY} - unused) AS lost_seconds",
-        )
+        .withColumn("shop_day", F.expr("explode(sequence(day, next_day - 1))"))
+        .select("shop_day", "cause", "operations", lost.cast("double").alias("lost_seconds"))
     )

@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from heatfeat.concurrency import run_each
 from heatfeat.operators.frames import small_frame, union_all
-from heatfeat.schemas import DECLARED_TABLES, REJECTED_LINES, check_columns, tables_of
+from heatfeat.schemas import (
+    DECLARED_TABLES,
+    REJECTED_LINES,
+    DeclaredTable,
+    check_columns,
+    tables_of,
+)
 from heatfeat.shop import Shop
 from heatfeat.sources.storage import SharedPath, work_folder
 
