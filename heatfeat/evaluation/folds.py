@@ -1,22 +1,33 @@
 """Dividing heats between fitting and judging. All rows of a heat always stay together."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatfeat.operators.running import with_row_number
+from heatfeat.operators.frames import small_frame
 
 FOLDS = 5
 SEED = 42
 
+# Heats are shuffled into this many piles, each of which one task can sort.
+PILES = 4_096
+
 
 def assign_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Shuffle the distinct heats and deal them into folds whose sizes differ by one at most.
 
-    The shuffle is a sort by a seeded hash, so it depends on the set of heats and nothing else.
+    The shuffle goes by a seeded hash, so it depends on the set of heats and nothing else. Piles are
+    dealt side by side, each starting at the fold where the piles before it will have left off.
     """
-    shuffled = rows.select("nplv").distinct().withColumn("lot", F.xxhash64(F.lit(seed), "nplv"))
-    dealt = with_row_number(shuffled, [], ["lot", "nplv"])
-    return dealt.select("nplv", ((F.col("row_no") - 1) % folds).cast("int").alias("fold"))
+    lot = F.xxhash64(F.lit(seed), "nplv")
+    heats = rows.select("nplv").distinct().withColumn("pile", F.pmod(lot, F.lit(PILES)))
+    sizes = dict(sorted(heats.groupBy("pile").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    piles = small_frame(rows.sparkSession, starts, "pile bigint, dealt_before bigint")
+    place = F.row_number().over(Window.partitionBy("pile").orderBy(lot, "nplv")) - 1
+    fold = ((F.col("dealt_before") + place) % folds).cast("int")
+    return heats.join(F.broadcast(piles), "pile").select("nplv", fold.alias("fold"))
 
 
 def fold_by_number(folds: int = FOLDS) -> Column:

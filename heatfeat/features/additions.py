@@ -3,17 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.functions.statistics import (
-    WEIGHT,
-    sample_std,
-    weighted_count,
-    weighted_mean,
-    weighted_std,
-    weighted_sum,
-)
+from heatfeat.functions.statistics import PLAIN, WEIGHT, Statistics
+from heatfeat.operators.frames import leading
+from heatfeat.operators.intervals import flatten
 from heatfeat.operators.running import with_row_number
-from heatfeat.schemas import HEAT
-from heatfeat.shop import Shop
+from heatfeat.schemas import HEAT, HEAT_KEY
+from heatfeat.shop import Shop, hot_heats_apart
 
 # The bulk materials that get features of their own: feature prefix and exact name in the log.
 MATERIALS = {
@@ -30,28 +25,27 @@ def addition_features(shop: Shop) -> DataFrame:
     A drop counts once for each heat record that ends after it, and an undefined statistic is 0.
     Of drops at the same time, the smallest name is first and the largest last.
     """
-    drop = F.struct("dat_otd", "nmsyp")
-    return (
-        shop.before_each_end("sip")
-        .groupBy(*HEAT)
-        .agg(
-            *[column for prefix in MATERIALS for column in _material_columns(prefix)],
-            F.min(drop)["nmsyp"].alias("first_sip"),
-            F.max(drop)["nmsyp"].alias("last_sip"),
-        )
+    drops = shop.counted_within("sip", shop.cutoffs)
+    stats = Statistics.of(drops)
+    features = drops.groupBy(*HEAT_KEY).agg(
+        *[column for prefix in MATERIALS for column in _material_columns(prefix, stats)],
+        F.expr("min(struct(dat_otd, nmsyp)).nmsyp AS first_sip"),
+        F.expr("max(struct(dat_otd, nmsyp)).nmsyp AS last_sip"),
     )
+    return leading(features, *HEAT)
 
 
-def _material_columns(prefix: str) -> list[Column]:
+def _material_columns(prefix: str, stats: Statistics) -> list[Column]:
     kilograms = f"IF(nmsyp = '{MATERIALS[prefix]}', vssyp, NULL)"
     return [
-        weighted_count(kilograms).alias(f"{prefix}_cnt"),
-        weighted_sum(kilograms).alias(f"{prefix}_sum"),
-        F.zeroifnull(weighted_mean(kilograms)).alias(f"{prefix}_avg"),
-        F.zeroifnull(weighted_std(kilograms)).alias(f"{prefix}_std"),
+        stats.count(kilograms).alias(f"{prefix}_cnt"),
+        stats.sum(kilograms).alias(f"{prefix}_sum"),
+        F.zeroifnull(stats.mean(kilograms)).alias(f"{prefix}_avg"),
+        F.zeroifnull(stats.std(kilograms)).alias(f"{prefix}_std"),
     ]
 
 
+@hot_heats_apart("sip")
 def numbered_additions(shop: Shop) -> DataFrame:
     """Each heat's drops, numbered from the first and from the last.
 
@@ -60,7 +54,7 @@ def numbered_additions(shop: Shop) -> DataFrame:
     """
     numbered = with_row_number(
         shop.paired_with_ends("sip").drop("heat_end"),
-        HEAT,
+        HEAT_KEY,
         ["dat_otd", "nmsyp", "vssyp", "vdsyp"],
         shop.hot_heats("sip"),
     )
@@ -84,8 +78,8 @@ def material_statistics(shop: Shop) -> DataFrame:
         .agg(
             F.count("*").alias("drops"),
             F.sum("vssyp").alias("sum_weight"),
-            F.avg("vssyp").alias("avg_weight"),
-            F.zeroifnull(sample_std("vssyp")).alias("std_weight"),
+            PLAIN.mean("vssyp").alias("avg_weight"),
+            F.zeroifnull(PLAIN.std("vssyp")).alias("std_weight"),
             F.when(has_shape, F.round(F.skewness("vssyp"), 8)).alias("skew_weight"),
         )
     )
@@ -100,7 +94,7 @@ def additions_by_blow_phase(shop: Shop) -> DataFrame:
     blowing_period = shop.blows.rows.groupBy(*HEAT).agg(
         F.min("since").alias("first_start"), F.max("until").alias("last_end")
     )
-    drops = shop.blows.flatten().match(shop.before_end("sip"), "dat_otd", "left", hot)
+    drops = flatten(shop.blows).match(shop.before_end("sip"), "dat_otd", "left", hot)
     phase = (
         F.when(F.col("first_start").isNull(), "no_blow")
         .when(F.col(WEIGHT).isNotNull(), "during")

@@ -1,13 +1,15 @@
 """The off-gas during the oxygen blow, when the carbon burns off."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.features.gas import GAS_CHANNELS
-from heatfeat.functions.statistics import WEIGHT, weighted_mean, weighted_std
+from heatfeat.functions.statistics import WEIGHT, Statistics
 from heatfeat.operators.percentiles import percentile, rank_values
-from heatfeat.schemas import HEAT
-from heatfeat.shop import BLOW, Shop
+from heatfeat.schemas import HEAT, HEAT_KEY
+from heatfeat.shop import BLOW, Shop, hot_heats_apart
 
 PROFILE_SLICES = 10
 
@@ -15,27 +17,25 @@ PROFILE_SLICES = 10
 SKETCH_ACCURACY = 1_000
 
 
+@hot_heats_apart("gas")
 def blow_samples(shop: Shop) -> DataFrame:
-    """The gas samples taken during a blow and before the heat's end.
+    """The gas samples taken during a blow and before the heat's end, repeated or weighted.
 
-    A sample's ``weight`` is the number of blows that contain it, times the number of heat records
-    that end after it. Both are worked out on the intervals, so the samples are joined only once.
+    A sample counts once for each pair of a blow that contains it and a record that ends after it.
     """
-    return shop.within("gas", shop.blows.flatten(shop.cutoffs))
+    return shop.counted_within("gas", shop.blows, shop.cutoffs)
 
 
+@hot_heats_apart("gas")
 def blow_temperatures(shop: Shop) -> DataFrame:
     """Per heat with blow samples: mean, spread, minimum and exact percentiles of temperature."""
-    return (
-        rank_values(blow_samples(shop), HEAT, "t", shop.hot_heats("gas"))
-        .groupBy(*HEAT)
-        .agg(
-            weighted_mean("t").alias("avg_t_produvka"),
-            weighted_std("t").alias("std_t_produvka"),
-            F.min("t").alias("min_t_produvka"),
-            percentile("t", 0.1).alias("percentile_10_produvka"),
-            percentile("t", 0.9).alias("percentile_90_produvka"),
-        )
+    return _describe(shop, blow_samples(shop), "t").selectExpr(
+        *HEAT,
+        "avg_value AS avg_t_produvka",
+        "std_value AS std_t_produvka",
+        "min_value AS min_t_produvka",
+        "p10 AS percentile_10_produvka",
+        "p90 AS percentile_90_produvka",
     )
 
 
@@ -44,29 +44,38 @@ def blow_temperature_features(shop: Shop) -> DataFrame:
     return shop.heats_seen_before_end("gas").join(blow_temperatures(shop), list(HEAT), "left")
 
 
+@hot_heats_apart("gas")
 def blow_gas_composition(shop: Shop) -> DataFrame:
     """The statistics of :func:`blow_temperatures` for every gas channel, one row each."""
-    values = blow_samples(shop).unpivot([*HEAT, WEIGHT], list(GAS_CHANNELS), "channel", "value")
-    series = [*HEAT, "channel"]
-    return (
-        rank_values(values, series, "value", shop.hot_heats("gas"))
-        .groupBy(*series)
-        .agg(
-            F.sum(WEIGHT).alias("samples"),
-            weighted_mean("value").alias("avg_value"),
-            weighted_std("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            percentile("value", 0.1).alias("p10"),
-            percentile("value", 0.9).alias("p90"),
-        )
+    one_by_one = F.posexplode(F.array(*GAS_CHANNELS)).alias("channel", "value")
+    values = shop.hot_heats("gas").gather(blow_samples(shop)).select("*", one_by_one)
+    described = _describe(shop, values, "value", by=["channel"])
+    return described.withColumn("channel", F.lit(list(GAS_CHANNELS))[F.col("channel")])
+
+
+def _describe(shop: Shop, samples: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    ranked = rank_values(samples, [*HEAT_KEY, *by], value, shop.hot_heats("gas"))
+    stats = Statistics.of(ranked)
+    return ranked.groupBy(*HEAT, *by).agg(
+        stats.count().alias("samples"),
+        stats.mean(value).alias("avg_value"),
+        stats.std(value).alias("std_value"),
+        F.min(value).alias("min_value"),
+        percentile(value, 0.1).alias("p10"),
+        percentile(value, 0.9).alias("p90"),
     )
 
 
 def approx_blow_percentiles(shop: Shop) -> DataFrame:
-    """Per heat: the 10th and 90th percentile of blow temperature, from a mergeable sketch."""
-    observations = blow_samples(shop).select(*HEAT, "t", F.explode(F.sequence(F.lit(1), WEIGHT)))
+    """Per heat: the 10th and 90th percentile of blow temperature, from a mergeable sketch.
+
+    The sketch takes no weights. Samples that count too often to be repeated are ranked instead.
+    """
+    samples = blow_samples(shop)
+    if WEIGHT in samples.columns:
+        return _describe(shop, samples, "t").select(*HEAT, "samples", "p10", "p90")
     estimates = F.percentile_approx("t", [0.1, 0.9], SKETCH_ACCURACY)
-    return observations.groupBy(*HEAT).agg(
+    return samples.groupBy(*HEAT).agg(
         F.count("*").alias("samples"), estimates[0].alias("p10"), estimates[1].alias("p90")
     )
 

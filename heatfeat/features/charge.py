@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.operators.skew import many_to_many_left_join
-from heatfeat.schemas import HEAT
+from heatfeat.operators.skew import many_to_many_join
+from heatfeat.schemas import HEAT, HEAT_KEY
 from heatfeat.shop import Shop
 
 
@@ -13,8 +13,8 @@ def static_features(shop: Shop) -> DataFrame:
 
     Repeated keys multiply the rows. A heat without a record or analysis stays, with nulls.
     """
-    recorded = many_to_many_left_join(shop.targets.select(*HEAT), shop["plavki"], HEAT)
-    return many_to_many_left_join(recorded, shop["chugun"], HEAT)
+    recorded = many_to_many_join(shop.targets.select(*HEAT), shop["plavki"], HEAT_KEY, "left")
+    return many_to_many_join(recorded, shop["chugun"], HEAT_KEY, "left")
 
 
 def scrap_features(shop: Shop) -> DataFrame:

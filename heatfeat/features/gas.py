@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.functions.durations import TICK
-from heatfeat.functions.statistics import WEIGHT, weighted_mean, weighted_std
-from heatfeat.operators.intervals import Intervals
-from heatfeat.schemas import HEAT
-from heatfeat.shop import Shop
+from heatfeat.functions.statistics import Statistics
+from heatfeat.operators.intervals import count_within
+from heatfeat.schemas import HEAT, HEAT_KEY
+from heatfeat.shop import Shop, hot_heats_apart
 
 # The channels that describe the gas itself: flow, temperature and six contents.
 GAS_CHANNELS = ("v", "t", "ar", "co", "co2", "h2", "o2", "n2")
@@ -21,13 +20,15 @@ def gas_features(shop: Shop) -> DataFrame:
 
     A sample counts once for each heat record that ends after it.
     """
-    statistics = {"min": F.min, "max": F.max, "avg": weighted_mean, "srd": weighted_std}
+    samples = shop.counted_within("gas", shop.cutoffs)
+    stats = Statistics.of(samples)
+    statistics = {"min": F.min, "max": F.max, "avg": stats.mean, "srd": stats.std}
     columns = [
         statistic(channel).alias(f"{prefix}_{channel}")
         for channel in GAS_CHANNELS
         for prefix, statistic in statistics.items()
     ]
-    return shop.before_each_end("gas").groupBy(*HEAT).agg(*columns)
+    return samples.groupBy(*HEAT).agg(*columns)
 
 
 def gas_features_before_end(shop: Shop, lead_minutes: tuple[int, ...] = LEAD_MINUTES) -> DataFrame:
@@ -44,7 +45,7 @@ def gas_features_before_end(shop: Shop, lead_minutes: tuple[int, ...] = LEAD_MIN
     )
     bands = (
         shop.before_end("gas")
-        .groupBy(*HEAT, longest_lead.alias("longest_lead"))
+        .groupBy(*HEAT_KEY, longest_lead.alias("longest_lead"))
         .agg(
             F.count("*").alias("samples"),
             F.sum("t").alias("sum_t"),
@@ -70,26 +71,22 @@ def gas_features_before_end(shop: Shop, lead_minutes: tuple[int, ...] = LEAD_MIN
 
 def gas_operation_join(shop: Shop) -> DataFrame:
     """Every sample with each operation of its heat that was running, or once with nulls."""
-    described = ["nop", "vr_nach", "vr_kon"]
-    operations = Intervals.of(shop["chronom"], HEAT, "vr_nach", "vr_kon", keep=described)
-    return shop.within("gas", operations, "left").select(*HEAT, "gas_time", "t", "co", *described)
+    tagged = shop.within("gas", shop.operations, "left")
+    return tagged.select(*HEAT, "gas_time", "t", "co", "nop", "vr_nach", "vr_kon")
 
 
+@hot_heats_apart("gas")
 def gas_by_operation(shop: Shop) -> DataFrame:
     """Per heat and operation name: the gas sampled while it ran, before the heat's end.
 
     Where operations of one name overlap, a sample counts for each of them.
     """
-    logged = shop.join("chronom", shop.heat_ends).dropna(subset=["vr_kon", "heat_end"])
-    last_instant = f"least(vr_kon, heat_end - {TICK})"
-    operations = Intervals.of(logged, HEAT, "vr_nach", last_instant, keep=["nop"])
-    return (
-        shop.within("gas", operations.flatten(by=["nop"]))
-        .groupBy(*HEAT, "nop")
-        .agg(
-            F.sum(WEIGHT).alias("samples"),
-            weighted_mean("t").alias("avg_t"),
-            weighted_std("t").alias("std_t"),
-            *[weighted_mean(channel).alias(f"avg_{channel}") for channel in ("co", "co2", "o2")],
-        )
+    hot = shop.hot_heats("gas")
+    samples = count_within(shop.before_end("gas"), "gas_time", [shop.operations], ["nop"], hot)
+    stats = Statistics.of(samples)
+    return samples.groupBy(*HEAT, "nop").agg(
+        stats.count().alias("samples"),
+        stats.mean("t").alias("avg_t"),
+        stats.std("t").alias("std_t"),
+        *[stats.mean(channel).alias(f"avg_{channel}") for channel in ("co", "co2", "o2")],
     )

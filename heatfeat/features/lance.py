@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.functions.durations import exact_seconds
-from heatfeat.functions.statistics import sample_std
+from heatfeat.functions.statistics import PLAIN
 from heatfeat.operators.asof import asof_join
 from heatfeat.operators.running import with_running
-from heatfeat.schemas import HEAT
-from heatfeat.shop import Shop
+from heatfeat.schemas import HEAT, HEAT_KEY
+from heatfeat.shop import Shop, hot_heats_apart
 
 # How long a lance reading is trusted when no newer one follows.
 READING_LIFETIME = timedelta(seconds=60)
@@ -18,10 +18,10 @@ READING_LIFETIME = timedelta(seconds=60)
 
 def lance_features(shop: Shop) -> DataFrame:
     """Per heat: flow and lance height over the readings with oxygen flowing, before its end."""
-    statistics = {"min": F.min, "max": F.max, "avg": F.avg, "std": sample_std}
+    statistics = {"min": F.min, "max": F.max, "avg": PLAIN.mean, "std": PLAIN.std}
     return (
-        shop.before_end("produv")
-        .where("ras > 0")
+        shop.replacing("produv", shop["produv"].where("ras > 0"))
+        .before_end("produv")
         .groupBy(*HEAT)
         .agg(
             F.count("*").alias("readings"),
@@ -36,18 +36,20 @@ def lance_features(shop: Shop) -> DataFrame:
     )
 
 
+@hot_heats_apart("produv")
 def oxygen_blown(shop: Shop) -> DataFrame:
     """Per heat: the oxygen blown and the seconds spent blowing, before its end.
 
     Rows at one instant form one reading with their mean flow. A reading holds until the next one,
     for its lifetime at most; the last one holds for no time.
     """
+    hot = shop.hot_heats("produv")
     readings = (
-        shop.before_end("produv")
+        hot.gather(shop.before_end("produv"))
         .groupBy(*HEAT, "sec")
         .agg(F.struct("sec", F.avg("ras").alias("ras")).alias("reading"))
     )
-    steps = with_running(readings, HEAT, ["sec"], maxima=["reading"], hot=shop.hot_heats("produv"))
+    steps = with_running(readings, HEAT_KEY, ["sec"], maxima=["reading"], hot=hot)
     flow = F.col("reading_before.ras")
     gap = exact_seconds("reading_before.sec", "sec").cast("double")
     held = F.least(gap, F.lit(READING_LIFETIME.total_seconds()))
@@ -63,7 +65,7 @@ def gas_with_lance_state(shop: Shop) -> DataFrame:
     return asof_join(
         shop["gas"].select(*HEAT, "gas_time", "t", "co"),
         shop["produv"].select(*HEAT, "sec", "ras", "pol"),
-        HEAT,
+        HEAT_KEY,
         point_time="gas_time",
         reading_time="sec",
         tolerance=READING_LIFETIME,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.functions.durations import clock_parts, whole_minutes, whole_seconds
-from heatfeat.functions.statistics import weighted_sum
+from heatfeat.functions.statistics import Statistics
 from heatfeat.schemas import HEAT
 from heatfeat.shop import Shop
 
@@ -32,15 +32,16 @@ def operation_features(shop: Shop) -> DataFrame:
     An operation counts once for each target row of its heat and each heat record that ends after
     it. Durations are cut to their unit before they are added up, and a sum of nothing is 0.
     """
-    operations = shop.before_each_end("chronom").withColumns(
+    operations = shop.counted_within("chronom", shop.cutoffs).withColumns(
         {"minutes": whole_minutes(*_SPAN), "seconds": whole_seconds(*_SPAN), "entries": F.lit(1)}
     )
     amounts = {"sum_o2": "o2"} | {
         feature: f"IF(nop LIKE '{pattern}', {unit}, NULL)"
         for feature, (unit, pattern) in OPERATION_FEATURES.items()
     }
+    stats = Statistics.of(operations)
     totals = operations.groupBy(*HEAT).agg(
-        *[weighted_sum(amount).alias(feature) for feature, amount in amounts.items()]
+        *[stats.sum(amount).alias(feature) for feature, amount in amounts.items()]
     )
     listings = shop.targets.groupBy(*HEAT).agg(F.count("*").alias("target_rows"))
     return totals.join(listings, list(HEAT)).selectExpr(

@@ -22,6 +22,11 @@ _MINUTES = f"({_MICROSECONDS} // 60000000)"
 _SECONDS = f"round_even({_MICROSECONDS} / 1e6, 0)::BIGINT"
 
 
+def mean(value: str) -> str:
+    """The mean, free of rounding dust where all values are equal."""
+    return f"least(greatest(avg({value}), min({value})), max({value}))"
+
+
 def deviation(value: str) -> str:
     """The sample standard deviation, free of rounding dust where all values are equal."""
     return f"stddev_samp({value}) * sign(max({value}) - min({value}))"
@@ -182,7 +187,7 @@ WHERE gas_time < plavka_vr_kon
 """
 
 _CHANNEL_SUMMARIES = ", ".join(
-    f"min({x}) AS min_{x}, max({x}) AS max_{x}, avg({x}) AS avg_{x}, {deviation(x)} AS srd_{x}"
+    f"min({x}) AS min_{x}, max({x}) AS max_{x}, {mean(x)} AS avg_{x}, {deviation(x)} AS srd_{x}"
     for x in _CHANNELS
 )
 
@@ -329,7 +334,7 @@ _EXTRACTORS = {
 }
 
 _EXTRACTED_COLUMNS = " UNION ALL ".join(
-    f"SELECT column_name, column_type, '{name}' AS extractor, {place} AS place FROM (DESCRIBE {sql})"
+    f"SELECT *, '{name}' AS extractor, {place} AS place FROM (DESCRIBE {sql})"
     for place, (name, sql) in enumerate(_EXTRACTORS.items())
 )
 

@@ -6,30 +6,27 @@ stored table therefore tells by itself which columns a model takes, and in which
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from heatfeat.concurrency import run_each
 from heatfeat.features.additions import addition_features
 from heatfeat.features.blow import blow_temperatures
 from heatfeat.features.charge import static_features
 from heatfeat.features.gas import gas_features
 from heatfeat.features.operations import operation_features
 from heatfeat.features.targets import kept_targets
-from heatfeat.operators.frames import small_frame
+from heatfeat.operators.frames import leading, small_frame
 from heatfeat.operators.skew import HotKeys
-from heatfeat.schemas import EXCLUDED_HEATS, HEAT, LABELS
-from heatfeat.shop import Shop
+from heatfeat.schemas import EXCLUDED_HEATS, HEAT, HEAT_KEY, LABELS
+from heatfeat.shop import Job, Shop
 
 log = logging.getLogger(__name__)
 
-Extractor = Callable[[Shop], DataFrame]
-
 # The extractors that summarise a log into one row per heat, in the order of their columns.
-LOG_EXTRACTORS: Mapping[str, Extractor] = {
+LOG_EXTRACTORS: Mapping[str, Job] = {
     "operation_features": operation_features,
     "addition_features": addition_features,
     "gas_features": gas_features,
@@ -66,7 +63,7 @@ class Feature:
 
 def assemble(
     shop: Shop,
-    extractors: Mapping[str, Extractor] = LOG_EXTRACTORS,
+    extractors: Mapping[str, Job] = LOG_EXTRACTORS,
     excluded_heats: Sequence[int] = EXCLUDED_HEATS,
 ) -> DataFrame:
     """The kept target rows of all the shop's modes, with their static and extracted features.
@@ -75,21 +72,20 @@ def assemble(
     nothing on a heat, all its columns are null, counts included: no log is not an empty log.
     """
     jobs = {"static_features": static_features, **extractors}
-    static, *summaries = run_each(shop.spark, lambda name: _tagged(jobs[name](shop), name), jobs)
+    static, *summaries = [_tagged(job(shop), name) for name, job in jobs.items()]
     _refuse_clashing_names([static, *summaries])
 
-    hot = HotKeys(static, HEAT)
+    hot = HotKeys(static, HEAT_KEY)
     table = hot.join(static, kept_targets(shop, excluded_heats))
     for summary in summaries:
         table = hot.join(table, summary, "left")
-    leading = [*HEAT, *LABELS]
-    return table.select(*leading, *[name for name in table.columns if name not in leading])
+    return leading(table, *HEAT, *LABELS)
 
 
 def feature_table(
     shop: Shop,
     mode: str,
-    extractors: Mapping[str, Extractor] = LOG_EXTRACTORS,
+    extractors: Mapping[str, Job] = LOG_EXTRACTORS,
     excluded_heats: Sequence[int] = EXCLUDED_HEATS,
 ) -> DataFrame:
     """The table to train on or to score: ``nplv``, the labels, three times and 84 features."""

@@ -3,10 +3,9 @@
 Spark's CSV reader and its casts forgive too much for a loader that must tell the sender what is
 wrong: they mend broken quotes, take ``NaN``, ``1d`` or a bare date as values, and know one null
 word only. These expressions give null for anything that is not strictly valid.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Each function takes a SQL expression and returns one.
+"""
 
 from heatfeat.schemas import NUMBER, TEXT, TIME, WHOLE
 
@@ -15,67 +14,62 @@ _NULL_WORD = r"(?i)^ *+(na|n/a|none|null|\.)? *\z"
 
 # Possessive quantifiers keep the matching linear and off the stack for lines of any length.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
-_DECIMAL = r"^([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
-_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
+_DECIMAL = r"^ *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
+_TIMESTAMP = r"^ *+(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})? *\z"
+
+# Nearly all numbers look like this, and for these Spark's own casts are strict enough.
+_PLAIN_DECIMAL = r"^[-0-9.]{1,99}\z"
+_PLAIN_DIGITS = r"^\d++\z"
 
 _BIGINT_DIGITS = 19
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """A line's fields without their quotes, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, _unquote)
-    )
+    quoted = f"regexp_extract_all({line} || ',', r'({_FIELD}),')"
+    inner = """replace(substr(it, 2, length(it) - 2), '""', '"')"""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'{_LINE}'
+        THEN transform({quoted}, it -> IF(startswith(it, '"'), {inner}, it)) END"""
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def is_null_word(field: Column) -> Column:
+def is_null_word(field: str) -> str:
     """Whether a field says that it has no value."""
-    return field.rlike(_NULL_WORD)
+    return f"({field} RLIKE r'{_NULL_WORD}')"
 
 
-def _text(field: Column) -> Column:
-    return F.when(~is_null_word(field), field)
+def _text(field: str) -> str:
+    return f"IF({is_null_word(field)}, NULL, {field})"
 
 
-def _number(field: Column) -> Column:
-    text = F.trim(field)
-    number = text.try_cast(NUMBER)
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+def _number(field: str) -> str:
+    number = f"try_cast({field} AS DOUBLE)"
+    is_finite_decimal = f"{field} RLIKE r'{_DECIMAL}' AND abs({number}) < double('inf')"
+    return f"IF({field} RLIKE r'{_PLAIN_DECIMAL}' OR {is_finite_decimal}, {number}, NULL)"
 
 
-def _timestamp(field: Column) -> Column:
-    text = F.trim(field)
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast(TIME))
+def _timestamp(field: str) -> str:
+    return f"IF({field} RLIKE r'{_TIMESTAMP}', try_cast({field} AS TIMESTAMP_NTZ), NULL)"
 
 
-def _whole_number(field: Column) -> Column:
-    """Accept ``7.0`` and ``1.5e1`` too, working on digits because doubles round large keys."""
-    text = F.trim(field)
-    sign, units, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(units, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast(WHOLE)
-    zeros = shift + F.length(units) - F.length(digits)
-    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
-    return (
-        F.when(text.rlike(r"^\d++\z"), text)
-        .when(~text.rlike(_DECIMAL), None)
-        .when(digits == "", "0")
-        .when(zeros.between(0, _BIGINT_DIGITS), written_out)
-        .try_cast(WHOLE)
+def _whole_number(field: str) -> str:
+    """Accept ``7.0`` and ``1.5e1`` too, working on digits because doubles blur large keys."""
+    sign, units, fraction, exponent = (
+        f"regexp_extract({field}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4)
     )
-
-
-# For each type's name, how to read a field: null if it is a null word or not valid for the type.
-READERS = {
-    TEXT.simpleString(): _text,
-    NUMBER.simpleString(): _number,
-    WHOLE.simpleString(): _whole_number,
-    TIME.simpleString(): _timestamp,
-}
+    digits = f"trim(TRAILING '0' FROM {units} || {fraction})"
+    shift = f"IF({exponent} = '', 0L, try_cast({exponent} AS INT))"
+    zeros = f"({shift} + length({units}) - length({digits}))"
+    return f"""try_cast(CASE
+        WHEN {field} RLIKE r'{_PLAIN_DIGITS}' THEN {field}
+        WHEN {field} NOT RLIKE r'{_DECIMAL}' THEN NULL
+        WHEN {digits} = '' THEN '0'
+        WHEN {zeros} >= 0 AND {zeros} <= {_BIGINT_DIGITS}
+        THEN {sign} || {digits} || repeat('0', int({zeros})) END AS BIGINT)"""
+
+
+# How to read a field as each type: null if it is a null word or not valid for the type.
+READERS = {TEXT: _text, NUMBER: _number, WHOLE: _whole_number, TIME: _timestamp}

@@ -1,4 +1,4 @@
-"""Aggregates over rows that stand for several observations each.
+"""Aggregates that are exact for a frozen sensor, over plain or weighted rows.
 
 Repeated heat records and overlapping operations make one log row count many times. Carrying that
 count as a ``weight`` column gives the same statistics as repeating the row, without the extra rows.
@@ -7,64 +7,76 @@ All of these are built from Spark's own aggregates, so they combine map-side and
 ``value`` is a column name or a SQL expression; rows where it is null are skipped.
 """
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WEIGHT = "weight"
 
 
-def _observations(value: str) -> str:
-    return f"sum(IF({value} IS NULL, 0, {WEIGHT}))"
+@dataclass(frozen=True)
+class Statistics:
+    """Aggregates for rows that are one observation each or, if ``weighted``, several."""
+
+    weighted: bool = False
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Statistics":
+        """The aggregates that suit a frame, by whether it has a ``weight`` column."""
+        return cls(WEIGHT in rows.columns)
 
-def weighted_count(value: str) -> Column:
-    """The number of observations, 0 if there are none."""
-    return F.expr(_observations(value))
+    def count(self, value: str = "1") -> Column:
+        """The number of observations, 0 if there are none."""
+        return F.expr(self._count(value))
 
+    def sum(self, value: str) -> Column:
+        """The sum of the observations, 0 if there are none."""
+        return F.expr(f"coalesce({self._sum(value)}, 0)")
 
-def weighted_sum(value: str) -> Column:
-    """The sum of the observations, 0 if there are none."""
-    return F.expr(f"coalesce(sum({WEIGHT} * {value}), 0)")
+    def mean(self, value: str) -> Column:
+        """The mean of the observations, null if there are none."""
+        return F.expr(f"IF({_varies(value)}, {self._mean(value)}, min({value}))")
 
+    def std(self, value: str) -> Column:
+        """The sample standard deviation: null below two observations, 0 for equal ones."""
+        return F.expr(
+            f"CASE WHEN {_varies(value)} THEN sqrt({self._variance(value)}) "
+            f"WHEN {self._count(value)} > 1 THEN 0D END"
+        )
 
-def weighted_mean(value: str) -> Column:
-    """The mean of the observations, null if there are none."""
-    return F.expr(f"sum({WEIGHT} * {value}) / nullif({_observations(value)}, 0)")
+    def _count(self, value: str) -> str:
+        return f"sum(IF({value} IS NULL, 0, {WEIGHT}))" if self.weighted else f"count({value})"
 
+    def _sum(self, value: str) -> str:
+        return f"sum({WEIGHT} * {value})" if self.weighted else f"sum({value})"
 
-def weighted_std(value: str) -> Column:
-    """The sample standard deviation: null below two observations, exactly 0 for equal ones.
+    def _mean(self, value: str) -> str:
+        return f"try_divide({self._sum(value)}, {self._count(value)})"
 
-    Over n rows with weighted mean m, the weighted squared deviations add up to
-    ``n * (cov(w * x, x) - m * cov(w, x))``. Unlike a sum of squares, the covariances keep their
-    precision when the spread is tiny next to the mean.
-    """
-    observations = _observations(value)
-    mean = f"sum({WEIGHT} * {value}) / {observations}"
-    squares = (
-        f"count({value}) * "
-        f"(covar_pop({WEIGHT} * {value}, {value}) - {mean} * covar_pop({WEIGHT}, {value}))"
-    )
-    deviation = f"sqrt(greatest({squares}, 0) / ({observations} - 1))"
-    return _spread(value, observations, deviation)
+    def _variance(self, value: str) -> str:
+        if not self.weighted:
+            return f"var_samp({value})"
+        # With m the weighted mean, the weighted squared deviations add up to the co-moment of
+        # w * x and x, less m times that of w and x. Unlike a sum of squares, co-moments keep their
+        # precision when the spread is tiny next to the mean.
+        squares = (
+            f"regr_sxy({WEIGHT} * {value}, {value})"
+            f" - {self._mean(value)} * regr_sxy({WEIGHT}, {value})"
+        )
+        return f"try_divide(greatest({squares}, 0), {self._count(value)} - 1)"
 
 
-def sample_std(value: str) -> Column:
-    """The sample standard deviation of plain rows: null below two, exactly 0 for equal values."""
-    return _spread(value, f"count({value})", f"stddev_samp({value})")
+PLAIN = Statistics()
 
 
 def correlation(x: str, y: str) -> Column:
     """Pearson's coefficient over the plain rows that have both values; null if one is constant."""
     x, y = f"IF({y} IS NULL, NULL, {x})", f"IF({x} IS NULL, NULL, {y})"
     ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    return F.expr(f"IF({both_vary}, greatest(-1, least(1, {ratio})), NULL)")
+    return F.expr(f"IF({_varies(x)} AND {_varies(y)}, greatest(-1, least(1, {ratio})), NULL)")
 
 
-def _spread(value: str, observations: str, deviation: str) -> Column:
-    # Merging partial means leaves rounding dust, which would hide a frozen sensor.
-    return F.expr(
-        f"CASE WHEN {observations} < 2 THEN NULL "
-        f"WHEN min({value}) = max({value}) THEN 0D ELSE {deviation} END"
-    )
+def _varies(value: str) -> str:
+    # Summing equal values leaves rounding dust, which would hide a frozen sensor.
+    return f"min({value}) < max({value})"

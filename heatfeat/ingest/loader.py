@@ -2,95 +2,103 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heatfeat.concurrency import run_each
-from heatfeat.ingest.records import REJECTED, file_report, parse_lines, rejected_lines, table_rows
-from heatfeat.operators.frames import small_frame
+from heatfeat.ingest.records import REJECTED, SKIPPED, file_report, parse_lines
+from heatfeat.operators.frames import leading, small_frame, union_all
 from heatfeat.operators.skew import lookup_join
-from heatfeat.schemas import DECLARED_TABLES, DeclaredTable
+from heatfeat.schemas import LINES, DeclaredTable
 from heatfeat.sources.lake import QUARANTINE, Lake
-from heatfeat.sources.storage import SharedPath, write_table
+from heatfeat.sources.storage import SharedPath
 
 _REPORT = "file_path string, table_name string, loaded_rows bigint, rejected_rows bigint"
 
 
+@dataclass(frozen=True)
+class Load:
+    """One load into a lake, and the folder that stages its rows and keeps its report."""
+
+    lake: Lake
+    folder: SharedPath
+
+    def report(self) -> DataFrame:
+        """For every file: its table, and its loaded and rejected rows."""
+        return self.lake.spark.read.schema(_REPORT).parquet(str(self.folder / "report"))
+
+    def rows(self, tables: Sequence[DeclaredTable]) -> DataFrame:
+        """What this load added to the tables, with each row's file, line and dataset."""
+
+        def read(table: DeclaredTable) -> DataFrame:
+            schema = StructType([LINES["file_path"], LINES["line_no"], *table.schema])
+            rows = self.lake.read_adopted(table.name, self.folder.name, schema)
+            return rows.withColumn("dataset", F.lit(table.dataset))
+
+        return leading(union_all(map(read, tables)), "file_path", "line_no", "dataset")
+
+    def hand_over(self) -> None:
+        """Move the files that are still staged into their tables."""
+
+        def move(staged: SharedPath) -> None:
+            destination = staged.name.removeprefix("destination=")
+            if destination != SKIPPED and (files := staged.children()):
+                table = QUARANTINE if destination == REJECTED else destination
+                self.lake.adopt(table, files, self.folder.name)
+
+        run_each(self.lake.spark, move, (self.folder / "records").children())
+
+
 class Loader:
     """Appends accepted lines to the table that their file names, and the rest to the quarantine.
 
-    Every load has a numbered folder in the lake. Its parsed ``records`` are stored there first,
-    then handed to the tables, and its ``report`` comes last. A load that has records but no report
-    was stopped halfway; the next one finishes it first. One loader works on a lake at a time.
+    Lines are parsed and written once, into one staging folder per table, and the finished files are
+    then moved into the tables. Parquet matches columns by name, so a table sees only its own, while
+    the files also record the CSV file and line that each row came from.
+
+    A load counts as made once all of it is staged. If it is stopped while files are being moved,
+    the next loader moves the rest. One loader works on a lake at a time.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake.create_missing_tables()
-        self._spark = lake.spark
         self._folder = lake.generation / "loads"
+        for load in self.loads[-1:]:
+            load.hand_over()
 
     @property
-    def loads(self) -> int:
-        """How many loads the lake's present tables have had."""
-        return len(self._folder.children())
-
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Load all the files, whether seen before or not, and return their parsed records."""
-        self._finish_stopped_load()
-        records = parse_lines(lines)
-        load = self._folder / f"{self.loads + 1:09d}-{uuid.uuid4().hex}"
-        load.publish_once(
-            lambda path: records.write.partitionBy("destination").parquet(str(path / "records"))
-        )
-        stored = self._spark.read.schema(records.schema).parquet(str(load / "records"))
-        self._distribute(load, stored)
-        return stored
+    def loads(self) -> list[Load]:
+        """The loads that the lake's present tables have had, oldest first."""
+        return [Load(self.lake, folder) for folder in self._folder.children()]
+
+    def load(self, lines: DataFrame, entity: str | None = None) -> Load:
+        """Load all the files, or those of one entity, whether they were seen before or not."""
+        records = parse_lines(lines, entity)
+
+        def stage(folder: SharedPath) -> None:
+            records.write.partitionBy("destination").parquet(str(folder / "records"))
+            staged = self.lake.spark.read.schema(records.schema).parquet(str(folder / "records"))
+            file_report(staged).write.parquet(str(folder / "report"))
+
+        load = Load(self.lake, self._folder / f"{len(self.loads) + 1:09d}-{uuid.uuid4().hex}")
+        load.folder.publish_once(stage)
+        load.hand_over()
+        return load
 
     def load_new(self, lines: DataFrame) -> None:
         """Load the CSV files whose paths no earlier load has seen."""
-        self._finish_stopped_load()
         if self.loads:
             seen = self.report().select("file_path")
             lines = lookup_join(lines, seen, ["file_path"], "left_anti")
-        if not lines.where(F.col("file_path").endswith(".csv")).isEmpty():
+        if not lines.where("endswith(file_path, '.csv')").isEmpty():
             self.load(lines)
 
     def report(self) -> DataFrame:
         """For every file of every load: its table, and its loaded and rejected rows."""
-        return self._read([load / "report" for load in self._folder.children()], _REPORT)
-
-    def heats_loaded(self, tables: Sequence[DeclaredTable], after_load: int) -> DataFrame:
-        """The distinct ``nplv`` that the loads after the given one added to any of the tables."""
-        parts = [
-            load / "records" / f"destination={table.name}"
-            for load in self._folder.children()[after_load:]
-            for table in tables
-        ]
-        return self._read(parts, "nplv bigint").distinct()
-
-    def _finish_stopped_load(self) -> None:
-        for load in self._folder.children()[-1:]:
-            records = load / "records"
-            if records.children() and not (load / "report").exists():
-                self._distribute(load, self._spark.read.parquet(str(records)))
-
-    def _distribute(self, load: SharedPath, records: DataFrame) -> None:
-        tables = {table.name: table for table in DECLARED_TABLES}
-
-        def append(destination: str) -> None:
-            if destination == REJECTED:
-                self.lake.append_once(QUARANTINE, rejected_lines(records), load.name)
-            elif destination in tables:
-                rows = table_rows(records, tables[destination])
-                self.lake.append_once(destination, rows, load.name)
-
-        parts = (load / "records").children()
-        run_each(self._spark, append, [part.name.removeprefix("destination=") for part in parts])
-        write_table(file_report(records), load / "report")
-
-    def _read(self, folders: Sequence[SharedPath], schema: str) -> DataFrame:
-        present = [str(folder) for folder in folders if folder.exists()]
-        if not present:
-            return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*present)
+        reports = [str(load.folder / "report") for load in self.loads]
+        if not reports:
+            return small_frame(self.lake.spark, [], _REPORT)
+        return self.lake.spark.read.schema(_REPORT).parquet(*reports)

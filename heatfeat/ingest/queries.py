@@ -6,9 +6,11 @@ A ``database`` that the catalog lacks is created at ``location``, or in a new sh
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatfeat.concurrency import run_all
 from heatfeat.ingest import records
 from heatfeat.ingest.loader import Loader
 from heatfeat.ingest.merges import append_new_samples, upsert_records
+from heatfeat.schemas import tables_of
 from heatfeat.shop import Shop
 from heatfeat.sources.lake import DEFAULT_DATABASE, QUARANTINE, Lake
 from heatfeat.sources.storage import materialize, resume_table, work_folder, write_table
@@ -26,7 +28,7 @@ def load_csv_folder(
     Returns the loaded and rejected rows per file. A bad file does not hold up the others.
     """
     loader = Loader(Lake(spark, database, location))
-    return records.file_report(loader.load(delivered_lines(spark, data_dir)))
+    return loader.load(delivered_lines(spark, data_dir)).report()
 
 
 def load_gas_csv(
@@ -51,14 +53,14 @@ def load_operations_csv(
 
 
 def _load_entity(entity: str, lines: DataFrame, lake: Lake) -> DataFrame:
-    return records.entity_rows(Loader(lake).load(records.files_of(lines, entity)), entity)
+    return Loader(lake).load(lines, entity).rows(tables_of(entity))
 
 
 def quarantine_csv_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Check the deliveries without loading them, and store the lines that the sender must mend."""
-    parsed = materialize(records.parse_lines(delivered_lines(spark, data_dir)))
+    parsed = records.parse_lines(delivered_lines(spark, data_dir))
     table = work_folder(spark, out_dir, "quarantine") / QUARANTINE
     return write_table(records.rejected_lines(parsed), table)
 
@@ -83,7 +85,7 @@ def upsert_heat_records(
     The stored table is only read, and the copy appears whole or not at all. Each run writes the
     next numbered copy, so it is always safe to run again.
     """
-    delivered = records.delivered_rows(delivered_lines(spark, data_dir), "plavki")
+    delivered = _delivered(spark, data_dir, "plavki")
     merged = upsert_records(Shop.from_folder(spark, data_dir)["plavki"], delivered)
     return write_table(merged, (work_folder(spark, out_dir, "upsert") / "plavki").next_numbered())
 
@@ -96,5 +98,14 @@ def merge_gas_deliveries(
     A later run with the same ``out_dir`` goes on with the same copy.
     """
     copy = work_folder(spark, out_dir, "merge") / "gas"
-    resume_table(copy, lambda: Shop.from_folder(spark, data_dir)["gas"])
-    return append_new_samples(copy, records.delivered_rows(delivered_lines(spark, data_dir), "gas"))
+    _, delivered = run_all(
+        spark,
+        lambda: resume_table(copy, lambda: Shop.from_folder(spark, data_dir)["gas"]),
+        lambda: _delivered(spark, data_dir, "gas"),
+    )
+    return append_new_samples(copy, delivered)
+
+
+def _delivered(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """An entity's accepted rows, stored because a merge reads them more than once."""
+    return materialize(records.delivered_rows(delivered_lines(spark, data_dir), entity))

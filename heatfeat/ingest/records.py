@@ -13,70 +13,85 @@ inferred. A line is rejected for the first of these reasons that applies:
     A required column holds a null word.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from heatfeat.functions.csv_fields import READERS, is_null_word, split_fields
-from heatfeat.operators.frames import small_frame, union_all
+from heatfeat.operators.frames import small_frame
 from heatfeat.operators.skew import lookup_join
-from heatfeat.schemas import CSV_NAMES, DECLARED_TABLES, REJECTED_LINES, DeclaredTable, tables_of
-from heatfeat.sources.storage import materialize
+from heatfeat.schemas import (
+    CSV_NAMES,
+    DECLARED_TABLES,
+    ENTITIES,
+    NUMBER,
+    REJECTED_LINES,
+    TEXT,
+    TIME,
+    WHOLE,
+    DeclaredTable,
+    tables_of,
+)
+from heatfeat.sources.storage import measured
 
 # The destinations of lines that go to no declared table.
 REJECTED, SKIPPED = "rejected", "skipped"
 
+# A line's values are read into one array per type. That keeps the plan small, and the same for the
+# lines of every table, so all of them are parsed in one pass.
+_KINDS = {TEXT: "text", NUMBER: "number", WHOLE: "whole", TIME: "time"}
+
+# The field of the declared column ``col``, wherever its file has put it.
+_FIELD = "get(fields, places[col.number])"
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse the lines of all ``.csv`` files in one pass, whichever tables they are meant for.
+
+def parse_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
+    """Parse the lines of all ``.csv`` files, or only of those that are meant for one entity.
 
     Each line gets its file's ``table_name`` and a ``destination``: that table if it is accepted,
-    ``rejected``, or ``skipped`` for headers and empty lines. An accepted line has ``cells``, its
-    typed values in the order of the table's columns. A rejected one keeps its ``line_text`` and has
-    a ``reason`` and, if a value is at fault, the first ``bad_column``.
+    ``rejected``, or ``skipped`` for headers and empty lines. An accepted line has its table's
+    columns filled, and those of other tables null. A rejected one keeps its ``line_text`` and has a
+    ``reason`` and, if a value is at fault, the first ``bad_column``.
     """
-    stem = F.left(_file_name(), F.length(_file_name()) - len(".csv"))
-    named = lines.where(F.col("file_path").endswith(".csv")).withColumn("table_name", stem)
-    checked = (
-        lookup_join(named, materialize(_layouts(named)), ["file_path"], "left")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("cells", F.transform("layout", _read_cell))
-        .withColumn("gaps", F.filter("layout", lambda _, index: _is_empty(F.col("cells")[index])))
-        .withColumn("invalid", F.filter("gaps", lambda column: ~is_null_word(_field(column))))
-        .withColumn("missing", F.filter("gaps", lambda column: column["required"]))
-    )
-    reason = (
-        F.when(~F.col("table_name").isin([it.name for it in DECLARED_TABLES]), "unknown_table")
-        .when(F.expr("(array_size(fields) = array_size(layout)) IS NOT TRUE"), "bad_layout")
-        .when(F.array_size("invalid") > 0, "bad_value")
-        .when(F.array_size("missing") > 0, "missing_value")
-    )
-    return checked.withColumn("reason", reason).selectExpr(
+    tables = DECLARED_TABLES if entity is None else tables_of(entity)
+    declared = F.broadcast(_declarations(lines.sparkSession, tables))
+    named = _named(lines, entity)
+    places = measured(_places(named.join(declared, "table_name")))
+    placed = lookup_join(named, places, ["file_path"], "left")
+    checked = _with_reason(_with_values(placed.join(declared, "table_name", "left")))
+    destination = f"""CASE WHEN line_no = 1 OR line_text = '' THEN '{SKIPPED}'
+                           WHEN reason IS NOT NULL THEN '{REJECTED}' ELSE table_name END"""
+    return checked.selectExpr(
         "file_path",
         "line_no",
         "table_name",
-        f"""CASE WHEN line_no = 1 OR line_text = '' THEN '{SKIPPED}'
-                 WHEN reason IS NOT NULL THEN '{REJECTED}' ELSE table_name END AS destination""",
-        "IF(reason IS NULL, cells, NULL) AS cells",
+        # The generator keeps a filter on this column from being pushed down and parsing again.
+        f"explode(array({destination})) AS destination",
         "reason",
-        """CASE reason WHEN 'bad_value' THEN get(invalid, 0).name
-                       WHEN 'missing_value' THEN get(missing, 0).name END AS bad_column""",
+        "IF(reason IN ('bad_value', 'missing_value'), nvl(invalid, missing), NULL) AS bad_column",
         "IF(reason IS NULL, NULL, line_text) AS line_text",
+        *_value_columns(tables),
     )
 
 
-def table_rows(records: DataFrame, table: DeclaredTable) -> DataFrame:
-    """The lines accepted for one table, in its columns, each with its file, line and dataset."""
-    values = [
-        f"cells[{index}].{field.dataType.simpleString()} AS {field.name}"
-        for index, field in enumerate(table.schema)
-    ]
-    accepted = records.where(F.col("destination") == table.name)
-    return accepted.selectExpr("file_path", "line_no", f"'{table.dataset}' AS dataset", *values)
+def accepted_rows(records: DataFrame, entity: str) -> DataFrame:
+    """The lines accepted for an entity, in its columns, each with its file, line and dataset."""
+    tables = tables_of(entity)
+    datasets = " ".join(f"WHEN '{table.name}' THEN '{table.dataset}'" for table in tables)
+    return records.where(F.col("destination").isin([table.name for table in tables])).selectExpr(
+        "file_path",
+        "line_no",
+        f"CASE destination {datasets} END AS dataset",
+        *ENTITIES[entity].names,
+    )
 
 
-def entity_rows(records: DataFrame, entity: str) -> DataFrame:
-    """The :func:`table_rows` of an entity's train and test tables together."""
-    return union_all(table_rows(records, table) for table in tables_of(entity))
+def delivered_rows(lines: DataFrame, entity: str) -> DataFrame:
+    """Parse only one entity's files, and return their :func:`accepted_rows`."""
+    return accepted_rows(parse_lines(lines, entity), entity)
 
 
 def rejected_lines(records: DataFrame) -> DataFrame:
@@ -93,69 +108,92 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
-def files_of(lines: DataFrame, entity: str) -> DataFrame:
-    """The lines of the files that are named after one of an entity's tables."""
-    return lines.where(_file_name().isin([f"{table.name}.csv" for table in tables_of(entity)]))
-
-
-def delivered_rows(lines: DataFrame, entity: str) -> DataFrame:
-    """Parse only one entity's files, and return their :func:`entity_rows`."""
-    return entity_rows(materialize(parse_lines(files_of(lines, entity))), entity)
+def _named(lines: DataFrame, entity: str | None) -> DataFrame:
+    """The lines of CSV files with their stem as ``table_name``; if given, of one entity only."""
+    stem = "substring_index(left(file_path, length(file_path) - length('.csv')), '/', -1)"
+    named = lines.where("endswith(file_path, '.csv')").selectExpr("*", f"{stem} AS table_name")
+    if entity is None:
+        return named
+    # Unlike the test of the stem, that of the path's ending reaches the Parquet reader.
+    wanted = [
+        f"endswith(file_path, '{table.name}.csv') AND table_name = '{table.name}'"
+        for table in tables_of(entity)
+    ]
+    return named.where(" OR ".join(wanted))
 
 
-def _file_name() -> Column:
-    return F.substring_index("file_path", "/", -1)
+def _places(lines: DataFrame) -> DataFrame:
+    """Per file with a valid header: for each declared column, the place of its field."""
+    return (
+        lines.where("line_no = 1")
+        .withColumn("names", F.expr(split_fields("lower(line_text)")))
+        .where("sort_array(names) = sort_array(headings)")
+        .selectExpr(
+            "file_path", "transform(headings, it -> tinyint(array_position(names, it) - 1)) places"
+        )
+    )
 
 
-def _field(column: Column) -> Column:
-    return F.get("fields", column["place"])
+def _with_values(lines: DataFrame) -> DataFrame:
+    values = [
+        f"transform({kind}_columns, col -> {READERS[data_type](_FIELD)}) AS {kind}_values"
+        for data_type, kind in _KINDS.items()
+    ]
+    return lines.withColumn("fields", F.expr(split_fields("line_text"))).selectExpr("*", *values)
 
 
-def _read_cell(column: Column) -> Column:
-    """A struct with a member for each type, of which only that of the column's type is filled."""
-    return F.struct(
-        *[
-            F.when(column["type"] == kind, read(_field(column))).alias(kind)
-            for kind, read in READERS.items()
-        ]
+def _with_reason(lines: DataFrame) -> DataFrame:
+    without_value = ", ".join(
+        f"zip_with({kind}_columns, {kind}_values, (col, value) -> IF(value IS NULL, col, NULL))"
+        for kind in _KINDS.values()
+    )
+    return (
+        lines.selectExpr("*", f"filter(concat({without_value}), col -> col IS NOT NULL) AS gaps")
+        .selectExpr(
+            "*",
+            f"array_min(filter(gaps, col -> NOT {is_null_word(_FIELD)})).name AS invalid",
+            "array_min(filter(gaps, col -> col.required)).name AS missing",
+        )
+        .selectExpr(
+            "*",
+            """CASE WHEN headings IS NULL THEN 'unknown_table'
+                    WHEN (array_size(fields) = array_size(places)) IS NOT TRUE THEN 'bad_layout'
+                    WHEN invalid IS NOT NULL THEN 'bad_value'
+                    WHEN missing IS NOT NULL THEN 'missing_value' END AS reason""",
+        )
     )
 
 
-def _is_empty(cell: Column) -> Column:
-    return F.least(*[cell[kind].isNull() for kind in READERS])
-
-
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file with a valid header: its table's columns, each with the ``place`` of its field."""
-    names = F.col("names")
+def _value_columns(tables: Sequence[DeclaredTable]) -> list[str]:
+    """For each column of any of the tables, the SQL that picks it from the arrays of values."""
+    cases = defaultdict(str)
+    for table in tables:
+        for data_type, kind in _KINDS.items():
+            for index, (_, name, _) in enumerate(_columns_of_type(table, data_type)):
+                cases[name] += f" WHEN '{table.name}' THEN {kind}_values[{index}]"
+    return [f"CASE table_name{whens} END AS {name}" for name, whens in cases.items()]
 
-    def with_place(column: Column) -> Column:
-        return column.withField("place", F.array_position(names, column["header"]).cast("int") - 1)
 
-    return (
-        lines.where("line_no = 1")
-        .withColumn("names", split_fields(F.lower("line_text")))
-        .join(F.broadcast(_declared_columns(lines.sparkSession)), "table_name")
-        .where(F.sort_array(names) == F.sort_array("columns.header"))
-        .select("file_path", F.transform("columns", with_place).alias("layout"))
-    )
+def _columns_of_type(table: DeclaredTable, data_type: DataType) -> list[tuple[int, str, bool]]:
+    return [
+        (number, field.name, not field.nullable)
+        for number, field in enumerate(table.schema)
+        if field.dataType == data_type
+    ]
 
 
-def _declared_columns(spark: SparkSession) -> DataFrame:
-    def describe(table: DeclaredTable) -> list[dict]:
-        return [
-            {
-                "name": field.name,
-                "header": CSV_NAMES.get(field.name, field.name).lower(),
-                "type": field.dataType.simpleString(),
-                "required": not field.nullable,
-            }
-            for field in table.schema
-        ]
-
-    return small_frame(
-        spark,
-        [(table.name, describe(table)) for table in DECLARED_TABLES],
-        "table_name string, "
-        "columns array<struct<name string, header string, type string, required boolean>>",
+def _declarations(spark: SparkSession, tables: Sequence[DeclaredTable]) -> DataFrame:
+    """One row per table: the ``headings`` that its files must have, and its columns by type."""
+    rows = [
+        (
+            table.name,
+            [CSV_NAMES.get(name, name).lower() for name in table.schema.names],
+            *[_columns_of_type(table, data_type) for data_type in _KINDS],
+        )
+        for table in tables
+    ]
+    column_lists = ", ".join(
+        f"{kind}_columns array<struct<number int, name string, required boolean>>"
+        for kind in _KINDS.values()
     )
+    return small_frame(spark, rows, f"table_name string, headings array<string>, {column_lists}")

@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def leading(rows: DataFrame, *first: str) -> DataFrame:
+    """Move some columns to the front, and keep the others in their order."""
+    return rows.selectExpr(*first, f"* EXCEPT ({', '.join(first)})")
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -30,7 +35,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) <= plan.conf().autoBroadcastJoinThreshold()
+def join_strategy(lookup: DataFrame) -> str:
+    """The hint for the cheapest join that the lookup's estimated size allows.
+
+    It is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, and hashed if one
+    shuffle partition of it is. Only beyond that are both sides sorted.
+    """
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    size, limit = int(plan.stats().sizeInBytes()), plan.conf().autoBroadcastJoinThreshold()
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= limit * plan.conf().numShufflePartitions() else "merge"

@@ -1,7 +1,9 @@
 """Matching timed rows to the intervals that contain them."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from heatfeat.functions.statistics import WEIGHT
 from heatfeat.operators.frames import union_all
 from heatfeat.operators.running import with_running
 from heatfeat.operators.skew import HotKeys, lookup_join
-from heatfeat.settings import CROWDED_INTERVALS
+from heatfeat.settings import CROWDED_INTERVALS, HOT_KEY_ROWS
 
 # Time cells come in widths that grow sixteenfold, so a dozen widths cover any length.
 _BITS_PER_WIDTH = 4
@@ -21,12 +23,12 @@ _BITS_PER_WIDTH = 4
 class Intervals:
     """Closed time intervals ``[since, until]`` per key, with any further columns.
 
-    ``crowded`` holds the keys with too many intervals to try one by one against each point.
+    ``at_most`` may give a bound on the intervals of one key, which saves counting them.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    crowded: HotKeys
+    at_most: int | None = None
 
     @classmethod
     def of(
@@ -34,33 +36,26 @@ class Intervals:
     ) -> "Intervals":
         """Take the bounds from two SQL expressions; null or reversed bounds give no interval."""
         bounded = rows.selectExpr(*keys, f"{start} AS since", f"{end} AS until", *keep)
-        valid = bounded.where("since <= until")
-        return cls(valid, keys, _crowded_keys(valid, keys))
-
-    def flatten(self, *others: "Intervals", by: Sequence[str] = ()) -> "Intervals":
-        """Cut overlapping intervals into disjoint ones whose ``weight`` counts the overlap.
-
-        A point then matches at most once, however many intervals contain it. With ``others``,
-        the weight is the number of ways to pick one containing interval from each set. With
-        ``by``, intervals that differ in those columns are flattened separately.
-        """
-        layers = [layer.rows for layer in (self, *others)]
-        crowded = _crowded_keys(union_all(layers), self.keys) if others else self.crowded
-        steps = [f"step_{number}" for number in range(len(layers))]
-        group = [*self.keys, *by]
-        edges = union_all(_edges(rows, group, step) for rows, step in zip(layers, steps))
-        swept = with_running(edges, group, ["at"], sums=steps, maxima=["at"], hot=crowded)
-        pieces = swept.selectExpr(
-            *group,
-            "at_before AS since",
-            f"at - {TICK} AS until",
-            " * ".join(f"{step}_before" for step in steps) + f" AS {WEIGHT}",
-        )
-        return Intervals(pieces.where(f"since <= until AND {WEIGHT} > 0"), self.keys, crowded)
+        return cls(bounded.where("since <= until"), keys)
+
+    @cached_property
+    def most_per_key(self) -> int:
+        """No key has more intervals than this."""
+        if self.at_most is not None:
+            return self.at_most
+        largest = self.rows.groupBy(*self.keys).count().orderBy(F.desc("count")).first()
+        return largest["count"] if largest else 0
+
+    @cached_property
+    def crowded(self) -> HotKeys:
+        """The keys with too many intervals to try one by one against each point."""
+        limit = CROWDED_INTERVALS.get(self.rows.sparkSession)
+        known = {} if self.most_per_key <= limit else None
+        return HotKeys(self.rows, self.keys, limit, known=known)
 
     def where(self, condition: Column) -> "Intervals":
         """Keep the intervals that meet a condition."""
-        return Intervals(self.rows.where(condition), self.keys, self.crowded)
+        return replace(self, rows=self.rows.where(condition))
 
     def count_overlaps(self) -> DataFrame:
         """Per key: its ``intervals``, and the unordered ``pairs`` of them that share an instant.
@@ -68,9 +63,10 @@ class Intervals:
         An interval pairs with those that are open when it starts, so no pair is ever formed.
         """
         edges = _edges(self.rows, self.keys, "step")
-        swept = with_running(edges, self.keys, ["at", "step"], sums=["step"], hot=self.crowded)
+        hot = _hot_edges(edges, self.keys, 2 * self.most_per_key)
         return (
-            swept.where("step = 1")
+            with_running(edges, self.keys, ["at", "step"], sums=["step"], hot=hot)
+            .where("step = 1")
             .groupBy(*self.keys)
             .agg(F.count("*").alias("intervals"), F.sum("step_before").alias("pairs"))
         )
@@ -101,8 +97,47 @@ class Intervals:
         return union_all(parts).drop("since", "until")
 
 
-def _crowded_keys(intervals: DataFrame, keys: Sequence[str]) -> HotKeys:
-    return HotKeys(intervals, keys, CROWDED_INTERVALS.get(intervals.sparkSession))
+def flatten(*layers: Intervals, by: Sequence[str] = ()) -> Intervals:
+    """Cut overlapping intervals into disjoint ones whose ``weight`` counts the overlap.
+
+    A point then matches at most once, however many intervals contain it. With several layers, the
+    weight is the number of ways to pick one containing interval from each. With ``by``, intervals
+    that differ in those columns are flattened separately.
+    """
+    keys = layers[0].keys
+    group = [*keys, *by]
+    steps = [f"step_{number}" for number in range(len(layers))]
+    edges = union_all(_edges(layer.rows, group, step) for layer, step in zip(layers, steps))
+    most_edges = 2 * sum(layer.most_per_key for layer in layers)
+    hot = _hot_edges(edges, group, most_edges)
+    pieces = with_running(edges, group, ["at"], sums=steps, maxima=["at"], hot=hot).selectExpr(
+        *group,
+        "at_before AS since",
+        f"at - {TICK} AS until",
+        " * ".join(f"{step}_before" for step in steps) + f" AS {WEIGHT}",
+    )
+    return Intervals(pieces.where(f"since <= until AND {WEIGHT} > 0"), keys, most_edges)
+
+
+def count_within(
+    points: DataFrame,
+    time: str,
+    layers: Sequence[Intervals],
+    by: Sequence[str] = (),
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Count each point once for every way to pick a containing interval from each layer.
+
+    Where the number of ways is known to be small, points are simply repeated. Otherwise each is
+    matched once and carries the number as its ``weight``. Aggregate the result with
+    :class:`~heatfeat.functions.statistics.Statistics`, which takes either form.
+    """
+    ways = math.prod(layer.most_per_key for layer in layers)
+    if ways > CROWDED_INTERVALS.get(points.sparkSession):
+        layers = [flatten(*layers, by=by)]
+    for layer in layers:
+        points = layer.match(points, time, hot=hot)
+    return points
 
 
 def _contains(time: str) -> Column:
@@ -114,6 +149,11 @@ def _edges(intervals: DataFrame, group: Sequence[str], step: str) -> DataFrame:
     return intervals.selectExpr(*group, f"stack(2, since, 1, until + {TICK}, -1) AS (at, {step})")
 
 
+def _hot_edges(edges: DataFrame, group: Sequence[str], at_most: int) -> HotKeys:
+    fit_one_task = at_most <= HOT_KEY_ROWS.get(edges.sparkSession)
+    return HotKeys(edges, group, known={} if fit_one_task else None)
+
+
 def _match_by_cell(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:

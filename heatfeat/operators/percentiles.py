@@ -1,4 +1,4 @@
-"""Exact percentiles of weighted values, for groups of any size.
+"""Exact percentiles for groups of any size.
 
 Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here the
 values are ranked first, by a sort that can spill and span tasks; a percentile is then an ordinary
@@ -15,13 +15,24 @@ from pyspark.sql import functions as F
 from heatfeat.functions.statistics import WEIGHT
 from heatfeat.operators.running import with_running
 from heatfeat.operators.skew import HotKeys
+from heatfeat.sources.storage import materialize
 
 
 def rank_values(
     rows: DataFrame, keys: Sequence[str], value: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Rank the non-null ``value`` of rows that carry a ``weight``, within each group."""
-    rows = rows.select(*keys, value, WEIGHT).where(F.col(value).isNotNull())
+    """Rank the non-null ``value`` of plain or weighted rows within each group.
+
+    The result has a ``weight``. Where groups are hot, equal values are merged before the sort;
+    a sensor has only so many readings, which mostly leaves few enough for one task.
+    """
+    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1).alias(WEIGHT)
+    rows = rows.select(*keys, value, weight).where(F.col(value).isNotNull())
+    if hot is None:
+        hot = HotKeys(rows, keys)
+    if hot:
+        rows = materialize(rows.groupBy(*keys, value).agg(F.sum(WEIGHT).alias(WEIGHT)))
+        hot = HotKeys(rows, keys)
     return with_running(rows, keys, [value], sums=[WEIGHT], hot=hot)
 
 

@@ -5,76 +5,70 @@ execution does not split such a key when the other side of the join is an aggreg
 aggregate on the same key follows, and that is the shape of nearly every join here.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.operators.frames import fits_broadcast, input_bytes, small_frame
+from heatfeat.operators.frames import input_bytes, join_strategy, union_all
 from heatfeat.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
-# The list of hot keys is collected and broadcast, so its length is fixed. A key that misses a full
+# The list of hot keys becomes part of the plan, so its length is fixed. A key that misses a full
 # list holds less than one ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
 # The most slices that one key is cut into, and so the most copies made of a lookup row.
 MAX_SLICES = 10_000
 
+# Splitting a key costs extra passes. They don't pay while the key is within one core's share of all
+# rows, unless it exceeds the limit by more than this factor.
+TOLERATED_EXCESS = 16
 
+
+@dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that more than ``limit`` of the ``rows`` share.
+    """The values of ``keys`` that too many of the ``rows`` share.
 
-    They are counted on first use, in one pass over the key columns that combines map-side. The
-    answer only routes work and never changes a result, so it can be applied to any frame with the
-    same keys: typically to what filters and joins have left of ``rows``, or to a stream of them.
+    Too many is more than ``limit``, or by default more than one task should hold. ``count_by`` may
+    name a part of the keys that is enough to tell the large ones, which makes counting cheaper.
 
-    The default limit is what one task should hold.
+    Unless they are ``known``, they are counted on first use, in one pass over those columns that
+    combines map-side. The answer only routes work and never changes a result. So keys can go by
+    their hashes, and the answer can be applied to any frame with the same key columns: typically
+    to what filters and joins have left of ``rows``, or to a stream of them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
-        self.keys = list(keys)
-        self._rows = rows
-        self._limit = limit
+    rows: DataFrame
+    keys: Sequence[str]
+    limit: int | None = None
+    count_by: Sequence[str] = ()
+    known: Mapping[int, int] | None = None
+    all_hot: bool = False
 
     def __bool__(self) -> bool:
-        return bool(self._found)
-
-    @cached_property
-    def _found(self) -> list[Row]:
-        spark = self._rows.sparkSession
-        if self._rows.isStreaming:
-            return []
-        if self._limit is None and input_bytes(self._rows) <= SMALL_INPUT_BYTES.get(spark):
-            return []
-        return self._largest.collect()
-
-    @cached_property
-    def _largest(self) -> DataFrame:
-        limit = self._limit or HOT_KEY_ROWS.get(self._rows.sparkSession)
-        slices = F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SLICES))
-        return (
-            self._rows.groupBy(*self.keys)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.col("_rows") > limit)
-            .orderBy(F.desc("_rows"))
-            .limit(MAX_HOT_KEYS)
-            .select(*[F.col(key).alias(f"_hot_{key}") for key in self.keys], slices.alias("_slices"))
-        )
-
-    @cached_property
-    def _listed(self) -> DataFrame:
-        return F.broadcast(small_frame(self._rows.sparkSession, self._found, self._largest.schema))
-
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return rows.join(self._listed, same_key, how)
+        return bool(self._sizes)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Divide rows into ordinary and hot ones; if the list is full, all count as hot."""
-        if len(self._found) == MAX_HOT_KEYS:
-            return rows.where(F.lit(False)), rows
-        return self._match(rows, "left_anti"), self._match(rows, "left_semi")
+        is_hot = F.lit(True) if self._covers_all else F.expr(self._is_listed)
+        return rows.where(~is_hot), rows.where(is_hot)
+
+    def apart(self) -> list["HotKeys"]:
+        """Divide the counted rows into parts whose keys are all ordinary or all hot."""
+        if not self or self._covers_all:
+            return [self]
+        ordinary, hot = self.split(self.rows)
+        return [
+            replace(self, rows=ordinary, known={}),
+            replace(self, rows=hot, known=self._sizes, all_hot=True),
+        ]
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows into one partition for the steps to come, unless a key is hot."""
+        return rows if self else rows.repartition(*self.keys)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
@@ -85,28 +79,60 @@ class HotKeys:
         condition of the match. The lookup is broadcast if its size allows. Otherwise each hot key
         is cut into slices, and only its lookup rows are copied, once for each slice.
         """
-        keys = self.keys
-        if fits_broadcast(lookup):
-            lookup = F.broadcast(lookup)
-        elif self:
-            rows, lookup, keys = self._scatter(rows), self._replicate(lookup), [*keys, "_slice"]
+        keys, strategy = list(self.keys), join_strategy(lookup)
+        if strategy != "broadcast" and self:
+            rows, lookup = self._sliced(rows, lookup)
+            keys.append("_slice")
         aliases = {key: f"_lookup_{key}" for key in keys}
-        conditions = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        matches = F.expr(" AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items()))
         if where is not None:
-            conditions.append(where)
-        joined = rows.join(lookup.withColumnsRenamed(aliases), conditions, how)
+            matches &= where
+        joined = rows.join(lookup.withColumnsRenamed(aliases).hint(strategy), matches, how)
         return joined.drop("_slice", *aliases.values())
 
-    def _scatter(self, rows: DataFrame) -> DataFrame:
+    def _sliced(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+        needed = min(math.ceil(max(self._sizes.values()) / self._limit), MAX_SLICES)
+        slices = f"IF({self._is_listed}, {needed}, 1)"
         # Unlike a hash of the row, the input partition tells exact copies apart; unlike a random
         # number, it is the same when a lost task runs again.
-        return self._with_slice(rows, F.expr("spark_partition_id() % coalesce(_slices, 1)"))
-
-    def _replicate(self, lookup: DataFrame) -> DataFrame:
-        return self._with_slice(lookup, F.expr("explode(sequence(0, coalesce(_slices, 1) - 1))"))
+        return (
+            rows.selectExpr("*", f"spark_partition_id() % {slices} AS _slice"),
+            lookup.selectExpr("*", f"explode(sequence(0, {slices} - 1)) AS _slice"),
+        )
 
-    def _with_slice(self, rows: DataFrame, slice_no: Column) -> DataFrame:
-        return self._match(rows, "left").select(*rows.columns, slice_no.alias("_slice"))
+    @cached_property
+    def _sizes(self) -> Mapping[int, int]:
+        """The number of rows of each hot key, by its hash."""
+        if self.known is not None:
+            return self.known
+        small = SMALL_INPUT_BYTES.get(self.rows.sparkSession)
+        if self.rows.isStreaming or (self.limit is None and input_bytes(self.rows) <= small):
+            return {}
+        large = self.rows.groupBy(F.expr(self._hash)).count().where(f"count > {self._limit}")
+        sizes = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+        return {} if sizes and self._is_tolerable(max(sizes.values())) else sizes
+
+    def _is_tolerable(self, size: int) -> bool:
+        if self.limit is not None or size > TOLERATED_EXCESS * self._limit:
+            return False
+        return size <= self.rows.count() / self.rows.sparkSession.sparkContext.defaultParallelism
+
+    @property
+    def _limit(self) -> int:
+        return self.limit or HOT_KEY_ROWS.get(self.rows.sparkSession)
+
+    @property
+    def _covers_all(self) -> bool:
+        return self.all_hot or len(self._sizes) == MAX_HOT_KEYS
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(f'`{key}`' for key in self.count_by or self.keys)})"
+
+    @property
+    def _is_listed(self) -> str:
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self._sizes)
+        return f"{self._hash} IN ({hashes})" if hashes else "false"
 
 
 def lookup_join(
@@ -116,15 +142,24 @@ def lookup_join(
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which either side may repeat a key any number of times."""
-    hot = HotKeys(right, keys)
-    if not hot:
-        return lookup_join(left, right, keys, "left")
-    (left_ordinary, left_hot), (right_ordinary, right_hot) = hot.split(left), hot.split(right)
-    unmatched = lookup_join(left_hot, right_hot.select(*keys).distinct(), keys, "left_anti")
-    return (
-        lookup_join(left_ordinary, right_ordinary, keys, "left")
-        .unionByName(hot.join(right_hot, left_hot))
-        .unionByName(unmatched, allowMissingColumns=True)
-    )
+def many_to_many_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_left: HotKeys | None = None,
+) -> DataFrame:
+    """An ``inner`` or ``left`` join in which either side may repeat a key any number of times.
+
+    The keys that are hot on the right are joined with the two sides swapped.
+    """
+    if hot_left is None:
+        hot_left = HotKeys(left, keys)
+    hot_right = HotKeys(right, keys)
+    if not hot_right:
+        return hot_left.join(left, right, how)
+    (left_rest, left_part), (right_rest, right_part) = hot_right.split(left), hot_right.split(right)
+    parts = [hot_left.join(left_rest, right_rest, how), hot_right.join(right_part, left_part)]
+    if how == "left":
+        parts.append(hot_left.join(left_part, right_part.select(*keys).distinct(), "left_anti"))
+    return union_all(parts)

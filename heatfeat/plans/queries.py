@@ -78,4 +78,4 @@ def _load_new_files(data_dir: str, folder: SharedPath) -> tuple[Shop, SharedPath
     """Returns all rows loaded so far, and the folder for what is built from exactly these."""
     loader = Loader(Lake.at(folder / "lake"))
     loader.load_new(delivered_lines(folder.spark, data_dir))
-    return loader.lake.shop(), folder / f"after-load-{loader.loads}"
+    return loader.lake.shop(), folder / f"after-load-{len(loader.loads)}"

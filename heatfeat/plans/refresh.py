@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from heatfeat.concurrency import run_all
 from heatfeat.features.table import feature_table
 from heatfeat.ingest.loader import Loader
-from heatfeat.schemas import DECLARED_TABLES
+from heatfeat.operators.frames import union_all
+from heatfeat.schemas import DECLARED_TABLES, HEAT
 from heatfeat.shop import Shop
 from heatfeat.sources.lake import Lake
 from heatfeat.sources.storage import SharedPath, materialize
@@ -37,9 +38,10 @@ def refresh_training_table(stored: Shop, lines: DataFrame, folder: SharedPath) -
             table.upsert(feature_table(stored, "train"), version=0)
 
     run_all(stored.spark, build_initial_table, lambda: loader.load_new(lines))
-    if loader.loads > table.version:
-        touched = loader.heats_loaded(TRAINING_SOURCES, after_load=table.version)
-        heats = materialize(touched.withColumn("dataset", F.lit("train")))
-        enlarged = stored.only_heats(heats).plus(loader.lake.shop().only_heats(heats))
-        table.upsert(feature_table(enlarged, "train"), version=loader.loads)
+    loads = loader.loads
+    if unapplied := loads[table.version :]:
+        touched = union_all(load.rows(TRAINING_SOURCES).select(*HEAT) for load in unapplied)
+        heats = materialize(touched.distinct())
+        enlarged = stored.plus(loader.lake.shop()).only_heats(heats)
+        table.upsert(feature_table(enlarged, "train"), version=len(loads))
     return table.read_versioned().withColumn("refreshed", F.col("version") > 0).drop("version")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatfeat.features.blow import blow_samples
 from heatfeat.features.table import numeric_inputs
 from heatfeat.features.targets import kept_targets
-from heatfeat.functions.statistics import correlation, sample_std
+from heatfeat.functions.statistics import PLAIN, correlation
 from heatfeat.operators.frames import small_frame, union_all
 from heatfeat.schemas import HEAT, LABELS, MODES
 from heatfeat.shop import Shop
@@ -57,8 +57,8 @@ def train_test_drift(table: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(
             *counts,
-            *[F.expr(f"avg({value[mode]}) AS {mode}_mean") for mode in MODES],
-            sample_std(value["train"]).alias("train_std"),
+            *[PLAIN.mean(value[mode]).alias(f"{mode}_mean") for mode in MODES],
+            PLAIN.std(value["train"]).alias("train_std"),
         )
         .withColumn("mean_shift", F.expr("try_divide(test_mean - train_mean, train_std)"))
     )
@@ -81,6 +81,7 @@ def feature_label_correlation(train: DataFrame) -> DataFrame:
 def _numeric_values(table: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A row per table row and numeric feature, and a blank one so that every feature shows."""
     names = numeric_inputs(table)
-    doubles = table.selectExpr(*keep, *[f"double(`{name}`) AS `{name}`" for name in names])
+    doubles = F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
+    values = table.select(*keep, F.posexplode(doubles).alias("place", "value"))
     blanks = small_frame(table.sparkSession, [[name] for name in names], "feature string")
-    return union_all([doubles.unpivot(list(keep), None, "feature", "value"), blanks])
+    return union_all([values.withColumn("feature", F.lit(names)[F.col("place")]), blanks])

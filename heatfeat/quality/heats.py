@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heatfeat.functions.durations import whole_seconds
 from heatfeat.functions.statistics import WEIGHT
+from heatfeat.operators.intervals import flatten
 from heatfeat.operators.percentiles import percentile, rank_values
 from heatfeat.schemas import HEAT
 from heatfeat.shop import Shop
@@ -17,7 +18,7 @@ ODD_FACTOR = 3
 def overlapping_blows(shop: Shop) -> DataFrame:
     """The heats whose blows overlap, and how many gas samples therefore count more than once."""
     overlaps = shop.blows.count_overlaps().where("pairs > 0")
-    doubled = shop.within("gas", shop.blows.flatten().where(F.col(WEIGHT) > 1))
+    doubled = shop.within("gas", flatten(shop.blows).where(F.col(WEIGHT) > 1))
     return overlaps.join(doubled.groupBy(*HEAT).count(), list(HEAT), "left").selectExpr(
         *HEAT,
         "intervals AS blows",
@@ -47,11 +48,6 @@ def outlier_heats(shop: Shop, factor: float = ODD_FACTOR) -> DataFrame:
 
 
 def _medians(rows: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    frequencies = (
-        rows.unpivot([], columns, "measure", "value")
-        .groupBy("measure", "value")
-        .agg(F.count("*").alias(WEIGHT))
-    )
-    ranked = rank_values(frequencies, ["measure"], "value")
+    ranked = rank_values(rows.unpivot([], columns, "measure", "value"), ["measure"], "value")
     medians = ranked.groupBy("measure").agg(percentile("value", 0.5))
     return dict.fromkeys(columns) | dict(medians.collect())

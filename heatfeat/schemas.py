@@ -17,6 +17,11 @@ from pyspark.sql.types import (
 )
 
 HEAT = ("dataset", "nplv")
+
+# The same columns as a key to sort logs by. Spark sorts fastest when the first column tells most
+# rows apart, and ``dataset`` hardly ever does.
+HEAT_KEY = ("nplv", "dataset")
+
 MODES = ("train", "test")
 
 # End temperature in degrees Celsius and end carbon in percent.

@@ -22,13 +22,14 @@ class Setting:
 
 
 # A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.heatfeat.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Setting("spark.heatfeat.hotKeyRows", 500_000)
 
 # Input of at most this size fits one task whatever its keys, so no hot keys are looked for.
-SMALL_INPUT_BYTES = Setting("spark.heatfeat.smallInputBytes", 8 << 20)
+SMALL_INPUT_BYTES = Setting("spark.heatfeat.smallInputBytes", 16 << 20)
 
-# A key with more intervals than this is matched by time cells, not interval by interval.
-CROWDED_INTERVALS = Setting("spark.heatfeat.crowdedIntervals", 128)
+# A row is tried against at most this many intervals of its key, one by one. Where a key has more,
+# their overlaps become weights and they are looked up by time.
+CROWDED_INTERVALS = Setting("spark.heatfeat.crowdedIntervals", 64)
 
 # The most input that one micro-batch of a stream takes on.
 BATCH_BYTES = Setting("spark.heatfeat.batchBytes", 64 << 30)

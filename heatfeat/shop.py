@@ -1,18 +1,19 @@
 """The tables of one converter shop, and the views of them that many jobs share."""
 
-from collections.abc import Callable
-from functools import cache, cached_property
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatfeat.functions.durations import EARLIEST, TICK
-from heatfeat.operators.frames import union_all
-from heatfeat.operators.intervals import Intervals
-from heatfeat.operators.skew import HotKeys
+from heatfeat.operators.frames import leading, union_all
+from heatfeat.operators.intervals import Intervals, count_within
+from heatfeat.operators.skew import HotKeys, many_to_many_join
 from heatfeat.schemas import (
     EVENT_TIMES,
     HEAT,
+    HEAT_KEY,
     MODES,
     TARGET_TABLES,
     DeclaredTable,
@@ -49,6 +50,7 @@ class Shop:
         self.spark = spark
         self.modes = modes
         self._read = cache(read)
+        self._view = cache(lambda build, rows: build(rows))
         self._hot_heats: dict[str, HotKeys] = {}
 
     @classmethod
@@ -71,8 +73,13 @@ class Shop:
 
     def only(self, mode: str) -> "Shop":
         """The ``train`` or the ``test`` side; any other mode is refused."""
-        in_mode = F.col("dataset") == check_mode(mode)
-        return Shop(self.spark, lambda entity: self[entity].where(in_mode), (mode,))
+        chosen = F.lit(check_mode(mode))
+
+        def read(entity: str) -> DataFrame:
+            # As a constant the dataset drops out of every key, which leaves a single number.
+            return self[entity].where(F.col("dataset") == chosen).withColumn("dataset", chosen)
+
+        return Shop(self.spark, read, (mode,))
 
     def only_heats(self, heats: DataFrame) -> "Shop":
         """The rows of the given distinct heats."""
@@ -82,19 +89,22 @@ class Shop:
         """This shop with the rows of another appended."""
         return Shop(self.spark, lambda entity: self[entity].unionByName(other[entity]), self.modes)
 
-    def replacing(self, entity: str, rows: DataFrame) -> "Shop":
-        """This shop with other rows, or a stream, for one entity.
-
-        A stream cannot be counted ahead, so its hot heats are taken to be those of the stored rows.
-        """
+    def replacing(self, entity: str, rows: DataFrame, hot: HotKeys | None = None) -> "Shop":
+        """This shop with other rows for one entity; ``hot`` gives their hot heats, if known."""
         shop = Shop(self.spark, lambda name: rows if name == entity else self[name], self.modes)
-        if rows.isStreaming:
-            shop._hot_heats[entity] = self.hot_heats(entity)
+        shop._view = self._view
+        if hot is not None:
+            shop._hot_heats[entity] = hot
         return shop
 
+    def streaming(self, entity: str, stream: DataFrame) -> "Shop":
+        """This shop with a stream for one entity, which is taken to have the stored hot heats."""
+        return self.replacing(entity, stream, self.hot_heats(entity))
+
     def hot_heats(self, entity: str) -> HotKeys:
         """The heats with too many rows of an entity for one task, counted at most once."""
-        return self._hot_heats.setdefault(entity, HotKeys(self[entity], HEAT))
+        hot = HotKeys(self[entity], HEAT_KEY, count_by=["nplv"])
+        return self._hot_heats.setdefault(entity, hot)
 
     def join(self, entity: str, per_heat: DataFrame, how: str = "inner") -> DataFrame:
         """Join an entity's rows to a frame with one row per heat."""
@@ -115,20 +125,29 @@ class Shop:
         """One row per recorded heat with its steel ``grade``; the smallest, if records differ."""
         return self["plavki"].groupBy(*HEAT).agg(F.min("plavka_nmz").alias("grade"))
 
-    @cached_property
+    @property
     def cutoffs(self) -> Intervals:
         """For each heat record, all time strictly before its end."""
-        return Intervals.of(self["plavki"], HEAT, EARLIEST, f"plavka_vr_kon - {TICK}")
+        return self._view(_cutoffs, self["plavki"])
 
-    @cached_property
+    @property
     def blows(self) -> Intervals:
         """The logged oxygen blows, repeats kept."""
-        return Intervals.of(self["chronom"].where(F.col("nop") == BLOW), HEAT, "vr_nach", "vr_kon")
+        return self._view(_blows, self["chronom"])
+
+    @property
+    def operations(self) -> Intervals:
+        """All logged operations with their names and times, repeats kept."""
+        return self._view(_operations, self["chronom"])
 
     def within(self, log: str, intervals: Intervals, how: str = "inner") -> DataFrame:
         """Match a timed log's rows to the intervals of their heat that contain them."""
         return intervals.match(self[log], EVENT_TIMES[log], how, self.hot_heats(log))
 
+    def counted_within(self, log: str, *layers: Intervals, by: Sequence[str] = ()) -> DataFrame:
+        """A timed log's rows, repeated or weighted by the intervals that contain them."""
+        return count_within(self[log], EVENT_TIMES[log], layers, by, self.hot_heats(log))
+
     def before_end(self, log: str) -> DataFrame:
         """A timed log's rows from strictly before their heat's latest end, with ``heat_end``.
 
@@ -136,18 +155,48 @@ class Shop:
         """
         return self.join(log, self.heat_ends).where(f"{EVENT_TIMES[log]} < heat_end")
 
-    def before_each_end(self, log: str) -> DataFrame:
-        """The same rows, with a ``weight``: the number of heat records that end after them."""
-        return self.within(log, self.cutoffs.flatten())
-
     def paired_with_ends(self, log: str) -> DataFrame:
         """The same rows, once for each heat record that ends after them, with its ``heat_end``."""
         ends = self["plavki"].selectExpr(*HEAT, "plavka_vr_kon AS heat_end")
-        rows = self.join(log, ends).where(f"{EVENT_TIMES[log]} < heat_end")
-        return rows.select(*HEAT, *[name for name in rows.columns if name not in HEAT])
+        pairs = many_to_many_join(self[log], ends, HEAT_KEY, hot_left=self.hot_heats(log))
+        return leading(pairs.where(f"{EVENT_TIMES[log]} < heat_end"), *HEAT)
 
     def heats_seen_before_end(self, log: str) -> DataFrame:
         """The distinct heats of those rows, found without joining the log itself."""
         first_seen = self[log].groupBy(*HEAT).agg(F.min(EVENT_TIMES[log]).alias("first_time"))
         with_end = first_seen.join(self.heat_ends, list(HEAT))
         return with_end.where("first_time < heat_end").select(*HEAT)
+
+
+# A computation on a shop's tables, such as a feature extractor.
+Job = Callable[[Shop], DataFrame]
+
+
+def hot_heats_apart(log: str) -> Callable[[Job], Job]:
+    """Have a job that orders each heat's log rows run on ordinary and on hot heats separately.
+
+    Ordinary heats then need one shuffle for their joins, windows and aggregates together, and only
+    the rows of hot heats take the longer route that spreads them over many tasks.
+    """
+
+    def decorate(job: Job) -> Job:
+        @wraps(job)
+        def run(shop: Shop) -> DataFrame:
+            parts = shop.hot_heats(log).apart()
+            return union_all(job(shop.replacing(log, part.rows, part)) for part in parts)
+
+        return run
+
+    return decorate
+
+
+def _cutoffs(records: DataFrame) -> Intervals:
+    return Intervals.of(records, HEAT_KEY, EARLIEST, f"plavka_vr_kon - {TICK}")
+
+
+def _blows(log: DataFrame) -> Intervals:
+    return Intervals.of(log.where(F.col("nop") == BLOW), HEAT_KEY, "vr_nach", "vr_kon")
+
+
+def _operations(log: DataFrame) -> Intervals:
+    return Intervals.of(log, HEAT_KEY, "vr_nach", "vr_kon", keep=["nop", "vr_nach", "vr_kon"])

@@ -1,6 +1,8 @@
 """The 16 train and test tables of a shop as a database in Spark's catalog."""
 
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ DEFAULT_DATABASE = "lake"
 # The table of CSV lines that could not be loaded.
 QUARANTINE = "csv_quarantine"
 
+# Signs in a table's description that its files cannot simply lie side by side.
+_LAYOUTS = {"partition_columns", "bucket_columns"}
+
 
 class Lake:
     """A database of external Parquet tables.
@@ -40,7 +45,8 @@ class Lake:
         self.spark, self.database = spark, database
         folder = work_folder(spark, location, database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
-        self.location = self._location_of(f"DATABASE {database}")
+        facts = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())
+        self.location = SharedPath(spark, facts["Location"])
         if location is not None and self.location.qualified != folder.qualified:
             raise ValueError(f"database {database} lies at {self.location}, not at {location}")
 
@@ -56,11 +62,21 @@ class Lake:
         return (self.location / "generations").last_numbered()
 
     def create_missing_tables(self) -> "Lake":
-        """Declare the tables and the quarantine, over any rows that earlier sessions left here."""
-        generation = self.generation
+        """Declare the tables and the quarantine, over any rows that earlier sessions left here.
+
+        A table that the catalog has already must have the declared columns.
+        """
+        generation, present = self.generation, self.table_names()
+
+        def declare(folder: SharedPath, schema: StructType) -> None:
+            if folder.name in present:
+                check_columns(folder.name, self.table(folder.name).schema, schema)
+            else:
+                self._create_table(folder, schema)
+
         wanted = [(generation / table.name, table.schema) for table in DECLARED_TABLES]
         wanted.append((self.location / QUARANTINE, REJECTED_LINES))
-        run_each(self.spark, lambda table: self._create_table(*table), wanted)
+        run_each(self.spark, lambda table: declare(*table), wanted)
         return self
 
     def rebuild(self, shop: Shop) -> None:
@@ -80,6 +96,11 @@ class Lake:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.name}")
         self.create_missing_tables()
 
+    def table_names(self) -> list[str]:
+        """The tables that the catalog lists in this database."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+        return [row.tableName for row in listed if not row.isTemporary]
+
     def table(self, name: str) -> DataFrame:
         """A table's rows as they are now."""
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
@@ -96,29 +117,24 @@ class Lake:
 
         return Shop(self.spark, read)
 
-    def append_once(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Append rows to an existing table; a call with the same ``load_id`` adds none again.
-
-        The files are staged where readers don't look, then moved in. The emptied staging folder
-        stays as a receipt, and a repeated call only moves what a stopped one left behind.
-        """
-        columns = self.spark.table(f"{self.database}.{name}").schema
-        check_columns(name, rows.schema, columns)
-        folder = self._location_of(f"TABLE EXTENDED {self.database}.{name}")
-        staged = folder / "_loads" / load_id
-        staged.publish_once(lambda path: rows.select(*columns.names).write.parquet(str(path)))
-        for file in staged.children():
-            file.rename(folder / file.name)
+    def adopt(self, name: str, files: Sequence[SharedPath], batch: str) -> None:
+        """Append finished Parquet files to a table by moving them in, marked as one ``batch``."""
+        folder = self._folder_of(name)
+        for file in files:
+            file.rename(folder / f"{batch}-{file.name}")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
+    def read_adopted(self, name: str, batch: str, schema: StructType) -> DataFrame:
+        """The rows that one batch of files added to a table, with any columns that they hold."""
+        reader = self.spark.read.schema(schema).option("pathGlobFilter", f"{batch}-*")
+        return reader.parquet(str(self._folder_of(name)))
+
     def listing(self) -> DataFrame:
         """The declared tables that the catalog holds, with their sizes as read back.
 
         Tables named after a mode come with the statement that drops them.
         """
-        in_catalog = self.spark.sql(f"SHOW TABLES IN {self.database}").where(
-            ~F.col("isTemporary") & F.col("tableName").isin([it.name for it in DECLARED_TABLES])
-        )
+        declared = {table.name for table in DECLARED_TABLES}
 
         def describe(name: str) -> tuple[str, int, int, str | None]:
             rows = self.table(name)
@@ -127,7 +143,7 @@ class Lake:
 
         return small_frame(
             self.spark,
-            run_each(self.spark, describe, [row.tableName for row in in_catalog.collect()]),
+            run_each(self.spark, describe, sorted(declared.intersection(self.table_names()))),
             "table_name string, column_count int, row_count bigint, drop_statement string",
         )
 
@@ -138,9 +154,12 @@ class Lake:
             f"USING parquet LOCATION {_sql_text(folder.make_folder())}"
         )
 
-    def _location_of(self, described: str) -> SharedPath:
-        facts = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {described}").collect()}
-        return SharedPath(self.spark, facts["Location"])
+    def _folder_of(self, name: str) -> SharedPath:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.database}.{name} AS JSON")
+        facts = json.loads(described.collect()[0][0])
+        if facts.get("provider", "").lower() != "parquet" or facts.keys() & _LAYOUTS:
+            raise ValueError(f"{self.database}.{name} is not a plain Parquet table")
+        return SharedPath(self.spark, facts["location"])
 
 
 def _sql_text(path: SharedPath) -> str:

@@ -7,13 +7,18 @@ checkpoints, the file system must rename atomically. Nothing is ever overwritten
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from heatfeat.operators.frames import join_strategy
+
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class SharedPath:
     """A path on any file system that Spark can reach."""
@@ -72,9 +77,12 @@ class SharedPath:
         return self
 
     def make_temporary_child(self) -> "SharedPath":
-        """Make a new folder inside this one that is removed when the application ends."""
+        """Make a new folder inside this one, to last for the :func:`scratch_scope` or the run."""
         child = (self / f"_scratch-{uuid.uuid4().hex}").make_folder()
-        child._files.deleteOnExit(child._path)
+        if (scope := _scratch_scope.get()) is None:
+            child._files.deleteOnExit(child._path)
+        else:
+            scope.callback(child._files.delete, child._path, True)
         return child
 
     def rename(self, target: "SharedPath") -> None:
@@ -88,6 +96,11 @@ class SharedPath:
         with closing(self._files.create(self._path, False)) as out:
             out.write(bytearray(text.encode()))
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def assemble(self, parts: Sequence["SharedPath"]) -> None:
         """Create this file from the bytes of ``parts``, which lie beside it and may be used up.
 
@@ -148,6 +161,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that is far smaller than estimated, so that joins go by its true size."""
+    return lookup if join_strategy(lookup) == "broadcast" else materialize(lookup)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made within a ``with`` block as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
 def write_table(rows: DataFrame, path: SharedPath) -> DataFrame:
     """Write a new Parquet table, all or nothing, and return its rows as read back."""
     if not path.publish_once(lambda folder: rows.write.parquet(str(folder))):

@@ -14,5 +14,5 @@ def monitor_hit_rate(
 
     ``results`` is a stream of ``target_train`` rows, and ``predictions`` has one row per heat.
     """
-    live = shop.replacing("target_train", results)
+    live = shop.streaming("target_train", results)
     return run.upsert(daily_hit_rate(live, predictions), ["shop_day"])

@@ -51,7 +51,7 @@ def _keep_current(
 ) -> DataFrame:
     """Run a batch extractor unchanged, with its log as a stream and the other tables fixed."""
     spark = run.folder.spark
-    live = Shop.from_folder(spark, data_dir).replacing(log, read_stream(spark, data_dir, log))
+    live = Shop.from_folder(spark, data_dir).streaming(log, read_stream(spark, data_dir, log))
     return run.upsert(extractor(live), HEAT)
 
 

@@ -12,7 +12,7 @@ from heatfeat.operators.frames import small_frame
 from heatfeat.schemas import stored_schema
 from heatfeat.settings import BATCH_BYTES, overridden
 from heatfeat.shop import table_path, with_dataset
-from heatfeat.sources.storage import SharedPath, work_folder
+from heatfeat.sources.storage import SharedPath, scratch_scope, work_folder
 from heatfeat.sources.upserts import UpsertTable
 
 # No row is ever too late here, so state only grows and must not live on the heap.
@@ -62,6 +62,10 @@ class StreamRun:
     def table(self) -> SharedPath:
         return self.folder / "table"
 
+    @property
+    def progress(self) -> SharedPath:
+        return self.folder / "progress"
+
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Write the changed rows of a streaming aggregate to the table, and return the table."""
         table = UpsertTable(self.table, keys)
@@ -82,7 +86,12 @@ class StreamRun:
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass every batch and its number to ``handle``, which must bear seeing the last twice."""
-        self._run(stream.writeStream.foreachBatch(handle))
+
+        def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_no)
+
+        self._run(stream.writeStream.foreachBatch(handle_and_tidy))
 
     def read_upserted(self, table: UpsertTable, schema: StructType | str) -> DataFrame:
         """A table that this run upserts into, which is empty until the first batch arrives."""
@@ -99,7 +108,7 @@ class StreamRun:
             if spark.conf.get(key, None) is None
         }
         with overridden(spark, defaults):
-            query = writer.trigger(**trigger).start(checkpointLocation=str(self.folder / "progress"))
+            query = writer.trigger(**trigger).start(checkpointLocation=str(self.progress))
         try:
             query.awaitTermination()
         finally:
