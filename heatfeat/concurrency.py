@@ -32,7 +32,9 @@ def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     return run_each(spark, lambda job: job(), jobs)
 
 
-def run_before(spark: SparkSession, deadline: float, job: Callable[[], Result]) -> Result | None:
+def run_before(
+    spark: SparkSession, deadline: float, job: Callable[..., Result], *arguments: object
+) -> Result | None:
     """Run ``job``, or cancel it and return None once ``time.monotonic()`` passes the deadline."""
     if time.monotonic() >= deadline:
         return None
@@ -40,7 +42,7 @@ def run_before(spark: SparkSession, deadline: float, job: Callable[[], Result])
 
     def tagged() -> Result:
         spark.sparkContext.addJobTag(tag)
-        return job()
+        return job(*arguments)
 
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(inheritable_thread_target(spark)(tagged))

@@ -58,7 +58,7 @@ class SqlExtractor:
     cond: str = ""
 
     def render(self, mode: str) -> str:
-        """The SQL for one mode. Braces around anything but the three placeholders are left alone."""
+        """The SQL for one mode. Braces around anything but a placeholder are left alone."""
         values = {"mode": check_mode(mode), "target": TARGET_TABLES[mode], "cond": self.cond}
         return re.sub(r"\{(mode|target|cond)\}", lambda found: values[found[1]], self.template)
 

@@ -56,19 +56,24 @@ def _timestamp(field: str) -> str:
 
 
 def _whole_number(field: str) -> str:
-    """Accept ``7.0`` and ``1.5e1`` too, working on digits because doubles blur large keys."""
+    """Accept ``7.0`` and ``1.5e1`` too, working on digits because doubles blur large keys.
+
+    The rare long way lies in a lambda, for which Spark generates no code and splits up that of the
+    projection around it. In one piece, the readers of a line are too large for the JVM to compile.
+    """
     sign, units, fraction, exponent = (
-        f"regexp_extract({field}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4)
+        f"regexp_extract(it, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4)
     )
     digits = f"trim(TRAILING '0' FROM {units} || {fraction})"
     shift = f"IF({exponent} = '', 0L, try_cast({exponent} AS INT))"
     zeros = f"({shift} + length({units}) - length({digits}))"
-    return f"""try_cast(CASE
-        WHEN {field} RLIKE r'{_PLAIN_DIGITS}' THEN {field}
-        WHEN {field} NOT RLIKE r'{_DECIMAL}' THEN NULL
+    written_out = f"""transform(array({field}), it -> CASE
         WHEN {digits} = '' THEN '0'
         WHEN {zeros} >= 0 AND {zeros} <= {_BIGINT_DIGITS}
-        THEN {sign} || {digits} || repeat('0', int({zeros})) END AS BIGINT)"""
+        THEN {sign} || {digits} || repeat('0', int({zeros})) END)[0]"""
+    return f"""try_cast(CASE
+        WHEN {field} RLIKE r'{_PLAIN_DIGITS}' THEN {field}
+        WHEN {field} RLIKE r'{_DECIMAL}' THEN {written_out} END AS BIGINT)"""
 
 
 # How to read a field as each type: null if it is a null word or not valid for the type.

@@ -42,17 +42,17 @@ def append_new_samples(gas_table: SharedPath, delivered: DataFrame) -> DataFrame
 
     # A frame reads the files that it found when it was made, so this one ignores the append.
     before = rows_of_delivered_heats()
-    added = materialize(delivered.select(*schema.names).distinct().subtract(before.distinct()))
+    added = delivered.select(*schema.names).distinct().subtract(before.distinct())
     added.write.mode("append").parquet(str(gas_table))
 
-    counted = {
-        "stored_rows": before,
-        "delivered_rows": delivered,
-        "added_rows": added,
-        "final_rows": rows_of_delivered_heats(),
-    }
+    counted = {"stored": before, "delivered": delivered, "final": rows_of_delivered_heats()}
     return (
-        union_all(rows.select(*HEAT, F.lit(kind).alias("kind")) for kind, rows in counted.items())
+        union_all(rows.select(*HEAT, F.lit(1).alias(kind)) for kind, rows in counted.items())
         .groupBy(*HEAT)
-        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted])
+        .agg(
+            F.count("stored").alias("stored_rows"),
+            F.count("delivered").alias("delivered_rows"),
+            (F.count("final") - F.count("stored")).alias("added_rows"),
+            F.count("final").alias("final_rows"),
+        )
     )

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
 from heatfeat.functions.csv_fields import READERS, is_null_word, split_fields
 from heatfeat.operators.frames import small_frame
@@ -27,11 +27,8 @@ from heatfeat.schemas import (
     CSV_NAMES,
     DECLARED_TABLES,
     ENTITIES,
-    NUMBER,
+    LINES,
     REJECTED_LINES,
-    TEXT,
-    TIME,
-    WHOLE,
     DeclaredTable,
     tables_of,
 )
@@ -40,12 +37,9 @@ from heatfeat.sources.storage import measured
 # The destinations of lines that go to no declared table.
 REJECTED, SKIPPED = "rejected", "skipped"
 
-# A line's values are read into one array per type. That keeps the plan small, and the same for the
-# lines of every table, so all of them are parsed in one pass.
-_KINDS = {TEXT: "text", NUMBER: "number", WHOLE: "whole", TIME: "time"}
-
-# The field of the declared column ``col``, wherever its file has put it.
-_FIELD = "get(fields, places[col.number])"
+# A type and a count, such as "the third number of the line". Tables share slots, so one short plan
+# reads the lines of all tables in a single pass.
+Slot = tuple[DataType, int]
 
 
 def parse_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
@@ -57,23 +51,24 @@ def parse_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
     ``reason`` and, if a value is at fault, the first ``bad_column``.
     """
     tables = DECLARED_TABLES if entity is None else tables_of(entity)
-    declared = F.broadcast(_declarations(lines.sparkSession, tables))
+    slots = list(dict.fromkeys(slot for table in tables for slot in _slots_of(table.entity)))
+    declared = F.broadcast(_declarations(lines.sparkSession, tables, slots))
     named = _named(lines, entity)
     places = measured(_places(named.join(declared, "table_name")))
     placed = lookup_join(named, places, ["file_path"], "left")
-    checked = _with_reason(_with_values(placed.join(declared, "table_name", "left")))
-    destination = f"""CASE WHEN line_no = 1 OR line_text = '' THEN '{SKIPPED}'
-                           WHEN reason IS NOT NULL THEN '{REJECTED}' ELSE table_name END"""
-    return checked.selectExpr(
-        "file_path",
-        "line_no",
+    checked = _with_values(placed.join(declared, "table_name", "left"), slots).selectExpr(
+        *LINES.names,
         "table_name",
-        # The generator keeps a filter on this column from being pushed down and parsing again.
-        f"explode(array({destination})) AS destination",
-        "reason",
-        "IF(reason IN ('bad_value', 'missing_value'), nvl(invalid, missing), NULL) AS bad_column",
-        "IF(reason IS NULL, NULL, line_text) AS line_text",
-        *_value_columns(tables),
+        f"{_first_fault(slots)} AS fault",
+        *_value_columns(tables, slots),
+    )
+    return checked.selectExpr(
+        "* EXCEPT (line_text, fault)",
+        "fault.reason",
+        "fault.bad_column",
+        "IF(fault IS NULL, NULL, line_text) AS line_text",
+        f"""CASE WHEN line_no = 1 OR line_text = '' THEN '{SKIPPED}'
+                 WHEN fault IS NULL THEN table_name ELSE '{REJECTED}' END AS destination""",
     )
 
 
@@ -81,12 +76,9 @@ def accepted_rows(records: DataFrame, entity: str) -> DataFrame:
     """The lines accepted for an entity, in its columns, each with its file, line and dataset."""
     tables = tables_of(entity)
     datasets = " ".join(f"WHEN '{table.name}' THEN '{table.dataset}'" for table in tables)
-    return records.where(F.col("destination").isin([table.name for table in tables])).selectExpr(
-        "file_path",
-        "line_no",
-        f"CASE destination {datasets} END AS dataset",
-        *ENTITIES[entity].names,
-    )
+    dataset = f"CASE table_name {datasets} END AS dataset"
+    columns = ["file_path", "line_no", dataset, *ENTITIES[entity].names]
+    return _bound_for([table.name for table in tables], records, columns)
 
 
 def delivered_rows(lines: DataFrame, entity: str) -> DataFrame:
@@ -96,7 +88,7 @@ def delivered_rows(lines: DataFrame, entity: str) -> DataFrame:
 
 def rejected_lines(records: DataFrame) -> DataFrame:
     """The rejected lines, unchanged, with the reason for each."""
-    return records.where(F.col("destination") == REJECTED).select(*REJECTED_LINES.names)
+    return _bound_for([REJECTED], records, REJECTED_LINES.names)
 
 
 def file_report(records: DataFrame) -> DataFrame:
@@ -108,6 +100,12 @@ def file_report(records: DataFrame) -> DataFrame:
     )
 
 
+def _bound_for(destinations: list[str], records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Catalyst pushes no filter below a generator, where it would parse each line many times over.
+    fenced = records.selectExpr(*columns, "explode(array(destination)) AS destination")
+    return fenced.where(F.col("destination").isin(destinations)).drop("destination")
+
+
 def _named(lines: DataFrame, entity: str | None) -> DataFrame:
     """The lines of CSV files with their stem as ``table_name``; if given, of one entity only."""
     stem = "substring_index(left(file_path, length(file_path) - length('.csv')), '/', -1)"
@@ -123,77 +121,85 @@ def _named(lines: DataFrame, entity: str | None) -> DataFrame:
 
 
 def _places(lines: DataFrame) -> DataFrame:
-    """Per file with a valid header: for each declared column, the place of its field."""
+    """Per file with a valid header: for each slot that its table uses, the place of its field."""
     return (
         lines.where("line_no = 1")
-        .withColumn("names", F.expr(split_fields("lower(line_text)")))
-        .where("sort_array(names) = sort_array(headings)")
+        .withColumn("found", F.expr(split_fields("lower(line_text)")))
+        .where("sort_array(found) = sort_array(headings)")
         .selectExpr(
-            "file_path", "transform(headings, it -> tinyint(array_position(names, it) - 1)) places"
+            "file_path",
+            "transform(column_nos, it -> tinyint(array_position(found, headings[it]) - 1)) places",
         )
     )
 
 
-def _with_values(lines: DataFrame) -> DataFrame:
+def _field(slot_no: int) -> str:
+    return f"get(fields, places[{slot_no}])"
+
+
+def _with_values(lines: DataFrame, slots: Sequence[Slot]) -> DataFrame:
     values = [
-        f"transform({kind}_columns, col -> {READERS[data_type](_FIELD)}) AS {kind}_values"
-        for data_type, kind in _KINDS.items()
+        f"{READERS[data_type](_field(index))} AS value_{index}"
+        for index, (data_type, _) in enumerate(slots)
     ]
     return lines.withColumn("fields", F.expr(split_fields("line_text"))).selectExpr("*", *values)
 
 
-def _with_reason(lines: DataFrame) -> DataFrame:
-    without_value = ", ".join(
-        f"zip_with({kind}_columns, {kind}_values, (col, value) -> IF(value IS NULL, col, NULL))"
-        for kind in _KINDS.values()
-    )
-    return (
-        lines.selectExpr("*", f"filter(concat({without_value}), col -> col IS NOT NULL) AS gaps")
-        .selectExpr(
-            "*",
-            f"array_min(filter(gaps, col -> NOT {is_null_word(_FIELD)})).name AS invalid",
-            "array_min(filter(gaps, col -> col.required)).name AS missing",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN headings IS NULL THEN 'unknown_table'
-                    WHEN (array_size(fields) = array_size(places)) IS NOT TRUE THEN 'bad_layout'
-                    WHEN invalid IS NOT NULL THEN 'bad_value'
-                    WHEN missing IS NOT NULL THEN 'missing_value' END AS reason""",
-        )
+def _first_fault(slots: Sequence[Slot]) -> str:
+    """SQL for a line's ``reason`` and ``bad_column`` as a struct, which is null for a good line."""
+    by_slot = ", ".join(
+        f"""CASE WHEN value_{index} IS NOT NULL THEN NULL
+                 WHEN NOT {is_null_word(_field(index))} THEN 'bad_value'
+                 WHEN required[{index}] THEN 'missing_value' END"""
+        for index in range(len(slots))
     )
 
+    def fault(reason: str, number: str = "int(NULL)") -> str:
+        return f"struct({reason} AS reason, {number} AS number, names[{number}] AS bad_column)"
 
-def _value_columns(tables: Sequence[DeclaredTable]) -> list[str]:
-    """For each column of any of the tables, the SQL that picks it from the arrays of values."""
+    # Sorting the faults puts bad values before missing ones, and earlier columns before later ones.
+    return f"""CASE
+        WHEN entity IS NULL THEN {fault("'unknown_table'")}
+        WHEN places IS NULL OR NOT array_size(fields) <=> array_size(names)
+        THEN {fault("'bad_layout'")}
+        WHEN coalesce({by_slot}) IS NOT NULL THEN array_min(zip_with(
+            array({by_slot}), column_nos, (why, at) -> IF(why IS NULL, NULL, {fault("why", "at")})
+        )) END"""
+
+
+def _value_columns(tables: Sequence[DeclaredTable], slots: Sequence[Slot]) -> list[str]:
+    """For each column of any of the tables, the SQL that picks it from the slots."""
     cases = defaultdict(str)
-    for table in tables:
-        for data_type, kind in _KINDS.items():
-            for index, (_, name, _) in enumerate(_columns_of_type(table, data_type)):
-                cases[name] += f" WHEN '{table.name}' THEN {kind}_values[{index}]"
-    return [f"CASE table_name{whens} END AS {name}" for name, whens in cases.items()]
-
-
-def _columns_of_type(table: DeclaredTable, data_type: DataType) -> list[tuple[int, str, bool]]:
-    return [
-        (number, field.name, not field.nullable)
-        for number, field in enumerate(table.schema)
-        if field.dataType == data_type
-    ]
+    for entity in dict.fromkeys(table.entity for table in tables):
+        for slot, field in _slots_of(entity).items():
+            cases[field.name] += f" WHEN '{entity}' THEN value_{slots.index(slot)}"
+    return [f"CASE entity{whens} END AS {name}" for name, whens in cases.items()]
 
 
-def _declarations(spark: SparkSession, tables: Sequence[DeclaredTable]) -> DataFrame:
-    """One row per table: the ``headings`` that its files must have, and its columns by type."""
-    rows = [
-        (
+def _slots_of(entity: str) -> dict[Slot, StructField]:
+    types = [field.dataType for field in ENTITIES[entity]]
+    return {
+        (field.dataType, types[:number].count(field.dataType)): field
+        for number, field in enumerate(ENTITIES[entity])
+    }
+
+
+def _declarations(
+    spark: SparkSession, tables: Sequence[DeclaredTable], slots: Sequence[Slot]
+) -> DataFrame:
+    """Per table: its column names and CSV headings, and which column each slot holds."""
+
+    def declare(table: DeclaredTable) -> tuple:
+        names, fields = table.schema.names, [_slots_of(table.entity).get(slot) for slot in slots]
+        return (
             table.name,
-            [CSV_NAMES.get(name, name).lower() for name in table.schema.names],
-            *[_columns_of_type(table, data_type) for data_type in _KINDS],
+            table.entity,
+            names,
+            [CSV_NAMES.get(name, name).lower() for name in names],
+            [field and names.index(field.name) for field in fields],
+            [field and not field.nullable for field in fields],
         )
-        for table in tables
-    ]
-    column_lists = ", ".join(
-        f"{kind}_columns array<struct<number int, name string, required boolean>>"
-        for kind in _KINDS.values()
-    )
-    return small_frame(spark, rows, f"table_name string, headings array<string>, {column_lists}")
+
+    schema = """table_name string, entity string, names array<string>, headings array<string>,
+        column_nos array<int>, required array<boolean>"""
+    return small_frame(spark, map(declare, tables), schema)

@@ -1,24 +1,22 @@
 """The pair of boosted-tree regressors: one for end temperature, one for end carbon."""
 
+import json
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import TypeVar
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.concurrency import run_each
+from heatfeat.concurrency import run_all, run_each
 from heatfeat.evaluation.folds import SEED
 from heatfeat.evaluation.metrics import HitRateEvaluator
-from heatfeat.features.table import model_inputs
 from heatfeat.functions.statistics import WEIGHT
-from heatfeat.models.encoding import BINS, INPUTS, fit_encoder
+from heatfeat.models.encoding import BINS, INPUTS, VECTOR, Encoder
 from heatfeat.schemas import LABELS
 from heatfeat.sources.storage import SharedPath
 
@@ -36,19 +34,22 @@ MAX_PARTITION_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The shape of a boosted-tree regressor with squared loss."""
+    """The shape of a boosted-tree regressor with squared loss.
+
+    Each level of each tree takes one pass over the rows, so the default is few, shallow trees with
+    long steps. Spark's step applies to twice the residual: 0.5 would be a full step.
+    """
 
     depth: int = 2
-    step_size: float = 0.25
-    trees: int = 20
+    step_size: float = 0.35
+    trees: int = 12
     min_leaf_rows: int = 10
 
-    def regressor(self, inputs: str, label: str, prediction: str) -> GBTRegressor:
-        """An estimator that learns the ``label`` column from the ``inputs`` vector alone."""
+    def regressor(self) -> GBTRegressor:
+        """An estimator for the rows that :meth:`Examples.unexplained` gives."""
         return GBTRegressor(
-            featuresCol=inputs,
-            labelCol=label,
-            predictionCol=prediction,
+            featuresCol=VECTOR,
+            labelCol="residual",
             weightCol=WEIGHT,
             lossType="squared",
             maxDepth=self.depth,
@@ -61,16 +62,43 @@ class TreeSettings:
         )
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """One label's regressor: the features that it takes, and blocks of trees that add up.
+
+    Each block was fitted on what those before it left unexplained. Without any, it predicts 0.
+    """
+
+    label: str
+    features: Sequence[str]
+    blocks: Sequence[GBTRegressionModel] = ()
+
+    def plus(self, block: GBTRegressionModel) -> "LabelModel":
+        return LabelModel(self.label, self.features, [*self.blocks, block])
+
+    def score(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
+        """Add this model's vector and ``pred_<label>`` to rows that have ``inputs``."""
+        scored = rows.select("*", encoder.vector(self.features))
+        parts = [f"block_{number}" for number in range(len(self.blocks))]
+        for block, part in zip(self.blocks, parts):
+            scored = block.transform(scored).withColumnRenamed("prediction", part)
+        total = " + ".join(["0D", *parts])
+        return scored.selectExpr("*", f"{total} AS pred_{self.label}").drop(*parts)
+
+
 @dataclass(frozen=True)
 class HeatModels:
     """Both fitted models, with everything that they need to score a feature table."""
 
-    steps: PipelineModel
+    encoder: Encoder
+    by_label: Mapping[str, LabelModel]
 
     def score(self, table: DataFrame) -> DataFrame:
         """Each row's key and labels, with ``pred_tst`` and ``pred_c``."""
-        predictions = [f"pred_{label}" for label in LABELS]
-        return self.steps.transform(table).select("nplv", *LABELS, *predictions)
+        rows = table.select("nplv", *LABELS, self.encoder.inputs())
+        for model in self.by_label.values():
+            rows = model.score(rows, self.encoder).drop(VECTOR)
+        return rows.drop(INPUTS)
 
     def predict(self, table: DataFrame) -> DataFrame:
         """One row per heat with its predicted ``tst`` and ``c``."""
@@ -80,18 +108,36 @@ class HeatModels:
         """The hit rate on a labelled table, under the name ``business``."""
         return {"business": HitRateEvaluator().evaluate(self.score(table))}
 
-    def save(self, path: SharedPath) -> None:
-        self.steps.save(str(path))
+    def save(self, folder: SharedPath) -> None:
+        """Write the trees in Spark ML's format, and all else to ``models.json``."""
+
+        def save_trees(model: LabelModel) -> dict:
+            for number, block in enumerate(model.blocks):
+                block.save(str(folder / f"{model.label}-{number}"))
+            return {"label": model.label, "features": model.features, "blocks": len(model.blocks)}
+
+        models = run_each(folder.spark, save_trees, self.by_label.values())
+        described = {"encoder": asdict(self.encoder), "models": models}
+        (folder / "models.json").write_text(json.dumps(described, indent=1, ensure_ascii=False))
 
     @classmethod
-    def load(cls, path: SharedPath) -> "HeatModels":
-        return cls(PipelineModel.load(str(path)))
+    def load(cls, folder: SharedPath) -> "HeatModels":
+        """Read what :meth:`save` wrote."""
+
+        def load_trees(model: dict) -> LabelModel:
+            paths = [folder / f"{model['label']}-{number}" for number in range(model["blocks"])]
+            blocks = [GBTRegressionModel.load(str(path)) for path in paths]
+            return LabelModel(model["label"], model["features"], blocks)
+
+        described = json.loads((folder / "models.json").read_text())
+        models = run_each(folder.spark, load_trees, described["models"])
+        return cls(Encoder(**described["encoder"]), {model.label: model for model in models})
 
     @classmethod
-    def resume(cls, path: SharedPath, fit: Callable[[], "HeatModels"]) -> "HeatModels":
-        """The models saved at ``path``, which are fitted only if no earlier run saved them."""
-        path.publish_once(lambda folder: fit().save(folder))
-        return cls.load(path)
+    def resume(cls, folder: SharedPath, fit: Callable[[], "HeatModels"]) -> "HeatModels":
+        """The models saved in ``folder``, which are fitted only if no earlier run saved them."""
+        folder.publish_once(lambda unfinished: fit().save(unfinished))
+        return cls.load(folder)
 
 
 def mean_predictions(scored: DataFrame, *more_keys: str) -> DataFrame:
@@ -101,65 +147,66 @@ def mean_predictions(scored: DataFrame, *more_keys: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Distinct rows of key, labels and input vector, each with its number of copies as weight."""
+class Examples:
+    """Distinct rows of key, labels and inputs, each with its number of copies as weight."""
 
     rows: DataFrame
-    encoder: PipelineModel
-    input_names: Sequence[str]
-
-    def per_label(self, fit: Callable[[str], Result]) -> list[Result]:
-        """Do the same for both labels, side by side."""
-        return run_each(self.rows.sparkSession, fit, LABELS)
+    encoder: Encoder
 
-    def models(self, regressors: Sequence[Transformer]) -> HeatModels:
-        """Join regressors that were fitted on these rows with the encoder that they depend on."""
-        return HeatModels(PipelineModel([*self.encoder.stages, *regressors]))
+    def unexplained(self, model: LabelModel) -> DataFrame:
+        """The model's vectors, with the ``residual`` of its label that it does not yet explain."""
+        residual = f"{model.label} - pred_{model.label} AS residual"
+        return model.score(self.rows, self.encoder).selectExpr(VECTOR, residual, WEIGHT)
 
+    def grow(self, model: LabelModel, settings: TreeSettings) -> LabelModel:
+        """The model with one more block of trees, fitted on these rows."""
+        return model.plus(settings.regressor().fit(self.unexplained(model)))
 
-def encode(table: DataFrame, encoder: PipelineModel) -> DataFrame:
-    """Feature rows in the form that :class:`TrainingSet` holds them."""
-    return encoder.transform(table).groupBy("nplv", *LABELS, INPUTS).agg(F.count("*").alias(WEIGHT))
+    def errors(self, model: LabelModel, loss: str) -> list[float]:
+        """The mean ``absolute`` or ``squared`` error after each tree of the model's last block."""
+        *earlier, last = model.blocks
+        rows = self.unexplained(LabelModel(model.label, model.features, earlier))
+        return list(last.evaluateEachIteration(rows, loss))
 
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory within a ``with`` block; a lost partition is simply computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    def per_label(self, work: Callable[[LabelModel], Result]) -> dict[str, Result]:
+        """Work on both labels side by side, each from a model of all features without trees."""
+        blanks = [LabelModel(label, self.encoder.names) for label in LABELS]
+        return dict(zip(LABELS, run_each(self.rows.sparkSession, work, blanks)))
 
 
 @contextmanager
-def training_set(train: DataFrame) -> Iterator[TrainingSet]:
-    """Encode a stored feature table once, for all the fits within a ``with`` block.
+def examples(table: DataFrame, encoder: Encoder | None = None) -> Iterator[Examples]:
+    """Encode a stored feature table once, and keep it in memory within a ``with`` block.
 
-    Rows are placed and ordered by their content, so a fit does not depend on the table's layout.
+    By default the encoder is learned from the same table. Rows are placed and ordered by their
+    content, so a fit depends neither on the table's layout nor on a lost partition being rebuilt.
     """
-    size, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
-    encoder = fit_encoder(train)
+    spark = table.sparkSession
+    size, encoder = run_all(spark, table.count, lambda: encoder or Encoder.fit(table))
+    worthwhile = min(spark.sparkContext.defaultParallelism, size // MIN_PARTITION_ROWS)
     content = ["nplv", *LABELS, INPUTS]
-    rows = encode(train, encoder).repartition(partitions, *content).sortWithinPartitions(*content)
-    with cached(rows):
-        yield TrainingSet(rows, encoder, model_inputs(train))
+    rows = (
+        table.groupBy("nplv", *LABELS, encoder.inputs())
+        .agg(F.count("*").alias(WEIGHT))
+        .repartition(max(1, worthwhile, math.ceil(size / MAX_PARTITION_ROWS)), *content)
+        .sortWithinPartitions(*content)
+    )
+    try:
+        yield Examples(rows.persist(), encoder)
+    finally:
+        rows.unpersist()
 
 
 def fit_models(train: DataFrame, settings: TreeSettings = TreeSettings()) -> HeatModels:
     """Fit both models on all features of a stored feature table, with fixed settings."""
     if train.isEmpty():
-        return untrained_models()
-    with training_set(train) as data:
-        return data.models(
-            data.per_label(
-                lambda label: settings.regressor(INPUTS, label, f"pred_{label}").fit(data.rows)
-            )
-        )
+        return untrained_models(train)
+    with examples(train) as data:
+        return HeatModels(data.encoder, data.per_label(lambda blank: data.grow(blank, settings)))
 
 
-def untrained_models() -> HeatModels:
-    """What boosting yields from no rows: ensembles without a tree, which predict 0."""
+def untrained_models(train: DataFrame) -> HeatModels:
+    """What boosting yields from a table without rows: models without a tree."""
     log.warning("There are no labelled heats to learn from; every prediction will be 0")
-    zeros = ", ".join(f"0D AS pred_{label}" for label in LABELS)
-    return HeatModels(PipelineModel([SQLTransformer(statement=f"SELECT *, {zeros} FROM __THIS__")]))
+    encoder = Encoder.fit(train)
+    return HeatModels(encoder, {label: LabelModel(label, encoder.names) for label in LABELS})

@@ -1,11 +1,16 @@
 """Turning a feature table into numbers without gaps. Everything is learned from train rows only."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatfeat.features.table import category_inputs, model_inputs, numeric_inputs
+from heatfeat.concurrency import run_all
+from heatfeat.features.table import category_inputs, model_inputs, numeric_inputs, numeric_values
+from heatfeat.functions.literals import sql_text
+from heatfeat.functions.statistics import PLAIN
 from heatfeat.operators.running import with_row_number
 from heatfeat.operators.skew import lookup_join
 from heatfeat.schemas import HEAT
@@ -13,8 +18,8 @@ from heatfeat.sources.storage import materialize
 
 UNKNOWN_CODE = -1
 
-# The vector of model inputs.
-INPUTS = "inputs"
+# The array of all model inputs, and the vector of those that one model takes.
+INPUTS, VECTOR = "inputs", "features"
 
 # The trees tell this many values of an input apart: ranges of a number, or names of a category.
 BINS = 32
@@ -44,47 +49,67 @@ def encode_categories(rows: DataFrame, train: DataFrame) -> DataFrame:
 
 def impute(rows: DataFrame, train: DataFrame) -> DataFrame:
     """The numeric features as doubles with nulls filled; ``missing_features`` names the filled."""
-    filled = _filled_numbers(train)
-    missing = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in sorted(filled))
+    fills = _fill_values(train)
+    missing = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in sorted(fills))
     return rows.selectExpr(
         *HEAT,
-        *[f"{filled[name]} AS `{name}`" for name in rows.columns if name in filled],
+        *[f"{_filled(name, fills[name])} AS `{name}`" for name in rows.columns if name in fills],
         f"concat_ws(',', {missing}) AS missing_features",
     )
 
 
-def fit_encoder(train: DataFrame) -> PipelineModel:
-    """Learn the steps that add the ``inputs`` vector to feature rows.
+@dataclass(frozen=True)
+class Encoder:
+    """How feature rows become model inputs: their order, fill values and category values.
 
-    The steps hold the fill values, the category values and the order of the inputs, and are saved
-    with the models. Rare, unseen and null values of a category share one code.
+    A category's values are coded from 1. Those too rare to get a bin of their own share the code 0
+    with unseen values and nulls.
     """
-    filled = _filled_numbers(train)
-    numbers = "".join(f", {number} AS `{name}_input`" for name, number in filled.items())
-    categories = _common_values(train)
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *{numbers} FROM __THIS__"),
-            StringIndexerModel.from_arrays_of_labels(
-                list(categories.values()),
-                inputCols=list(categories),
-                outputCols=[f"{name}_input" for name in categories],
-                handleInvalid="keep",
-            ),
-            VectorAssembler(
-                inputCols=[f"{name}_input" for name in model_inputs(train)], outputCol=INPUTS
-            ),
+
+    names: Sequence[str]
+    fill_values: Mapping[str, float]
+    categories: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> "Encoder":
+        learned = run_all(
+            train.sparkSession, lambda: _fill_values(train), lambda: _common_values(train)
+        )
+        return cls(model_inputs(train), *learned)
+
+    def inputs(self) -> Column:
+        """The ``inputs`` array of a feature row."""
+        numbers = {name: _filled(name, fill) for name, fill in self.fill_values.items()}
+        codes = {name: _coded(name, values) for name, values in self.categories.items()}
+        return F.expr(f"array({', '.join(map((numbers | codes).get, self.names))}) AS {INPUTS}")
+
+    def vector(self, names: Sequence[str]) -> Column:
+        """Some of the ``inputs`` as a vector, in which Spark ML knows the categories as such."""
+        picked = ", ".join(f"{INPUTS}[{self.names.index(name)}]" for name in names)
+        nominal = [
+            {"idx": place, "name": name, "num_vals": len(self.categories[name]) + 1}
+            for place, name in enumerate(names)
+            if name in self.categories
         ]
-    )
+        metadata = {"ml_attr": {"num_attrs": len(names), "attrs": {"nominal": nominal}}}
+        vector = array_to_vector(F.expr(f"array({picked})"))
+        return vector.alias(VECTOR, metadata=metadata if nominal else {})
+
+
+def _filled(name: str, fill: float) -> str:
+    return f"coalesce(double(`{name}`), double('{fill!r}'))"
+
+
+def _coded(name: str, values: Sequence[str]) -> str:
+    listed = f"CAST(array({', '.join(map(sql_text, values))}) AS ARRAY<STRING>)"
+    return f"coalesce(double(array_position({listed}, `{name}`)), 0)"
 
 
-def _filled_numbers(train: DataFrame) -> dict[str, str]:
-    """For each numeric feature, SQL that replaces its nulls by its training mean, or else by 0."""
+def _fill_values(train: DataFrame) -> dict[str, float]:
+    """For each numeric feature, its training mean, or 0 if it has no values."""
     names = numeric_inputs(train)
-    means = train.selectExpr(*[f"coalesce(avg(double(`{name}`)), 0)" for name in names]).first()
-    return {
-        name: f"coalesce(double(`{name}`), double('{mean!r}'))" for name, mean in zip(names, means)
-    }
+    means = numeric_values(train).groupBy("feature").agg(PLAIN.mean("value")).dropna()
+    return dict.fromkeys(names, 0.0) | dict(means.collect())
 
 
 def _common_values(train: DataFrame) -> dict[str, list[str]]:

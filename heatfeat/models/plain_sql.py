@@ -2,13 +2,13 @@
 
 from heatfeat.features.plain_sql import FEATURE_TABLES, FEATURE_VALUES
 
-_CATEGORIES = "plavka_nmz plavka_napr_zad plavka_tipe_fur plavka_tipe_gol first_sip last_sip".split()
+_CATEGORIES = "plavka_nmz plavka_napr_zad plavka_tipe_fur plavka_tipe_gol first_sip last_sip"
 
 _CODES = ", ".join(
     f"""coalesce(list_position(
-        (SELECT list_sort(list_distinct(list({name}))) FROM features WHERE dataset = 'train'), {name}
-    ) - 1, -1)::INT AS {name}_code"""
-    for name in _CATEGORIES
+        (SELECT list_sort(list_distinct(list({it}))) FROM features WHERE dataset = 'train'), {it}
+    ) - 1, -1)::INT AS {it}_code"""
+    for it in _CATEGORIES.split()
 )
 
 CATEGORY_CODES = f"""
@@ -27,7 +27,8 @@ _FILLED = ", ".join(f"max(coalesce(x, mean, 0)) FILTER (feature = '{it}') AS {it
 
 FILLED_FEATURES = f"""
 SELECT dataset, nplv, {_FILLED},
-       coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (x IS NULL), '') AS missing_features
+       coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (x IS NULL), '')
+           AS missing_features
 FROM (
     SELECT *, avg(x) FILTER (dataset = 'train') OVER (PARTITION BY feature) AS mean
     FROM ({FEATURE_VALUES})

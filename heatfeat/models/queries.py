@@ -10,7 +10,7 @@ from heatfeat.features.additions import addition_features
 from heatfeat.features.table import OVERVIEW_COLUMNS, assemble, feature_table
 from heatfeat.models import encoding, tuning, validation
 from heatfeat.models.boosting import PREDICTIONS, HeatModels, fit_models, mean_predictions
-from heatfeat.models.early_stopping import error_trace, fit_with_early_stopping
+from heatfeat.models.early_stopping import error_trace, evaluation_errors, fit_with_early_stopping
 from heatfeat.operators.frames import small_frame
 from heatfeat.shop import Shop
 from heatfeat.sources.storage import SharedPath, materialize, work_folder, write_table
@@ -43,7 +43,7 @@ def baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     train, evaluation = hold_out(training_table(spark, data_dir))
     if train.isEmpty() or evaluation.isEmpty():
         return small_frame(spark, [], PREDICTIONS)
-    models = fit_with_early_stopping(train, evaluation).models
+    models = fit_with_early_stopping(train, evaluation)
     metrics = json.dumps(models.evaluate(evaluation))
     log.info("Baseline models: %s", metrics)
     (work_folder(spark, out_dir, "baseline") / "metrics.json").write_text(metrics)
@@ -55,7 +55,7 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     train, evaluation = hold_out(training_table(spark, data_dir))
     if train.isEmpty() or evaluation.isEmpty():
         return error_trace(spark, {})
-    return error_trace(spark, fit_with_early_stopping(train, evaluation).errors)
+    return error_trace(spark, evaluation_errors(train, evaluation))
 
 
 def tune_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def tune_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     train, held_out = hold_out(training_table(spark, data_dir))
     if train.isEmpty() or held_out.isEmpty():
         return small_frame(spark, [], PREDICTIONS)
-    tuned = tuning.fit_tuned_models(train, tuning.Search(importance_shares=()))
+    tuned = tuning.fit_tuned_models(train, tuning.SETTINGS_SEARCH)
     trials = tuning.trial_log(spark, tuned.trials)
     write_table(trials, work_folder(spark, out_dir, "tuning") / "trials")
     return tuned.models.predict(held_out)

@@ -56,14 +56,14 @@ class HotKeys:
         is_hot = F.lit(True) if self._covers_all else F.expr(self._is_listed)
         return rows.where(~is_hot), rows.where(is_hot)
 
-    def apart(self) -> list["HotKeys"]:
-        """Divide the counted rows into parts whose keys are all ordinary or all hot."""
+    def apart(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:
+        """Divide rows into parts that are all ordinary or all hot, each with its own hot keys."""
         if not self or self._covers_all:
-            return [self]
-        ordinary, hot = self.split(self.rows)
+            return [(rows, self)]
+        ordinary, hot = self.split(rows)
         return [
-            replace(self, rows=ordinary, known={}),
-            replace(self, rows=hot, known=self._sizes, all_hot=True),
+            (ordinary, replace(self, known={})),
+            (hot, replace(self, known=self._sizes, all_hot=True)),
         ]
 
     def gather(self, rows: DataFrame) -> DataFrame:

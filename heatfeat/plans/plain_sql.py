@@ -9,8 +9,8 @@ from heatfeat.ingest.plain_sql import PARSED_LINES, accepted_rows
 _SOURCES = ("target_train", "plavki", "chugun", "chronom", "sip", "gas")
 
 _DELIVERED = ", ".join(
-    f"new_{name} AS MATERIALIZED (SELECT * EXCLUDE (file_path, line_no) FROM ({accepted_rows(name)}))"
-    for name in _SOURCES
+    f"new_{it} AS MATERIALIZED (SELECT * EXCLUDE (file_path, line_no) FROM ({accepted_rows(it)}))"
+    for it in _SOURCES
 )
 _DELIVERED_ONLY = ", ".join(f"{name} AS (FROM new_{name})" for name in _SOURCES)
 _STORED_AND_DELIVERED = ", ".join(

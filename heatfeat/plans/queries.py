@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatfeat.features.table import OVERVIEW_COLUMNS, feature_table
 from heatfeat.ingest.loader import Loader
-from heatfeat.models.tuning import THOROUGH_SEARCH, Search
+from heatfeat.models.tuning import QUICK_SEARCH, THOROUGH_SEARCH
 from heatfeat.plans.refresh import refresh_training_table
 from heatfeat.plans.submission import SubmissionRun
 from heatfeat.shop import Shop
@@ -31,7 +31,7 @@ def make_submission(
     """
     name = name_run(run_name)
     folder = work_folder(spark, out_dir, "submission") / name
-    search = THOROUGH_SEARCH if thorough else Search()
+    search = THOROUGH_SEARCH if thorough else QUICK_SEARCH
     return SubmissionRun(Shop.from_folder(spark, data_dir), folder, name, search).run()
 
 
@@ -49,7 +49,7 @@ def load_to_submission(
     name = name_run(run_name)
     delivered, folder = _load_new_files(data_dir, work_folder(spark, out_dir, "submission"))
     shop = Shop.from_folder(spark, data_dir).plus(delivered)
-    search = THOROUGH_SEARCH if thorough else Search()
+    search = THOROUGH_SEARCH if thorough else QUICK_SEARCH
     return SubmissionRun(shop, folder, name, search, with_cross_validation=False).run()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.features.blow import blow_samples
-from heatfeat.features.table import numeric_inputs
+from heatfeat.features.table import numeric_inputs, numeric_values
 from heatfeat.features.targets import kept_targets
 from heatfeat.functions.statistics import PLAIN, correlation
 from heatfeat.operators.frames import small_frame, union_all
@@ -53,7 +53,7 @@ def train_test_drift(table: DataFrame) -> DataFrame:
         for name, test in {"values": "IS NOT NULL", "nulls": "IS NULL"}.items()
     ]
     return (
-        _numeric_values(table, keep=["dataset"])
+        _values_of_every_feature(table, keep=["dataset"])
         .groupBy("feature")
         .agg(
             *counts,
@@ -67,7 +67,7 @@ def train_test_drift(table: DataFrame) -> DataFrame:
 def feature_label_correlation(train: DataFrame) -> DataFrame:
     """Pearson's correlation of each label with each numeric feature, where that is not null."""
     return (
-        _numeric_values(train, keep=LABELS)
+        _values_of_every_feature(train, keep=LABELS)
         .groupBy("feature")
         .agg(
             F.count("value").alias("pairs"),
@@ -78,10 +78,9 @@ def feature_label_correlation(train: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_values(table: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A row per table row and numeric feature, and a blank one so that every feature shows."""
-    names = numeric_inputs(table)
-    doubles = F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
-    values = table.select(*keep, F.posexplode(doubles).alias("place", "value"))
-    blanks = small_frame(table.sparkSession, [[name] for name in names], "feature string")
-    return union_all([values.withColumn("feature", F.lit(names)[F.col("place")]), blanks])
+def _values_of_every_feature(table: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The numeric values, and a blank row per feature so that it shows for an empty table too."""
+    blanks = [[name] for name in numeric_inputs(table)]
+    return union_all(
+        [numeric_values(table, keep), small_frame(table.sparkSession, blanks, "feature string")]
+    )

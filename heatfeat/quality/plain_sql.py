@@ -103,10 +103,12 @@ WITH heats AS (
         SELECT dataset, nplv, epoch_us(max(plavka_vr_kon)) - epoch_us(min(plavka_vr_nach)) AS micros
         FROM plavki GROUP BY ALL
     )
-    LEFT JOIN (SELECT dataset, nplv, count(*) AS samples FROM gas GROUP BY ALL) USING (dataset, nplv)
+    LEFT JOIN (SELECT dataset, nplv, count(*) AS samples FROM gas GROUP BY ALL)
+         USING (dataset, nplv)
 )
 SELECT *,
-       coalesce(length_sec <= 0 OR length_sec > 3 * median(length_sec) OVER (), false) AS odd_length,
+       coalesce(length_sec <= 0 OR length_sec > 3 * median(length_sec) OVER (), false)
+           AS odd_length,
        gas_rows > 3 * median(gas_rows) OVER () AS odd_volume
 FROM heats
 QUALIFY odd_length OR odd_volume
@@ -156,8 +158,10 @@ LEFT JOIN ({FEATURE_VALUES}) USING (feature)
 
 TRAIN_TEST_DRIFT = f"""
 SELECT feature,
-       count(train) AS train_values, count(*) FILTER (dataset = 'train' AND x IS NULL) AS train_nulls,
-       count(test) AS test_values, count(*) FILTER (dataset = 'test' AND x IS NULL) AS test_nulls,
+       count(train) AS train_values,
+       count(*) FILTER (dataset = 'train' AND x IS NULL) AS train_nulls,
+       count(test) AS test_values,
+       count(*) FILTER (dataset = 'test' AND x IS NULL) AS test_nulls,
        avg(train) AS train_mean, avg(test) AS test_mean, {deviation("train")} AS train_std,
        (test_mean - train_mean) / nullif(train_std, 0) AS mean_shift
 FROM (

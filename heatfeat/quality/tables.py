@@ -111,4 +111,4 @@ def _verdicts_per_heat(shop: Shop, log: str) -> DataFrame:
         .otherwise("kept")
     )
     rows = shop.join(log, shop.heat_ends.withColumn("recorded", F.lit(True)), "left")
-    return rows.groupBy(*HEAT, verdict.alias("verdict")).count().withColumn("table_name", F.lit(log))
+    return rows.groupBy(F.lit(log).alias("table_name"), *HEAT, verdict.alias("verdict")).count()

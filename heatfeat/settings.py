@@ -25,7 +25,7 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.heatfeat.hotKeyRows", 500_000)
 
 # Input of at most this size fits one task whatever its keys, so no hot keys are looked for.
-SMALL_INPUT_BYTES = Setting("spark.heatfeat.smallInputBytes", 16 << 20)
+SMALL_INPUT_BYTES = Setting("spark.heatfeat.smallInputBytes", 64 << 20)
 
 # A row is tried against at most this many intervals of its key, one by one. Where a key has more,
 # their overlaps become weights and they are looked up by time.

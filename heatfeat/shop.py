@@ -41,16 +41,22 @@ def with_dataset(rows: DataFrame, entity: str) -> DataFrame:
 class Shop:
     """A shop's entities by name, such as ``shop["gas"]``, each with a ``dataset`` column.
 
-    ``read`` supplies an entity's rows and is called only for those that a job uses.
+    ``read`` supplies an entity's rows and is called only for those that a job uses. A shop that is
+    ``part_of`` another goes by that one's hot heats instead of counting its own.
     """
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], modes: tuple[str, ...] = MODES
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        modes: tuple[str, ...] = MODES,
+        part_of: "Shop | None" = None,
     ):
         self.spark = spark
         self.modes = modes
         self._read = cache(read)
-        self._view = cache(lambda build, rows: build(rows))
+        self._whole = part_of
+        self._view = part_of._view if part_of else cache(lambda build, rows: build(rows))
         self._hot_heats: dict[str, HotKeys] = {}
 
     @classmethod
@@ -79,30 +85,33 @@ class Shop:
             # As a constant the dataset drops out of every key, which leaves a single number.
             return self[entity].where(F.col("dataset") == chosen).withColumn("dataset", chosen)
 
-        return Shop(self.spark, read, (mode,))
+        return Shop(self.spark, read, (mode,), part_of=self)
 
     def only_heats(self, heats: DataFrame) -> "Shop":
         """The rows of the given distinct heats."""
-        return Shop(self.spark, lambda entity: self.join(entity, heats, "left_semi"), self.modes)
+        return self._part(lambda entity: self.join(entity, heats, "left_semi"))
 
     def plus(self, other: "Shop") -> "Shop":
         """This shop with the rows of another appended."""
         return Shop(self.spark, lambda entity: self[entity].unionByName(other[entity]), self.modes)
 
     def replacing(self, entity: str, rows: DataFrame, hot: HotKeys | None = None) -> "Shop":
-        """This shop with other rows for one entity; ``hot`` gives their hot heats, if known."""
-        shop = Shop(self.spark, lambda name: rows if name == entity else self[name], self.modes)
-        shop._view = self._view
+        """This shop with a selection or a stream of rows for one entity.
+
+        ``hot`` gives their hot heats, if these differ from those of the stored rows.
+        """
+        shop = self._part(lambda name: rows if name == entity else self[name])
         if hot is not None:
             shop._hot_heats[entity] = hot
         return shop
 
-    def streaming(self, entity: str, stream: DataFrame) -> "Shop":
-        """This shop with a stream for one entity, which is taken to have the stored hot heats."""
-        return self.replacing(entity, stream, self.hot_heats(entity))
+    def _part(self, read: Callable[[str], DataFrame]) -> "Shop":
+        return Shop(self.spark, read, self.modes, part_of=self)
 
     def hot_heats(self, entity: str) -> HotKeys:
         """The heats with too many rows of an entity for one task, counted at most once."""
+        if self._whole and entity not in self._hot_heats:
+            return self._whole.hot_heats(entity)
         hot = HotKeys(self[entity], HEAT_KEY, count_by=["nplv"])
         return self._hot_heats.setdefault(entity, hot)
 
@@ -182,8 +191,8 @@ def hot_heats_apart(log: str) -> Callable[[Job], Job]:
     def decorate(job: Job) -> Job:
         @wraps(job)
         def run(shop: Shop) -> DataFrame:
-            parts = shop.hot_heats(log).apart()
-            return union_all(job(shop.replacing(log, part.rows, part)) for part in parts)
+            parts = shop.hot_heats(log).apart(shop[log])
+            return union_all(job(shop.replacing(log, rows, hot)) for rows, hot in parts)
 
         return run
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatfeat.concurrency import run_each
+from heatfeat.functions.literals import sql_text
 from heatfeat.operators.frames import small_frame, union_all
 from heatfeat.schemas import (
     DECLARED_TABLES,
@@ -44,7 +45,7 @@ class Lake:
             raise ValueError(f"{database!r} is not a valid database name")
         self.spark, self.database = spark, database
         folder = work_folder(spark, location, database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(folder)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(folder.qualified)}")
         facts = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())
         self.location = SharedPath(spark, facts["Location"])
         if location is not None and self.location.qualified != folder.qualified:
@@ -151,7 +152,7 @@ class Lake:
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.database}.{folder.name} ({columns}) "
-            f"USING parquet LOCATION {_sql_text(folder.make_folder())}"
+            f"USING parquet LOCATION {sql_text(folder.make_folder().qualified)}"
         )
 
     def _folder_of(self, name: str) -> SharedPath:
@@ -160,8 +161,3 @@ class Lake:
         if facts.get("provider", "").lower() != "parquet" or facts.keys() & _LAYOUTS:
             raise ValueError(f"{self.database}.{name} is not a plain Parquet table")
         return SharedPath(self.spark, facts["location"])
-
-
-def _sql_text(path: SharedPath) -> str:
-    escaped = path.qualified.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -16,7 +16,8 @@ LINES_TABLE = "csv_lines"
 def scan_csv_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all ``.csv`` files at or below a path, each with the file split it came from."""
     text = reader.text(path, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start", "value AS line_text")
+    origin = ["_metadata.file_path", "_metadata.file_block_start"]
+    return text.selectExpr(*origin, "value AS line_text")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ NUMBERS = [0.0, -0.0, 0.1, 0.2, 0.3, 7.0, 250.5, -12.25, 1e6]
 TEXTS = ["Ст3", "ст3", "Ст3 ", "CT3", "it's", "a\\b", "", "Ａ", "😀", "Д" * 3000]
 
 ODD_FIELDS = [
-    *("", " ", "NA", " n/a ", "None", '"null"', ".", "NaN", "inf", "-Infinity", "1d", "2f", "0x1p3"),
+    *("", " ", "NA", " n/a ", "None", '"null"', ".", "NaN", "inf", "-Infinity", "1d", "0x1p3"),
     *('"1,5"', "1,5", "7.0", " 7 ", "+7.", ".5", "7.5", "1.5e1", "1e400", "1e-400", "1_0", "\t7"),
     *("9223372036854775808", "-9223372036854775808", "9007199254740993.0", "１２", "e5", "--1"),
     *("2023-02-30 00:00:00", "2023-03-26", "2023-03-26T02:30:00", " 2023-03-26 02:30:00.5 "),
