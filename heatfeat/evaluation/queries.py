@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatfeat.evaluation import folds
+from heatfeat.evaluation import folds, metrics
 from heatfeat.evaluation.medians import cross_validate_by_grade, predict_by_grade
 from heatfeat.features.targets import kept_targets
 from heatfeat.shop import Shop
-from heatfeat.sources.storage import work_folder
+from heatfeat.sources.storage import SharedPath, work_folder
 from heatfeat.sources.submission import name_run, read_submission, write_submission
 
 
@@ -15,6 +15,19 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.assign_folds(kept_targets(Shop.from_folder(spark, data_dir, "train")))
 
 
+def score_submission(
+    spark: SparkSession, data_dir: str, file: str, by_grade: bool = False
+) -> DataFrame:
+    """The hit rate of a file of predictions, once the laboratory has reported on its heats.
+
+    A labelled heat that the file does not predict counts as a miss.
+    """
+    shop, predictions = Shop.from_folder(spark, data_dir), read_submission(SharedPath(spark, file))
+    if by_grade:
+        return metrics.hit_rate_by_grade(shop, predictions)
+    return metrics.hit_rate(metrics.prediction_hits(shop, predictions))
+
+
 def grade_median_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated hit rate of predicting each heat by the medians of its grade."""
     return cross_validate_by_grade(Shop.from_folder(spark, data_dir))

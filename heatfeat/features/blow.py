@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heatfeat.features.gas import GAS_CHANNELS
 from heatfeat.functions.statistics import WEIGHT, Statistics
+from heatfeat.operators.frames import union_all
 from heatfeat.operators.percentiles import percentile, rank_values
 from heatfeat.schemas import HEAT, HEAT_KEY
 from heatfeat.shop import BLOW, Shop, hot_heats_apart
@@ -85,16 +86,20 @@ def blow_gas_profile(shop: Shop, slices: int = PROFILE_SLICES) -> DataFrame:
 
     The main blow is the longest one, and of equally long ones the earliest.
     """
+    blows = shop["chronom"].where((F.col("nop") == BLOW) & F.expr("vr_nach < vr_kon"))
+    facts = [
+        blows.selectExpr(*HEAT, "struct(vr_nach - vr_kon, vr_nach, vr_kon) AS blow"),
+        shop["plavki"].select(*HEAT, "plavka_vr_kon"),
+    ]
     main_blows = (
-        shop["chronom"]
-        .where((F.col("nop") == BLOW) & F.expr("vr_nach < vr_kon"))
-        .groupBy(*HEAT)
-        .agg(F.expr("min(struct(vr_nach - vr_kon, vr_nach, vr_kon)) AS main"))
-        .select(*HEAT, "main.vr_nach", "main.vr_kon")
+        union_all(facts)
+        .groupBy(*HEAT_KEY)
+        .agg(F.min("blow").alias("main"), F.max("plavka_vr_kon").alias("heat_end"))
+        .select(*HEAT, "main.vr_nach", "main.vr_kon", "heat_end")
     )
     slice_no = F.expr(f"(gas_time - vr_nach) * {slices} DIV (vr_kon - vr_nach)").cast("int")
     return (
-        shop.join("gas", main_blows.join(shop.heat_ends, list(HEAT)))
+        shop.join("gas", main_blows)
         .where("vr_nach <= gas_time AND gas_time < vr_kon AND gas_time < heat_end")
         .groupBy(*HEAT, slice_no.alias("slice_no"))
         .agg(

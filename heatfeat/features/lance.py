@@ -50,8 +50,8 @@ def oxygen_blown(shop: Shop) -> DataFrame:
         .agg(F.struct("sec", F.avg("ras").alias("ras")).alias("reading"))
     )
     steps = with_running(readings, HEAT_KEY, ["sec"], maxima=["reading"], hot=hot)
-    flow = F.col("reading_before.ras")
-    gap = exact_seconds("reading_before.sec", "sec").cast("double")
+    flow = F.col("reading_peak.ras")
+    gap = exact_seconds("reading_peak.sec", "sec").cast("double")
     held = F.least(gap, F.lit(READING_LIFETIME.total_seconds()))
     return steps.groupBy(*HEAT).agg(
         F.count("*").alias("readings"),

@@ -112,6 +112,14 @@ FROM (SELECT DISTINCT dataset, nplv FROM ({TARGETS})) LEFT JOIN chronom USING (d
 GROUP BY dataset, nplv
 """
 
+HEAT_LENGTHS = f"""
+SELECT date_trunc('month', vr_kon)::DATE AS month_start, plavka_napr_zad AS route,
+       count(*) AS records, avg({_MINUTES}) AS avg_minutes, max({_SECONDS}) AS max_seconds
+FROM (SELECT *, plavka_vr_nach AS vr_nach, plavka_vr_kon AS vr_kon FROM plavki)
+WHERE dataset = 'train' AND vr_nach < vr_kon
+GROUP BY ALL
+"""
+
 
 def _material(prefix: str, name: str) -> str:
     kilograms = f"if(nmsyp = '{name}', vssyp, NULL)"
@@ -325,6 +333,28 @@ FROM ({FEATURE_TABLES})
 TRAIN_FEATURE_TABLE = f"{_OVERVIEW} WHERE dataset = 'train'"
 TEST_FEATURE_TABLE = f"{_OVERVIEW} WHERE dataset = 'test'"
 
+_ADDITION_INPUTS = [
+    f"{material}_{statistic}"
+    for statistics in (["avg", "std", "sum"], ["cnt"])
+    for material in ("flumag", "flusfomi", "ugol", "uzvcoi")
+    for statistic in statistics
+]
+_GAS_INPUTS = [f"{it}_{x}" for it in ("avg", "max", "min", "srd") for x in sorted(_CHANNELS)]
+
+FEATURE_MATRIX = f"""
+SELECT dataset, nplv,
+       cr, cu, mn, ni, p, plavka_st_furm, plavka_st_gol, plavka_stfut, s, si, t, ti, v, ves,
+       plavka_napr_zad, plavka_nmz, plavka_tipe_fur, plavka_tipe_gol,
+       sum_o2, garnisazh_cnt, lom_nagrev_total_minutes, neispr_total_min, obr_gorl_total_sec,
+       ots_02_total_sec, ots_chugun_total_sec, ozhidanie_total_min, sliv_shlaka_total_sec,
+       torcr_count, zamer_furm_total_min,
+       {", ".join(_ADDITION_INPUTS)}, first_sip, last_sip,
+       {", ".join(_GAS_INPUTS)},
+       avg_t_produvka, min_t_produvka, percentile_10_produvka, percentile_90_produvka,
+       std_t_produvka
+FROM ({FEATURE_TABLES})
+"""
+
 _EXTRACTORS = {
     "static_features": STATIC_FEATURES,
     "operation_features": OPERATION_FEATURES,

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatfeat.features import additions, blow, charge, gas, lance, operations, table
+from heatfeat.features import additions, blow, charge, gas, lance, operations, table, templates
 from heatfeat.features.targets import screen_targets
-from heatfeat.features.templates import OPERATION_COUNTS_TEMPLATE, SqlExtractor
-from heatfeat.schemas import EXCLUDED_HEATS
+from heatfeat.schemas import EXCLUDED_HEATS, HEAT
 from heatfeat.shop import Shop
 from heatfeat.sources.storage import work_folder, write_table
 
@@ -140,11 +139,18 @@ def sql_template_extractor(
     spark: SparkSession,
     data_dir: str,
     mode: str | None = None,
-    template: str = OPERATION_COUNTS_TEMPLATE,
+    template: str = templates.OPERATION_COUNTS_TEMPLATE,
     cond: str = "",
 ) -> DataFrame:
     """Features from a SQL template; by default, operation counts per target heat."""
-    return SqlExtractor(template, cond)(Shop.from_folder(spark, data_dir, mode))
+    return templates.SqlExtractor(template, cond)(Shop.from_folder(spark, data_dir, mode))
+
+
+def sql_text_query(
+    spark: SparkSession, data_dir: str, query: str = templates.HEAT_LENGTHS_QUERY
+) -> DataFrame:
+    """Answer any SQL query over the 16 tables; by default, heat lengths per month and route."""
+    return templates.run_sql(Shop.from_folder(spark, data_dir), query)
 
 
 def write_feature_table(
@@ -168,6 +174,12 @@ def test_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_feature_table(spark, data_dir, "test", out_dir)
 
 
+def feature_matrix(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
+    """The 84 inputs of every feature row in the models' order, for a learner of one's own."""
+    rows = table.assemble(Shop.from_folder(spark, data_dir, mode))
+    return rows.select(*HEAT, *table.model_inputs(rows))
+
+
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of each column of the training table, and the order of the model inputs."""
     return table.feature_roles(table.feature_table(Shop.from_folder(spark, data_dir), "train"))

@@ -23,6 +23,7 @@ from heatfeat.operators.frames import leading, small_frame
 from heatfeat.operators.skew import HotKeys
 from heatfeat.schemas import EXCLUDED_HEATS, HEAT, HEAT_KEY, LABELS
 from heatfeat.shop import Job, Shop
+from heatfeat.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +97,11 @@ def feature_table(
     return table
 
 
+def training_table(shop: Shop) -> DataFrame:
+    """The table to train on, stored so that the many passes of a fit don't rebuild it."""
+    return materialize(feature_table(shop, "train"))
+
+
 def describe(table: DataFrame) -> list[Feature]:
     """A feature table's extracted columns, by extractor, then by role, then by name."""
     features = [

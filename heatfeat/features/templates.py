@@ -29,6 +29,18 @@ LEFT JOIN (
 {cond}
 """
 
+# An example query: how long the train heats of each casting route took, month by month.
+HEAT_LENGTHS_QUERY = """
+SELECT trunc(date(plavka_vr_kon), 'month') AS month_start,
+       plavka_napr_zad AS route,
+       count(*) AS records,
+       avg(datediff_minutes(plavka_vr_kon, plavka_vr_nach)) AS avg_minutes,
+       max(datediff_seconds(plavka_vr_kon, plavka_vr_nach)) AS max_seconds
+FROM plavki_train
+WHERE plavka_vr_nach < plavka_vr_kon
+GROUP BY month_start, route
+"""
+
 
 def run_sql(shop: Shop, query: str) -> DataFrame:
     """Run a Spark SQL query over the shop's tables, named like ``gas_train`` or ``target_train``.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from heatfeat.concurrency import run_all, run_each
 from heatfeat.evaluation.folds import SEED
-from heatfeat.evaluation.metrics import HitRateEvaluator
+from heatfeat.evaluation.metrics import TOLERANCES, HitRateEvaluator
 from heatfeat.functions.statistics import WEIGHT
 from heatfeat.models.encoding import BINS, INPUTS, VECTOR, Encoder
 from heatfeat.schemas import LABELS
@@ -31,6 +31,9 @@ PREDICTIONS = "nplv bigint, tst double, c double"
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# A split that moves predictions by less than this share of a hit's tolerance fits rounding dust.
+NEGLIGIBLE_SHARE = 1e-4
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -45,7 +48,7 @@ class TreeSettings:
     trees: int = 12
     min_leaf_rows: int = 10
 
-    def regressor(self) -> GBTRegressor:
+    def regressor(self, label: str) -> GBTRegressor:
         """An estimator for the rows that :meth:`Examples.unexplained` gives."""
         return GBTRegressor(
             featuresCol=VECTOR,
@@ -56,6 +59,7 @@ class TreeSettings:
             stepSize=self.step_size,
             maxIter=self.trees,
             minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=(NEGLIGIBLE_SHARE * TOLERANCES[label]) ** 2,
             maxBins=BINS,
             checkpointInterval=25,
             seed=SEED,
@@ -136,8 +140,11 @@ class HeatModels:
     @classmethod
     def resume(cls, folder: SharedPath, fit: Callable[[], "HeatModels"]) -> "HeatModels":
         """The models saved in ``folder``, which are fitted only if no earlier run saved them."""
-        folder.publish_once(lambda unfinished: fit().save(unfinished))
-        return cls.load(folder)
+        if folder.exists():
+            return cls.load(folder)
+        models = fit()
+        folder.publish_once(models.save)
+        return models
 
 
 def mean_predictions(scored: DataFrame, *more_keys: str) -> DataFrame:
@@ -160,7 +167,7 @@ class Examples:
 
     def grow(self, model: LabelModel, settings: TreeSettings) -> LabelModel:
         """The model with one more block of trees, fitted on these rows."""
-        return model.plus(settings.regressor().fit(self.unexplained(model)))
+        return model.plus(settings.regressor(model.label).fit(self.unexplained(model)))
 
     def errors(self, model: LabelModel, loss: str) -> list[float]:
         """The mean ``absolute`` or ``squared`` error after each tree of the model's last block."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatfeat.evaluation.folds import hold_out
 from heatfeat.features.additions import addition_features
-from heatfeat.features.table import OVERVIEW_COLUMNS, assemble, feature_table
+from heatfeat.features.table import OVERVIEW_COLUMNS, assemble, feature_table, training_table
 from heatfeat.models import encoding, tuning, validation
 from heatfeat.models.boosting import PREDICTIONS, HeatModels, fit_models, mean_predictions
 from heatfeat.models.early_stopping import error_trace, evaluation_errors, fit_with_early_stopping
@@ -40,7 +40,7 @@ def baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Their hit rate is logged and written to ``metrics.json``, under the name ``business``.
     """
-    train, evaluation = hold_out(training_table(spark, data_dir))
+    train, evaluation = hold_out(_training_table(spark, data_dir))
     if train.isEmpty() or evaluation.isEmpty():
         return small_frame(spark, [], PREDICTIONS)
     models = fit_with_early_stopping(train, evaluation)
@@ -52,7 +52,7 @@ def baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline models' evaluation error after each tree, up to where training stopped."""
-    train, evaluation = hold_out(training_table(spark, data_dir))
+    train, evaluation = hold_out(_training_table(spark, data_dir))
     if train.isEmpty() or evaluation.isEmpty():
         return error_trace(spark, {})
     return error_trace(spark, evaluation_errors(train, evaluation))
@@ -63,7 +63,7 @@ def tune_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     All trials, and which of them won, are written to the table ``trials``.
     """
-    train, held_out = hold_out(training_table(spark, data_dir))
+    train, held_out = hold_out(_training_table(spark, data_dir))
     if train.isEmpty() or held_out.isEmpty():
         return small_frame(spark, [], PREDICTIONS)
     tuned = tuning.fit_tuned_models(train, tuning.SETTINGS_SEARCH)
@@ -74,30 +74,31 @@ def tune_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's importance for each label, and whether that label's model should keep it."""
-    return tuning.select_features(training_table(spark, data_dir))
+    return tuning.select_features(_training_table(spark, data_dir))
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of the tuned models in each of five folds, with a search of its own per fold."""
-    train = training_table(spark, data_dir)
+    train = _training_table(spark, data_dir)
     return validation.cross_validate(train, lambda rows: tuning.fit_tuned_models(rows).models)
 
 
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training heat as predicted by models that never saw it, for error analysis."""
-    return mean_predictions(validation.score_out_of_fold(training_table(spark, data_dir)), "fold")
+    return mean_predictions(validation.score_out_of_fold(_training_table(spark, data_dir)), "fold")
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training heat as it would have been predicted under monthly retraining."""
-    return validation.monthly_backtest(training_table(spark, data_dir))
+    return validation.monthly_backtest(_training_table(spark, data_dir))
 
 
 def train_models(spark: SparkSession, data_dir: str, models_dir: str) -> None:
     """Fit both models on all labelled heats and save them to a new folder."""
     folder = SharedPath(spark, models_dir)
-    if not folder.publish_once(lambda path: fit_models(training_table(spark, data_dir)).save(path)):
+    if folder.exists():
         raise FileExistsError(models_dir)
+    folder.publish_once(fit_models(_training_table(spark, data_dir)).save)
 
 
 def score_heats(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
@@ -115,6 +116,5 @@ def score_with_saved_models(
     return score_heats(spark, data_dir, models_dir)
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's training table, stored so that the many passes of a fit don't rebuild it."""
-    return materialize(feature_table(Shop.from_folder(spark, data_dir), "train"))
+def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_table(Shop.from_folder(spark, data_dir))

@@ -37,7 +37,7 @@ def asof_join(
             ),
         ]
     )
-    latest = F.col("_reading_before")
+    latest = F.col("_reading_peak")
     in_force = F.when(latest[reading_time] >= F.col("_at") - F.lit(tolerance), latest)
     return (
         with_running(timeline, keys, ["_at", "_is_point"], maxima=["_reading"])

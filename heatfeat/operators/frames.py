@@ -35,14 +35,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def join_strategy(lookup: DataFrame) -> str:
+def join_strategy(lookup: DataFrame) -> str | None:
     """The hint for the cheapest join that the lookup's estimated size allows.
 
     It is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, and hashed if one
-    shuffle partition of it is. Only beyond that are both sides sorted.
+    shuffle partition of it is. Beyond that there is no hint, and Spark sorts both sides.
     """
     plan = lookup._jdf.queryExecution().optimizedPlan()
     size, limit = int(plan.stats().sizeInBytes()), plan.conf().autoBroadcastJoinThreshold()
     if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= limit * plan.conf().numShufflePartitions() else "merge"
+    return "shuffle_hash" if size <= limit * plan.conf().numShufflePartitions() else None

@@ -112,7 +112,7 @@ def flatten(*layers: Intervals, by: Sequence[str] = ()) -> Intervals:
     hot = _hot_edges(edges, group, most_edges)
     pieces = with_running(edges, group, ["at"], sums=steps, maxima=["at"], hot=hot).selectExpr(
         *group,
-        "at_before AS since",
+        "at_peak AS since",
         f"at - {TICK} AS until",
         " * ".join(f"{step}_before" for step in steps) + f" AS {WEIGHT}",
     )

@@ -28,7 +28,7 @@ def with_running(
 
     For each column ``x`` of ``sums``, adds ``x_before``, its sum over the earlier rows (0 for the
     first), and ``x_total``, its sum over the group. For each column ``x`` of ``maxima``, adds
-    ``x_before``, its largest value in the earlier rows (null for the first).
+    ``x_peak``, its largest value in the earlier rows (null for the first).
 
     ``hot`` may be given if the hot values of ``keys``, or of some of them, are already known.
     """
@@ -64,7 +64,7 @@ def _window_columns(
     return {
         **{f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
         **{f"{name}_total": F.sum(name).over(group) for name in sums},
-        **{f"{name}_before": F.max(name).over(earlier) for name in maxima},
+        **{f"{name}_peak": F.max(name).over(earlier) for name in maxima},
     }
 
 
@@ -82,24 +82,28 @@ def _range_by_range(
         .repartitionByRange(*keys, *order, "_range")
         .withColumn("_range", F.spark_partition_id())
     )
-    piece = [*keys, "_range"]
-    across_ranges = _window_columns(keys, ["_range"], sums, maxima)
+    piece = ["_range", *keys]
+    totals = [F.sum(x).alias(f"_sum_{x}") for x in sums]
+    peaks = [F.max(x).alias(f"_max_{x}") for x in maxima]
+    across_ranges = _window_columns(
+        keys, ["_range"], [f"_sum_{x}" for x in sums], [f"_max_{x}" for x in maxima]
+    )
     carried = (
         ranged.groupBy(*piece)
-        .agg(*[F.sum(x).alias(x) for x in sums], *[F.max(x).alias(x) for x in maxima])
+        .agg(*totals, *peaks)
         .withColumns(across_ranges)
-        .select(F.struct(*piece).alias("_piece"), F.struct(*across_ranges).alias("_carried"))
+        .select(F.struct(*piece).alias("_piece"), *across_ranges)
     )
-    carry = F.col("_carried")
     return (
-        ranged.withColumns(_window_columns(piece, order, sums, maxima))
-        .join(carried, F.struct(*piece) == F.col("_piece"))
+        ranged.withColumn("_piece", F.struct(*piece))
+        .join(carried, "_piece")
+        .withColumns(_window_columns(["_piece"], order, sums, maxima))
         .withColumns(
             {
-                **{f"{x}_before": F.col(f"{x}_before") + carry[f"{x}_before"] for x in sums},
-                **{f"{x}_total": carry[f"{x}_total"] for x in sums},
-                **{f"{x}_before": F.greatest(f"{x}_before", carry[f"{x}_before"]) for x in maxima},
+                **{f"{x}_before": F.col(f"{x}_before") + F.col(f"_sum_{x}_before") for x in sums},
+                **{f"{x}_total": F.col(f"_sum_{x}_total") for x in sums},
+                **{f"{x}_peak": F.greatest(f"{x}_peak", f"_max_{x}_peak") for x in maxima},
             }
         )
-        .drop("_range", "_piece", "_carried")
+        .drop("_range", "_piece", *across_ranges)
     )

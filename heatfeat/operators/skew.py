@@ -87,7 +87,8 @@ class HotKeys:
         matches = F.expr(" AND ".join(f"`{key}` = `{alias}`" for key, alias in aliases.items()))
         if where is not None:
             matches &= where
-        joined = rows.join(lookup.withColumnsRenamed(aliases).hint(strategy), matches, how)
+        lookup = lookup.withColumnsRenamed(aliases)
+        joined = rows.join(lookup.hint(strategy) if strategy else lookup, matches, how)
         return joined.drop("_slice", *aliases.values())
 
     def _sliced(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:

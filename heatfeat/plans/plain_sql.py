@@ -6,26 +6,29 @@ Common table expressions stand in for the stored tables, so the feature SQL runs
 from heatfeat.features.plain_sql import TRAIN_FEATURE_TABLE
 from heatfeat.ingest.plain_sql import PARSED_LINES, accepted_rows
 
-_SOURCES = ("target_train", "plavki", "chugun", "chronom", "sip", "gas")
+_TRAINING_SOURCES = ("target_train", "plavki", "chugun", "chronom", "sip", "gas")
+_SOURCES = (*_TRAINING_SOURCES, "sample_submission")
 
 _DELIVERED = ", ".join(
     f"new_{it} AS MATERIALIZED (SELECT * EXCLUDE (file_path, line_no) FROM ({accepted_rows(it)}))"
     for it in _SOURCES
 )
-_DELIVERED_ONLY = ", ".join(f"{name} AS (FROM new_{name})" for name in _SOURCES)
-_STORED_AND_DELIVERED = ", ".join(
-    f"{name} AS (FROM {name} UNION ALL BY NAME FROM new_{name})" for name in _SOURCES
-)
 _TOUCHED_HEATS = " UNION ".join(
-    f"SELECT nplv FROM new_{name} WHERE dataset = 'train'" for name in _SOURCES
+    f"SELECT nplv FROM new_{name} WHERE dataset = 'train'" for name in _TRAINING_SOURCES
 )
 
-DELIVERED_TRAIN_FEATURES = f"""
-WITH {PARSED_LINES}, {_DELIVERED}, {_DELIVERED_ONLY}
-{TRAIN_FEATURE_TABLE}
-"""
 
-REFRESHED_TRAIN_FEATURES = f"""
-WITH {PARSED_LINES}, {_DELIVERED}, {_STORED_AND_DELIVERED}
-SELECT *, nplv IN ({_TOUCHED_HEATS}) AS refreshed FROM ({TRAIN_FEATURE_TABLE})
-"""
+def after_deliveries(query: str, with_stored_rows: bool = True) -> str:
+    """A query as it would run once the accepted lines are appended to the tables."""
+    enlarged = ", ".join(
+        f"{name} AS (FROM {name} WHERE {with_stored_rows} UNION ALL BY NAME FROM new_{name})"
+        for name in _SOURCES
+    )
+    return f"WITH {PARSED_LINES}, {_DELIVERED}, {enlarged}\n{query}"
+
+
+DELIVERED_TRAIN_FEATURES = after_deliveries(TRAIN_FEATURE_TABLE, with_stored_rows=False)
+
+REFRESHED_TRAIN_FEATURES = after_deliveries(
+    f"SELECT *, nplv IN ({_TOUCHED_HEATS}) AS refreshed FROM ({TRAIN_FEATURE_TABLE})"
+)

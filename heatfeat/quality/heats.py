@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.functions.durations import whole_seconds
+from heatfeat.functions.durations import exact_seconds, whole_seconds
 from heatfeat.functions.statistics import WEIGHT
 from heatfeat.operators.intervals import flatten
 from heatfeat.operators.percentiles import percentile, rank_values
-from heatfeat.schemas import HEAT
-from heatfeat.shop import Shop
+from heatfeat.operators.running import with_running
+from heatfeat.schemas import HEAT, HEAT_KEY
+from heatfeat.shop import Shop, hot_heats_apart
 from heatfeat.sources.storage import materialize
 
 # A heat is odd if its length or its number of gas samples exceeds the median by this factor.
 ODD_FACTOR = 3
 
+# Gas is sampled about every 30 seconds; a silence of more than three steps counts as an outage.
+OUTAGE_SECONDS = 90
+
 
 def overlapping_blows(shop: Shop) -> DataFrame:
     """The heats whose blows overlap, and how many gas samples therefore count more than once."""
@@ -27,6 +31,29 @@ def overlapping_blows(shop: Shop) -> DataFrame:
     )
 
 
+@hot_heats_apart("gas")
+def gas_outages(shop: Shop) -> DataFrame:
+    """The heats whose gas series has holes before their end, and how much of it is missing.
+
+    Gas features average over the samples that exist, so a hole in the blow shifts them all.
+    """
+    samples = shop.before_end("gas").select(*HEAT, "gas_time")
+    hot = shop.hot_heats("gas")
+    steps = with_running(samples, HEAT_KEY, ["gas_time"], maxima=["gas_time"], hot=hot)
+    outage = F.when(F.col("step") > OUTAGE_SECONDS, F.col("step"))
+    return (
+        steps.withColumn("step", exact_seconds("gas_time_peak", "gas_time").cast("double"))
+        .groupBy(*HEAT)
+        .agg(
+            F.count(outage).alias("outages"),
+            F.max(outage).alias("longest_sec"),
+            F.sum(outage).alias("silent_sec"),
+            F.try_divide(F.sum(outage), F.sum("step")).alias("silent_share"),
+        )
+        .where("outages > 0")
+    )
+
+
 def outlier_heats(shop: Shop, factor: float = ODD_FACTOR) -> DataFrame:
     """Candidates for exclusion: heats of impossible or extreme length, or with too much gas."""
     lengths = (

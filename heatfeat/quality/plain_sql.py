@@ -72,6 +72,58 @@ LEFT JOIN ({HEAT_ENDS}) ends USING (dataset, nplv)
 GROUP BY ALL
 """
 
+MISFILED_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{log}' AS table_name, dataset, nplv,
+           if(dataset = 'train', 'test', 'train') AS recorded_in, count(*) AS row_count
+    FROM {log} ANTI JOIN plavki USING (dataset, nplv)
+    WHERE nplv IN (SELECT nplv FROM plavki)
+    GROUP BY ALL
+    """
+    for log in ("chronom", "sip", "gas", "produv")
+)
+
+NEAR_MISS_NAMES = r"""
+WITH texts AS (
+    SELECT 'sip' AS table_name, dataset, nmsyp AS text, count(*) AS row_count FROM sip GROUP BY ALL
+    UNION ALL SELECT 'chronom', dataset, nop, count(*) FROM chronom GROUP BY ALL
+    UNION ALL SELECT 'sip', NULL, unnest(['Уголь ТО', 'ФЛЮМАГ', 'изв_ЦОИ', 'Флюс ФОМИ']), NULL
+    UNION ALL SELECT 'chronom', NULL, unnest([
+        'Продувка', 'Нагрев лома', 'Полусухое торкрет.', 'Слив шлака', 'Наведение гарнисажа',
+        'Обрыв горловины', 'Отсутствие O2', 'Отсутствие чугуна', 'Неиспр.', 'Ожидание',
+        'Замер положения фурм'
+    ]), NULL
+), folded AS (
+    SELECT *, regexp_replace(
+        translate(lower(text), 'abcehkmoptxy0', 'авсенкмортхуо'), '[^\pL\pN]', '', 'g'
+    ) AS letters
+    FROM texts
+)
+SELECT table_name, logged.dataset, logged.text AS logged_name, wanted.text AS resembles,
+       logged.row_count
+FROM folded logged JOIN folded wanted USING (table_name)
+WHERE logged.dataset IS NOT NULL AND wanted.dataset IS NULL AND if(
+    wanted.text IN ('Неиспр.', 'Ожидание'),
+    starts_with(logged.letters, wanted.letters) AND NOT starts_with(logged.text, wanted.text),
+    logged.letters = wanted.letters AND logged.text <> wanted.text
+)
+"""
+
+GAS_OUTAGES = f"""
+SELECT dataset, nplv, count(*) AS outages, max(secs) AS longest_sec, sum(secs) AS silent_sec,
+       sum(secs) / max(span) AS silent_share
+FROM (
+    SELECT dataset, nplv,
+           (instant - lag(instant) OVER (heat ORDER BY instant)) / 1e6 AS secs,
+           (max(instant) OVER heat - min(instant) OVER heat) / 1e6 AS span
+    FROM (SELECT *, epoch_us(gas_time) AS instant FROM gas) JOIN ({HEAT_ENDS}) USING (dataset, nplv)
+    WHERE gas_time < heat_end
+    WINDOW heat AS (PARTITION BY dataset, nplv)
+)
+WHERE secs > 90
+GROUP BY dataset, nplv
+"""
+
 OVERLAPPING_BLOWS = f"""
 WITH blows AS MATERIALIZED (
     SELECT *, row_number() OVER () AS blow_no FROM ({BLOWS})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatfeat.concurrency import run_each
 from heatfeat.features.table import assemble, feature_table
-from heatfeat.quality import downtime, features, heats, sensors, tables
+from heatfeat.quality import downtime, features, heats, names, sensors, tables
 from heatfeat.schemas import ENTITIES, check_columns, stored_schema
 from heatfeat.shop import Shop, table_path
 
@@ -33,6 +33,21 @@ def cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.cutoff_audit(Shop.from_folder(spark, data_dir))
 
 
+def misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows that their heat's features miss because they lie in the other dataset."""
+    return tables.misfiled_rows(Shop.from_folder(spark, data_dir))
+
+
+def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operation and material names that features miss by a space, a case or a look-alike."""
+    return names.near_miss_names(Shop.from_folder(spark, data_dir))
+
+
+def gas_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heats whose gas features rest on a series with holes in it."""
+    return heats.gas_outages(Shop.from_folder(spark, data_dir))
+
+
 def overlapping_blows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heats whose blow features count some gas samples more than once."""
     return heats.overlapping_blows(Shop.from_folder(spark, data_dir))

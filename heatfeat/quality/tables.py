@@ -92,6 +92,28 @@ def repeated_heat_records(shop: Shop) -> DataFrame:
     )
 
 
+def misfiled_rows(shop: Shop) -> DataFrame:
+    """Per log and heat: the rows filed under one dataset although the heat belongs to the other.
+
+    Rows match only within a dataset, so the heat's features are built without them.
+    """
+    homes = (
+        shop["plavki"]
+        .groupBy("nplv")
+        .agg(F.avg(F.expr("int(dataset = 'train')")).alias("train_share"))
+        .where("train_share IN (0, 1)")
+        .selectExpr("nplv", "IF(train_share = 1, 'train', 'test') AS recorded_in")
+    )
+    filed = union_all(
+        shop[log].groupBy(F.lit(log).alias("table_name"), *HEAT).count() for log in EVENT_TIMES
+    )
+    return (
+        filed.join(homes, "nplv")
+        .where("dataset <> recorded_in")
+        .selectExpr("table_name", *HEAT, "recorded_in", "count AS row_count")
+    )
+
+
 def cutoff_audit(shop: Shop) -> DataFrame:
     """How many rows of each log the cutoff at the heat's end keeps, and why it loses the others."""
     return (

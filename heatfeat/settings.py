@@ -38,6 +38,11 @@ BATCH_BYTES = Setting("spark.heatfeat.batchBytes", 64 << 30)
 CONCURRENT_JOBS = Setting("spark.heatfeat.concurrentJobs", 8)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session's tasks all run on this one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block, then put back the old ones."""

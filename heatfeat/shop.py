@@ -182,7 +182,7 @@ Job = Callable[[Shop], DataFrame]
 
 
 def hot_heats_apart(log: str) -> Callable[[Job], Job]:
-    """Have a job that orders each heat's log rows run on ordinary and on hot heats separately.
+    """Have a job with several steps per heat run on a log's ordinary and hot heats separately.
 
     Ordinary heats then need one shuffle for their joins, windows and aggregates together, and only
     the rows of hot heats take the longer route that spreads them over many tasks.

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Lake:
         folder = work_folder(spark, location, database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(folder.qualified)}")
         facts = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())
-        self.location = SharedPath(spark, facts["Location"])
+        self.location = SharedPath(spark, unquote(facts["Location"]))
         if location is not None and self.location.qualified != folder.qualified:
             raise ValueError(f"database {database} lies at {self.location}, not at {location}")
 
@@ -120,7 +121,7 @@ class Lake:
 
     def adopt(self, name: str, files: Sequence[SharedPath], batch: str) -> None:
         """Append finished Parquet files to a table by moving them in, marked as one ``batch``."""
-        folder = self._folder_of(name)
+        folder = self._folder_of(name).make_folder()
         for file in files:
             file.rename(folder / f"{batch}-{file.name}")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")

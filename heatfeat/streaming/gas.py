@@ -11,9 +11,10 @@ from heatfeat.shop import BLOW
 
 WINDOW_KEY = (*HEAT, "window_start")
 
-# The slices that a heat's day is spread over in the join state. A running stream's state is laid
-# out by this number, so it cannot follow the data.
-STATE_SLICES = 8
+# The join state spreads a heat over this many days, which repeat in a cycle, and each day over this
+# many slices. A stream's stored state is laid out by these numbers, so they cannot follow the data.
+STATE_DAYS = 256
+STATE_SLICES = 4
 
 
 def gas_windows(samples: DataFrame, length: str = "5 minutes") -> DataFrame:
@@ -36,22 +37,25 @@ def samples_in_blows(samples: DataFrame, operations: DataFrame) -> DataFrame:
     """Pair every sample with each blow of its heat that contains it, whichever arrives first.
 
     The join state is keyed by heat, day and slice, so a heat that loggers fall back to for months
-    is spread over the cluster. Only the few blows are copied to all their days and slices.
+    is spread over the cluster. Only the few blows are copied to all their days and slices; one
+    whose mistyped year makes it last a decade fills the cycle of days just once.
     """
+    first_day, last_day = "unix_date(date(vr_nach))", "unix_date(date(vr_kon))"
+    days = f"sequence({first_day}, least({last_day}, {first_day} + {STATE_DAYS - 1}))"
     placed = samples.where("gas_time IS NOT NULL").selectExpr(
         *HEAT,
         "gas_time",
         "t",
         "co",
         "co2",
-        "unix_date(date(gas_time)) AS day",
+        f"pmod(unix_date(date(gas_time)), {STATE_DAYS}) AS day",
         f"pmod(hash(gas_time, t, co, co2), {STATE_SLICES}) AS slice",
     )
     blows = operations.where((F.col("nop") == BLOW) & F.expr("vr_nach <= vr_kon")).selectExpr(
         *HEAT,
         "vr_nach",
         "vr_kon",
-        "explode(sequence(unix_date(date(vr_nach)), unix_date(date(vr_kon)))) AS day",
+        f"explode(transform({days}, it -> pmod(it, {STATE_DAYS}))) AS day",
         f"explode(sequence(0, {STATE_SLICES - 1})) AS slice",
     )
     return (

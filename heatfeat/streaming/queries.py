@@ -5,17 +5,15 @@ default a new folder on shared storage; started there again, it goes on with the
 With an interval in ``every``, it keeps watching until it is stopped.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from heatfeat.features.additions import addition_features
 from heatfeat.features.gas import gas_features
 from heatfeat.features.operations import operation_features
+from heatfeat.features.table import training_table
 from heatfeat.models.boosting import HeatModels, fit_models
-from heatfeat.models.queries import training_table
 from heatfeat.schemas import HEAT
-from heatfeat.shop import Shop
+from heatfeat.shop import Job, Shop
 from heatfeat.sources.lake import Lake
 from heatfeat.streaming.deliveries import watch_deliveries
 from heatfeat.streaming.gas import WINDOW_KEY, gas_windows, samples_in_blows
@@ -46,9 +44,7 @@ def stream_addition_features(
     return _keep_current(addition_features, "sip", data_dir, StreamRun.at(spark, out_dir, every))
 
 
-def _keep_current(
-    extractor: Callable[[Shop], DataFrame], log: str, data_dir: str, run: StreamRun
-) -> DataFrame:
+def _keep_current(extractor: Job, log: str, data_dir: str, run: StreamRun) -> DataFrame:
     """Run a batch extractor unchanged, with its log as a stream and the other tables fixed."""
     spark = run.folder.spark
     live = Shop.from_folder(spark, data_dir).replacing(log, read_stream(spark, data_dir, log))
@@ -83,12 +79,9 @@ def stream_heat_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Predict test heats as they are listed, with models that are fitted on the first start."""
-    run = StreamRun.at(spark, out_dir, every)
-    models = HeatModels.resume(
-        run.folder / "models", lambda: fit_models(training_table(spark, data_dir))
-    )
-    requests = read_stream(spark, data_dir, "sample_submission")
-    return score_requests(requests, Shop.from_folder(spark, data_dir), models, run)
+    shop, run = Shop.from_folder(spark, data_dir), StreamRun.at(spark, out_dir, every)
+    models = HeatModels.resume(run.folder / "models", lambda: fit_models(training_table(shop)))
+    return score_requests(read_stream(spark, data_dir, "sample_submission"), shop, models, run)
 
 
 def stream_csv_load(

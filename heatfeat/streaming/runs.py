@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from heatfeat.operators.frames import small_frame
 from heatfeat.schemas import stored_schema
-from heatfeat.settings import BATCH_BYTES, overridden
+from heatfeat.settings import BATCH_BYTES, overridden, runs_locally
 from heatfeat.shop import table_path, with_dataset
 from heatfeat.sources.storage import SharedPath, scratch_scope, work_folder
 from heatfeat.sources.upserts import UpsertTable
@@ -24,6 +24,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def batched_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader that works a backlog off in batches of bounded size."""
@@ -100,16 +102,19 @@ class StreamRun:
     def _run(self, writer: DataStreamWriter) -> None:
         spark = self.folder.spark
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # State keeps the partitions that it starts with, and is never coalesced to fit the cluster.
-        partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        defaults = {
-            key: value
-            for key, value in (_STATE_SETTINGS | partitions).items()
-            if spark.conf.get(key, None) is None
-        }
-        with overridden(spark, defaults):
+        with overridden(spark, _state_settings(spark)):
             query = writer.trigger(**trigger).start(checkpointLocation=str(self.progress))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """The state store settings that the session leaves open, and the state's partitions."""
+    chosen = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    partitions = int(spark.conf.get(_PARTITIONS))
+    if runs_locally(spark):
+        # Each partition has a store of its own, and these are never coalesced to fit the machine.
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    return chosen | {_PARTITIONS: partitions}

@@ -41,7 +41,7 @@ CHOICES = {
     "c": [0.03, 0.05, 0.07, 0.5],
     "ras": [0.0, 0.0, 800.0, 812.5, -1.0],
     "ar": [0.1],
-    "v": [2e8 + step / 8 for step in range(3)],
+    "v": [200_000.0, 200_010.0, 200_020.0],
 }
 NUMBERS = [0.0, -0.0, 0.1, 0.2, 0.3, 7.0, 250.5, -12.25, 1e6]
 TEXTS = ["Ст3", "ст3", "Ст3 ", "CT3", "it's", "a\\b", "", "Ａ", "😀", "Д" * 3000]

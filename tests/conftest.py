@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from heatfeat import settings
 from tests.awkward import awkward_tables
-from tests.tables import write_tables
+from tests.compare import connect
+from tests.tables import SCHEMAS, write_tables
 
 # Limits so low that a few dozen rows take the routes meant for billions.
 STRAINED = {
@@ -28,7 +29,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -65,6 +68,22 @@ def large_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def withheld_shop(large_shop: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The train heats of the large folder, with every fourth turned into a test heat."""
+    folder, withheld = tmp_path_factory.mktemp("withheld"), "nplv % 4 = 1"
+    refiled = f"* REPLACE (if({withheld}, 'test', 'train') AS dataset)"
+    selections = {table: f"{refiled} FROM {table} WHERE dataset = 'train'" for table in SCHEMAS} | {
+        "target_train": f"* FROM target_train WHERE NOT {withheld}",
+        "sample_submission": f"nplv, 0e0 AS tst, 0e0 AS c FROM target_train WHERE {withheld}",
+        "csv_lines": "* FROM csv_lines",
+    }
+    with connect(large_shop) as connection:
+        for table, selection in selections.items():
+            connection.execute(f"COPY (SELECT {selection}) TO '{folder}/{table}.parquet'")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder full of repeats, ties, nulls and broken lines, in three files per table."""

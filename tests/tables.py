@@ -30,11 +30,13 @@ def row(table: str, **values: object) -> dict:
 
 
 def append_rows(folder: Path | str, table: str, rows: Sequence[Mapping]) -> None:
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table of a data folder; a watching stream sees it only whole."""
     schema = pa.schema([(it.name, to_arrow_type(it.dataType)) for it in SCHEMAS[table]])
     path = Path(folder, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([row(table, **it) for it in rows], schema), path)
+    hidden = path.with_name(f"_{path.name}")
+    pq.write_table(pa.Table.from_pylist([row(table, **it) for it in rows], schema), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, files: int = 1, **tables: Sequence[Mapping]) -> str:
