@@ -1,5 +1,7 @@
 """Submitting independent Spark jobs side by side, so that short ones don't idle the cluster."""
 
+import math
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable
@@ -16,13 +18,16 @@ Result = TypeVar("Result")
 
 
 def run_each(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: float = math.inf,
 ) -> list[Result]:
-    """Run ``job`` for every item and return the results in order.
+    """Run ``job`` for every item, at most ``at_once`` at a time, and return the results in order.
 
     The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS.get(spark)) as pool:
+    with ThreadPoolExecutor(min(at_once, CONCURRENT_JOBS.get(spark))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 
@@ -46,7 +51,7 @@ def run_before(
 
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(inheritable_thread_target(spark)(tagged))
-        if wait([running], timeout=deadline - time.monotonic()).done:
+        if wait([running], timeout=min(deadline - time.monotonic(), threading.TIMEOUT_MAX)).done:
             return running.result()
         # A cancellation that falls between two Spark jobs is lost, so it is repeated.
         while not wait([running], timeout=0.01).done:

@@ -31,6 +31,9 @@ PREDICTIONS = "nplv bigint, tst double, c double"
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# With this many rows for each core, fits keep the cluster busy; more at once would only take memory.
+BUSY_CORE_ROWS = 100_000
+
 # A split that moves predictions by less than this share of a hit's tolerance fits rounding dust.
 NEGLIGIBLE_SHARE = 1e-4
 
@@ -212,6 +215,12 @@ def fit_models(train: DataFrame, settings: TreeSettings = TreeSettings()) -> Hea
         return HeatModels(data.encoder, data.per_label(lambda blank: data.grow(blank, settings)))
 
 
+def fits_at_once(train: DataFrame) -> int:
+    """How many fits on parts of a stored feature table are worth running side by side."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(cores * BUSY_CORE_ROWS / max(train.count(), 1))
+
+
 def untrained_models(train: DataFrame) -> HeatModels:
     """What boosting yields from a table without rows: models without a tree."""
     log.warning("There are no labelled heats to learn from; every prediction will be 0")
