@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatfeat.features import additions, blow, charge, gas, lance, operations, table, templates
 from heatfeat.features.targets import screen_targets
 from heatfeat.schemas import EXCLUDED_HEATS, HEAT
-from heatfeat.shop import Shop
+from heatfeat.shop import Shop, table_path, with_dataset
 from heatfeat.sources.storage import work_folder, write_table
 
 
@@ -181,5 +181,12 @@ def feature_matrix(spark: SparkSession, data_dir: str, mode: str | None = None)
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The role of each column of the training table, and the order of the model inputs."""
-    return table.feature_roles(table.feature_table(Shop.from_folder(spark, data_dir), "train"))
+    """The role of each column of the training table, and the order of the model inputs.
+
+    Roles follow from the types of the stored columns, so no rows are read.
+    """
+
+    def columns_of(entity: str) -> DataFrame:
+        return with_dataset(spark.read.parquet(table_path(data_dir, entity)).limit(0), entity)
+
+    return table.feature_roles(table.feature_table(Shop(spark, columns_of), "train"))

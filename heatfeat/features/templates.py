@@ -48,7 +48,8 @@ def run_sql(shop: Shop, query: str) -> DataFrame:
     The names are bound for this query alone, so views of the session stay untouched. The query may
     call ``datediff_minutes(end, start)`` and ``datediff_seconds(end, start)``.
     """
-    register_sql_functions(shop.spark)
+    if "datediff_" in query.lower():
+        register_sql_functions(shop.spark)
     words = set(re.findall(r"\w+", query.lower()))
     tables = {table.name: shop.declared(table) for table in DECLARED_TABLES if table.name in words}
     if not tables:

@@ -13,6 +13,7 @@ inferred. A line is rejected for the first of these reasons that applies:
     A required column holds a null word.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
 from heatfeat.functions.csv_fields import READERS, is_null_word, split_fields
-from heatfeat.operators.frames import small_frame
-from heatfeat.operators.skew import lookup_join
+from heatfeat.operators.frames import input_bytes, small_frame
+from heatfeat.operators.skew import summary_join
 from heatfeat.schemas import (
     CSV_NAMES,
     DECLARED_TABLES,
@@ -32,7 +33,7 @@ from heatfeat.schemas import (
     DeclaredTable,
     tables_of,
 )
-from heatfeat.sources.storage import measured
+from heatfeat.settings import SMALL_INPUT_BYTES
 
 # The destinations of lines that go to no declared table.
 REJECTED, SKIPPED = "rejected", "skipped"
@@ -41,6 +42,12 @@ REJECTED, SKIPPED = "rejected", "skipped"
 # reads the lines of all tables in a single pass.
 Slot = tuple[DataType, int]
 
+# The letters that headings are made of. Headers may have them in either case.
+_HEADING_LETTERS = string.ascii_lowercase + "".join(CSV_NAMES.values()).lower()
+
+# Parsing this much of a table of lines takes long enough to be worth a task of its own.
+_MIN_TASK_BYTES = 256 << 10
+
 
 def parse_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
     """Parse the lines of all ``.csv`` files, or only of those that are meant for one entity.
@@ -54,8 +61,8 @@ def parse_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
     slots = list(dict.fromkeys(slot for table in tables for slot in _slots_of(table.entity)))
     declared = F.broadcast(_declarations(lines.sparkSession, tables, slots))
     named = _named(lines, entity)
-    places = measured(_places(named.join(declared, "table_name")))
-    placed = lookup_join(named, places, ["file_path"], "left")
+    places = _places(named.join(declared, "table_name"))
+    placed = summary_join(_spread(named), places, ["file_path"], "left")
     checked = _with_values(placed.join(declared, "table_name", "left"), slots).selectExpr(
         *LINES.names,
         "table_name",
@@ -120,11 +127,22 @@ def _named(lines: DataFrame, entity: str | None) -> DataFrame:
     return named.where(" OR ".join(wanted))
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Share out a delivery that has too few splits for the cores; parsing costs far more."""
+    spark = lines.sparkSession
+    size, cores = input_bytes(lines), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks < 2 or size > cores * SMALL_INPUT_BYTES.get(spark):
+        return lines
+    return lines.repartitionByRange(tasks, "table_name", "file_path", "line_no")
+
+
 def _places(lines: DataFrame) -> DataFrame:
     """Per file with a valid header: for each slot that its table uses, the place of its field."""
+    header = f"translate(line_text, '{_HEADING_LETTERS.upper()}', '{_HEADING_LETTERS}')"
     return (
         lines.where("line_no = 1")
-        .withColumn("found", F.expr(split_fields("lower(line_text)")))
+        .withColumn("found", F.expr(split_fields(header)))
         .where("sort_array(found) = sort_array(headings)")
         .selectExpr(
             "file_path",

@@ -31,7 +31,7 @@ PREDICTIONS = "nplv bigint, tst double, c double"
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 1_000_000
 
-# With this many rows for each core, fits keep the cluster busy; more at once would only take memory.
+# With this many rows for each core, fits keep the cluster busy; more at once only take memory.
 BUSY_CORE_ROWS = 100_000
 
 # A split that moves predictions by less than this share of a hit's tolerance fits rounding dust.

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from heatfeat.settings import SHUFFLE_PARTITIONS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -35,14 +37,24 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def input_fits_broadcast(rows: DataFrame) -> bool:
+    """Whether that size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 def join_strategy(lookup: DataFrame) -> str | None:
     """The hint for the cheapest join that the lookup's estimated size allows.
 
     It is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``, and hashed if one
     shuffle partition of it is. Beyond that there is no hint, and Spark sorts both sides.
     """
-    plan = lookup._jdf.queryExecution().optimizedPlan()
-    size, limit = int(plan.stats().sizeInBytes()), plan.conf().autoBroadcastJoinThreshold()
+    spark = lookup.sparkSession
+    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    limit, partitions = _broadcast_limit(spark), int(spark.conf.get(SHUFFLE_PARTITIONS))
     if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= limit * plan.conf().numShufflePartitions() else None
+    return "shuffle_hash" if size <= limit * partitions else None
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -13,8 +13,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.operators.frames import input_bytes, join_strategy, union_all
+from heatfeat.operators.frames import input_bytes, input_fits_broadcast, join_strategy, union_all
 from heatfeat.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from heatfeat.sources.storage import materialize
 
 # The list of hot keys becomes part of the plan, so its length is fixed. A key that misses a full
 # list holds less than one ten-thousandth of the rows.
@@ -143,6 +144,18 @@ def lookup_join(
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def summary_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` with a summary of the same rows, which Spark takes to be as large.
+
+    Unless even its input could be broadcast, the summary is stored, so that its true size counts.
+    """
+    if input_fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return lookup_join(rows, materialize(summary), keys, how)
+
+
 def many_to_many_join(
     left: DataFrame,
     right: DataFrame,

@@ -75,6 +75,11 @@ def outlier_heats(shop: Shop, factor: float = ODD_FACTOR) -> DataFrame:
 
 
 def _medians(rows: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    ranked = rank_values(rows.unpivot([], columns, "measure", "value"), ["measure"], "value")
+    frequencies = (
+        rows.unpivot([], columns, "measure", "value")
+        .groupBy("measure", "value")
+        .agg(F.count("*").alias(WEIGHT))
+    )
+    ranked = rank_values(frequencies, ["measure"], "value")
     medians = ranked.groupBy("measure").agg(percentile("value", 0.5))
     return dict.fromkeys(columns) | dict(medians.collect())

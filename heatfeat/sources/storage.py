@@ -15,7 +15,6 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from heatfeat.operators.frames import join_strategy
 from heatfeat.settings import runs_locally
 
 _scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -139,8 +138,10 @@ def shared_root(spark: SparkSession) -> SharedPath:
     if not folder:
         if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="heatfeat-"))
-        folder = context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="heatfeat-")
+    if context.getCheckpointDir() is None:
+        # Spark ML cuts the lineage of long fits there.
+        context.setCheckpointDir(folder)
     return SharedPath(spark, folder) / "heatfeat"
 
 
@@ -162,11 +163,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """Store a lookup that is far smaller than estimated, so that joins go by its true size."""
-    return lookup if join_strategy(lookup) == "broadcast" else materialize(lookup)
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that are made within a ``with`` block as soon as it ends."""

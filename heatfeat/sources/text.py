@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from heatfeat.operators.skew import lookup_join
+from heatfeat.operators.skew import summary_join
 from heatfeat.schemas import LINES
 from heatfeat.shop import table_path
-from heatfeat.sources.storage import SharedPath, materialize, measured
+from heatfeat.sources.storage import SharedPath, materialize
 
 # The table in which a data folder may hold its deliveries, already split into lines.
 LINES_TABLE = "csv_lines"
@@ -34,7 +34,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (lines_so_far - F.col("last_place")).alias("offset"))
     )
-    numbered = lookup_join(placed, measured(offsets), split)
+    numbered = summary_join(placed, offsets, split)
     return numbered.selectExpr("file_path", "place + offset AS line_no", "line_text")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from heatfeat.operators.frames import small_frame
 from heatfeat.schemas import stored_schema
-from heatfeat.settings import BATCH_BYTES, overridden, runs_locally
+from heatfeat.settings import BATCH_BYTES, SHUFFLE_PARTITIONS, overridden, runs_locally
 from heatfeat.shop import table_path, with_dataset
 from heatfeat.sources.storage import SharedPath, scratch_scope, work_folder
 from heatfeat.sources.upserts import UpsertTable
@@ -24,8 +24,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def batched_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader that works a backlog off in batches of bounded size."""
@@ -113,8 +111,8 @@ class StreamRun:
 def _state_settings(spark: SparkSession) -> dict[str, object]:
     """The state store settings that the session leaves open, and the state's partitions."""
     chosen = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    partitions = int(spark.conf.get(_PARTITIONS))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     if runs_locally(spark):
         # Each partition has a store of its own, and these are never coalesced to fit the machine.
         partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    return chosen | {_PARTITIONS: partitions}
+    return chosen | {SHUFFLE_PARTITIONS: partitions}

@@ -19,7 +19,7 @@ from heatfeat.schemas import LINES, NUMBER, TIME, WHOLE
 from heatfeat.settings import overridden
 from heatfeat.sources.text import delivered_lines
 from tests.awkward import ODD_FIELDS, awkward_files
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.tables import lines_of, write_files, write_tables
 
 # Each example is a whole batch of texts, because every one costs a Spark job.
@@ -113,6 +113,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert sorted(lines) == list(enumerate(texts, start=1))
 
 
+def test_a_delivery_that_is_shared_out_among_the_cores_loses_no_line(spark, large_shop, tmp_path):
+    report = queries.load_csv_folder(spark, large_shop, "shared_out", str(tmp_path))
+    assert_matches_sql(report, plain_sql.FILE_REPORT, large_shop)
+
+
 def test_files_on_disk_load_like_a_table_of_their_lines(spark, tmp_path):
     files = awkward_files(seed=2)
     as_table = write_tables(tmp_path / "table", csv_lines=lines_of(files))

@@ -30,6 +30,18 @@ def test_a_failed_write_leaves_no_table(spark, tmp_path):
     assert SharedPath(spark, tmp_path).children() == []
 
 
+@pytest.mark.parametrize("can_chain", [False, True])
+def test_a_file_is_assembled_from_its_parts_in_order(spark, tmp_path, can_chain):
+    for name, text in {"a": "first\n", "b": "", "c": "last\n"}.items():
+        (tmp_path / name).write_text(text)
+    folder = SharedPath(spark, tmp_path)
+    whole = folder / "whole"
+    if can_chain:
+        whole._files = whole._files.getRawFileSystem()
+    whole.assemble(folder.children())
+    assert whole.read_text() == "first\nlast\n"
+
+
 def test_scratch_tables_lie_on_shared_storage_and_go_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():
