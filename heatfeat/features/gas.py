@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.functions.statistics import Statistics
-from heatfeat.operators.intervals import count_within
 from heatfeat.schemas import HEAT, HEAT_KEY
 from heatfeat.shop import Shop, hot_heats_apart
 
@@ -81,8 +80,8 @@ def gas_by_operation(shop: Shop) -> DataFrame:
 
     Where operations of one name overlap, a sample counts for each of them.
     """
-    hot = shop.hot_heats("gas")
-    samples = count_within(shop.before_end("gas"), "gas_time", [shop.operations], ["nop"], hot)
+    cut_off = shop.replacing("gas", shop.before_end("gas"))
+    samples = cut_off.counted_within("gas", shop.operations, by=("nop",))
     stats = Statistics.of(samples)
     return samples.groupBy(*HEAT, "nop").agg(
         stats.count().alias("samples"),

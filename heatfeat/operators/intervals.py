@@ -14,6 +14,7 @@ from heatfeat.operators.frames import union_all
 from heatfeat.operators.running import with_running
 from heatfeat.operators.skew import HotKeys, lookup_join
 from heatfeat.settings import CROWDED_INTERVALS, HOT_KEY_ROWS
+from heatfeat.sources.storage import materialize
 
 # Time cells come in widths that grow sixteenfold, so a dozen widths cover any length.
 _BITS_PER_WIDTH = 4
@@ -116,28 +117,37 @@ def flatten(*layers: Intervals, by: Sequence[str] = ()) -> Intervals:
         f"at - {TICK} AS until",
         " * ".join(f"{step}_before" for step in steps) + f" AS {WEIGHT}",
     )
-    return Intervals(pieces.where(f"since <= until AND {WEIGHT} > 0"), keys, most_edges)
+    pieces = pieces.where(f"since <= until AND {WEIGHT} > 0")
+    if most_edges > CROWDED_INTERVALS.get(edges.sparkSession):
+        # Matching crowded intervals reads them several times.
+        pieces = materialize(pieces)
+    return Intervals(pieces, keys, most_edges)
 
 
-def count_within(
-    points: DataFrame,
-    time: str,
-    layers: Sequence[Intervals],
-    by: Sequence[str] = (),
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Count each point once for every way to pick a containing interval from each layer.
+@dataclass(frozen=True)
+class Tally:
+    """Counts a point once for every way to pick a containing interval from each of some layers.
 
-    Where the number of ways is known to be small, points are simply repeated. Otherwise each is
-    matched once and carries the number as its ``weight``. Aggregate the result with
-    :class:`~heatfeat.functions.statistics.Statistics`, which takes either form.
+    Where the number of ways is known to be small, points are simply repeated. Otherwise the layers
+    are flattened into one, and a point carries the number as its ``weight``. Aggregate the result
+    with :class:`~heatfeat.functions.statistics.Statistics`, which takes either form.
     """
-    ways = math.prod(layer.most_per_key for layer in layers)
-    if ways > CROWDED_INTERVALS.get(points.sparkSession):
-        layers = [flatten(*layers, by=by)]
-    for layer in layers:
-        points = layer.match(points, time, hot=hot)
-    return points
+
+    layers: Sequence[Intervals]
+
+    @classmethod
+    def of(cls, *layers: Intervals, by: Sequence[str] = ()) -> "Tally":
+        """Prepare the layers; intervals that differ in the ``by`` columns are counted apart."""
+        ways = math.prod(layer.most_per_key for layer in layers)
+        if ways <= CROWDED_INTERVALS.get(layers[0].rows.sparkSession):
+            return cls(layers)
+        return cls([flatten(*layers, by=by)])
+
+    def count(self, points: DataFrame, time: str, hot: HotKeys | None = None) -> DataFrame:
+        """The points, repeated or weighted; those that count for nothing are left out."""
+        for layer in self.layers:
+            points = layer.match(points, time, hot=hot)
+        return points
 
 
 def _contains(time: str) -> Column:
@@ -166,7 +176,7 @@ def _match_by_cell(
     length = ticks("until") - ticks("since") + 1
     width = (F.ceil(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH).cast("int")
     sized = intervals.withColumn("_width", width)
-    widths = sized.agg(F.collect_set("_width")).first()[0]
+    widths = [width for (width,) in sized.select("_width").distinct().collect()]
 
     def cell(at: str) -> Column:
         return F.call_function("shiftright", ticks(at), F.col("_width"))

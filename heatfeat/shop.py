@@ -1,6 +1,7 @@
 """The tables of one converter shop, and the views of them that many jobs share."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable
 from functools import cache, cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heatfeat.functions.durations import EARLIEST, TICK
 from heatfeat.operators.frames import leading, union_all
-from heatfeat.operators.intervals import Intervals, count_within
+from heatfeat.operators.intervals import Intervals, Tally
 from heatfeat.operators.skew import HotKeys, many_to_many_join
 from heatfeat.schemas import (
     EVENT_TIMES,
@@ -42,7 +43,8 @@ class Shop:
     """A shop's entities by name, such as ``shop["gas"]``, each with a ``dataset`` column.
 
     ``read`` supplies an entity's rows and is called only for those that a job uses. A shop that is
-    ``part_of`` another goes by that one's hot heats instead of counting its own.
+    ``part_of`` another goes by that one's hot heats instead of counting its own, and shares what
+    has been worked out about the tables that both have in common.
     """
 
     def __init__(
@@ -56,7 +58,7 @@ class Shop:
         self.modes = modes
         self._read = cache(read)
         self._whole = part_of
-        self._view = part_of._view if part_of else cache(lambda build, rows: build(rows))
+        self._once = part_of._once if part_of else cache(operator.call)
         self._hot_heats: dict[str, HotKeys] = {}
 
     @classmethod
@@ -137,25 +139,26 @@ class Shop:
     @property
     def cutoffs(self) -> Intervals:
         """For each heat record, all time strictly before its end."""
-        return self._view(_cutoffs, self["plavki"])
+        return self._once(_cutoffs, self["plavki"])
 
     @property
     def blows(self) -> Intervals:
         """The logged oxygen blows, repeats kept."""
-        return self._view(_blows, self["chronom"])
+        return self._once(_blows, self["chronom"])
 
     @property
     def operations(self) -> Intervals:
         """All logged operations with their names and times, repeats kept."""
-        return self._view(_operations, self["chronom"])
+        return self._once(_operations, self["chronom"])
 
     def within(self, log: str, intervals: Intervals, how: str = "inner") -> DataFrame:
         """Match a timed log's rows to the intervals of their heat that contain them."""
         return intervals.match(self[log], EVENT_TIMES[log], how, self.hot_heats(log))
 
-    def counted_within(self, log: str, *layers: Intervals, by: Sequence[str] = ()) -> DataFrame:
+    def counted_within(self, log: str, *layers: Intervals, by: tuple[str, ...] = ()) -> DataFrame:
         """A timed log's rows, repeated or weighted by the intervals that contain them."""
-        return count_within(self[log], EVENT_TIMES[log], layers, by, self.hot_heats(log))
+        tally = self._once(Tally.of, *layers, by=by)
+        return tally.count(self[log], EVENT_TIMES[log], self.hot_heats(log))
 
     def before_end(self, log: str) -> DataFrame:
         """A timed log's rows from strictly before their heat's latest end, with ``heat_end``.

@@ -21,9 +21,6 @@ STRAINED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
-# Tests run each plan once over few rows, which never repays the JVM's optimizing compiler.
-_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -34,7 +31,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Europe/Berlin")

@@ -13,7 +13,7 @@ from heatfeat import settings
 from heatfeat.operators import skew
 from heatfeat.operators.asof import asof_join
 from heatfeat.operators.frames import join_strategy, small_frame
-from heatfeat.operators.intervals import Intervals, count_within, flatten
+from heatfeat.operators.intervals import Intervals, Tally, flatten
 from heatfeat.operators.percentiles import lower_median, percentile, rank_values
 from heatfeat.operators.running import with_row_number, with_running
 from heatfeat.operators.skew import HotKeys, lookup_join, many_to_many_join
@@ -171,5 +171,5 @@ def test_billions_of_matches_within_one_key_are_counted_without_being_formed(spa
     points = spark.range(size).selectExpr("0 AS k", f"{tick.format('id')} AS taken")
     spans = spark.range(size).selectExpr("0 AS k", "id")
     nested = Intervals.of(spans, ["k"], tick.format("id"), tick.format(size))
-    matches = count_within(points, "taken", [nested]).agg(F.count("*"), F.sum("weight")).first()
+    matches = Tally.of(nested).count(points, "taken").agg(F.count("*"), F.sum("weight")).first()
     assert tuple(matches) == (size, size * (size + 1) // 2)
