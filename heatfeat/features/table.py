@@ -18,7 +18,6 @@ from heatfeat.features.charge import static_features
 from heatfeat.features.gas import gas_features
 from heatfeat.features.operations import operation_features
 from heatfeat.features.targets import kept_targets
-from heatfeat.functions.literals import sql_text
 from heatfeat.operators.frames import leading, small_frame
 from heatfeat.operators.skew import HotKeys
 from heatfeat.schemas import EXCLUDED_HEATS, HEAT, HEAT_KEY, LABELS
@@ -132,15 +131,6 @@ def category_inputs(table: DataFrame) -> list[str]:
     return model_inputs(table, ["category"])
 
 
-def numeric_values(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per table row and numeric ``feature``, with its ``value`` as a double or null."""
-    names = numeric_inputs(table)
-    doubles = ", ".join(f"double(`{name}`)" for name in names)
-    values = table.selectExpr(*keep, f"posexplode(array({doubles})) AS (place, value)")
-    feature = f"array({', '.join(map(sql_text, names))})[place] AS feature"
-    return values.selectExpr(*keep, feature, "value")
-
-
 def feature_roles(table: DataFrame) -> DataFrame:
     """One row per extracted column, with its role and its place among the model inputs."""
     places = {name: place for place, name in enumerate(model_inputs(table), start=1)}

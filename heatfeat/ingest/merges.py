@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.operators.frames import union_all
 from heatfeat.operators.skew import lookup_join
-from heatfeat.schemas import HEAT, stored_schema
+from heatfeat.schemas import HEAT, HEAT_KEY, stored_schema
 from heatfeat.sources.storage import SharedPath, materialize
 
 
@@ -34,25 +33,26 @@ def append_new_samples(gas_table: SharedPath, delivered: DataFrame) -> DataFrame
     is still missing. Only the stored rows of delivered heats take part in that comparison.
     """
     schema = stored_schema("gas")
-    heats = materialize(delivered.select(*HEAT).distinct())
 
-    def rows_of_delivered_heats() -> DataFrame:
-        rows = gas_table.spark.read.schema(schema).parquet(str(gas_table))
-        return lookup_join(rows, heats, HEAT, "left_semi")
+    def read() -> DataFrame:
+        return gas_table.spark.read.schema(schema).parquet(str(gas_table))
 
-    # A frame reads the files that it found when it was made, so this one ignores the append.
-    before = rows_of_delivered_heats()
-    added = delivered.select(*schema.names).distinct().subtract(before.distinct())
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*HEAT).agg(F.count("*").alias(name))
+
+    # The old sizes must be stored before the append. Within one plan, Spark takes two reads of a
+    # folder to be the same even if they list different files.
+    heats = sizes(delivered, "delivered_rows").join(sizes(read(), "stored_rows"), [*HEAT], "left")
+    heats = materialize(heats.fillna(0, ["stored_rows"]))
+
+    known = lookup_join(read(), heats.select(*HEAT), HEAT_KEY, "left_semi")
+    added = delivered.select(*schema.names).distinct().subtract(known.distinct())
     added.write.mode("append").parquet(str(gas_table))
 
-    counted = {"stored": before, "delivered": delivered, "final": rows_of_delivered_heats()}
-    return (
-        union_all(rows.select(*HEAT, F.lit(1).alias(kind)) for kind, rows in counted.items())
-        .groupBy(*HEAT)
-        .agg(
-            F.count("stored").alias("stored_rows"),
-            F.count("delivered").alias("delivered_rows"),
-            (F.count("final") - F.count("stored")).alias("added_rows"),
-            F.count("final").alias("final_rows"),
-        )
+    return heats.join(sizes(read(), "final_rows"), [*HEAT]).selectExpr(
+        *HEAT,
+        "stored_rows",
+        "delivered_rows",
+        "final_rows - stored_rows AS added_rows",
+        "final_rows",
     )

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import TypeVar
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from heatfeat.concurrency import run_all, run_each
 from heatfeat.evaluation.folds import SEED
 from heatfeat.evaluation.metrics import TOLERANCES, HitRateEvaluator
 from heatfeat.functions.statistics import WEIGHT
-from heatfeat.models.encoding import BINS, INPUTS, VECTOR, Encoder
+from heatfeat.models.encoding import BINS, INPUTS, Encoder
 from heatfeat.schemas import LABELS
 from heatfeat.sources.storage import SharedPath
 
@@ -27,8 +28,11 @@ Result = TypeVar("Result")
 # The columns of a frame with one prediction per heat.
 PREDICTIONS = "nplv bigint, tst double, c double"
 
+# The vector of those inputs that one label's model takes.
+VECTOR = "features"
+
 # Every partition ships its own histograms for every level of every tree, so small ones don't pay.
-MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 
 # With this many rows for each core, fits keep the cluster busy; more at once only take memory.
@@ -84,8 +88,12 @@ class LabelModel:
         return LabelModel(self.label, self.features, [*self.blocks, block])
 
     def score(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
-        """Add this model's vector and ``pred_<label>`` to rows that have ``inputs``."""
-        scored = rows.select("*", encoder.vector(self.features))
+        """Add this model's vector and ``pred_<label>`` to rows that have a vector of ``inputs``."""
+        if self.features == encoder.names:
+            scored = rows.withColumn(VECTOR, F.col(INPUTS))
+        else:
+            slicer = VectorSlicer(inputCol=INPUTS, outputCol=VECTOR, names=list(self.features))
+            scored = slicer.transform(rows)
         parts = [f"block_{number}" for number in range(len(self.blocks))]
         for block, part in zip(self.blocks, parts):
             scored = block.transform(scored).withColumnRenamed("prediction", part)
@@ -102,7 +110,7 @@ class HeatModels:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Each row's key and labels, with ``pred_tst`` and ``pred_c``."""
-        rows = table.select("nplv", *LABELS, self.encoder.inputs())
+        rows = table.select("nplv", *LABELS, self.encoder.vector(self.encoder.values()))
         for model in self.by_label.values():
             rows = model.score(rows, self.encoder).drop(VECTOR)
         return rows.drop(INPUTS)
@@ -196,10 +204,11 @@ def examples(table: DataFrame, encoder: Encoder | None = None) -> Iterator[Examp
     worthwhile = min(spark.sparkContext.defaultParallelism, size // MIN_PARTITION_ROWS)
     content = ["nplv", *LABELS, INPUTS]
     rows = (
-        table.groupBy("nplv", *LABELS, encoder.inputs())
+        table.groupBy("nplv", *LABELS, encoder.values())
         .agg(F.count("*").alias(WEIGHT))
         .repartition(max(1, worthwhile, math.ceil(size / MAX_PARTITION_ROWS)), *content)
         .sortWithinPartitions(*content)
+        .select("nplv", *LABELS, encoder.vector(F.col(INPUTS)), WEIGHT)
     )
     try:
         yield Examples(rows.persist(), encoder)

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatfeat.concurrency import run_all
-from heatfeat.features.table import category_inputs, model_inputs, numeric_inputs, numeric_values
+from heatfeat.features.table import category_inputs, model_inputs, numeric_inputs
 from heatfeat.functions.literals import sql_text
-from heatfeat.functions.statistics import PLAIN
 from heatfeat.operators.running import with_row_number
 from heatfeat.operators.skew import lookup_join
 from heatfeat.schemas import HEAT
@@ -18,12 +17,15 @@ from heatfeat.sources.storage import materialize
 
 UNKNOWN_CODE = -1
 
-# The array of all model inputs, and the vector of those that one model takes.
-INPUTS, VECTOR = "inputs", "features"
+# The column that holds all of a row's model inputs.
+INPUTS = "inputs"
 
 # The trees tell this many values of an input apart: ranges of a number, or names of a category.
 BINS = 32
 
+# A stray exponent in a log can make a feature overflow. The models take such a value as missing.
+LARGEST_INPUT = 1e150
+
 
 def category_columns(table: DataFrame) -> list[str]:
     """The category features in the order of the table's columns."""
@@ -49,11 +51,14 @@ def encode_categories(rows: DataFrame, train: DataFrame) -> DataFrame:
 
 def impute(rows: DataFrame, train: DataFrame) -> DataFrame:
     """The numeric features as doubles with nulls filled; ``missing_features`` names the filled."""
-    fills = _fill_values(train)
-    missing = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in sorted(fills))
+    filled = {
+        name: f"coalesce(double(`{name}`), double('{mean!r}'))"
+        for name, mean in _means(train).items()
+    }
+    missing = ", ".join(f"IF(`{name}` IS NULL, '{name}', NULL)" for name in sorted(filled))
     return rows.selectExpr(
         *HEAT,
-        *[f"{_filled(name, fills[name])} AS `{name}`" for name in rows.columns if name in fills],
+        *[f"{filled[name]} AS `{name}`" for name in rows.columns if name in filled],
         f"concat_ws(',', {missing}) AS missing_features",
     )
 
@@ -72,44 +77,44 @@ class Encoder:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Encoder":
-        learned = run_all(
-            train.sparkSession, lambda: _fill_values(train), lambda: _common_values(train)
+        spark = train.sparkSession
+        means, categories = run_all(spark, lambda: _means(train), lambda: _common_values(train))
+        fill_values = {name: it if abs(it) < LARGEST_INPUT else 0.0 for name, it in means.items()}
+        return cls(model_inputs(train), fill_values, categories)
+
+    def values(self) -> Column:
+        """A feature row's ``inputs`` as an array."""
+        raw = ", ".join(
+            _coded(name, self.categories[name]) if name in self.categories else f"double(`{name}`)"
+            for name in self.names
         )
-        return cls(model_inputs(train), *learned)
-
-    def inputs(self) -> Column:
-        """The ``inputs`` array of a feature row."""
-        numbers = {name: _filled(name, fill) for name, fill in self.fill_values.items()}
-        codes = {name: _coded(name, values) for name, values in self.categories.items()}
-        return F.expr(f"array({', '.join(map((numbers | codes).get, self.names))}) AS {INPUTS}")
-
-    def vector(self, names: Sequence[str]) -> Column:
-        """Some of the ``inputs`` as a vector, in which Spark ML knows the categories as such."""
-        picked = ", ".join(f"{INPUTS}[{self.names.index(name)}]" for name in names)
-        nominal = [
-            {"idx": place, "name": name, "num_vals": len(self.categories[name]) + 1}
-            for place, name in enumerate(names)
-            if name in self.categories
-        ]
-        metadata = {"ml_attr": {"num_attrs": len(names), "attrs": {"nominal": nominal}}}
-        vector = array_to_vector(F.expr(f"array({picked})"))
-        return vector.alias(VECTOR, metadata=metadata if nominal else {})
-
-
-def _filled(name: str, fill: float) -> str:
-    return f"coalesce(double(`{name}`), double('{fill!r}'))"
+        fills = ", ".join(f"{self.fill_values.get(name, 0.0)!r}D" for name in self.names)
+        usable = f"(value, fill) -> IF(abs(value) < {LARGEST_INPUT}, value, fill)"
+        return F.expr(f"zip_with(array({raw}), array({fills}), {usable}) AS {INPUTS}")
+
+    def vector(self, values: Column) -> Column:
+        """Such an array as a vector, in which Spark ML knows the categories as such."""
+        attributes = {"numeric": [], "nominal": []}
+        for place, name in enumerate(self.names):
+            if name in self.categories:
+                size = len(self.categories[name]) + 1
+                attributes["nominal"].append({"idx": place, "name": name, "num_vals": size})
+            else:
+                attributes["numeric"].append({"idx": place, "name": name})
+        metadata = {"ml_attr": {"num_attrs": len(self.names), "attrs": attributes}}
+        return array_to_vector(values).alias(INPUTS, metadata=metadata)
 
 
 def _coded(name: str, values: Sequence[str]) -> str:
     listed = f"CAST(array({', '.join(map(sql_text, values))}) AS ARRAY<STRING>)"
-    return f"coalesce(double(array_position({listed}, `{name}`)), 0)"
+    return f"double(array_position({listed}, `{name}`))"
 
 
-def _fill_values(train: DataFrame) -> dict[str, float]:
+def _means(train: DataFrame) -> dict[str, float]:
     """For each numeric feature, its training mean, or 0 if it has no values."""
     names = numeric_inputs(train)
-    means = numeric_values(train).groupBy("feature").agg(PLAIN.mean("value")).dropna()
-    return dict.fromkeys(names, 0.0) | dict(means.collect())
+    (means,) = train.selectExpr(*[f"coalesce(avg(double(`{it}`)), 0)" for it in names]).collect()
+    return dict(zip(names, means))
 
 
 def _common_values(train: DataFrame) -> dict[str, list[str]]:

@@ -80,7 +80,7 @@ class HotKeys:
         condition of the match. The lookup is broadcast if its size allows. Otherwise each hot key
         is cut into slices, and only its lookup rows are copied, once for each slice.
         """
-        keys, strategy = list(self.keys), join_strategy(lookup)
+        keys, strategy = list(self.keys), None if self._is_small else join_strategy(lookup)
         if strategy != "broadcast" and self:
             rows, lookup = self._sliced(rows, lookup)
             keys.append("_slice")
@@ -107,13 +107,16 @@ class HotKeys:
         """The number of rows of each hot key, by its hash."""
         if self.known is not None:
             return self.known
-        small = SMALL_INPUT_BYTES.get(self.rows.sparkSession)
-        if self.rows.isStreaming or (self.limit is None and input_bytes(self.rows) <= small):
+        if self.rows.isStreaming or (self.limit is None and self._is_small):
             return {}
         large = self.rows.groupBy(F.expr(self._hash)).count().where(f"count > {self._limit}")
         sizes = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
         return {} if sizes and self._is_tolerable(max(sizes.values())) else sizes
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return input_bytes(self.rows) <= SMALL_INPUT_BYTES.get(self.rows.sparkSession)
+
     def _is_tolerable(self, size: int) -> bool:
         if self.limit is not None or size > TOLERATED_EXCESS * self._limit:
             return False

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.features.blow import blow_samples
-from heatfeat.features.table import numeric_inputs, numeric_values
+from heatfeat.features.table import numeric_inputs
 from heatfeat.features.targets import kept_targets
+from heatfeat.functions.literals import sql_text
 from heatfeat.functions.statistics import PLAIN, correlation
 from heatfeat.operators.frames import small_frame, union_all
 from heatfeat.schemas import HEAT, LABELS, MODES
@@ -52,35 +53,28 @@ def train_test_drift(table: DataFrame) -> DataFrame:
         for mode in MODES
         for name, test in {"values": "IS NOT NULL", "nulls": "IS NULL"}.items()
     ]
-    return (
-        _values_of_every_feature(table, keep=["dataset"])
-        .groupBy("feature")
-        .agg(
-            *counts,
-            *[PLAIN.mean(value[mode]).alias(f"{mode}_mean") for mode in MODES],
-            PLAIN.std(value["train"]).alias("train_std"),
-        )
-        .withColumn("mean_shift", F.expr("try_divide(test_mean - train_mean, train_std)"))
-    )
+    means = [PLAIN.mean(value[mode]).alias(f"{mode}_mean") for mode in MODES]
+    spread = PLAIN.std(value["train"]).alias("train_std")
+    profiles = _per_feature(table, ["dataset"], [*counts, *means, spread])
+    return profiles.selectExpr("*", "try_divide(test_mean - train_mean, train_std) AS mean_shift")
 
 
 def feature_label_correlation(train: DataFrame) -> DataFrame:
     """Pearson's correlation of each label with each numeric feature, where that is not null."""
+    correlations = [correlation("value", label).alias(label) for label in LABELS]
     return (
-        _values_of_every_feature(train, keep=LABELS)
-        .groupBy("feature")
-        .agg(
-            F.count("value").alias("pairs"),
-            *[correlation("value", label).alias(label) for label in LABELS],
-        )
+        _per_feature(train, LABELS, [F.count("value").alias("pairs"), *correlations])
         .unpivot(["feature", "pairs"], list(LABELS), "label", "correlation")
         .select("label", "feature", "pairs", "correlation")
     )
 
 
-def _values_of_every_feature(table: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The numeric values, and a blank row per feature so that it shows for an empty table too."""
-    blanks = [[name] for name in numeric_inputs(table)]
-    return union_all(
-        [numeric_values(table, keep), small_frame(table.sparkSession, blanks, "feature string")]
-    )
+def _per_feature(table: DataFrame, keep: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """Aggregate each numeric feature's ``value``; a blank row keeps those of an empty table."""
+    names = numeric_inputs(table)
+    doubles = ", ".join(f"double(`{name}`)" for name in names)
+    values = table.selectExpr(*keep, f"posexplode(array({doubles})) AS (place, value)")
+    blanks = small_frame(table.sparkSession, [[place] for place in range(len(names))], "place int")
+    measured = union_all([values, blanks]).groupBy("place").agg(*measures)
+    feature = f"array({', '.join(map(sql_text, names))})[place] AS feature"
+    return measured.selectExpr(feature, "* EXCEPT (place)")

@@ -15,8 +15,8 @@ SENSOR_LOGS = ("gas", "produv")
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size misses a rank by less than 0.02% of the rows, 99 times out of 100.
+QUANTILE_SKETCH_SIZE = 16_384
 
 # 2**13 registers give distinct counts a standard error of 1.2%.
 DISTINCT_SKETCH_BITS = 13
@@ -29,17 +29,18 @@ HEAVY_SHARE = 0.0075
 
 def gas_quantiles(shop: Shop) -> DataFrame:
     """Per dataset and channel: estimated quantiles of all its samples."""
-    fractions = F.lit([percent / 100 for percent in PERCENTS])
+    fractions = f"array({', '.join(f'{percent / 100}D' for percent in PERCENTS)})"
     sketches = [
-        F.percentile_approx(channel, fractions, QUANTILE_ACCURACY).alias(channel)
+        F.kll_sketch_agg_double(channel, QUANTILE_SKETCH_SIZE).alias(channel)
         for channel in SENSOR_CHANNELS
     ]
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "estimates"))
+    estimates = F.expr(f"kll_sketch_get_quantile_double(sketch, {fractions})")
+    by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), estimates))
     return (
         shop["gas"]
         .groupBy("dataset")
         .agg(F.count("*").alias("samples"), *sketches)
-        .unpivot(["dataset", "samples"], SENSOR_CHANNELS, "channel", "estimates")
+        .unpivot(["dataset", "samples"], SENSOR_CHANNELS, "channel", "sketch")
         .select("*", by_percent.alias("pct", "estimate"))
         .select("dataset", "channel", "pct", "samples", "estimate")
     )

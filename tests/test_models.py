@@ -22,7 +22,7 @@ from heatfeat.streaming.queries import stream_heat_scoring
 from tests.accuracy import assert_beats_the_mean, assert_predicts, heats_to_predict, labels_of
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
-from tests.tables import append_rows, write_tables
+from tests.tables import append_rows, at, write_tables
 
 # Enough to tell whether a label reaches a model, in a fraction of the time.
 SAPLINGS = TreeSettings(trees=2)
@@ -207,6 +207,17 @@ def test_categories_are_split_as_sets_and_unseen_ones_are_scored(spark, tmp_path
     assert stump.predict(table.withColumn("plavka_nmz", F.lit("new"))).first().tst == 1600
 
 
+def test_a_feature_that_overflows_counts_as_missing(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        target_train=[{"nplv": n, "tst": 1650.0, "c": 0.05} for n in (1, 2)],
+        plavki=[{"plavka_vr_kon": at(9)}],
+        gas=[{"gas_time": at(0), "t": t} for t in (1.7e308, 1.6e308, -1.7e308)],
+    )
+    table = training_table(Shop.from_folder(spark, data_dir))
+    assert_predicts(fit_saplings(table).predict(table).collect(), [1, 2])
+
+
 def test_streamed_requests_are_answered_once_and_by_the_first_models(spark, tmp_path):
     tables = awkward_tables(seed=3)
     requests = tables["sample_submission"]
