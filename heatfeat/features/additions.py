@@ -52,12 +52,10 @@ def numbered_additions(shop: Shop) -> DataFrame:
     A drop appears once for each heat record that ends after it. Drops at the same time are ordered
     by name, weight and code.
     """
-    numbered = with_row_number(
-        shop.paired_with_ends("sip").drop("heat_end"),
-        HEAT_KEY,
-        ["dat_otd", "nmsyp", "vssyp", "vdsyp"],
-        shop.hot_heats("sip"),
-    )
+    # Where a heat has very many records, only the pairs themselves tell which heats are hot.
+    hot = None if shop.hot_heats("plavki") else shop.hot_heats("sip")
+    drops = shop.paired_with_ends("sip").drop("heat_end")
+    numbered = with_row_number(drops, HEAT_KEY, ["dat_otd", "nmsyp", "vssyp", "vdsyp"], hot)
     return numbered.selectExpr(
         *HEAT,
         "row_no AS seq_no",

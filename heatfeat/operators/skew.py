@@ -80,7 +80,9 @@ class HotKeys:
         condition of the match. The lookup is broadcast if its size allows. Otherwise each hot key
         is cut into slices, and only its lookup rows are copied, once for each slice.
         """
-        keys, strategy = list(self.keys), None if self._is_small else join_strategy(lookup)
+        keys = list(self.keys)
+        # For few rows, whatever Spark chooses by itself is fast enough.
+        strategy = None if self._is_small else join_strategy(lookup)
         if strategy != "broadcast" and self:
             rows, lookup = self._sliced(rows, lookup)
             keys.append("_slice")

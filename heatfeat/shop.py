@@ -58,6 +58,7 @@ class Shop:
         self.modes = modes
         self._read = cache(read)
         self._whole = part_of
+        # Calls a function, unless it was called on the very same frames before.
         self._once = part_of._once if part_of else cache(operator.call)
         self._hot_heats: dict[str, HotKeys] = {}
 
