@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark.ml.feature import VectorSlicer
@@ -178,7 +179,11 @@ class Examples:
 
     def grow(self, model: LabelModel, settings: TreeSettings) -> LabelModel:
         """The model with one more block of trees, fitted on these rows."""
-        return model.plus(settings.regressor(model.label).fit(self.unexplained(model)))
+        rows = self.unexplained(model)
+        if self._has_fewer_rows_than_bins:
+            # Spark refuses a category with more values than there are rows; codes pass as numbers.
+            rows = rows.withMetadata(VECTOR, {})
+        return model.plus(settings.regressor(model.label).fit(rows))
 
     def errors(self, model: LabelModel, loss: str) -> list[float]:
         """The mean ``absolute`` or ``squared`` error after each tree of the model's last block."""
@@ -191,6 +196,10 @@ class Examples:
         blanks = [LabelModel(label, self.encoder.names) for label in LABELS]
         return dict(zip(LABELS, run_each(self.rows.sparkSession, work, blanks)))
 
+    @cached_property
+    def _has_fewer_rows_than_bins(self) -> bool:
+        return len(self.rows.select(WEIGHT).take(BINS)) < BINS
+
 
 @contextmanager
 def examples(table: DataFrame, encoder: Encoder | None = None) -> Iterator[Examples]:

@@ -30,7 +30,16 @@ def near_miss_names(shop: Shop) -> DataFrame:
 
 
 def _near_misses(shop: Shop, log: str, column: str, patterns: Iterable[str]) -> DataFrame:
-    resembles = " ".join(_when_nearly(column, pattern) for pattern in patterns)
+    """The patterns are exact names, or prefixes followed by ``%``."""
+    wanted = ", ".join(
+        f"struct({sql_text(it.removesuffix('%'))} AS name, {it.endswith('%')} AS is_prefix)"
+        for it in patterns
+    )
+
+    def matches(logged: str, name: str) -> str:
+        return f"IF(it.is_prefix, startswith({logged}, {name}), {logged} = {name})"
+
+    alike, same = matches(_skeleton(column), _skeleton("it.name")), matches(column, "it.name")
     return (
         shop[log]
         .groupBy("dataset", column)
@@ -39,22 +48,12 @@ def _near_misses(shop: Shop, log: str, column: str, patterns: Iterable[str]) ->
             f"'{log}' AS table_name",
             "dataset",
             f"{column} AS logged_name",
-            f"CASE {resembles} END AS resembles",
+            f"explode(filter(array({wanted}), it -> {alike} AND NOT {same}).name) AS resembles",
             "count AS row_count",
         )
-        # Tying the test to the count keeps it after the grouping, where names are distinct.
-        .where("IF(row_count > 0, resembles, NULL) IS NOT NULL")
     )
 
 
-def _when_nearly(name: str, pattern: str) -> str:
-    """A CASE branch for an exact name, or for a prefix if the pattern ends in ``%``."""
-    wanted = sql_text(pattern.removesuffix("%"))
-    test = "startswith({}, {})" if pattern.endswith("%") else "({} = {})"
-    alike = test.format(_skeleton(name), _skeleton(wanted))
-    return f"WHEN {alike} AND NOT {test.format(name, wanted)} THEN {wanted}"
-
-
 def _skeleton(name: str) -> str:
     """What is left of a name without case, spacing, punctuation and choice of alphabet."""
     bare = rf"regexp_replace(lower({name}), r'[^\p{{L}}\p{{N}}]', '')"

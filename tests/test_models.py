@@ -207,6 +207,18 @@ def test_categories_are_split_as_sets_and_unseen_ones_are_scored(spark, tmp_path
     assert stump.predict(table.withColumn("plavka_nmz", F.lit("new"))).first().tst == 1600
 
 
+def test_a_category_may_have_more_values_than_a_fit_has_rows(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        target_train=[{"nplv": n, "tst": 1650.0, "c": 0.05} for n in range(12)] * 3,
+        plavki=[{"nplv": n, "plavka_nmz": f"grade {n}"} for n in range(12)],
+    )
+    table = training_table(Shop.from_folder(spark, data_dir))
+    tuned = tuning.fit_tuned_models(table, tuning.Search([SAPLINGS]))
+    assert tuned.trials["tst"]
+    assert_predicts(tuned.models.predict(table).collect(), range(12))
+
+
 def test_a_feature_that_overflows_counts_as_missing(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

@@ -43,7 +43,7 @@ def test_a_run_stopped_at_every_stage_redoes_none(spark, awkward_shop, tmp_path,
     def forbid(stage):
         monkeypatch.setattr(submission, stage, lambda *_: pytest.fail(f"{stage} ran again"))
 
-    for point in ("/gas_test/", "/test_features", "/fit"):
+    for point in ("/gas_test/", "/train_features", "/fit"):
         with stopped_at(lambda path: point in path):
             run()
     forbid("feature_table")
