@@ -94,9 +94,10 @@ def _range_by_range(
         .withColumns(across_ranges)
         .select(F.struct(*piece).alias("_piece"), *across_ranges)
     )
+    # Copies compress so well that, without the hint, Spark might broadcast the rows themselves.
     return (
         ranged.withColumn("_piece", F.struct(*piece))
-        .join(carried, "_piece")
+        .join(carried.hint("shuffle_hash"), "_piece")
         .withColumns(_window_columns(["_piece"], order, sums, maxima))
         .withColumns(
             {
