@@ -39,7 +39,7 @@ def with_running(
         return rows.withColumns(in_one_task)
     ordinary, large = hot.split(rows)
     return ordinary.withColumns(in_one_task).unionByName(
-        _range_by_range(large, keys, order, sums, maxima)
+        with_running_by_ranges(large, keys, order, sums=sums, maxima=maxima)
     )
 
 
@@ -55,26 +55,15 @@ def with_row_number(
     )
 
 
-def _window_columns(
-    keys: Sequence[str], order: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
-) -> dict[str, Column]:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {
-        **{f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
-        **{f"{name}_total": F.sum(name).over(group) for name in sums},
-        **{f"{name}_peak": F.max(name).over(earlier) for name in maxima},
-    }
-
-
-def _range_by_range(
+def with_running_by_ranges(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    sums: Sequence[str],
-    maxima: Sequence[str],
+    *,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
+    """:func:`with_running` for rows of which any group may be hot, so that none is looked for."""
     # Range bounds are drawn at random, so the ranges are stored before they are read twice.
     # The input partition breaks ties, which lets a run of equal rows span several ranges.
     ranged = materialize(
@@ -108,3 +97,16 @@ def _range_by_range(
         )
         .drop("_range", "_piece", *across_ranges)
     )
+
+
+def _window_columns(
+    keys: Sequence[str], order: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
+) -> dict[str, Column]:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        **{f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
+        **{f"{name}_total": F.sum(name).over(group) for name in sums},
+        **{f"{name}_peak": F.max(name).over(earlier) for name in maxima},
+    }
