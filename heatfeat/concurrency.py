@@ -5,7 +5,8 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor, wait
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,9 +27,10 @@ def run_each(
     """Run ``job`` for every item, at most ``at_once`` at a time, and return the results in order.
 
     The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    They also share the caller's scope for scratch tables.
     """
     with ThreadPoolExecutor(min(at_once, CONCURRENT_JOBS.get(spark))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [_submit(pool, spark, job, item) for item in items]
         return [future.result() for future in running]
 
 
@@ -50,10 +52,14 @@ def run_before(
         return job(*arguments)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(inheritable_thread_target(spark)(tagged))
+        running = _submit(pool, spark, tagged)
         if wait([running], timeout=min(deadline - time.monotonic(), threading.TIMEOUT_MAX)).done:
             return running.result()
         # A cancellation that falls between two Spark jobs is lost, so it is repeated.
         while not wait([running], timeout=0.01).done:
             spark.sparkContext.cancelJobsWithTag(tag)
         return None
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable, *items: object) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *items)

@@ -157,9 +157,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of executors, and the optimizer knows its true size.
     """
-    spark = rows.sparkSession
+    return materialize_job(rows.sparkSession, lambda: rows)
+
+
+def materialize_job(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the scratch tables that it needed."""
     path = str(shared_root(spark).make_temporary_child() / "rows")
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -179,7 +185,11 @@ def write_table(rows: DataFrame, path: SharedPath) -> DataFrame:
 
 
 def resume_table(path: SharedPath, build: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, which is built only if no earlier run finished it."""
+    """The table at ``path``, which is built only if no earlier run finished it.
+
+    The scratch tables that ``build`` makes are removed once the table is written.
+    """
     if path.exists():
         return path.spark.read.parquet(str(path))
-    return write_table(build(), path)
+    with scratch_scope():
+        return write_table(build(), path)
