@@ -9,6 +9,7 @@ from heatfeat.features.gas import GAS_CHANNELS
 from heatfeat.functions.statistics import WEIGHT, Statistics
 from heatfeat.operators.frames import union_all
 from heatfeat.operators.percentiles import percentile, rank_values
+from heatfeat.operators.pruning import within_ranges_of
 from heatfeat.schemas import HEAT, HEAT_KEY
 from heatfeat.shop import BLOW, Shop, hot_heats_apart
 
@@ -30,7 +31,19 @@ def blow_samples(shop: Shop) -> DataFrame:
 @hot_heats_apart("gas")
 def blow_temperatures(shop: Shop) -> DataFrame:
     """Per heat with blow samples: mean, spread, minimum and exact percentiles of temperature."""
-    return _describe(shop, blow_samples(shop), "t").selectExpr(
+    return _temperatures(shop, blow_samples(shop))
+
+
+@hot_heats_apart("gas")
+def blow_temperature_features(shop: Shop) -> DataFrame:
+    """:func:`blow_temperatures` for every heat with gas before its end; nulls if none in a blow."""
+    cut_off = shop.replacing("gas", shop.before_end("gas").select(*HEAT, "gas_time", "t"))
+    samples = cut_off.counted_within("gas", shop.blows, shop.cutoffs, how="left")
+    return _temperatures(shop, samples.withColumn("t", F.expr(f"IF({WEIGHT} > 0, t, NULL)")))
+
+
+def _temperatures(shop: Shop, samples: DataFrame) -> DataFrame:
+    return _describe(shop, samples, "t").selectExpr(
         *HEAT,
         "avg_value AS avg_t_produvka",
         "std_value AS std_t_produvka",
@@ -40,11 +53,6 @@ def blow_temperatures(shop: Shop) -> DataFrame:
     )
 
 
-def blow_temperature_features(shop: Shop) -> DataFrame:
-    """:func:`blow_temperatures` for every heat with gas before its end; nulls if none in a blow."""
-    return shop.heats_seen_before_end("gas").join(blow_temperatures(shop), list(HEAT), "left")
-
-
 @hot_heats_apart("gas")
 def blow_gas_composition(shop: Shop) -> DataFrame:
     """The statistics of :func:`blow_temperatures` for every gas channel, one row each."""
@@ -70,15 +78,21 @@ def _describe(shop: Shop, samples: DataFrame, value: str, by: Sequence[str] = ()
 def approx_blow_percentiles(shop: Shop) -> DataFrame:
     """Per heat: the 10th and 90th percentile of blow temperature, from a mergeable sketch.
 
-    The sketch takes no weights. Samples that count too often to be repeated are ranked instead.
+    The sketch takes no weights. A heat whose samples count too often to be repeated is ranked
+    instead, which has no bearing on any other heat.
     """
-    samples = blow_samples(shop)
-    if WEIGHT in samples.columns:
-        return _describe(shop, samples, "t").select(*HEAT, "samples", "p10", "p90")
+    tally = shop.tally(shop.blows, shop.cutoffs)
     estimates = F.percentile_approx("t", [0.1, 0.9], SKETCH_ACCURACY)
-    return samples.groupBy(*HEAT).agg(
-        F.count("*").alias("samples"), estimates[0].alias("p10"), estimates[1].alias("p90")
+    sketched = (
+        shop.within("gas", tally.repeated)
+        .groupBy(*HEAT)
+        .agg(F.count("*").alias("samples"), estimates[0].alias("p10"), estimates[1].alias("p90"))
     )
+    if tally.weighted is None:
+        return sketched
+    crowded = shop["gas"].where(within_ranges_of(tally.weighted.rows, "nplv"))
+    ranked = _describe(shop, shop.replacing("gas", crowded).within("gas", tally.weighted), "t")
+    return sketched.union(ranked.select(sketched.columns))
 
 
 def blow_gas_profile(shop: Shop, slices: int = PROFILE_SLICES) -> DataFrame:

@@ -70,8 +70,8 @@ def gas_features_before_end(shop: Shop, lead_minutes: tuple[int, ...] = LEAD_MIN
 
 def gas_operation_join(shop: Shop) -> DataFrame:
     """Every sample with each operation of its heat that was running, or once with nulls."""
-    tagged = shop.within("gas", shop.operations, "left")
-    return tagged.select(*HEAT, "gas_time", "t", "co", "nop", "vr_nach", "vr_kon")
+    narrowed = shop.replacing("gas", shop["gas"].select(*HEAT, "gas_time", "t", "co"))
+    return narrowed.within("gas", shop.operations, "left")
 
 
 @hot_heats_apart("gas")

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatfeat.functions.durations import ticks
 from heatfeat.operators.frames import union_all
-from heatfeat.operators.running import with_running
+
+# A period is at least two to this power times the tolerance, so few readings fall in its last part.
+_PERIOD_BITS = 6
 
 
 def asof_join(
@@ -22,27 +25,39 @@ def asof_join(
     """Give every point the columns of its key's latest reading, at most ``tolerance`` old.
 
     Among readings at one instant the largest wins, compared column by column. A point without such
-    a reading, or without a time, gets nulls. The two series are merged into one timeline instead
-    of being joined, so the work is one sort however dense they are.
+    a reading, or without a time, gets nulls.
+
+    The two series are merged into one timeline instead of being joined, in one scan of each and one
+    shuffle. The timeline is cut into periods, which spreads a key of any size over many tasks; a
+    reading that is still in force when a period ends is copied into the next.
     """
+    lifetime = tolerance // timedelta(microseconds=1)
+    bits = lifetime.bit_length() + _PERIOD_BITS
+    first, last = (F.shiftright(ticks(reading_time) + age, bits) for age in (0, lifetime))
+    # Points without a time meet no reading, so they may stay apart by where they came from.
+    period = F.coalesce(F.shiftright(ticks("_at"), bits), -1 - F.spark_partition_id())
     values = [name for name in readings.columns if name not in (*keys, reading_time)]
     timeline = union_all(
         [
-            points.withColumnRenamed(point_time, "_at").withColumn("_is_point", F.lit(True)),
+            points.withColumnRenamed(point_time, "_at").withColumns(
+                {"_is_point": F.lit(True), "_period": period}
+            ),
             readings.where(F.col(reading_time).isNotNull()).select(
                 *keys,
                 F.col(reading_time).alias("_at"),
                 F.lit(False).alias("_is_point"),
+                F.explode(F.sequence(first, last)).alias("_period"),
                 F.struct(reading_time, *values).alias("_reading"),
             ),
         ]
     )
-    latest = F.col("_reading_peak")
-    in_force = F.when(latest[reading_time] >= F.col("_at") - F.lit(tolerance), latest)
+    in_order = Window.partitionBy(*keys, "_period").orderBy("_at", "_is_point")
+    latest = F.max("_reading").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    in_force = F.col("_reading")[reading_time] >= F.col("_at") - F.lit(tolerance)
     return (
-        with_running(timeline, keys, ["_at", "_is_point"], maxima=["_reading"])
+        timeline.withColumn("_reading", latest)
         .where("_is_point")
-        .withColumn("_reading", in_force)
+        .withColumn("_reading", F.when(in_force, F.col("_reading")))
         .withColumnRenamed("_at", point_time)
         .select(*points.columns, "_reading.*")
     )

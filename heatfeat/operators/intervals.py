@@ -1,9 +1,8 @@
 """Matching timed rows to the intervals that contain them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,9 @@ from heatfeat.sources.storage import materialize
 # Time cells come in widths that grow sixteenfold, so a dozen widths cover any length.
 _BITS_PER_WIDTH = 4
 
+# A single cell of this width holds all times.
+_ALL_TIME_BITS = 63
+
 
 @dataclass(frozen=True)
 class Intervals:
@@ -52,7 +54,7 @@ class Intervals:
         """The keys with too many intervals to try one by one against each point."""
         limit = CROWDED_INTERVALS.get(self.rows.sparkSession)
         known = {} if self.most_per_key <= limit else None
-        return HotKeys(self.rows, self.keys, limit, known=known)
+        return HotKeys(self.rows, self.keys, limit, count_by=self.keys[:1], known=known)
 
     def where(self, condition: Column) -> "Intervals":
         """Keep the intervals that meet a condition."""
@@ -86,10 +88,15 @@ class Intervals:
             hot = HotKeys(points, self.keys)
         if not self.crowded:
             return hot.join(points, self.rows, how, _contains(time)).drop("since", "until")
+        if points.isStreaming and how == "inner":
+            # A stream that is read in two branches counts as two sources, and could not resume.
+            return self._match_by_cell(points, self.rows, time, hot).drop("since", "until")
 
         ordinary_points, crowded_points = self.crowded.split(points)
         few_intervals, many_intervals = self.crowded.split(self.rows)
-        matched = _match_by_cell(crowded_points, many_intervals, self.keys, time)
+        # They are read several times, and are typically a small part of a large log.
+        crowded_points = materialize(crowded_points)
+        matched = self._match_by_cell(crowded_points, many_intervals, time)
         parts = [hot.join(ordinary_points, few_intervals, how, _contains(time)), matched]
         if how == "left":
             instant = [*self.keys, time]
@@ -97,6 +104,36 @@ class Intervals:
             parts.append(lookup_join(crowded_points, covered, instant, "left_anti"))
         return union_all(parts).drop("since", "until")
 
+    def _match_by_cell(
+        self, points: DataFrame, intervals: DataFrame, time: str, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """Join on time cells, so that a point of a crowded key meets only the intervals near it.
+
+        An interval is filed under the narrowest cell width that is at least its length. It touches
+        two cells at most, whether it lasts a second or a decade. A point looks into its one cell of
+        each width in use. Other keys have a single cell.
+        """
+        is_crowded, length = self.crowded.is_hot, ticks("until") - ticks("since") + 1
+        width = (F.ceil(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH).cast("int")
+        in_use = [it for (it,) in intervals.where(is_crowded).select(width).distinct().collect()]
+        widths = F.when(is_crowded, F.lit(in_use)).otherwise(F.lit([_ALL_TIME_BITS]))
+
+        def cell(at: str, bits: str) -> Column:
+            return F.call_function("shiftright", ticks(at), F.col(bits))
+
+        touched = F.sequence(cell("since", "_filed_width"), cell("until", "_filed_width"))
+        filed = intervals.withColumn(
+            "_filed_width", F.when(is_crowded, width).otherwise(_ALL_TIME_BITS)
+        ).withColumn("_filed_cell", F.explode(touched))
+        probes = points.withColumn("_width", F.explode(widths))
+        probes = probes.withColumn("_cell", cell(time, "_width"))
+        if hot is None:
+            filed = filed.selectExpr("*", "_filed_width AS _width", "_filed_cell AS _cell")
+            hot = HotKeys(probes, [*self.keys, "_width", "_cell"])
+        meet = F.expr("_width = _filed_width AND _cell = _filed_cell") & _contains(time)
+        matched = hot.join(probes, filed, where=meet)
+        return matched.drop("_width", "_cell", "_filed_width", "_filed_cell")
+
 
 def flatten(*layers: Intervals, by: Sequence[str] = ()) -> Intervals:
     """Cut overlapping intervals into disjoint ones whose ``weight`` counts the overlap.
@@ -128,26 +165,70 @@ def flatten(*layers: Intervals, by: Sequence[str] = ()) -> Intervals:
 class Tally:
     """Counts a point once for every way to pick a containing interval from each of some layers.
 
-    Where the number of ways is known to be small, points are simply repeated. Otherwise the layers
-    are flattened into one, and a point carries the number as its ``weight``. Aggregate the result
-    with :class:`~heatfeat.functions.statistics.Statistics`, which takes either form.
+    Each key is decided for itself. If it has few ways, its points are simply ``repeated``. If it
+    has many, its layers are flattened, and its points are ``weighted`` by the number. Aggregate the
+    result with :class:`~heatfeat.functions.statistics.Statistics`, which takes either form.
     """
 
-    layers: Sequence[Intervals]
+    repeated: Intervals
+    weighted: Intervals | None = None
 
     @classmethod
     def of(cls, *layers: Intervals, by: Sequence[str] = ()) -> "Tally":
         """Prepare the layers; intervals that differ in the ``by`` columns are counted apart."""
-        ways = math.prod(layer.most_per_key for layer in layers)
-        if ways <= CROWDED_INTERVALS.get(layers[0].rows.sparkSession):
-            return cls(layers)
-        return cls([flatten(*layers, by=by)])
+        keys, limit = layers[0].keys, CROWDED_INTERVALS.get(layers[0].rows.sparkSession)
+        crowded = _ways_per_key(layers).where(F.col("ways") > limit).select(*keys)
+        if crowded.isEmpty():
+            return cls(_intersections(layers, by, limit))
+        crowded = materialize(crowded)
+        few, many = (
+            [Intervals(lookup_join(layer.rows, crowded, keys, how), keys) for layer in layers]
+            for how in ("left_anti", "left_semi")
+        )
+        return cls(_intersections(few, by, limit), flatten(*many, by=by))
 
-    def count(self, points: DataFrame, time: str, hot: HotKeys | None = None) -> DataFrame:
-        """The points, repeated or weighted; those that count for nothing are left out."""
-        for layer in self.layers:
-            points = layer.match(points, time, hot=hot)
-        return points
+    def count(
+        self, points: DataFrame, time: str, how: str = "inner", hot: HotKeys | None = None
+    ) -> DataFrame:
+        """The points with their ``weight``; with ``how="left"``, even those that weigh 0.
+
+        The column is left out where all weights are known to be 1, except from a stream: its state
+        must keep one layout whatever intervals are added between two runs.
+        """
+        if self.weighted is None and how == "inner" and not points.isStreaming:
+            return self.repeated.match(points, time, hot=hot)
+        return self._all.match(points, time, how, hot).fillna(0, [WEIGHT])
+
+    @cached_property
+    def _all(self) -> Intervals:
+        ones = self.repeated.rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))
+        if self.weighted is None:
+            return replace(self.repeated, rows=ones)
+        at_most = max(self.repeated.most_per_key, self.weighted.most_per_key)
+        return Intervals(ones.unionByName(self.weighted.rows), self.repeated.keys, at_most)
+
+
+def _ways_per_key(layers: Sequence[Intervals]) -> DataFrame:
+    """Per key, the product of its numbers of intervals in the layers that have any."""
+    keys, numbers = layers[0].keys, range(len(layers))
+    marked = union_all(layers[n].rows.selectExpr(*keys, f"{n} AS layer") for n in numbers)
+    product = " * ".join(f"greatest(count_if(layer = {n}), 1D)" for n in numbers)
+    return marked.groupBy(*keys).agg(F.expr(product).alias("ways"))
+
+
+def _intersections(layers: Sequence[Intervals], by: Sequence[str], at_most: int) -> Intervals:
+    """The time that one interval of each layer has in common, for every choice of them."""
+    keys = layers[0].keys
+    group = [*keys, *by]
+
+    def intersect(rows: DataFrame, others: DataFrame) -> DataFrame:
+        pairs = rows.join(others.selectExpr(*group, "since AS start", "until AS end"), group)
+        common = ["greatest(since, start) AS since", "least(until, end) AS until"]
+        # Spark takes a join to be huge, and would never broadcast it unless it is stored.
+        return materialize(pairs.selectExpr(*group, *common).where("since <= until"))
+
+    bounds = (layer.rows.select(*group, "since", "until") for layer in layers)
+    return Intervals(reduce(intersect, bounds), keys, at_most)
 
 
 def _contains(time: str) -> Column:
@@ -162,27 +243,3 @@ def _edges(intervals: DataFrame, group: Sequence[str], step: str) -> DataFrame:
 def _hot_edges(edges: DataFrame, group: Sequence[str], at_most: int) -> HotKeys:
     fit_one_task = at_most <= HOT_KEY_ROWS.get(edges.sparkSession)
     return HotKeys(edges, group, known={} if fit_one_task else None)
-
-
-def _match_by_cell(
-    points: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str
-) -> DataFrame:
-    """Join on time cells, so that a point meets only the intervals near it.
-
-    An interval is filed under the narrowest cell width that is at least its length. It touches
-    two cells at most, whether it lasts a second or a decade. A point looks into its one cell of
-    each width in use.
-    """
-    length = ticks("until") - ticks("since") + 1
-    width = (F.ceil(F.log2(length) / _BITS_PER_WIDTH) * _BITS_PER_WIDTH).cast("int")
-    sized = intervals.withColumn("_width", width)
-    widths = [width for (width,) in sized.select("_width").distinct().collect()]
-
-    def cell(at: str) -> Column:
-        return F.call_function("shiftright", ticks(at), F.col("_width"))
-
-    filed = sized.withColumn("_cell", F.explode(F.sequence(cell("since"), cell("until"))))
-    probes = points.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
-    probes = probes.withColumn("_cell", cell(time))
-    by_cell = HotKeys(probes, [*keys, "_width", "_cell"])
-    return by_cell.join(probes, filed, where=_contains(time)).drop("_width", "_cell")

@@ -23,11 +23,11 @@ def rank_values(
 ) -> DataFrame:
     """Rank the non-null ``value`` of plain or weighted rows within each group.
 
-    The result has a ``weight``. Where groups are hot, equal values are merged before the sort;
-    a sensor has only so many readings, which mostly leaves few enough for one task.
+    The result has a ``weight``, which is 0 for nulls. Where groups are hot, equal values are merged
+    before the sort; a sensor has only so many readings, which mostly leaves few for one task.
     """
-    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1).alias(WEIGHT)
-    rows = rows.select(*keys, value, weight).where(F.col(value).isNotNull())
+    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
+    rows = rows.select(*keys, value, F.nvl2(value, weight, F.lit(0)).alias(WEIGHT))
     if hot is None:
         hot = HotKeys(rows, keys)
     if hot:

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from heatfeat.operators.frames import input_bytes, input_fits_broadcast, join_strategy, union_all
 from heatfeat.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
@@ -39,23 +40,28 @@ class HotKeys:
     Unless they are ``known``, they are counted on first use, in one pass over those columns that
     combines map-side. The answer only routes work and never changes a result. So keys can go by
     their hashes, and the answer can be applied to any frame with the same key columns: typically
-    to what filters and joins have left of ``rows``, or to a stream of them.
+    to what filters and joins have left of ``rows``, or to a stream of them. A single whole number
+    goes by its value, so that Parquet can skip to the hot rows.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     limit: int | None = None
     count_by: Sequence[str] = ()
-    known: Mapping[int, int] | None = None
+    known: Mapping[int | None, int] | None = None
     all_hot: bool = False
 
     def __bool__(self) -> bool:
         return bool(self._sizes)
 
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of hot keys; if the list is full, all count as hot."""
+        return F.lit(True) if self._covers_all else F.expr(self._is_listed)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Divide rows into ordinary and hot ones; if the list is full, all count as hot."""
-        is_hot = F.lit(True) if self._covers_all else F.expr(self._is_listed)
-        return rows.where(~is_hot), rows.where(is_hot)
+        """Divide rows into ordinary and hot ones."""
+        return rows.where(~F.coalesce(self.is_hot, F.lit(False))), rows.where(self.is_hot)
 
     def apart(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:
         """Divide rows into parts that are all ordinary or all hot, each with its own hot keys."""
@@ -105,13 +111,13 @@ class HotKeys:
         )
 
     @cached_property
-    def _sizes(self) -> Mapping[int, int]:
-        """The number of rows of each hot key, by its hash."""
+    def _sizes(self) -> Mapping[int | None, int]:
+        """The number of rows of each hot key, by its value or hash."""
         if self.known is not None:
             return self.known
         if self.rows.isStreaming or (self.limit is None and self._is_small):
             return {}
-        large = self.rows.groupBy(F.expr(self._hash)).count().where(f"count > {self._limit}")
+        large = self.rows.groupBy(F.expr(self._number)).count().where(f"count > {self._limit}")
         sizes = dict(large.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
         return {} if sizes and self._is_tolerable(max(sizes.values())) else sizes
 
@@ -132,14 +138,18 @@ class HotKeys:
     def _covers_all(self) -> bool:
         return self.all_hot or len(self._sizes) == MAX_HOT_KEYS
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(f'`{key}`' for key in self.count_by or self.keys)})"
+    @cached_property
+    def _number(self) -> str:
+        first, *more = counted = self.count_by or self.keys
+        if not more and isinstance(self.rows.schema[first].dataType, IntegralType):
+            return f"`{first}`"
+        return f"xxhash64({', '.join(f'`{key}`' for key in counted)})"
 
     @property
     def _is_listed(self) -> str:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self._sizes)
-        return f"{self._hash} IN ({hashes})" if hashes else "false"
+        numbers = ", ".join(f"{number}L" for number in self._sizes if number is not None)
+        listed = f"{self._number} IN ({numbers})" if numbers else "false"
+        return f"{listed} OR {self._number} IS NULL" if None in self._sizes else listed
 
 
 def lookup_join(

@@ -1,6 +1,7 @@
 """Tuning settings, read from the Spark session so that ``--conf`` can change them.
 
-None of them changes what a job computes; they decide how its work is spread over tasks.
+They decide how work is spread over tasks, and change no exact result. An estimate may move within
+its stated error: a heat that counts as crowded gets exact blow percentiles.
 """
 
 from collections.abc import Iterator, Mapping

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from heatfeat.functions.durations import EARLIEST, TICK
 from heatfeat.operators.frames import leading, union_all
 from heatfeat.operators.intervals import Intervals, Tally
-from heatfeat.operators.skew import HotKeys, many_to_many_join
+from heatfeat.operators.pruning import within_ranges_of
+from heatfeat.operators.skew import HotKeys, lookup_join, many_to_many_join
 from heatfeat.schemas import (
     EVENT_TIMES,
     HEAT,
@@ -21,6 +22,7 @@ from heatfeat.schemas import (
     check_mode,
     stored_schema,
 )
+from heatfeat.sources.storage import materialize
 
 # The name of the oxygen blow in the operation log.
 BLOW = "Продувка"
@@ -43,8 +45,7 @@ class Shop:
     """A shop's entities by name, such as ``shop["gas"]``, each with a ``dataset`` column.
 
     ``read`` supplies an entity's rows and is called only for those that a job uses. A shop that is
-    ``part_of`` another goes by that one's hot heats instead of counting its own, and shares what
-    has been worked out about the tables that both have in common.
+    ``part_of`` another goes by that one's hot heats instead of counting its own.
     """
 
     def __init__(
@@ -59,7 +60,7 @@ class Shop:
         self._read = cache(read)
         self._whole = part_of
         # Calls a function, unless it was called on the very same frames before.
-        self._once = part_of._once if part_of else cache(operator.call)
+        self._once = cache(operator.call)
         self._hot_heats: dict[str, HotKeys] = {}
 
     @classmethod
@@ -91,8 +92,17 @@ class Shop:
         return Shop(self.spark, read, (mode,), part_of=self)
 
     def only_heats(self, heats: DataFrame) -> "Shop":
-        """The rows of the given distinct heats."""
-        return self._part(lambda entity: self.join(entity, heats, "left_semi"))
+        """A copy of the rows of the given distinct heats, for which each table is read once.
+
+        The heats' numbers are pushed into that read, so its cost follows the heats, not the table.
+        """
+        nearby = within_ranges_of(heats, "nplv")
+
+        def read(entity: str) -> DataFrame:
+            rows = self[entity].where(nearby)
+            return materialize(lookup_join(rows, heats, HEAT_KEY, "left_semi"))
+
+        return Shop(self.spark, read, self.modes)
 
     def plus(self, other: "Shop") -> "Shop":
         """This shop with the rows of another appended."""
@@ -103,14 +113,12 @@ class Shop:
 
         ``hot`` gives their hot heats, if these differ from those of the stored rows.
         """
-        shop = self._part(lambda name: rows if name == entity else self[name])
+        shop = Shop(self.spark, lambda it: rows if it == entity else self[it], self.modes, self)
+        shop._once = self._once
         if hot is not None:
             shop._hot_heats[entity] = hot
         return shop
 
-    def _part(self, read: Callable[[str], DataFrame]) -> "Shop":
-        return Shop(self.spark, read, self.modes, part_of=self)
-
     def hot_heats(self, entity: str) -> HotKeys:
         """The heats with too many rows of an entity for one task, counted at most once."""
         if self._whole and entity not in self._hot_heats:
@@ -156,10 +164,16 @@ class Shop:
         """Match a timed log's rows to the intervals of their heat that contain them."""
         return intervals.match(self[log], EVENT_TIMES[log], how, self.hot_heats(log))
 
-    def counted_within(self, log: str, *layers: Intervals, by: tuple[str, ...] = ()) -> DataFrame:
+    def tally(self, *layers: Intervals, by: tuple[str, ...] = ()) -> Tally:
+        """The layers prepared for counting, at most once."""
+        return self._once(Tally.of, *layers, by=by)
+
+    def counted_within(
+        self, log: str, *layers: Intervals, by: tuple[str, ...] = (), how: str = "inner"
+    ) -> DataFrame:
         """A timed log's rows, repeated or weighted by the intervals that contain them."""
-        tally = self._once(Tally.of, *layers, by=by)
-        return tally.count(self[log], EVENT_TIMES[log], self.hot_heats(log))
+        tally = self.tally(*layers, by=by)
+        return tally.count(self[log], EVENT_TIMES[log], how, self.hot_heats(log))
 
     def before_end(self, log: str) -> DataFrame:
         """A timed log's rows from strictly before their heat's latest end, with ``heat_end``.
