@@ -41,7 +41,12 @@ def hold_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~held_out), rows.where(held_out)
 
 
+def inner_fold(seed: int = SEED) -> Column:
+    """A random fifth of the heats for use within one fit, unrelated to either kind of fold."""
+    return F.pmod(F.xxhash64(F.lit(f"validation {seed}"), "nplv"), F.lit(FOLDS)).cast("int")
+
+
 def validation_split(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Set a random fifth of the heats aside for a search, unrelated to either kind of fold."""
-    set_aside = F.pmod(F.xxhash64(F.lit(f"validation {seed}"), "nplv"), F.lit(FOLDS)) == 0
+    """Set one inner fold aside for a search to be judged on."""
+    set_aside = inner_fold(seed) == 0
     return rows.where(~set_aside), rows.where(set_aside)

@@ -44,14 +44,14 @@ def prediction_hits(shop: Shop, predictions: DataFrame) -> DataFrame:
 
 def hit_rate(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the hits of judged rows, and average the two labels' shares of hits."""
-    return _summary(hits, by).drop("tst_mae", "c_mae")
+    return hit_summary(hits, by).drop("tst_mae", "c_mae")
 
 
 def hit_rate_by_grade(shop: Shop, predictions: DataFrame) -> DataFrame:
     """The hit rate and mean absolute errors per steel grade, to see where predictions fail."""
     hits = prediction_hits(shop, predictions)
     graded = shop.hot_heats("target_train").join(hits, shop.grades, "left")
-    return _summary(graded, ["grade"]).drop("tst_hits", "c_hits")
+    return hit_summary(graded, ["grade"]).drop("tst_hits", "c_hits")
 
 
 def daily_hit_rate(shop: Shop, predictions: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ class HitRateEvaluator(Evaluator):
         return float("nan") if rate is None else rate
 
 
-def _summary(hits: DataFrame, by: Sequence[str]) -> DataFrame:
+def hit_summary(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of judged rows, their hits and hit rate, and their mean absolute errors."""
     samples = F.count("*")
     tst_hits, c_hits = F.count_if("tst_hit"), F.count_if("c_hit")
     return hits.groupBy(*by).agg(

@@ -1,4 +1,6 @@
-"""What the grade-median jobs return, as plain DuckDB SQL over the stored tables."""
+"""What the evaluation jobs return, as plain DuckDB SQL over the stored tables."""
+
+from heatfeat.ingest.plain_sql import PARSED_LINES, accepted_rows
 
 GRADES = "SELECT dataset, nplv, min(plavka_nmz) AS grade FROM plavki GROUP BY ALL"
 
@@ -43,3 +45,30 @@ FROM (SELECT DISTINCT nplv FROM sample_submission WHERE nplv <> 511135)
 LEFT JOIN (SELECT * FROM ({GRADES}) WHERE dataset = 'test') USING (nplv)
 LEFT JOIN (SELECT grade, {_LOWER_MEDIANS} FROM labelled GROUP BY grade) USING (grade)
 """
+
+_SCORES = """
+count(nplv) AS samples,
+count(*) FILTER (tst_error < 20) AS tst_hits,
+count(*) FILTER (c_error < 0.02::DOUBLE) AS c_hits,
+(tst_hits + c_hits) / nullif(2 * samples, 0) AS hit_rate,
+avg(tst_error) AS tst_mae,
+avg(c_error) AS c_mae
+"""
+
+# Each submission is parsed as if it were a folder with a file of laboratory results in it.
+SUBMISSION_SCORES = f"""
+WITH csv_lines AS (
+    SELECT * REPLACE (file_path || '/target_train.csv' AS file_path)
+    FROM submission_lines WHERE ends_with(file_path, '.csv')
+), {PARSED_LINES}, pairs AS (
+    SELECT left(file_path, -length('/target_train.csv')) AS file_path, nplv, grade,
+           abs(truth.tst - guess.tst) AS tst_error, abs(truth.c - guess.c) AS c_error
+    FROM ({accepted_rows("target_train")}) guess JOIN ({_LABELLED}) truth USING (nplv)
+)
+SELECT file_path, 'overall' AS scope, NULL::VARCHAR AS grade, {_SCORES}
+FROM (SELECT DISTINCT file_path FROM submission_lines WHERE ends_with(file_path, '.csv'))
+LEFT JOIN pairs USING (file_path)
+GROUP BY file_path
+UNION ALL
+SELECT file_path, 'grade', grade, {_SCORES} FROM pairs GROUP BY file_path, grade
+"""

@@ -1,36 +1,39 @@
-"""The evaluation jobs, run on a data folder."""
+"""The evaluation jobs, run on a data folder or a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatfeat.evaluation import folds, metrics
+from heatfeat.evaluation import folds, submissions
 from heatfeat.evaluation.medians import cross_validate_by_grade, predict_by_grade
 from heatfeat.features.targets import kept_targets
-from heatfeat.shop import Shop
-from heatfeat.sources.storage import SharedPath, work_folder
+from heatfeat.sources.lake import open_shop
+from heatfeat.sources.storage import work_folder, write_table
 from heatfeat.sources.submission import name_run, read_submission, write_submission
+from heatfeat.sources.text import delivered_lines
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled heats, shuffled into five equal folds that are the same in every run."""
-    return folds.assign_folds(kept_targets(Shop.from_folder(spark, data_dir, "train")))
+    return folds.assign_folds(kept_targets(open_shop(spark, data_dir, "train")))
 
 
 def score_submission(
-    spark: SparkSession, data_dir: str, file: str, by_grade: bool = False
+    spark: SparkSession, data_dir: str, files: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """The hit rate of a file of predictions, once the laboratory has reported on its heats.
+    """Score each submission file against the laboratory results, overall and by steel grade.
 
-    A labelled heat that the file does not predict counts as a miss.
+    ``files`` is one file or a folder of them; by default, they are the data folder's table
+    ``submission_lines``. The table ``unscored_lines`` is written to tell what could not be scored.
     """
-    shop, predictions = Shop.from_folder(spark, data_dir), read_submission(SharedPath(spark, file))
-    if by_grade:
-        return metrics.hit_rate_by_grade(shop, predictions)
-    return metrics.hit_rate(metrics.prediction_hits(shop, predictions))
+    lines = delivered_lines(spark, files or data_dir, "submission_lines")
+    shop, parsed = open_shop(spark, data_dir), submissions.parse_submissions(lines)
+    report = work_folder(spark, out_dir, "scores") / "unscored_lines"
+    write_table(submissions.unscored_lines(shop, parsed), report)
+    return submissions.submission_scores(shop, parsed)
 
 
 def grade_median_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated hit rate of predicting each heat by the medians of its grade."""
-    return cross_validate_by_grade(Shop.from_folder(spark, data_dir))
+    return cross_validate_by_grade(open_shop(spark, data_dir))
 
 
 def grade_median_submission(
@@ -38,5 +41,5 @@ def grade_median_submission(
 ) -> DataFrame:
     """Write a fallback submission from the medians of each grade, and return it as read back."""
     file = work_folder(spark, out_dir, "submission") / f"{name_run(run_name)}.csv"
-    write_submission(predict_by_grade(Shop.from_folder(spark, data_dir)), file)
+    write_submission(predict_by_grade(open_shop(spark, data_dir)), file)
     return read_submission(file)

@@ -1,4 +1,4 @@
-"""The feature jobs, run on a data folder.
+"""The feature jobs, run on a data folder or a lake.
 
 Where a job takes a ``mode``, it covers ``train`` or ``test`` heats only, refuses any other value,
 and by default covers both in one pass.
@@ -11,128 +11,129 @@ from pyspark.sql import DataFrame, SparkSession
 from heatfeat.features import additions, blow, charge, gas, lance, operations, table, templates
 from heatfeat.features.targets import screen_targets
 from heatfeat.schemas import EXCLUDED_HEATS, HEAT
-from heatfeat.shop import Shop, table_path, with_dataset
-from heatfeat.sources.storage import work_folder, write_table
+from heatfeat.shop import Shop
+from heatfeat.sources.lake import open_as_stored, open_shop
+from heatfeat.sources.storage import scratch_scope, work_folder, write_table
 
 
 def screen_target_heats(
     spark: SparkSession, data_dir: str, excluded_heats: Sequence[int] = EXCLUDED_HEATS
 ) -> DataFrame:
     """Which target rows go on to training or scoring, and why the others don't."""
-    return screen_targets(Shop.from_folder(spark, data_dir), excluded_heats)
+    return screen_targets(open_shop(spark, data_dir), excluded_heats)
 
 
 def static_features(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The 18 features from each target heat's record and hot-metal analysis."""
-    return charge.static_features(Shop.from_folder(spark, data_dir, mode))
+    return charge.static_features(open_shop(spark, data_dir, mode))
 
 
 def scrap_features(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Each heat's scrap, and its share of the metal charge."""
-    return charge.scrap_features(Shop.from_folder(spark, data_dir, mode))
+    return charge.scrap_features(open_shop(spark, data_dir, mode))
 
 
 def operation_features(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The 11 features from each target heat's operations."""
-    return operations.operation_features(Shop.from_folder(spark, data_dir, mode))
+    return operations.operation_features(open_shop(spark, data_dir, mode))
 
 
 def operation_totals(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Totals of every named operation per heat, to pick new duration features from."""
-    return operations.operation_totals(Shop.from_folder(spark, data_dir, mode))
+    return operations.operation_totals(open_shop(spark, data_dir, mode))
 
 
 def operation_durations(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The length of every logged operation."""
-    return operations.operation_durations(Shop.from_folder(spark, data_dir, mode))
+    return operations.operation_durations(open_shop(spark, data_dir, mode))
 
 
 def addition_features(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The 18 features from each heat's bulk additions."""
-    return additions.addition_features(Shop.from_folder(spark, data_dir, mode))
+    return additions.addition_features(open_shop(spark, data_dir, mode))
 
 
 def numbered_additions(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The order in which each heat was charged."""
-    return additions.numbered_additions(Shop.from_folder(spark, data_dir, mode))
+    return additions.numbered_additions(open_shop(spark, data_dir, mode))
 
 
 def material_statistics(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Statistics of the drops of every bulk material per heat."""
-    return additions.material_statistics(Shop.from_folder(spark, data_dir, mode))
+    return additions.material_statistics(open_shop(spark, data_dir, mode))
 
 
 def additions_by_blow_phase(
     spark: SparkSession, data_dir: str, mode: str | None = None
 ) -> DataFrame:
     """Each heat's additions, split by where they fall relative to its blows."""
-    return additions.additions_by_blow_phase(Shop.from_folder(spark, data_dir, mode))
+    return additions.additions_by_blow_phase(open_shop(spark, data_dir, mode))
 
 
 def gas_features(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The 32 features from each heat's off-gas series."""
-    return gas.gas_features(Shop.from_folder(spark, data_dir, mode))
+    return gas.gas_features(open_shop(spark, data_dir, mode))
 
 
 def gas_before_heat_end(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The gas samples that features may use, each with the recorded end that it precedes."""
-    return Shop.from_folder(spark, data_dir, mode).paired_with_ends("gas")
+    return open_shop(spark, data_dir, mode).paired_with_ends("gas")
 
 
 def gas_features_before_end(
     spark: SparkSession, data_dir: str, mode: str | None = None
 ) -> DataFrame:
     """Gas summaries from up to 20 minutes before each heat's end, for earlier predictions."""
-    return gas.gas_features_before_end(Shop.from_folder(spark, data_dir, mode))
+    return gas.gas_features_before_end(open_shop(spark, data_dir, mode))
 
 
 def gas_operation_join(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Every gas sample, tagged with the operations running at that moment."""
-    return gas.gas_operation_join(Shop.from_folder(spark, data_dir, mode))
+    return gas.gas_operation_join(open_shop(spark, data_dir, mode))
 
 
 def gas_by_operation(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Gas temperature and composition during each named operation of a heat."""
-    return gas.gas_by_operation(Shop.from_folder(spark, data_dir, mode))
+    return gas.gas_by_operation(open_shop(spark, data_dir, mode))
 
 
 def blow_temperature_features(
     spark: SparkSession, data_dir: str, mode: str | None = None
 ) -> DataFrame:
     """The five features from the gas temperature during each heat's blows."""
-    return blow.blow_temperature_features(Shop.from_folder(spark, data_dir, mode))
+    return blow.blow_temperature_features(open_shop(spark, data_dir, mode))
 
 
 def blow_gas_composition(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The blow statistics of all eight gas channels."""
-    return blow.blow_gas_composition(Shop.from_folder(spark, data_dir, mode))
+    return blow.blow_gas_composition(open_shop(spark, data_dir, mode))
 
 
 def blow_gas_profile(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """How the carbon burns off, through ten slices of each heat's main blow."""
-    return blow.blow_gas_profile(Shop.from_folder(spark, data_dir, mode))
+    return blow.blow_gas_profile(open_shop(spark, data_dir, mode))
 
 
 def approx_blow_percentiles(
     spark: SparkSession, data_dir: str, mode: str | None = None
 ) -> DataFrame:
     """Estimated percentiles of each heat's blow temperature, without sorting the samples."""
-    return blow.approx_blow_percentiles(Shop.from_folder(spark, data_dir, mode))
+    return blow.approx_blow_percentiles(open_shop(spark, data_dir, mode))
 
 
 def lance_features(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Each heat's oxygen flow and lance height while oxygen was flowing."""
-    return lance.lance_features(Shop.from_folder(spark, data_dir, mode))
+    return lance.lance_features(open_shop(spark, data_dir, mode))
 
 
 def oxygen_blown(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The oxygen blown into each heat, which the operation log often lacks."""
-    return lance.oxygen_blown(Shop.from_folder(spark, data_dir, mode))
+    return lance.oxygen_blown(open_shop(spark, data_dir, mode))
 
 
 def gas_with_lance_state(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The gas series aligned with the lance series."""
-    return lance.gas_with_lance_state(Shop.from_folder(spark, data_dir, mode))
+    return lance.gas_with_lance_state(open_shop(spark, data_dir, mode))
 
 
 def sql_template_extractor(
@@ -143,22 +144,23 @@ def sql_template_extractor(
     cond: str = "",
 ) -> DataFrame:
     """Features from a SQL template; by default, operation counts per target heat."""
-    return templates.SqlExtractor(template, cond)(Shop.from_folder(spark, data_dir, mode))
+    return templates.SqlExtractor(template, cond)(open_shop(spark, data_dir, mode))
 
 
 def sql_text_query(
     spark: SparkSession, data_dir: str, query: str = templates.HEAT_LENGTHS_QUERY
 ) -> DataFrame:
     """Answer any SQL query over the 16 tables; by default, heat lengths per month and route."""
-    return templates.run_sql(Shop.from_folder(spark, data_dir), query)
+    return templates.run_sql(open_shop(spark, data_dir), query)
 
 
 def write_feature_table(
     spark: SparkSession, data_dir: str, mode: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the whole feature table of one mode, and return an overview of what was written."""
-    rows = table.feature_table(Shop.from_folder(spark, data_dir), mode)
-    written = write_table(rows, work_folder(spark, out_dir, "features") / f"{mode}_features")
+    with scratch_scope():
+        rows = table.feature_table(open_shop(spark, data_dir), mode)
+        written = write_table(rows, work_folder(spark, out_dir, "features") / f"{mode}_features")
     return written.select(*table.OVERVIEW_COLUMNS)
 
 
@@ -176,7 +178,7 @@ def test_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def feature_matrix(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """The 84 inputs of every feature row in the models' order, for a learner of one's own."""
-    rows = table.assemble(Shop.from_folder(spark, data_dir, mode))
+    rows = table.assemble(open_shop(spark, data_dir, mode))
     return rows.select(*HEAT, *table.model_inputs(rows))
 
 
@@ -185,8 +187,6 @@ def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Roles follow from the types of the stored columns, so no rows are read.
     """
-
-    def columns_of(entity: str) -> DataFrame:
-        return with_dataset(spark.read.parquet(table_path(data_dir, entity)).limit(0), entity)
-
-    return table.feature_roles(table.feature_table(Shop(spark, columns_of), "train"))
+    stored = open_as_stored(spark, data_dir)
+    without_rows = Shop(spark, lambda entity: stored[entity].limit(0))
+    return table.feature_roles(table.feature_table(without_rows, "train"))

@@ -8,6 +8,7 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from heatfeat.operators.frames import leading, small_frame
 from heatfeat.operators.skew import HotKeys
 from heatfeat.schemas import EXCLUDED_HEATS, HEAT, HEAT_KEY, LABELS
 from heatfeat.shop import Job, Shop
-from heatfeat.sources.storage import materialize
+from heatfeat.sources.storage import materialize, materialize_job
 
 log = logging.getLogger(__name__)
 
@@ -96,9 +97,22 @@ def feature_table(
     return table
 
 
-def training_table(shop: Shop) -> DataFrame:
+def training_table(shop: Shop, extractors: Mapping[str, Job] = LOG_EXTRACTORS) -> DataFrame:
     """The table to train on, stored so that the many passes of a fit don't rebuild it."""
-    return materialize(feature_table(shop, "train"))
+    return materialize_job(shop.spark, lambda: feature_table(shop, "train", extractors))
+
+
+def with_added(added: Sequence[Job]) -> dict[str, Job]:
+    """The usual extractors followed by further ones, which are refused if they repeat a heat."""
+
+    def checked(extractor: Job, shop: Shop) -> DataFrame:
+        rows = materialize(extractor(shop))
+        if repeated := rows.groupBy(*HEAT).count().where("count > 1").first():
+            raise ValueError(f"an added extractor repeats heat {repeated.nplv}")
+        return rows
+
+    numbered = {f"added_{number}": partial(checked, job) for number, job in enumerate(added, 1)}
+    return {**LOG_EXTRACTORS, **numbered}
 
 
 def describe(table: DataFrame) -> list[Feature]:

@@ -1,6 +1,9 @@
 """Features written as SQL, for users who would rather not write DataFrame code."""
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +14,9 @@ from heatfeat.operators.frames import union_all
 from heatfeat.schemas import DECLARED_TABLES, TARGET_TABLES, check_mode
 from heatfeat.shop import Shop
 
+# Temporary views belong to the whole session, so queries take turns to bind theirs.
+_BINDING = threading.Lock()
+
 # An example template: how many operations, names and classes each target heat has logged.
 OPERATION_COUNTS_TEMPLATE = """
 SELECT nplv,
@@ -43,20 +49,34 @@ GROUP BY month_start, route
 
 
 def run_sql(shop: Shop, query: str) -> DataFrame:
-    """Run a Spark SQL query over the shop's tables, named like ``gas_train`` or ``target_train``.
+    """Run a Spark SQL statement, unchanged, over tables like ``gas_train`` or ``target_train``.
 
-    The names are bound for this query alone, so views of the session stay untouched. The query may
-    call ``datediff_minutes(end, start)`` and ``datediff_seconds(end, start)``.
+    The names are bound for this statement alone, and views of the session that have them are put
+    back. It may call ``datediff_minutes(end, start)`` and ``datediff_seconds(end, start)``.
     """
-    if "datediff_" in query.lower():
-        register_sql_functions(shop.spark)
     words = set(re.findall(r"\w+", query.lower()))
-    tables = {table.name: shop.declared(table) for table in DECLARED_TABLES if table.name in words}
-    if not tables:
+    with _BINDING, ExitStack() as views:
+        if "datediff_" in query.lower():
+            register_sql_functions(shop.spark)
+        for table in DECLARED_TABLES:
+            if table.name in words:
+                views.enter_context(_bound(table.name, shop.declared(table)))
         return shop.spark.sql(query)
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return shop.spark.sql(f"WITH {bindings} (\n{body}\n)", **tables)
+
+
+@contextmanager
+def _bound(name: str, rows: DataFrame) -> Iterator[None]:
+    spark = rows.sparkSession
+    is_taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    previous = spark.table(name) if is_taken else None
+    rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.catalog.dropTempView(name)
+        else:
+            previous.createOrReplaceTempView(name)
 
 
 @dataclass(frozen=True)

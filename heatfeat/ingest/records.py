@@ -49,18 +49,26 @@ _HEADING_LETTERS = string.ascii_lowercase + "".join(CSV_NAMES.values()).lower()
 _MIN_TASK_BYTES = 256 << 10
 
 
-def parse_lines(lines: DataFrame, entity: str | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, entity: str | None = None, table_name: str | None = None
+) -> DataFrame:
     """Parse the lines of all ``.csv`` files, or only of those that are meant for one entity.
 
     Each line gets its file's ``table_name`` and a ``destination``: that table if it is accepted,
     ``rejected``, or ``skipped`` for headers and empty lines. An accepted line has its table's
     columns filled, and those of other tables null. A rejected one keeps its ``line_text`` and has a
     ``reason`` and, if a value is at fault, the first ``bad_column``.
+
+    If a ``table_name`` is given, every file is read as one of that table, whatever its stem.
     """
     tables = DECLARED_TABLES if entity is None else tables_of(entity)
     slots = list(dict.fromkeys(slot for table in tables for slot in _slots_of(table.entity)))
     declared = F.broadcast(_declarations(lines.sparkSession, tables, slots))
-    named = _named(lines, entity)
+    files = lines.where("endswith(file_path, '.csv')")
+    if table_name is None:
+        named = _named(files, entity)
+    else:
+        named = files.withColumn("table_name", F.lit(table_name))
     places = _places(named.join(declared, "table_name"))
     placed = summary_join(_spread(named), places, ["file_path"], "left")
     checked = _with_values(placed.join(declared, "table_name", "left"), slots).selectExpr(
@@ -116,7 +124,7 @@ def _bound_for(destinations: list[str], records: DataFrame, columns: Sequence[st
 def _named(lines: DataFrame, entity: str | None) -> DataFrame:
     """The lines of CSV files with their stem as ``table_name``; if given, of one entity only."""
     stem = "substring_index(left(file_path, length(file_path) - length('.csv')), '/', -1)"
-    named = lines.where("endswith(file_path, '.csv')").selectExpr("*", f"{stem} AS table_name")
+    named = lines.selectExpr("*", f"{stem} AS table_name")
     if entity is None:
         return named
     # Unlike the test of the stem, that of the path's ending reaches the Parquet reader.

@@ -19,11 +19,14 @@ from heatfeat.schemas import (
     check_columns,
     tables_of,
 )
-from heatfeat.shop import Shop
+from heatfeat.shop import Shop, table_path, with_dataset
 from heatfeat.sources.storage import SharedPath, work_folder
 
 DEFAULT_DATABASE = "lake"
 
+# Marks a job's source as the name of a database in the catalog, rather than a folder.
+DATABASE_PREFIX = "database:"
+
 # The table of CSV lines that could not be loaded.
 QUARANTINE = "csv_quarantine"
 
@@ -58,6 +61,16 @@ class Lake:
         name = uuid.uuid5(uuid.NAMESPACE_URL, folder.qualified).hex
         return cls(folder.spark, f"{DEFAULT_DATABASE}_{name}", str(folder))
 
+    @classmethod
+    def find(cls, spark: SparkSession, source: str) -> "Lake | None":
+        """The lake that ``database:NAME`` or its own folder stands for; None for other folders."""
+        if (database := source.removeprefix(DATABASE_PREFIX)) != source:
+            if not spark.catalog.databaseExists(database):
+                raise ValueError(f"the catalog has no database {database}; give its folder instead")
+            return cls(spark, database)
+        folder = SharedPath(spark, source)
+        return cls.at(folder).create_missing_tables() if (folder / "generations").exists() else None
+
     @property
     def generation(self) -> SharedPath:
         """The folder with the present tables and the record of what was loaded into them."""
@@ -81,8 +94,8 @@ class Lake:
         run_each(self.spark, lambda table: declare(*table), wanted)
         return self
 
-    def rebuild(self, shop: Shop) -> None:
-        """Drop the 16 tables, and no others, and create them anew with the shop's rows.
+    def rebuild(self, shop: Shop | None = None) -> None:
+        """Drop the 16 tables, and no others, and create them anew: with the shop's rows, or empty.
 
         The rows are written first, so a rebuild that fails leaves the old tables in place.
         """
@@ -91,7 +104,8 @@ class Lake:
             def write(table: DeclaredTable) -> None:
                 shop.declared(table).write.parquet(str(folder / table.name))
 
-            run_each(self.spark, write, DECLARED_TABLES)
+            folder.make_folder()
+            run_each(self.spark, write, DECLARED_TABLES if shop else [])
 
         (self.location / "generations").next_numbered().publish_once(write_tables)
         for table in DECLARED_TABLES:
@@ -162,3 +176,17 @@ class Lake:
         if facts.get("provider", "").lower() != "parquet" or facts.keys() & _LAYOUTS:
             raise ValueError(f"{self.database}.{name} is not a plain Parquet table")
         return SharedPath(self.spark, facts["location"])
+
+
+def open_shop(spark: SparkSession, source: str, mode: str | None = None) -> Shop:
+    """The shop in a data folder, in a lake's folder, or in the catalog's ``database:NAME``."""
+    lake = Lake.find(spark, source)
+    shop = lake.shop() if lake else Shop.from_folder(spark, source)
+    return shop if mode is None else shop.only(mode)
+
+
+def open_as_stored(spark: SparkSession, source: str) -> Shop:
+    """The same shop with the columns that its tables really have, whatever is declared."""
+    if lake := Lake.find(spark, source):
+        return lake.shop()
+    return Shop(spark, lambda it: with_dataset(spark.read.parquet(table_path(source, it)), it))

@@ -38,13 +38,13 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_path", "place + offset AS line_no", "line_text")
 
 
-def has_lines_table(spark: SparkSession, folder: str) -> bool:
+def has_lines_table(spark: SparkSession, folder: str, table: str = LINES_TABLE) -> bool:
     """Whether a folder holds its deliveries as a table of lines rather than as files."""
-    return SharedPath(spark, table_path(folder, LINES_TABLE)).exists()
+    return SharedPath(spark, table_path(folder, table)).exists()
 
 
-def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def delivered_lines(spark: SparkSession, folder: str, table: str = LINES_TABLE) -> DataFrame:
     """The deliveries in a folder: its table of lines if it has one, and else its CSV files."""
-    if has_lines_table(spark, folder):
-        return spark.read.schema(LINES).parquet(table_path(folder, LINES_TABLE))
+    if has_lines_table(spark, folder, table):
+        return spark.read.schema(LINES).parquet(table_path(folder, table))
     return number_lines(scan_csv_files(spark.read, folder))
