@@ -31,29 +31,65 @@ def overlapping_blows(shop: Shop) -> DataFrame:
     )
 
 
-@hot_heats_apart("gas")
 def gas_outages(shop: Shop) -> DataFrame:
-    """The heats whose gas series has holes before their end, and how much of it is missing.
+    """The heats whose gas series falls silent between their start and end, and for what share.
 
-    Gas features average over the samples that exist, so a hole in the blow shifts them all.
+    Gas features average over the samples that exist, so a hole in the blow shifts them all. The
+    silences before the first and after the last sample count too. Without a start before the end,
+    a series begins at its first sample; if it has none either, it is one outage of unknown length.
     """
-    samples = shop.before_end("gas").select(*HEAT, "gas_time")
-    hot = shop.hot_heats("gas")
-    steps = with_running(samples, HEAT_KEY, ["gas_time"], maxima=["gas_time"], hot=hot)
-    outage = F.when(F.col("step") > OUTAGE_SECONDS, F.col("step"))
+    lengths = {
+        "opening": ("heat_start", "first_time"),
+        "closing": ("nvl(last_time, heat_start)", "heat_end"),
+        "whole": ("nvl(heat_start, first_time)", "heat_end"),
+    }
     return (
-        steps.withColumn("step", exact_seconds("gas_time_peak", "gas_time").cast("double"))
-        .groupBy(*HEAT)
-        .agg(
-            F.count(outage).alias("outages"),
-            F.max(outage).alias("longest_sec"),
-            F.sum(outage).alias("silent_sec"),
-            F.try_divide(F.sum(outage), F.sum("step")).alias("silent_share"),
+        _heat_spans(shop)
+        .join(_outages_between_samples(shop), list(HEAT), "left")
+        .withColumns({name: exact_seconds(*span).cast("double") for name, span in lengths.items()})
+        .selectExpr("*", f"filter(array(opening, closing), it -> it > {OUTAGE_SECONDS}) AS edges")
+        .selectExpr(
+            *HEAT,
+            "IF(whole IS NULL, 1, nvl(gaps, 0) + size(edges)) AS outages",
+            "greatest(longest_gap, array_max(edges)) AS longest_sec",
+            "nvl2(whole, aggregate(edges, nvl(gap_sec, 0), (a, b) -> a + b), NULL) AS silent_sec",
+            "nvl(silent_sec / whole, 1) AS silent_share",
         )
         .where("outages > 0")
     )
 
 
+def _heat_spans(shop: Shop) -> DataFrame:
+    """The heats that have ended: their latest end, and their earliest start if it is before."""
+    return (
+        shop["plavki"]
+        .groupBy(*HEAT)
+        .agg(F.min("plavka_vr_nach").alias("heat_start"), F.max("plavka_vr_kon").alias("heat_end"))
+        .where("heat_end IS NOT NULL")
+        .withColumn("heat_start", F.expr("IF(heat_start < heat_end, heat_start, NULL)"))
+    )
+
+
+@hot_heats_apart("gas")
+def _outages_between_samples(shop: Shop) -> DataFrame:
+    samples = (
+        shop.join("gas", _heat_spans(shop))
+        .where("nvl(heat_start, gas_time) <= gas_time AND gas_time < heat_end")
+        .select(*HEAT, "gas_time")
+    )
+    hot = shop.hot_heats("gas")
+    steps = with_running(samples, HEAT_KEY, ["gas_time"], maxima=["gas_time"], hot=hot)
+    step = exact_seconds("gas_time_peak", "gas_time").cast("double")
+    outage = F.when(step > OUTAGE_SECONDS, step)
+    return steps.groupBy(*HEAT).agg(
+        F.min("gas_time").alias("first_time"),
+        F.max("gas_time").alias("last_time"),
+        F.count(outage).alias("gaps"),
+        F.max(outage).alias("longest_gap"),
+        F.sum(outage).alias("gap_sec"),
+    )
+
+
 def outlier_heats(shop: Shop, factor: float = ODD_FACTOR) -> DataFrame:
     """Candidates for exclusion: heats of impossible or extreme length, or with too much gas."""
     lengths = (

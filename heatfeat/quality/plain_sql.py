@@ -109,18 +109,27 @@ WHERE logged.dataset IS NOT NULL AND wanted.dataset IS NULL AND if(
 )
 """
 
-GAS_OUTAGES = f"""
+GAS_OUTAGES = """
+WITH heats AS (
+    SELECT dataset, nplv, max(plavka_vr_kon) AS ended,
+           if(min(plavka_vr_nach) < ended, min(plavka_vr_nach), NULL) AS started
+    FROM plavki GROUP BY dataset, nplv HAVING ended IS NOT NULL
+), instants AS (
+    SELECT dataset, nplv, epoch_us(gas_time) AS instant FROM gas JOIN heats USING (dataset, nplv)
+    WHERE gas_time < ended AND (started IS NULL OR started <= gas_time)
+    UNION SELECT dataset, nplv, epoch_us(started) FROM heats WHERE started IS NOT NULL
+    UNION SELECT dataset, nplv, epoch_us(ended) FROM heats
+)
 SELECT dataset, nplv, count(*) AS outages, max(secs) AS longest_sec, sum(secs) AS silent_sec,
-       sum(secs) / max(span) AS silent_share
+       coalesce(sum(secs) / max(span), 1) AS silent_share
 FROM (
     SELECT dataset, nplv,
            (instant - lag(instant) OVER (heat ORDER BY instant)) / 1e6 AS secs,
            (max(instant) OVER heat - min(instant) OVER heat) / 1e6 AS span
-    FROM (SELECT *, epoch_us(gas_time) AS instant FROM gas) JOIN ({HEAT_ENDS}) USING (dataset, nplv)
-    WHERE gas_time < heat_end
+    FROM instants
     WINDOW heat AS (PARTITION BY dataset, nplv)
 )
-WHERE secs > 90
+WHERE secs > 90 OR span = 0
 GROUP BY dataset, nplv
 """
 

@@ -1,4 +1,4 @@
-"""The data-quality reports, run on a data folder."""
+"""The data-quality reports, run on a data folder or a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from heatfeat.concurrency import run_each
 from heatfeat.features.table import assemble, feature_table
 from heatfeat.quality import downtime, features, heats, names, sensors, tables
 from heatfeat.schemas import ENTITIES, check_columns, stored_schema
-from heatfeat.shop import Shop, table_path
+from heatfeat.sources.lake import open_as_stored, open_shop
 
 
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,81 +14,77 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing column, a wrong type or a null in a required column raises ``SchemaError``.
     """
-
-    def check(entity: str) -> None:
-        found = spark.read.parquet(table_path(data_dir, entity)).schema
-        check_columns(entity, found, stored_schema(entity))
-
-    run_each(spark, check, ENTITIES)
-    return tables.profile_tables(Shop.from_folder(spark, data_dir))
+    stored = open_as_stored(spark, data_dir)
+    run_each(spark, lambda it: check_columns(it, stored[it].schema, stored_schema(it)), ENTITIES)
+    return tables.profile_tables(open_shop(spark, data_dir))
 
 
 def repeated_heat_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heats recorded more than once, which silently multiply feature rows and sums."""
-    return tables.repeated_heat_records(Shop.from_folder(spark, data_dir))
+    return tables.repeated_heat_records(open_shop(spark, data_dir))
 
 
 def cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the cutoff at the heat's end keeps and loses of each log."""
-    return tables.cutoff_audit(Shop.from_folder(spark, data_dir))
+    return tables.cutoff_audit(open_shop(spark, data_dir))
 
 
 def misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows that their heat's features miss because they lie in the other dataset."""
-    return tables.misfiled_rows(Shop.from_folder(spark, data_dir))
+    return tables.misfiled_rows(open_shop(spark, data_dir))
 
 
 def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation and material names that features miss by a space, a case or a look-alike."""
-    return names.near_miss_names(Shop.from_folder(spark, data_dir))
+    return names.near_miss_names(open_shop(spark, data_dir))
 
 
 def gas_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heats whose gas features rest on a series with holes in it."""
-    return heats.gas_outages(Shop.from_folder(spark, data_dir))
+    return heats.gas_outages(open_shop(spark, data_dir))
 
 
 def overlapping_blows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heats whose blow features count some gas samples more than once."""
-    return heats.overlapping_blows(Shop.from_folder(spark, data_dir))
+    return heats.overlapping_blows(open_shop(spark, data_dir))
 
 
 def outlier_heats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heats proposed for the exclusion list."""
-    return heats.outlier_heats(Shop.from_folder(spark, data_dir))
+    return heats.outlier_heats(open_shop(spark, data_dir))
 
 
 def daily_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time lost per calendar day to faults, waiting and shortages."""
-    return downtime.daily_downtime(Shop.from_folder(spark, data_dir))
+    return downtime.daily_downtime(open_shop(spark, data_dir))
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many train and test heats each source supplies with features."""
-    return features.feature_coverage(Shop.from_folder(spark, data_dir))
+    return features.feature_coverage(open_shop(spark, data_dir))
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature has shifted from the train to the test heats."""
-    return features.train_test_drift(assemble(Shop.from_folder(spark, data_dir)))
+    return features.train_test_drift(assemble(open_shop(spark, data_dir)))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each numeric feature goes with the labels, as a first screen before selection."""
-    train = feature_table(Shop.from_folder(spark, data_dir), "train")
+    train = feature_table(open_shop(spark, data_dir), "train")
     return features.feature_label_correlation(train)
 
 
 def approx_gas_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of every gas channel, to set plausible ranges and spot sensor drift."""
-    return sensors.gas_quantiles(Shop.from_folder(spark, data_dir))
+    return sensors.gas_quantiles(open_shop(spark, data_dir))
 
 
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different values each gas channel showed per day, to find dead sensors."""
-    return sensors.distinct_readings(Shop.from_folder(spark, data_dir))
+    return sensors.distinct_readings(open_shop(spark, data_dir))
 
 
 def approx_heavy_heats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat numbers that hold an outsized share of the sensor rows."""
-    return sensors.heavy_heats(Shop.from_folder(spark, data_dir))
+    return sensors.heavy_heats(open_shop(spark, data_dir))

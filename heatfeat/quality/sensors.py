@@ -1,13 +1,16 @@
 """Sketches of the sensor series, to spot drifting, frozen and misfiling instruments.
 
-Each takes one pass and shuffles only fixed-size summaries, however long the series are.
+Each takes one pass and shuffles only fixed-size summaries, however long the series are. Where all
+rows end up in a few sketches, they are merged in two levels, so no task gets one from every task.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.operators.frames import union_all
-from heatfeat.schemas import ENTITIES, MODES, NUMBER
+from heatfeat.schemas import ENTITIES, NUMBER
 from heatfeat.shop import Shop
 
 SENSOR_CHANNELS = [field.name for field in ENTITIES["gas"] if field.dataType == NUMBER]
@@ -37,10 +40,15 @@ def gas_quantiles(shop: Shop) -> DataFrame:
     estimates = F.expr(f"kll_sketch_get_quantile_double(sketch, {fractions})")
     by_percent = F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), estimates))
     return (
-        shop["gas"]
-        .groupBy("dataset")
+        with_merge_group(shop["gas"])
+        .groupBy("dataset", "merge_group")
         .agg(F.count("*").alias("samples"), *sketches)
         .unpivot(["dataset", "samples"], SENSOR_CHANNELS, "channel", "sketch")
+        .groupBy("dataset", "channel")
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .select("*", by_percent.alias("pct", "estimate"))
         .select("dataset", "channel", "pct", "samples", "estimate")
     )
@@ -70,18 +78,26 @@ def heavy_heats(shop: Shop) -> DataFrame:
     return union_all(_heavy_heats_of(shop, log) for log in SENSOR_LOGS)
 
 
+def with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add a ``merge_group`` that divides n input tasks into about √n groups of √n."""
+    groups = math.isqrt(rows.rdd.getNumPartitions()) + 1
+    return rows.withColumn("merge_group", F.spark_partition_id() % groups)
+
+
 def _heavy_heats_of(shop: Shop, log: str) -> DataFrame:
-    most_frequent = [
-        F.expr(
-            f"approx_top_k(nplv, {round(2 / HEAVY_SHARE)}, {TRACKED_HEATS}) "
-            f"FILTER (WHERE dataset = '{mode}') AS {mode}"
-        )
-        for mode in MODES
-    ]
+    sketch = F.expr(f"approx_top_k_accumulate(nplv, {TRACKED_HEATS})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_HEATS})"
     return (
-        shop[log]
-        .agg(F.count("*").alias("total_rows"), *most_frequent)
-        .unpivot("total_rows", list(MODES), "dataset", "heats")
+        with_merge_group(shop[log])
+        .groupBy("dataset", "merge_group")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("dataset")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {round(2 / HEAVY_SHARE)}) AS heats"),
+        )
+        .agg(F.sum("rows").alias("total_rows"), F.expr("collect_list(struct(dataset, heats)) tops"))
+        .selectExpr("total_rows", "inline(tops)")
         .selectExpr("dataset", "inline(heats) AS (nplv, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * HEAVY_SHARE)
         .select(F.lit(log).alias("table_name"), "*")
