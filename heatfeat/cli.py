@@ -5,49 +5,74 @@ Every public function of a ``queries`` module is a job, and its parameters are t
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
 from heatfeat.evaluation import queries as evaluation
 from heatfeat.features import queries as features
+from heatfeat.features.templates import SqlExtractor
 from heatfeat.ingest import queries as ingest
 from heatfeat.models import queries as models
+from heatfeat.models.boosting import TreeSettings
+from heatfeat.models.tuning import Search
 from heatfeat.plans import queries as plans
 from heatfeat.quality import queries as quality
-from heatfeat.sources.storage import SharedPath, write_table
+from heatfeat.shop import Job
+from heatfeat.sources.storage import SharedPath, scratch_scope, write_table
 from heatfeat.streaming import queries as streaming
 
-JOBS = {
-    name: job
-    for module in (ingest, quality, features, evaluation, models, plans, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+# How a parameter is read, by its type. Model settings are JSON, and extractors SQL templates.
+_OPTIONS = {
+    Sequence[int]: {"type": int, "nargs": "*"},
+    Sequence[Job]: {"type": SqlExtractor, "nargs": "+", "metavar": "TEMPLATE"},
+    TreeSettings: {"type": lambda text: TreeSettings(**json.loads(text)), "metavar": "JSON"},
+    Search: {"type": Search.from_json, "metavar": "JSON"},
+    Mapping[str, Search]: {
+        "type": lambda text: {name: Search.of(it) for name, it in json.loads(text).items()},
+        "metavar": "JSON",
+    },
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(ingest, quality, features, evaluation, models, plans, streaming)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job in the session that ``spark-submit`` or Spark's own defaults describe."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, table = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("heatfeat").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"heatfeat {name}").getOrCreate()
-    result = JOBS[name](spark, **options)
-    if result is None:
-        return
-    if table is None:
-        result.show()
-    else:
-        write_table(result, SharedPath(spark, table))
+    with scratch_scope():
+        result = jobs[name](spark, **options)
+        if result is None:
+            return
+        if table is None:
+            result.show()
+        else:
+            write_table(result, SharedPath(spark, table))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="heatfeat")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -64,9 +89,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
             command.add_argument(parameter.name)
-        elif parameter.annotation is bool:
-            command.add_argument(flag, action="store_true")
-        elif parameter.annotation == Sequence[int]:
-            command.add_argument(flag, type=int, nargs="*", default=default)
         else:
-            command.add_argument(flag, default=default)
+            command.add_argument(flag, default=default, **_OPTIONS.get(parameter.annotation, {}))

@@ -3,13 +3,14 @@
 import json
 import logging
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import TypeVar
 
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from heatfeat.concurrency import run_all, run_each
 from heatfeat.evaluation.folds import SEED
 from heatfeat.evaluation.metrics import TOLERANCES, HitRateEvaluator
 from heatfeat.functions.statistics import WEIGHT
-from heatfeat.models.encoding import BINS, INPUTS, Encoder
+from heatfeat.models.encoding import INPUTS, Encoder
 from heatfeat.schemas import LABELS
-from heatfeat.sources.storage import SharedPath
+from heatfeat.sources.storage import SharedPath, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,9 @@ PREDICTIONS = "nplv bigint, tst double, c double"
 # The vector of those inputs that one label's model takes.
 VECTOR = "features"
 
+# The trees tell this many ranges of an input apart.
+BINS = 32
+
 # Every partition ships its own histograms for every level of every tree, so small ones don't pay.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
@@ -47,13 +51,13 @@ NEGLIGIBLE_SHARE = 1e-4
 class TreeSettings:
     """The shape of a boosted-tree regressor with squared loss.
 
-    Each level of each tree takes one pass over the rows, so the default is few, shallow trees with
-    long steps. Spark's step applies to twice the residual: 0.5 would be a full step.
+    Each level of each tree takes one pass over the rows, so shallow trees are much cheaper.
+    Spark's step applies to twice the residual: 0.5 would be a full step.
     """
 
     depth: int = 2
-    step_size: float = 0.35
-    trees: int = 12
+    step_size: float = 0.2
+    trees: int = 50
     min_leaf_rows: int = 10
 
     def regressor(self, label: str) -> GBTRegressor:
@@ -89,12 +93,11 @@ class LabelModel:
         return LabelModel(self.label, self.features, [*self.blocks, block])
 
     def score(self, rows: DataFrame, encoder: Encoder) -> DataFrame:
-        """Add this model's vector and ``pred_<label>`` to rows that have a vector of ``inputs``."""
-        if self.features == encoder.names:
-            scored = rows.withColumn(VECTOR, F.col(INPUTS))
-        else:
-            slicer = VectorSlicer(inputCol=INPUTS, outputCol=VECTOR, names=list(self.features))
-            scored = slicer.transform(rows)
+        """Add this model's vector and ``pred_<label>`` to rows that have their ``inputs``."""
+        places = encoder.places(self.label, self.features)
+        chosen = F.expr(f"transform(array({', '.join(map(str, places))}), at -> {INPUTS}[at])")
+        size = {"ml_attr": {"num_attrs": len(places)}}
+        scored = rows.select("*", array_to_vector(chosen).alias(VECTOR, metadata=size))
         parts = [f"block_{number}" for number in range(len(self.blocks))]
         for block, part in zip(self.blocks, parts):
             scored = block.transform(scored).withColumnRenamed("prediction", part)
@@ -111,7 +114,10 @@ class HeatModels:
 
     def score(self, table: DataFrame) -> DataFrame:
         """Each row's key and labels, with ``pred_tst`` and ``pred_c``."""
-        rows = table.select("nplv", *LABELS, self.encoder.vector(self.encoder.values()))
+        return self.score_inputs(self.encoder.encode(table))
+
+    def score_inputs(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``inputs`` of encoded rows by those two predictions."""
         for model in self.by_label.values():
             rows = model.score(rows, self.encoder).drop(VECTOR)
         return rows.drop(INPUTS)
@@ -125,7 +131,7 @@ class HeatModels:
         return {"business": HitRateEvaluator().evaluate(self.score(table))}
 
     def save(self, folder: SharedPath) -> None:
-        """Write the trees in Spark ML's format, and all else to ``models.json``."""
+        """Write the trees in Spark ML's format, the category effects, and ``models.json``."""
 
         def save_trees(model: LabelModel) -> dict:
             for number, block in enumerate(model.blocks):
@@ -133,7 +139,9 @@ class HeatModels:
             return {"label": model.label, "features": model.features, "blocks": len(model.blocks)}
 
         models = run_each(folder.spark, save_trees, self.by_label.values())
-        described = {"encoder": asdict(self.encoder), "models": models}
+        self.encoder.effects.write.parquet(str(folder / "effects"))
+        encoder = {it: getattr(self.encoder, it) for it in ("names", "fill_values", "flagged")}
+        described = {"encoder": encoder, "models": models}
         (folder / "models.json").write_text(json.dumps(described, indent=1, ensure_ascii=False))
 
     @classmethod
@@ -147,16 +155,15 @@ class HeatModels:
 
         described = json.loads((folder / "models.json").read_text())
         models = run_each(folder.spark, load_trees, described["models"])
-        return cls(Encoder(**described["encoder"]), {model.label: model for model in models})
+        effects = folder.spark.read.parquet(str(folder / "effects"))
+        encoder = Encoder(**described["encoder"], effects=effects)
+        return cls(encoder, {model.label: model for model in models})
 
-    @classmethod
-    def resume(cls, folder: SharedPath, fit: Callable[[], "HeatModels"]) -> "HeatModels":
-        """The models saved in ``folder``, which are fitted only if no earlier run saved them."""
-        if folder.exists():
-            return cls.load(folder)
-        models = fit()
-        folder.publish_once(models.save)
-        return models
+    @staticmethod
+    def fit_once(folder: SharedPath, fit: Callable[[], "HeatModels"]) -> None:
+        """Fit models and save them to ``folder``, unless an earlier run did."""
+        with scratch_scope():
+            folder.publish_once(lambda unfinished: fit().save(unfinished))
 
 
 def mean_predictions(scored: DataFrame, *more_keys: str) -> DataFrame:
@@ -179,11 +186,7 @@ class Examples:
 
     def grow(self, model: LabelModel, settings: TreeSettings) -> LabelModel:
         """The model with one more block of trees, fitted on these rows."""
-        rows = self.unexplained(model)
-        if self._has_fewer_rows_than_bins:
-            # Spark refuses a category with more values than there are rows; codes pass as numbers.
-            rows = rows.withMetadata(VECTOR, {})
-        return model.plus(settings.regressor(model.label).fit(rows))
+        return model.plus(settings.regressor(model.label).fit(self.unexplained(model)))
 
     def errors(self, model: LabelModel, loss: str) -> list[float]:
         """The mean ``absolute`` or ``squared`` error after each tree of the model's last block."""
@@ -196,9 +199,22 @@ class Examples:
         blanks = [LabelModel(label, self.encoder.names) for label in LABELS]
         return dict(zip(LABELS, run_each(self.rows.sparkSession, work, blanks)))
 
-    @cached_property
-    def _has_fewer_rows_than_bins(self) -> bool:
-        return len(self.rows.select(WEIGHT).take(BINS)) < BINS
+    def importances(self, model: LabelModel, trees: int) -> dict[str, float]:
+        """Each feature's share in the blocks that hold the first trees of a model fitted here.
+
+        A block counts by the variance that it explains, and a feature by all inputs made from it.
+        """
+        sizes = accumulate((block.getNumTrees for block in model.blocks), initial=0)
+        blocks = [block for block, before in zip(model.blocks, sizes) if before < trees]
+        scored = replace(model, blocks=()).score(self.rows, self.encoder)
+        for number, block in enumerate(blocks):
+            scored = block.transform(scored).withColumnRenamed("prediction", f"block_{number}")
+        (variances,) = scored.agg(*[F.var_pop(f"block_{n}") for n in range(len(blocks))]).collect()
+        places, gains = self.encoder.places(model.label, model.features), Counter()
+        for block, variance in zip(blocks, variances):
+            for place, share in zip(places, block.featureImportances.toArray().tolist()):
+                gains[self.encoder.slots[place].feature] += share * variance
+        return {name: gain / (gains.total() or 1) for name, gain in gains.items()}
 
 
 @contextmanager
@@ -208,16 +224,17 @@ def examples(table: DataFrame, encoder: Encoder | None = None) -> Iterator[Examp
     By default the encoder is learned from the same table. Rows are placed and ordered by their
     content, so a fit depends neither on the table's layout nor on a lost partition being rebuilt.
     """
-    spark = table.sparkSession
+    spark, is_training = table.sparkSession, encoder is None
     size, encoder = run_all(spark, table.count, lambda: encoder or Encoder.fit(table))
     worthwhile = min(spark.sparkContext.defaultParallelism, size // MIN_PARTITION_ROWS)
     content = ["nplv", *LABELS, INPUTS]
+    # Every pass of a fit ships the plan of its rows to the tasks, so that plan is kept short.
+    encoded = materialize(encoder.encode(table, is_training))
     rows = (
-        table.groupBy("nplv", *LABELS, encoder.values())
+        encoded.groupBy(*content)
         .agg(F.count("*").alias(WEIGHT))
         .repartition(max(1, worthwhile, math.ceil(size / MAX_PARTITION_ROWS)), *content)
         .sortWithinPartitions(*content)
-        .select("nplv", *LABELS, encoder.vector(F.col(INPUTS)), WEIGHT)
     )
     try:
         yield Examples(rows.persist(), encoder)

@@ -1,18 +1,23 @@
 """Turning a feature table into numbers without gaps. Everything is learned from train rows only."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import compress, product
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatfeat.concurrency import run_all
+from heatfeat.evaluation.folds import FOLDS, inner_fold
+from heatfeat.evaluation.metrics import TOLERANCES
 from heatfeat.features.table import category_inputs, model_inputs, numeric_inputs
-from heatfeat.functions.literals import sql_text
+from heatfeat.operators.frames import input_fits_broadcast
 from heatfeat.operators.running import with_row_number
-from heatfeat.operators.skew import lookup_join
-from heatfeat.schemas import HEAT
+from heatfeat.operators.skew import HotKeys, lookup_join
+from heatfeat.schemas import HEAT, LABELS
 from heatfeat.sources.storage import materialize
 
 UNKNOWN_CODE = -1
@@ -20,11 +25,8 @@ UNKNOWN_CODE = -1
 # The column that holds all of a row's model inputs.
 INPUTS = "inputs"
 
-# The trees tell this many values of an input apart: ranges of a number, or names of a category.
-BINS = 32
-
-# A stray exponent in a log can make a feature overflow. The models take such a value as missing.
-LARGEST_INPUT = 1e150
+# A category value's effect is shrunk as if this many average rows had the value too.
+SMOOTHING_ROWS = 1
 
 
 def category_columns(table: DataFrame) -> list[str]:
@@ -63,51 +65,91 @@ def impute(rows: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
+class Slot(NamedTuple):
+    """One number among the inputs: its feature, its SQL, and the labels whose models may see it."""
+
+    feature: str
+    sql: str
+    labels: Sequence[str] = LABELS
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """How feature rows become model inputs: their order, fill values and category values.
+    """How feature rows become model inputs.
 
-    A category's values are coded from 1. Those too rare to get a bin of their own share the code 0
-    with unseen values and nulls.
+    A number stays as it is; if it is null or not finite, it gets its fill value. A category's value
+    becomes its effect: how far its rows' mean label lies from the overall mean, which is 0 for an
+    unseen value. ``effects`` has a row for every value, however many, and stays on the cluster.
+    The ``flagged`` features, which had gaps in training, also say whether they are missing.
     """
 
     names: Sequence[str]
     fill_values: Mapping[str, float]
-    categories: Mapping[str, Sequence[str]]
+    flagged: Sequence[str]
+    effects: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Encoder":
-        spark = train.sparkSession
-        means, categories = run_all(spark, lambda: _means(train), lambda: _common_values(train))
-        fill_values = {name: it if abs(it) < LARGEST_INPUT else 0.0 for name, it in means.items()}
-        return cls(model_inputs(train), fill_values, categories)
-
-    def values(self) -> Column:
-        """A feature row's ``inputs`` as an array."""
-        raw = ", ".join(
-            _coded(name, self.categories[name]) if name in self.categories else f"double(`{name}`)"
-            for name in self.names
-        )
-        fills = ", ".join(f"{self.fill_values.get(name, 0.0)!r}D" for name in self.names)
-        usable = f"(value, fill) -> IF(abs(value) < {LARGEST_INPUT}, value, fill)"
-        return F.expr(f"zip_with(array({raw}), array({fills}), {usable}) AS {INPUTS}")
-
-    def vector(self, values: Column) -> Column:
-        """Such an array as a vector, in which Spark ML knows the categories as such."""
-        attributes = {"numeric": [], "nominal": []}
-        for place, name in enumerate(self.names):
-            if name in self.categories:
-                size = len(self.categories[name]) + 1
-                attributes["nominal"].append({"idx": place, "name": name, "num_vals": size})
-            else:
-                attributes["numeric"].append({"idx": place, "name": name})
-        metadata = {"ml_attr": {"num_attrs": len(self.names), "attrs": attributes}}
-        return array_to_vector(values).alias(INPUTS, metadata=metadata)
-
-
-def _coded(name: str, values: Sequence[str]) -> str:
-    listed = f"CAST(array({', '.join(map(sql_text, values))}) AS ARRAY<STRING>)"
-    return f"double(array_position({listed}, `{name}`))"
+        jobs = (lambda: _means(train), lambda: _with_gaps(train), lambda: _effects(train))
+        means, flagged, effects = run_all(train.sparkSession, *jobs)
+        fill_values = {name: mean if math.isfinite(mean) else 0.0 for name, mean in means.items()}
+        return cls(model_inputs(train), fill_values, flagged, effects)
+
+    @cached_property
+    def slots(self) -> list[Slot]:
+        """The inputs in order."""
+        slots = [
+            Slot(name, f"IF({_is_missing(name, True)}, {fill!r}D, double(`{name}`))")
+            for name, fill in self.fill_values.items()
+        ]
+        for (number, name), label in product(enumerate(self._categories), LABELS):
+            # Trees bin a number by its quantiles, which lumps rare values together however far
+            # apart. Rounded to half a tolerance, effects are few enough to get a bin each.
+            effect = f"nvl(_effect_{number}.{label}, 0)"
+            slots += [Slot(name, effect, [label]), Slot(name, f"rint(2 * {effect}) + 0", [label])]
+        return slots + [
+            Slot(name, f"double({_is_missing(name, name in self.fill_values)})")
+            for name in self.flagged
+        ]
+
+    def places(self, label: str, features: Sequence[str]) -> list[int]:
+        """Where the inputs lie that a label's model of these features takes."""
+        slots = enumerate(self.slots)
+        return [place for place, slot in slots if slot.feature in features and label in slot.labels]
+
+    def encode(self, table: DataFrame, is_training: bool = False) -> DataFrame:
+        """Each row's key and labels, with its ``inputs`` as an array.
+
+        Training rows get effects that were learned without their inner fold. Otherwise a rare value
+        would give its own rows' labels away, and the trees would trust it too much.
+        """
+        fold = inner_fold() if is_training else F.lit(FOLDS)
+        # Effects that are too many to broadcast take a pass per category to find its hot values.
+        table = stored = table if input_fits_broadcast(self.effects) else materialize(table)
+        for number, name in enumerate(self._categories):
+            key = {"_category": _category(name)}
+            table = (
+                HotKeys(stored.withColumns(key), list(key))
+                .join(table.withColumns(key), self.effects, "left")
+                .withColumn(f"_effect_{number}", F.col("_effects")[fold])
+                .drop("_effects")
+            )
+        inputs = ", ".join(slot.sql for slot in self.slots)
+        return table.selectExpr("nplv", *LABELS, f"array({inputs}) AS {INPUTS}")
+
+    @property
+    def _categories(self) -> list[str]:
+        return [name for name in self.names if name not in self.fill_values]
+
+
+def _category(name: str) -> Column:
+    return F.concat(F.lit(f"{name}="), f"`{name}`")
+
+
+def _is_missing(name: str, is_numeric: bool) -> str:
+    if is_numeric:
+        return f"(abs(double(`{name}`)) < double('inf')) IS NOT TRUE"
+    return f"`{name}` IS NULL"
 
 
 def _means(train: DataFrame) -> dict[str, float]:
@@ -117,17 +159,33 @@ def _means(train: DataFrame) -> dict[str, float]:
     return dict(zip(names, means))
 
 
-def _common_values(train: DataFrame) -> dict[str, list[str]]:
-    """For each category, the most frequent values: as many as the trees have bins for."""
-    names = category_inputs(train)
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
-    common = (
-        train.unpivot([], names, "feature", "value")
-        .dropna()
-        .groupBy("feature", "value")
-        .count()
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") < BINS)
-        .collect()
+def _with_gaps(train: DataFrame) -> list[str]:
+    names, numeric = model_inputs(train), numeric_inputs(train)
+    has_gaps = [f"any({_is_missing(name, name in numeric)})" for name in names]
+    return list(compress(names, train.selectExpr(*has_gaps).collect()[0]))
+
+
+def _effects(train: DataFrame) -> DataFrame:
+    """Per category value, its effects in tolerances: without each inner fold, then with all."""
+    rows, folds = train.withColumn("_fold", inner_fold()), range(FOLDS + 1)
+    summaries = [F.expr(f"count_if(_fold != {fold}) AS rows_{fold}") for fold in folds] + [
+        F.expr(f"nvl(avg(IF(_fold != {fold}, {label}, NULL)), 0) AS {label}_{fold}")
+        for fold, label in product(folds, LABELS)
+    ]
+    (overall,) = rows.agg(*summaries).collect()
+
+    def effect(fold: int, label: str) -> str:
+        count, mean = f"rows_{fold}", f"{label}_{fold}"
+        shift = f"({mean} - double('{overall[mean]!r}')) * {count} / ({count} + {SMOOTHING_ROWS})"
+        # Rounding removes the dust of parallel sums, which trees would otherwise split on.
+        return f"round({shift} / {TOLERANCES[label]}D, 6) AS {label}"
+
+    by_fold = ", ".join(f"struct({', '.join(effect(n, it) for it in LABELS)})" for n in folds)
+    values = F.explode(F.array(*map(_category, category_inputs(train))).cast("array<string>"))
+    return materialize(
+        rows.select("_fold", *LABELS, values.alias("_category"))
+        .where("_category IS NOT NULL")
+        .groupBy("_category")
+        .agg(*summaries)
+        .selectExpr("_category", f"array({by_fold}) AS _effects")
     )
-    return {name: sorted(row.value for row in common if row.feature == name) for name in names}

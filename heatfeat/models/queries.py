@@ -1,41 +1,64 @@
-"""The modelling jobs, run on a data folder."""
+"""The modelling jobs, run on a data folder or a lake.
+
+A job's ``search`` or ``settings`` say which models it fits, and how long it may look for them.
+"""
 
 import json
 import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatfeat.concurrency import run_each
 from heatfeat.evaluation.folds import hold_out
+from heatfeat.features import table
 from heatfeat.features.additions import addition_features
-from heatfeat.features.table import OVERVIEW_COLUMNS, assemble, feature_table, training_table
-from heatfeat.models import encoding, tuning, validation
-from heatfeat.models.boosting import PREDICTIONS, HeatModels, fit_models, mean_predictions
-from heatfeat.models.early_stopping import error_trace, evaluation_errors, fit_with_early_stopping
+from heatfeat.features.charge import scrap_features
+from heatfeat.features.lance import lance_features
+from heatfeat.models import early_stopping, encoding, studies, tuning, validation
+from heatfeat.models.boosting import (
+    PREDICTIONS,
+    HeatModels,
+    TreeSettings,
+    fit_models,
+    fits_at_once,
+    mean_predictions,
+)
+from heatfeat.models.early_stopping import BASELINE
+from heatfeat.models.tuning import SIZE_SEARCH, Search
 from heatfeat.operators.frames import small_frame
-from heatfeat.shop import Shop
+from heatfeat.shop import Job
+from heatfeat.sources.lake import open_shop
 from heatfeat.sources.storage import SharedPath, materialize, work_folder, write_table
 
 log = logging.getLogger(__name__)
 
+CANDIDATES = {"mean": tuning.LABEL_MEANS, "baseline": tuning.BASELINE_SEARCH, "tuned": Search()}
+
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six categories of every train and test row, as codes learned from the train rows."""
-    shop = Shop.from_folder(spark, data_dir)
-    table = assemble(shop, {"addition_features": addition_features})
-    rows = materialize(table.select("dataset", "nplv", *encoding.category_columns(table)))
+    rows = table.assemble(open_shop(spark, data_dir), {"addition_features": addition_features})
+    rows = materialize(rows.select("dataset", "nplv", *encoding.category_columns(rows)))
     return encoding.encode_categories(rows, rows.where("dataset = 'train'"))
 
 
 def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the 78 numeric features with their gaps filled, and return an overview of them."""
-    rows = materialize(assemble(Shop.from_folder(spark, data_dir)))
+    rows = materialize(table.assemble(open_shop(spark, data_dir)))
     filled = encoding.impute(rows, rows.where("dataset = 'train'"))
     written = write_table(filled, work_folder(spark, out_dir, "features") / "filled_features")
-    shown = [name for name in OVERVIEW_COLUMNS if name in written.columns]
+    shown = [name for name in table.OVERVIEW_COLUMNS if name in written.columns]
     return written.select("dataset", *shown, "missing_features")
 
 
-def baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def baseline_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TreeSettings = BASELINE,
+) -> DataFrame:
     """Fit the untuned models with early stopping on every fifth heat, and predict those heats.
 
     Their hit rate is logged and written to ``metrics.json``, under the name ``business``.
@@ -43,78 +66,138 @@ def baseline_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     train, evaluation = hold_out(_training_table(spark, data_dir))
     if train.isEmpty() or evaluation.isEmpty():
         return small_frame(spark, [], PREDICTIONS)
-    models = fit_with_early_stopping(train, evaluation)
+    models = early_stopping.fit_with_early_stopping(train, evaluation, settings)
     metrics = json.dumps(models.evaluate(evaluation))
     log.info("Baseline models: %s", metrics)
     (work_folder(spark, out_dir, "baseline") / "metrics.json").write_text(metrics)
     return models.predict(evaluation)
 
 
-def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_early_stopping(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = BASELINE
+) -> DataFrame:
     """The baseline models' evaluation error after each tree, up to where training stopped."""
     train, evaluation = hold_out(_training_table(spark, data_dir))
     if train.isEmpty() or evaluation.isEmpty():
-        return error_trace(spark, {})
-    return error_trace(spark, evaluation_errors(train, evaluation))
+        return early_stopping.error_trace(spark, {})
+    errors = early_stopping.evaluation_errors(train, evaluation, settings)
+    return early_stopping.error_trace(spark, errors)
 
 
-def tune_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    search: Search = Search(importance_shares=()),
+) -> DataFrame:
     """Search tree settings without every fifth heat, and predict those heats with the winners.
 
-    All trials, and which of them won, are written to the table ``trials``.
+    All trials, how they ended and which of them won, are written to the table ``trials``.
     """
     train, held_out = hold_out(_training_table(spark, data_dir))
     if train.isEmpty() or held_out.isEmpty():
         return small_frame(spark, [], PREDICTIONS)
-    tuned = tuning.fit_tuned_models(train, tuning.SETTINGS_SEARCH)
+    tuned = tuning.fit_tuned_models(train, search)
     trials = tuning.trial_log(spark, tuned.trials)
     write_table(trials, work_folder(spark, out_dir, "tuning") / "trials")
     return tuned.models.predict(held_out)
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    candidates: Mapping[str, Search] = CANDIDATES,
+) -> DataFrame:
+    """Fit named candidates without every fifth heat, and see which of them hits those heats best.
+
+    What each candidate's search ended up with is written to the table ``candidates``.
+    """
+    train, held_out = hold_out(_training_table(spark, data_dir))
+    if train.isEmpty() or held_out.isEmpty():
+        return small_frame(spark, [], studies.CANDIDATE_SCORES)
+    fit = partial(tuning.fit_tuned_models, train)
+    fitted = dict(zip(candidates, run_each(spark, fit, candidates.values(), fits_at_once(train))))
+    folder = work_folder(spark, out_dir, "comparison")
+    write_table(studies.candidate_log(spark, fitted), folder / "candidates")
+    return studies.candidate_scores(fitted, held_out)
+
+
+def select_features(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """Each feature's importance for each label, and whether that label's model should keep it."""
-    return tuning.select_features(_training_table(spark, data_dir))
+    return tuning.select_features(_training_table(spark, data_dir), search)
+
+
+def permutation_importance(
+    spark: SparkSession, data_dir: str, search: Search = SIZE_SEARCH
+) -> DataFrame:
+    """Rank the features by how much the error on every fifth heat grows when each is shuffled."""
+    train, held_out = hold_out(_training_table(spark, data_dir))
+    if train.isEmpty() or held_out.isEmpty():
+        return small_frame(spark, [], studies.PERMUTATION_SCORES)
+    return studies.permutation_scores(search.fit(train), held_out)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_added_features(
+    spark: SparkSession,
+    data_dir: str,
+    extractors: Sequence[Job] = (lance_features, scrap_features),
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Cross-validate equal models without and with more features; by default, lance and scrap."""
+    extended = table.training_table(open_shop(spark, data_dir), table.with_added(extractors))
+    if len(extended.select("nplv").distinct().take(2)) < 2:
+        return small_frame(spark, [], studies.FEATURE_SET_SCORES)
+    usual = {"static_features", *table.LOG_EXTRACTORS}
+    added = [it.name for it in table.describe(extended) if it.extractor not in usual]
+    return studies.feature_set_scores(extended, added, partial(fit_models, settings=settings))
+
+
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, search: Search = Search()
+) -> DataFrame:
     """The hit rate of the tuned models in each of five folds, with a search of its own per fold."""
-    train = _training_table(spark, data_dir)
-    return validation.cross_validate(train, lambda rows: tuning.fit_tuned_models(rows).models)
+    scores = validation.cross_validate(_training_table(spark, data_dir), search.fit)
+    return scores.select("fold", "heats", "hit_rate")
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_predictions(
+    spark: SparkSession, data_dir: str, search: Search = SIZE_SEARCH
+) -> DataFrame:
     """Every training heat as predicted by models that never saw it, for error analysis."""
-    return mean_predictions(validation.score_out_of_fold(_training_table(spark, data_dir)), "fold")
+    scored = validation.score_out_of_fold(_training_table(spark, data_dir), search.fit)
+    return mean_predictions(scored, "fold")
 
 
-def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_backtest(spark: SparkSession, data_dir: str, search: Search = SIZE_SEARCH) -> DataFrame:
     """Every training heat as it would have been predicted under monthly retraining."""
-    return validation.monthly_backtest(_training_table(spark, data_dir))
+    return validation.monthly_backtest(_training_table(spark, data_dir), search.fit)
 
 
-def train_models(spark: SparkSession, data_dir: str, models_dir: str) -> None:
+def train_models(
+    spark: SparkSession, data_dir: str, models_dir: str, search: Search = SIZE_SEARCH
+) -> None:
     """Fit both models on all labelled heats and save them to a new folder."""
     folder = SharedPath(spark, models_dir)
     if folder.exists():
         raise FileExistsError(models_dir)
-    folder.publish_once(fit_models(_training_table(spark, data_dir)).save)
+    HeatModels.fit_once(folder, lambda: search.fit(_training_table(spark, data_dir)))
 
 
 def score_heats(spark: SparkSession, data_dir: str, models_dir: str) -> DataFrame:
     """Predict the test heats with saved models. No training table is read."""
     models = HeatModels.load(SharedPath(spark, models_dir))
-    return models.predict(feature_table(Shop.from_folder(spark, data_dir), "test"))
+    return models.predict(table.feature_table(open_shop(spark, data_dir), "test"))
 
 
 def score_with_saved_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, search: Search = SIZE_SEARCH
 ) -> DataFrame:
     """Fit and save the models, then load them again to predict the test heats."""
     models_dir = str(work_folder(spark, out_dir, "scoring") / "models")
-    train_models(spark, data_dir, models_dir)
+    train_models(spark, data_dir, models_dir, search)
     return score_heats(spark, data_dir, models_dir)
 
 
 def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(Shop.from_folder(spark, data_dir))
+    return table.training_table(open_shop(spark, data_dir))

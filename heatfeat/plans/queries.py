@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatfeat.features.table import OVERVIEW_COLUMNS, feature_table
 from heatfeat.ingest.loader import Loader
-from heatfeat.models.tuning import QUICK_SEARCH, THOROUGH_SEARCH
+from heatfeat.models.tuning import Search
 from heatfeat.plans.refresh import refresh_training_table
 from heatfeat.plans.submission import SubmissionRun
-from heatfeat.shop import Shop
-from heatfeat.sources.lake import Lake
+from heatfeat.schemas import ENTITIES
+from heatfeat.shop import Shop, table_path
+from heatfeat.sources.lake import DATABASE_PREFIX, DEFAULT_DATABASE, Lake, open_shop
 from heatfeat.sources.storage import SharedPath, resume_table, work_folder
-from heatfeat.sources.submission import name_run
+from heatfeat.sources.submission import name_run, read_submission
 from heatfeat.sources.text import delivered_lines
 
 
@@ -23,16 +24,45 @@ def make_submission(
     data_dir: str,
     out_dir: str | None = None,
     run_name: str | None = None,
-    thorough: bool = False,
+    search: Search = Search(),
 ) -> DataFrame:
     """Build features, cross-validate, fit the tuned models and submit the test heats' predictions.
 
-    The run's name, by default its start time, names its folder, its CSV file and its log.
+    The run's name, by default its start time, names its folder, its CSV file and its log. The
+    tables may also be those of a lake.
     """
     name = name_run(run_name)
     folder = work_folder(spark, out_dir, "submission") / name
-    search = THOROUGH_SEARCH if thorough else QUICK_SEARCH
-    return SubmissionRun(Shop.from_folder(spark, data_dir), folder, name, search).run()
+    return SubmissionRun(open_shop(spark, data_dir), folder, name, search).run()
+
+
+def csv_to_submission(
+    spark: SparkSession,
+    data_dir: str,
+    database: str = DEFAULT_DATABASE,
+    run_name: str | None = None,
+    out_dir: str | None = None,
+    location: str | None = None,
+    search: Search = Search(),
+) -> DataFrame:
+    """Load CSV files into new tables of a database, and make a submission from that database.
+
+    Tables that the database had are replaced, though their files stay. Returns the lines of the
+    written submission, each with the number of feature rows that it is the mean of.
+    """
+    name, runs = name_run(run_name), work_folder(spark, out_dir, "submission")
+    lake, run = Lake(spark, database, location), runs / name
+
+    def load() -> DataFrame:
+        lake.rebuild()
+        return Loader(lake).load(delivered_lines(spark, data_dir)).report()
+
+    resume_table(run / "loaded_files", load)
+    lake.create_missing_tables()
+    make_submission(spark, DATABASE_PREFIX + database, str(runs), name, search)
+    feature_rows = spark.read.parquet(str(run / "test_features")).groupBy("nplv").count()
+    lines = read_submission(run / f"{name}.csv").join(feature_rows, "nplv")
+    return lines.selectExpr("nplv", "line_no", "count AS feature_rows", "tst", "c")
 
 
 def load_to_submission(
@@ -40,16 +70,17 @@ def load_to_submission(
     data_dir: str,
     out_dir: str | None = None,
     run_name: str | None = None,
-    thorough: bool = False,
+    search: Search = Search(),
 ) -> DataFrame:
     """Load the files that are new, and submit predictions from the stored and delivered rows.
 
-    Features and models are built once for each state of the loaded tables.
+    Features and models are built once for each state of the loaded tables. A folder without any
+    stored table gives the delivered rows alone.
     """
     name = name_run(run_name)
     delivered, folder = _load_new_files(data_dir, work_folder(spark, out_dir, "submission"))
-    shop = Shop.from_folder(spark, data_dir).plus(delivered)
-    search = THOROUGH_SEARCH if thorough else QUICK_SEARCH
+    has_stored = any(SharedPath(spark, table_path(data_dir, it)).exists() for it in ENTITIES)
+    shop = Shop.from_folder(spark, data_dir).plus(delivered) if has_stored else delivered
     return SubmissionRun(shop, folder, name, search, with_cross_validation=False).run()
 
 

@@ -10,7 +10,7 @@ from heatfeat.operators.frames import union_all
 from heatfeat.schemas import DECLARED_TABLES, HEAT
 from heatfeat.shop import Shop
 from heatfeat.sources.lake import Lake
-from heatfeat.sources.storage import SharedPath, materialize
+from heatfeat.sources.storage import SharedPath, materialize, scratch_scope
 from heatfeat.sources.upserts import UpsertTable
 
 # The tables that the training features are built from.
@@ -37,11 +37,12 @@ def refresh_training_table(stored: Shop, lines: DataFrame, folder: SharedPath) -
         if table.version is None:
             table.upsert(feature_table(stored, "train"), version=0)
 
-    run_all(stored.spark, build_initial_table, lambda: loader.load_new(lines))
-    loads = loader.loads
-    if unapplied := loads[table.version :]:
-        touched = union_all(load.rows(TRAINING_SOURCES).select(*HEAT) for load in unapplied)
-        heats = materialize(touched.distinct())
-        enlarged = stored.plus(loader.lake.shop()).only_heats(heats)
-        table.upsert(feature_table(enlarged, "train"), version=len(loads))
+    with scratch_scope():
+        run_all(stored.spark, build_initial_table, lambda: loader.load_new(lines))
+        loads = loader.loads
+        if unapplied := loads[table.version :]:
+            touched = union_all(load.rows(TRAINING_SOURCES).select(*HEAT) for load in unapplied)
+            enlarged = stored.plus(loader.lake.shop()).only("train")
+            changed = enlarged.only_heats(materialize(touched.distinct()))
+            table.upsert(feature_table(changed, "train"), version=len(loads))
     return table.read_versioned().withColumn("refreshed", F.col("version") > 0).drop("version")
