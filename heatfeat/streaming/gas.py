@@ -6,22 +6,28 @@ Samples and log entries can come days late and none may be lost, so no watermark
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.schemas import HEAT
+from heatfeat.operators.frames import union_all
+from heatfeat.operators.intervals import Intervals
+from heatfeat.operators.pruning import within_ranges_of
+from heatfeat.schemas import ENTITIES, HEAT, HEAT_KEY
 from heatfeat.shop import BLOW
+from heatfeat.streaming.runs import BatchLog, StreamRun
 
 WINDOW_KEY = (*HEAT, "window_start")
 
-# The join state spreads a heat over this many days, which repeat in a cycle, and each day over this
-# many slices. A stream's stored state is laid out by these numbers, so they cannot follow the data.
-STATE_DAYS = 256
-STATE_SLICES = 4
+_SAMPLE = (*HEAT, "gas_time", "t", "co", "co2")
+_SPAN = ("vr_nach", "vr_kon")
 
 
 def gas_windows(samples: DataFrame, length: str = "5 minutes") -> DataFrame:
-    """Summarise samples per heat and clock window; a sample that is sent again counts once."""
+    """Summarise samples per heat and clock window; a sample that is sent again counts once.
+
+    To know it again, the stream remembers only a sample's heat and time and a hash of its readings.
+    """
     return (
         samples.where("gas_time IS NOT NULL")
-        .dropDuplicates()
+        .withColumn("readings", F.xxhash64(*ENTITIES["gas"].names))
+        .dropDuplicates([*HEAT, "gas_time", "readings"])
         .groupBy(*HEAT, F.window("gas_time", length)["start"].alias("window_start"))
         .agg(
             F.count("*").alias("samples"),
@@ -33,33 +39,30 @@ def gas_windows(samples: DataFrame, length: str = "5 minutes") -> DataFrame:
     )
 
 
-def samples_in_blows(samples: DataFrame, operations: DataFrame) -> DataFrame:
+def collect_blow_samples(samples: DataFrame, operations: DataFrame, run: StreamRun) -> DataFrame:
     """Pair every sample with each blow of its heat that contains it, whichever arrives first.
 
-    The join state is keyed by heat, day and slice, so a heat that loggers fall back to for months
-    is spread over the cluster. Only the few blows are copied to all their days and slices; one
-    whose mistyped year makes it last a decade fills the cycle of days just once.
+    Both streams are appended to Parquet logs, so there is no state store to grow. A batch meets
+    only the logged rows of the heats that it touches, and finds its own hot heats. Returns the
+    table of all pairs so far.
     """
-    first_day, last_day = "unix_date(date(vr_nach))", "unix_date(date(vr_kon))"
-    days = f"sequence({first_day}, least({last_day}, {first_day} + {STATE_DAYS - 1}))"
-    placed = samples.where("gas_time IS NOT NULL").selectExpr(
-        *HEAT,
-        "gas_time",
-        "t",
-        "co",
-        "co2",
-        f"pmod(unix_date(date(gas_time)), {STATE_DAYS}) AS day",
-        f"pmod(hash(gas_time, t, co, co2), {STATE_SLICES}) AS slice",
-    )
-    blows = operations.where((F.col("nop") == BLOW) & F.expr("vr_nach <= vr_kon")).selectExpr(
-        *HEAT,
-        "vr_nach",
-        "vr_kon",
-        f"explode(transform({days}, it -> pmod(it, {STATE_DAYS}))) AS day",
-        f"explode(sequence(0, {STATE_SLICES - 1})) AS slice",
-    )
-    return (
-        placed.join(blows, [*HEAT, "day", "slice"])
-        .where("vr_nach <= gas_time AND gas_time <= vr_kon")
-        .drop("day", "slice")
-    )
+    blows = operations.where((F.col("nop") == BLOW) & F.expr("vr_nach <= vr_kon"))
+    timed = samples.where("gas_time IS NOT NULL")
+    arrivals = union_all([timed.select(*_SAMPLE), blows.select(*HEAT, *_SPAN)])
+    sample_log = BatchLog(run.folder / "samples", arrivals.select(*_SAMPLE).schema)
+    blow_log = BatchLog(run.folder / "blows", arrivals.select(*HEAT, *_SPAN).schema)
+    table = BatchLog(run.table, arrivals.schema)
+
+    def match(batch: DataFrame, batch_no: int) -> None:
+        new_samples = sample_log.append(batch.where("gas_time IS NOT NULL"), batch_no)
+        new_blows = blow_log.append(batch.where("gas_time IS NULL"), batch_no)
+        all_blows = blow_log.read().where(within_ranges_of(new_samples, "nplv"))
+        old_samples = sample_log.read(before=batch_no).where(within_ranges_of(new_blows, "nplv"))
+        table.append(_pairs(new_samples, all_blows).union(_pairs(old_samples, new_blows)), batch_no)
+
+    run.each_batch(arrivals, match)
+    return table.read()
+
+
+def _pairs(samples: DataFrame, blows: DataFrame) -> DataFrame:
+    return Intervals.of(blows, HEAT_KEY, *_SPAN, keep=_SPAN).match(samples, "gas_time")

@@ -11,12 +11,13 @@ from heatfeat.features.additions import addition_features
 from heatfeat.features.gas import gas_features
 from heatfeat.features.operations import operation_features
 from heatfeat.features.table import training_table
-from heatfeat.models.boosting import HeatModels, fit_models
+from heatfeat.models.boosting import HeatModels
+from heatfeat.models.tuning import SIZE_SEARCH, Search
 from heatfeat.schemas import HEAT
 from heatfeat.shop import Job, Shop
 from heatfeat.sources.lake import Lake
 from heatfeat.streaming.deliveries import watch_deliveries
-from heatfeat.streaming.gas import WINDOW_KEY, gas_windows, samples_in_blows
+from heatfeat.streaming.gas import WINDOW_KEY, collect_blow_samples, gas_windows
 from heatfeat.streaming.lance import track_sessions
 from heatfeat.streaming.runs import StreamRun, read_stream
 from heatfeat.streaming.scoring import score_requests
@@ -64,7 +65,7 @@ def stream_blow_samples(
 ) -> DataFrame:
     """Collect the gas samples taken during a blow, though blows are logged only afterwards."""
     samples, operations = (read_stream(spark, data_dir, log) for log in ("gas", "chronom"))
-    return StreamRun.at(spark, out_dir, every).append(samples_in_blows(samples, operations))
+    return collect_blow_samples(samples, operations, StreamRun.at(spark, out_dir, every))
 
 
 def stream_lance_sessions(
@@ -76,11 +77,16 @@ def stream_lance_sessions(
 
 
 def stream_heat_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    search: Search = SIZE_SEARCH,
 ) -> DataFrame:
     """Predict test heats as they are listed, with models that are fitted on the first start."""
     shop, run = Shop.from_folder(spark, data_dir), StreamRun.at(spark, out_dir, every)
-    models = HeatModels.resume(run.folder / "models", lambda: fit_models(training_table(shop)))
+    HeatModels.fit_once(run.folder / "models", lambda: search.fit(training_table(shop)))
+    models = HeatModels.load(run.folder / "models")
     return score_requests(read_stream(spark, data_dir, "sample_submission"), shop, models, run)
 
 

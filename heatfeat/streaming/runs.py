@@ -12,7 +12,7 @@ from heatfeat.operators.frames import small_frame
 from heatfeat.schemas import stored_schema
 from heatfeat.settings import BATCH_BYTES, SHUFFLE_PARTITIONS, overridden, runs_locally
 from heatfeat.shop import table_path, with_dataset
-from heatfeat.sources.storage import SharedPath, scratch_scope, work_folder
+from heatfeat.sources.storage import SharedPath, resume_table, scratch_scope, work_folder
 from heatfeat.sources.upserts import UpsertTable
 
 # No row is ever too late here, so state only grows and must not live on the heap.
@@ -41,6 +41,24 @@ def read_stream(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return with_dataset(reader.parquet(table_pattern(data_dir, entity)), entity)
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A Parquet table that grows by one partition per batch, and ignores a replayed batch."""
+
+    folder: SharedPath
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Add a batch's rows, and return them as stored."""
+        return resume_table(self.folder / f"batch={batch_no}", lambda: rows[self.schema.names])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before one."""
+        reader = self.folder.spark.read.schema(StructType([*self.schema]).add("batch", "long"))
+        rows = reader.parquet(str(self.folder.make_folder()))
+        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress and its table, and how long it runs.
@@ -78,12 +96,6 @@ class StreamRun:
         self._run(aggregate.writeStream.outputMode("update").foreachBatch(write))
         return self.read_upserted(table, aggregate.schema)
 
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Append a stream's rows to the table, and return the table."""
-        path = str(self.table.make_folder())
-        self._run(stream.writeStream.format("parquet").option("path", path))
-        return self.folder.spark.read.schema(stream.schema).parquet(path)
-
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass every batch and its number to ``handle``, which must bear seeing the last twice."""
 
