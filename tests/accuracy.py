@@ -6,9 +6,15 @@ from statistics import mean
 
 from pyspark.sql import Row
 
+from heatfeat.models.boosting import TreeSettings
+from heatfeat.models.early_stopping import StoppingRule
+from heatfeat.models.tuning import Search
 from heatfeat.schemas import LABELS
 from tests.compare import sql_rows
 
+# A search with every step of the default one, in a tenth of the passes.
+SMALL_SEARCH = Search([TreeSettings(1, 0.35, trees=16)], [0.99], StoppingRule(max_trees=16))
+
 
 def labels_of(data_dir: str) -> dict[int, dict[str, float]]:
     """The labels of every heat that may be trained on."""

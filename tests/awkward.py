@@ -62,7 +62,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables = {table: _rows(random, table, size) for table, size in SIZES.items()}
     lines = lines_of(awkward_files(seed))
     headless = {"file_path": "raw/d4/lom_test.csv", "line_no": 2, "line_text": "1,1,x,1"}
-    return tables | {"csv_lines": random.sample([*lines, headless], len(lines) + 1)}
+    tables["csv_lines"] = random.sample([*lines, headless], len(lines) + 1)
+    layout = DeclaredTable("target_train", "train")
+    runs = {f"runs/{name}.csv": _csv_file(random, layout) for name in "ab"}
+    runs |= {"runs/bare.csv": ["NPLV,TST,C"], "runs/index.csv": [",NPLV,TST,C", "0,1,1,1"]}
+    return tables | {"submission_lines": lines_of(runs | {"runs/a.log": ["NPLV,TST,C", "1,1,1"]})}
 
 
 def awkward_files(seed: int) -> dict[str, list[str]]:

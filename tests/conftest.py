@@ -77,6 +77,7 @@ def withheld_shop(large_shop: str, tmp_path_factory: pytest.TempPathFactory) ->
         "target_train": f"* FROM target_train WHERE NOT {withheld}",
         "sample_submission": f"nplv, 0e0 AS tst, 0e0 AS c FROM target_train WHERE {withheld}",
         "csv_lines": "* FROM csv_lines",
+        "submission_lines": "* FROM submission_lines",
     }
     with connect(large_shop) as connection:
         for table, selection in selections.items():

@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from heatfeat.schemas import ENTITIES, LINES, NUMBER, TEXT, WHOLE, stored_schema
 
-SCHEMAS = {entity: stored_schema(entity) for entity in ENTITIES} | {"csv_lines": LINES}
+SCHEMAS = {entity: stored_schema(entity) for entity in ENTITIES}
+SCHEMAS |= {"csv_lines": LINES, "submission_lines": LINES}
 
 # Ten minutes before the clocks of the test session's time zone jump forward.
 START = datetime(2023, 3, 26, 1, 50)

@@ -5,6 +5,27 @@ import pytest
 from heatfeat.cli import JOBS, main
 from heatfeat.features.plain_sql import GAS_FEATURES
 from tests.compare import assert_matches_sql
+from tests.tables import write_files
+
+SEARCH = ["--search", '{"settings": [{"depth": 1, "trees": 1}], "rule": {"max_trees": 1}}']
+SUBMISSION = "NPLV,TST,C\n100,1600.0,0.5\n101,1690.0,0.5\n"
+
+
+@pytest.fixture
+def csv_folder(tmp_path):
+    """Made-up deliveries in which silicon decides the temperature."""
+
+    def analyses(heats):
+        header = "NPLV,SI,VES,T,MN,S,P,CR,NI,CU,V,TI,DATA_ZAMERA"
+        return [header, *(f"{n},{n % 2},0,0,0,0,0,0,0,0,0,0," for n in heats)]
+
+    files = {
+        "target_train.csv": ["NPLV,TST,C", *(f"{n},{1600 + n % 2 * 90},0.5" for n in range(60))],
+        "sample_submission.csv": ["NPLV,TST,C", "101,0,0", "100,0,0", "x,0,0"],
+        "chugun_train.csv": analyses(range(60)),
+        "chugun_test.csv": analyses([100, 101, 101]),
+    }
+    return write_files(tmp_path / "raw", files)
 
 
 def test_a_job_takes_its_options_and_saves_its_result(spark, awkward_shop, tmp_path):
@@ -22,3 +43,29 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_jobs_run_on_loaded_files_by_database_name_or_folder(spark, csv_folder, tmp_path, capsys):
+    lake, run = str(tmp_path / "lake"), ["--out-dir", str(tmp_path), "--run-name", "first"]
+    main(["load_csv_folder", csv_folder, "--database", "from_files", "--location", lake])
+    main(["make_submission", "database:from_files", *run, *SEARCH])
+    assert (tmp_path / "first" / "first.csv").read_text() == SUBMISSION
+    main(["validate_tables", lake])
+    main(["sql_text_query", lake, "--query", "SELECT sum(tst) FROM target_train"])
+    assert "98700" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="no database"):
+        main(["gas_features", "database:unheard_of"])
+
+
+def test_files_alone_make_a_submission_whatever_the_database_held(spark, csv_folder, tmp_path):
+    database, run = ["--database", "used"], ["--out-dir", str(tmp_path), "--run-name", "first"]
+    main(["load_csv_folder", csv_folder, *database])
+    main(["csv_to_submission", csv_folder, *database, *run, *SEARCH, "--save", f"{tmp_path}/rows"])
+    assert (tmp_path / "first" / "first.csv").read_text() == SUBMISSION
+    rows = spark.read.parquet(f"{tmp_path}/rows").collect()
+    assert sorted(row[:3] for row in rows) == [(100, 2, 1), (101, 3, 2)]
+
+
+def test_a_resumable_run_needs_no_stored_tables(spark, csv_folder, tmp_path):
+    main(["load_to_submission", csv_folder, "--out-dir", f"{tmp_path}/out", *SEARCH])
+    assert [file.read_text() for file in (tmp_path / "out").rglob("2*.csv")] == [SUBMISSION]

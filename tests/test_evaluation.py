@@ -52,10 +52,15 @@ def test_a_submission_meets_its_labels_by_key(spark, tmp_path):
         plavki=[{"nplv": 1, "plavka_nmz": "a"}, {"nplv": 1}, {"nplv": 2, "plavka_nmz": "b"}],
     )
     file = SharedPath(spark, tmp_path / "run.csv")
-    write_submission(small_frame(spark, [(2, 1800.0, 0.5), (1, 1700.0, 0.05)], PREDICTIONS), file)
-    assert queries.score_submission(spark, data_dir, str(file)).collect() == [(4, 3, 1, 0.5)]
-    by_grade = queries.score_submission(spark, data_dir, str(file), by_grade=True).collect()
-    assert {row.grade: row.hit_rate for row in by_grade} == {"a": 1.0, "b": 0.5, None: 0.0}
+    predictions = [(2, 1800.0, 0.55), (1, 1700.0, 0.05), (9, 1.0, 1.0), (None, 1.0, 1.0)]
+    write_submission(small_frame(spark, predictions, PREDICTIONS), file)
+    scores = queries.score_submission(spark, data_dir, str(file), str(tmp_path / "out")).collect()
+    assert {row[1:3]: row[3:7] for row in scores} == {
+        ("overall", None): (3, 3, 1, 4 / 6),
+        ("grade", "a"): (1, 1, 1, 1.0),
+        ("grade", "b"): (2, 2, 0, 0.5),
+    }
+    assert spark.read.parquet(str(tmp_path / "out" / "unscored_lines")).first()[1:] == (3, 1, 1)
 
 
 def test_a_submission_is_one_sorted_file_however_many_tasks_wrote_it(spark, strained, tmp_path):

@@ -10,6 +10,7 @@ from heatfeat.features import plain_sql, queries
 from heatfeat.features.table import LOG_EXTRACTORS, feature_table, model_inputs
 from heatfeat.features.templates import SqlExtractor, run_sql
 from heatfeat.shop import BLOW, Shop
+from heatfeat.sources import storage
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import at, write_tables
@@ -175,3 +176,24 @@ class TestSqlTemplates:
         expected = shop["target_train"].where(F.col("nplv").between(100_000, 999_999)).count()
         assert run_sql(shop, query).first()[0] == expected
         assert not shop.spark.catalog.tableExists("target_train")
+
+    @pytest.mark.parametrize(
+        "statement",
+        ["DESCRIBE gas_train", "EXPLAIN SELECT t FROM gas_test", "SELECT 1 FROM lom_test; -- note"],
+    )
+    def test_any_statement_runs_as_it_is_written(self, shop, statement):
+        assert run_sql(shop, statement).count() > 0
+
+    def test_a_view_of_the_callers_is_put_back(self, spark, shop):
+        spark.range(1).createTempView("lom_train")
+        try:
+            assert "ves" in run_sql(shop, "SELECT * FROM lom_train").columns
+            assert spark.table("lom_train").collect() == [(0,)]
+        finally:
+            spark.catalog.dropTempView("lom_train")
+
+
+def test_no_scratch_table_outlives_the_written_features(spark, awkward_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_root", lambda _: storage.SharedPath(spark, tmp_path))
+    queries.train_feature_table(spark, awkward_shop, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["train_features"]

@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from heatfeat.evaluation.folds import assign_folds, hold_out
 from heatfeat.features.table import feature_table, model_inputs, training_table
-from heatfeat.models import early_stopping, queries, tuning, validation
+from heatfeat.models import boosting, early_stopping, queries, tuning, validation
 from heatfeat.models.boosting import TreeSettings, examples, fit_models
 from heatfeat.models.early_stopping import StoppingRule
 from heatfeat.schemas import LABELS
 from heatfeat.shop import Shop
 from heatfeat.sources.storage import SharedPath, materialize
 from heatfeat.streaming.queries import stream_heat_scoring
-from tests.accuracy import assert_beats_the_mean, assert_predicts, heats_to_predict, labels_of
+from tests.accuracy import (
+    SMALL_SEARCH,
+    assert_beats_the_mean,
+    assert_predicts,
+    heats_to_predict,
+    labels_of,
+)
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
 from tests.tables import append_rows, at, write_tables
@@ -55,28 +61,32 @@ class TestAccuracy:
         assert 0.7 < json.loads((tmp_path / "metrics.json").read_text())["business"] < 1
 
     def test_tuned_models(self, spark, large_shop, labels, tmp_path):
-        predictions = queries.tune_models(spark, large_shop, str(tmp_path)).collect()
+        search = replace(SMALL_SEARCH, settings=[TreeSettings(0, trees=11), *SMALL_SEARCH.settings])
+        predictions = queries.tune_models(spark, large_shop, str(tmp_path), search).collect()
         assert_predicts(predictions, [nplv for nplv in labels if nplv % 5 == 0])
         assert_beats_the_mean(predictions, large_shop)
-        trials = spark.read.parquet(str(tmp_path / "trials")).orderBy("label", "validation_mse")
-        assert [row.is_winner for row in trials.collect()] == [True, False] * 2
+        trials = spark.read.parquet(str(tmp_path / "trials"))
+        by_error = trials.orderBy("label", "validation_error", "trial_no").collect()
+        assert [row.is_winner for row in by_error] == [True, False, False] * 2
+        tried = [(it.depth, len(it.features) == 84) for it in sorted(by_error)]
+        assert tried == [(0, True), (1, True), (1, False)] * 2
 
     def test_out_of_fold_predictions(self, spark, large_shop, labels):
-        predictions = queries.out_of_fold_predictions(spark, large_shop)
+        predictions = queries.out_of_fold_predictions(spark, large_shop, SMALL_SEARCH)
         assert_predicts(predictions.collect(), labels)
         assert_beats_the_mean(predictions.collect(), large_shop)
         folds = predictions.select("nplv", "fold")
         assert_same_rows(folds.collect(), assign_folds(folds).collect())
 
     def test_cross_validation(self, spark, large_shop, labels):
-        folds = sorted(queries.cross_validate_models(spark, large_shop).collect())
+        folds = sorted(queries.cross_validate_models(spark, large_shop, SMALL_SEARCH).collect())
         assert {it.fold: it.heats for it in folds} == Counter(n % 5 for n in range(len(labels)))
         tst, c = (mean(it[label] for it in labels.values()) for label in LABELS)
         hits = [(abs(it["tst"] - tst) < 20) + (abs(it["c"] - c) < 0.02) for it in labels.values()]
         assert mean(it.hit_rate for it in folds) > mean(hits) / 2 + 0.2
 
     def test_monthly_backtest(self, spark, large_shop):
-        predictions = queries.monthly_backtest(spark, large_shop).collect()
+        predictions = queries.monthly_backtest(spark, large_shop, SMALL_SEARCH).collect()
         assert_beats_the_mean([it for it in predictions if it.train_heats >= 1_000], large_shop)
         months = sorted(Counter((it.month_start, it.train_heats) for it in predictions).items())
         assert len(months) > 2
@@ -91,7 +101,7 @@ class TestAccuracy:
     def test_selected_features_do_about_as_well_as_all(self, spark, large_shop):
         table = training_table(Shop.from_folder(spark, large_shop))
         fitting, held_out = hold_out(table)
-        ranking = tuning.select_features(fitting).collect()
+        ranking = tuning.select_features(fitting, tuning.Search([TreeSettings(1)])).collect()
         assert len(ranking) == 168
 
         def compare(blank):
@@ -129,6 +139,8 @@ class TestLeaks:
 
     def test_neither_label_is_an_input_of_the_other(self, train):
         assert not {"nplv", *LABELS, "plavka_vr_kon"} & set(model_inputs(train))
+        tables = train, materialize(train.withColumn("c", F.col("tst")))
+        assert_same_rows(*(fit_saplings(it).predict(it).drop("c").collect() for it in tables))
 
 
 class TestEarlyStopping:
@@ -165,11 +177,21 @@ class TestEarlyStopping:
 class TestSearch:
     def test_without_time_for_a_trial_the_first_setting_gets_all_features(self, train):
         tuned = tuning.fit_tuned_models(train, tuning.Search([SAPLINGS], seconds=0))
-        assert tuned.trials == {"tst": [], "c": []}
+        recorded = tuning.trial_log(train.sparkSession, tuned.trials).select("status", "is_winner")
+        assert recorded.collect() == [("cancelled", False), ("fallback", True)] * 2
         assert len(tuned.models.by_label["c"].features) == 84
 
+    def test_a_trial_that_meets_the_deadline_counts_with_the_trees_it_has(self, train, monkeypatch):
+        def ends_late(spark, deadline, job):
+            job()
+
+        monkeypatch.setattr(tuning, "run_before", ends_late)
+        search = tuning.Search([SAPLINGS], [], StoppingRule(max_trees=2))
+        (trial,) = tuning.fit_tuned_models(train, search).trials["tst"]
+        assert trial.status == "cut_short" and trial.validation_error > 0
+
     def test_of_equal_trials_the_earlier_wins(self):
-        trials = [tuning.Trial(TreeSettings(depth), {}, 1.0) for depth in (1, 2)]
+        trials = [tuning.Trial(TreeSettings(depth), None, "finished", 1.0) for depth in (1, 2)]
         assert tuning.winner(trials) is trials[0]
 
     def test_a_constant_or_absent_feature_is_worthless(self, spark, tmp_path):
@@ -177,9 +199,10 @@ class TestSearch:
             tmp_path,
             target_train=[{"nplv": n, "tst": 1600.0 + n, "c": 0.05} for n in range(80)],
             chugun=[{"nplv": n, "si": n / 100, "ves": 0.1} for n in range(80)],
+            plavki=[{"nplv": n, "plavka_nmz": "the only grade"} for n in range(80)],
         )
         table = training_table(Shop.from_folder(spark, data_dir))
-        ranking = tuning.select_features(table, tuning.Search([SAPLINGS], [SAPLINGS]))
+        ranking = tuning.select_features(table, SMALL_SEARCH)
         assert ranking.where("importance > 0 OR selected").collect() == [("tst", "si", 1.0, True)]
 
 
@@ -194,17 +217,40 @@ def test_saved_models_score_awkward_heats_without_any_training_table(spark, awkw
     assert_same_rows(loaded, models.predict(feature_table(shop, "test")).collect())
 
 
-def test_categories_are_split_as_sets_and_unseen_ones_are_scored(spark, tmp_path):
-    grades = {n: f"grade {n % 4}" if n < 80 else f"rare {n}" for n in range(120)}
+def test_the_rarest_of_many_grades_decide_their_heats_and_unseen_ones_are_scored(spark, tmp_path):
+    grades = [n % 40 for n in range(8_000)] + [40 + n % 80 for n in range(640)]
+    labels = [1600.0 + (grade >= 40) * (grade % 5 - 2) * 60 for grade in grades]
     data_dir = write_tables(
         tmp_path,
-        target_train=[{"nplv": n, "tst": 1600.0 + (n < 80 and n % 2), "c": 0.0} for n in grades],
-        plavki=[{"nplv": n, "plavka_nmz": grade} for n, grade in grades.items()],
+        target_train=[{"nplv": n, "tst": tst, "c": 0.0} for n, tst in enumerate(labels)],
+        plavki=[{"nplv": n, "plavka_nmz": f"grade {grade}"} for n, grade in enumerate(grades)],
+    )
+    table = training_table(Shop.from_folder(spark, data_dir))
+    models = fit_models(table.where("nplv < 8560"), TreeSettings(depth=3, trees=3))
+    unseen_heats = models.score(table.where("nplv >= 8560")).collect()
+    assert len(unseen_heats) == 80 and all(abs(it.pred_tst - it.tst) < 20 for it in unseen_heats)
+    new_grade = models.predict(table.withColumn("plavka_nmz", F.lit("new")))
+    assert new_grade.first().tst == pytest.approx(1600, abs=1)
+
+
+def test_a_missing_gas_log_is_told_from_an_average_one(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        target_train=[{"nplv": n, "tst": 1600.0 + 90 * (n < 12), "c": 0.0} for n in range(900)],
+        plavki=[{"nplv": n, "plavka_vr_kon": at(9)} for n in range(900)],
+        gas=[{"nplv": n, "gas_time": at(0), "t": n % 3 - 1.0} for n in range(12, 900)],
     )
     table = training_table(Shop.from_folder(spark, data_dir))
     stump = fit_models(table, TreeSettings(depth=1, trees=1))
     assert all(row.pred_tst == pytest.approx(row.tst) for row in stump.score(table).collect())
-    assert stump.predict(table.withColumn("plavka_nmz", F.lit("new"))).first().tst == 1600
+
+
+def test_a_fit_on_several_partitions_equals_one_on_a_single_one(train, monkeypatch):
+    in_one = fit_saplings(train).predict(train).collect()
+    monkeypatch.setattr(boosting, "MAX_PARTITION_ROWS", 80)
+    with examples(train) as data:
+        assert data.rows.rdd.getNumPartitions() > 3
+    assert_same_rows(fit_saplings(train).predict(train).collect(), in_one)
 
 
 def test_a_category_may_have_more_values_than_a_fit_has_rows(spark, tmp_path):
@@ -250,6 +296,9 @@ def test_streamed_requests_are_answered_once_and_by_the_first_models(spark, tmp_
         (queries.baseline_models, 0),
         (queries.boosting_early_stopping, 0),
         (queries.tune_models, 0),
+        (queries.compare_models, 0),
+        (queries.permutation_importance, 0),
+        (queries.evaluate_added_features, 0),
         (queries.monthly_backtest, 0),
         (queries.cross_validate_models, 1),
         (queries.select_features, 168),

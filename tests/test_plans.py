@@ -11,7 +11,7 @@ from heatfeat.shop import Shop
 from heatfeat.sources.storage import SharedPath
 from heatfeat.sources.submission import read_submission
 from heatfeat.sources.text import delivered_lines
-from tests.accuracy import assert_beats_the_mean, assert_predicts, heats_to_predict
+from tests.accuracy import SMALL_SEARCH, assert_beats_the_mean, assert_predicts, heats_to_predict
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.stops import stopped_at
@@ -19,7 +19,8 @@ from tests.tables import append_rows, write_tables
 
 
 def test_a_submission_is_accurate_and_has_a_log(spark, large_shop, withheld_shop, tmp_path):
-    predictions = queries.make_submission(spark, withheld_shop, str(tmp_path)).collect()
+    submitted = queries.make_submission(spark, withheld_shop, str(tmp_path), search=SMALL_SEARCH)
+    predictions = submitted.collect()
     assert_predicts(predictions, heats_to_predict(withheld_shop))
     assert_beats_the_mean(predictions, large_shop)
 
@@ -38,7 +39,8 @@ def test_without_labelled_heats_there_is_still_a_submission(spark, tmp_path):
 
 def test_a_run_stopped_at_every_stage_redoes_none(spark, awkward_shop, tmp_path, monkeypatch):
     def run():
-        return queries.load_to_submission(spark, awkward_shop, str(tmp_path), "nightly")
+        folder = str(tmp_path)
+        return queries.load_to_submission(spark, awkward_shop, folder, "nightly", SMALL_SEARCH)
 
     def forbid(stage):
         monkeypatch.setattr(submission, stage, lambda *_: pytest.fail(f"{stage} ran again"))

@@ -9,17 +9,32 @@ import pytest
 from heatfeat.features.plain_sql import BLOW_SAMPLES
 from heatfeat.features.queries import approx_blow_percentiles
 from heatfeat.quality import queries
-from heatfeat.quality.sensors import PERCENTS, SENSOR_CHANNELS
+from heatfeat.quality.sensors import PERCENTS, SENSOR_CHANNELS, with_merge_group
 from heatfeat.schemas import SchemaError
-from tests.compare import sql_rows
-from tests.tables import write_tables
+from heatfeat.settings import overridden
+from heatfeat.shop import BLOW
+from tests.compare import connect, sql_rows
+from tests.tables import append_rows, at, write_tables
 
 CHANNEL_VALUES = f"gas UNPIVOT (x FOR channel IN ({', '.join(SENSOR_CHANNELS)}))"
 
 
-@pytest.fixture(params=["large_shop", "awkward_shop", "empty_shop"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def scattered_shop(large_shop, tmp_path_factory):
+    """The large folder's heats, with each table in fifty files."""
+    folder = write_tables(tmp_path_factory.mktemp("scattered"))
+    with connect(large_shop) as connection:
+        for name in ("gas", "produv", "plavki", "chronom"):
+            table = pa.table(connection.sql(f"FROM {name}"))
+            for start in range(0, len(table), size := len(table) // 50):
+                pq.write_table(table.slice(start, size), f"{folder}/{name}.parquet/{start}.parquet")
+    return folder
+
+
+@pytest.fixture(params=["scattered_shop", "awkward_shop", "empty_shop"])
+def data_dir(spark, request):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        yield request.getfixturevalue(request.param)
 
 
 def by_key(sql, data_dir):
@@ -63,6 +78,55 @@ def test_near_misses_name_what_they_resemble(spark, tmp_path):
     }
 
 
+def test_every_silence_between_a_heats_start_and_end_is_an_outage(spark, tmp_path):
+    seconds = {
+        1: range(0, 1000, 90),
+        2: [0, 30, 50],
+        3: [*range(0, 801, 50), 1200],
+        4: [400],
+        5: [-500, 1000],
+        6: [0, 200, 280, 980],
+        7: [500],
+        8: [],
+    }
+    data_dir = write_tables(
+        tmp_path,
+        plavki=[
+            {"nplv": n, "plavka_vr_nach": at(0) if n < 7 else None, "plavka_vr_kon": at(1000)}
+            for n in seconds
+        ],
+        gas=[{"nplv": n, "gas_time": at(second)} for n in seconds for second in seconds[n]],
+    )
+    assert {row.nplv: row[2:] for row in queries.gas_outages(spark, data_dir).collect()} == {
+        2: (1, 950, 950, 0.95),
+        3: (1, 200, 200, 0.2),
+        4: (2, 600, 1000, 1),
+        5: (1, 1000, 1000, 1),
+        6: (2, 700, 900, 0.9),
+        7: (1, 500, 500, 1),
+        8: (1, None, None, 1),
+    }
+
+
+def test_a_heat_with_a_hundred_blows_changes_no_other_estimate(spark, tmp_path):
+    blow = {"nop": BLOW, "vr_nach": at(0), "vr_kon": at(9)}
+    data_dir = write_tables(
+        tmp_path,
+        plavki=[{"nplv": n, "plavka_vr_kon": at(9)} for n in (1, 2)],
+        gas=[{"nplv": n, "gas_time": at(t), "t": float(t)} for n in (1, 2) for t in (1, 2, 4)],
+        chronom=[blow],
+    )
+    before = approx_blow_percentiles(spark, data_dir).collect()
+    append_rows(data_dir, "chronom", [blow | {"nplv": 2}] * 100)
+    after = sorted(approx_blow_percentiles(spark, data_dir).collect())
+    assert after == [*before, ("train", 2, 300, 1.0, 4.0)]
+
+
+def test_no_task_merges_the_sketches_of_all_input_tasks(spark):
+    groups = with_merge_group(spark.range(0, 100, 1, 100)).groupBy("merge_group").count().collect()
+    assert len(groups) <= 11 and max(tasks for _, tasks in groups) <= 10
+
+
 def test_blow_percentiles_are_within_one_percent_of_rank(spark, data_dir, either_route):
     listing = f"SELECT dataset, nplv, list(t ORDER BY t) FROM ({BLOW_SAMPLES}) GROUP BY ALL"
     exact = by_key(listing, data_dir)

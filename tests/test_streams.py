@@ -8,6 +8,7 @@ import pytest
 from heatfeat.evaluation.metrics import daily_hit_rate
 from heatfeat.features import plain_sql as features_sql
 from heatfeat.ingest.plain_sql import TABLE_TOTALS
+from heatfeat.schemas import EVENT_TIMES
 from heatfeat.shop import BLOW, Shop
 from heatfeat.streaming import plain_sql, queries
 from heatfeat.streaming.monitoring import monitor_hit_rate
@@ -45,6 +46,17 @@ def test_a_batch_that_is_stopped_before_or_after_its_write_counts_once(spark, tm
     assert_matches_sql(run(), stated, data_dir)
 
 
+@pytest.mark.parametrize("stream", list(UPSERTING)[:3], ids=lambda job: job.__name__)
+def test_a_stream_resumes_after_a_new_heat_got_a_hundred_records(spark, tmp_path, stream):
+    log, stated = UPSERTING[stream]
+    data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=3))
+    stream(spark, data_dir, str(tmp_path / "out"))
+    append_rows(data_dir, "plavki", [{"nplv": 99, "plavka_vr_kon": at(n)} for n in range(100)])
+    append_rows(data_dir, "target_train", [{"nplv": 99}])
+    append_rows(data_dir, log, [{"nplv": n, EVENT_TIMES[log]: at(50)} for n in range(100)])
+    assert_matches_sql(stream(spark, data_dir, str(tmp_path / "out")), stated, data_dir)
+
+
 def test_samples_meet_their_blows_whichever_arrives_first(spark, tmp_path):
     tables = awkward_tables(seed=3)
     tables["chronom"].append({"nop": BLOW, "vr_nach": at(-3e8), "vr_kon": at(600)})
