@@ -154,7 +154,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _fit_logistic(
     values: np.ndarray, targets: np.ndarray, weights: np.ndarray
 ) -> tuple[float, float]:
-    """The slope and intercept of least log loss, by Newton steps that are halved until they help."""
+    """The slope and intercept of least log loss, by Newton steps, halved until they help."""
     design = np.stack([values, np.ones(len(values))], axis=1)
 
     def loss(line: np.ndarray) -> float:

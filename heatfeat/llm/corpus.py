@@ -20,6 +20,6 @@ def uniform(*seeds: Column | str) -> Column:
 
 
 def boxed(rows: DataFrame, *replaced: str) -> Column:
-    """All columns but the ``replaced`` ones as a struct ``row``, safe from working columns' names."""
+    """All columns but the ``replaced`` ones as a struct ``row``, safe from any working column."""
     kept = (name.replace("`", "``") for name in rows.drop(*replaced).columns)
     return F.struct(*(f"`{name}`" for name in kept)).alias("row")

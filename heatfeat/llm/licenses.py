@@ -67,9 +67,8 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identifier(sentence: Column) -> Column:
-    return F.coalesce(
-        *(F.when(sentence.rlike(rf"(?:^| )(?:{phrase}) "), name) for name, phrase in SENTENCES.items())
-    )
+    patterns = {name: f"(?:^| )(?:{phrase}) " for name, phrase in SENTENCES.items()}
+    return F.coalesce(*(F.when(sentence.rlike(patterns[name]), name) for name in patterns))
 
 
 def _matching_rules(identifiers: Column) -> Column:

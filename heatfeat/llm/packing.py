@@ -127,7 +127,7 @@ class _Waiting:
         return self.lengths[fitting - 1] if fitting else 0
 
     def best_pair(self, room: int) -> tuple[int, ...]:
-        """The two lengths that fill the room best; of equal pairs, the one that spares small items."""
+        """The two lengths that fill the room best; of equal pairs, the most even one."""
         present = np.flatnonzero(self._counts[:room])
         short = present[2 * present <= room][::-1]
         long = present[np.searchsorted(present, room - short, "right") - 1]
@@ -163,8 +163,8 @@ def _pack(
         sequence_ids = np.repeat(next_id + np.arange(len(bins)), counts)
         next_id += len(bins)
         for part in np.array_split(np.arange(len(order)), min(16, len(order))):
-            placed = pool.take(order[part]).append_column("sequence_id", pa.array(sequence_ids[part]))
-            yield placed.append_column("offset", pa.array(offsets[part]))
+            columns = [*pool.take(order[part]).columns, sequence_ids[part], offsets[part]]
+            yield pa.record_batch(columns, [*_PIECE_TYPES, "sequence_id", "offset"])
 
 
 def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,9 @@
 """Jobs that apply the corpus operators to the whole tables of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatfeat.llm.compression import CompressionClassifier, fit_classifier
+from heatfeat.llm import recipe
 from heatfeat.llm.corpus import read_table
 from heatfeat.llm.embeddings import embedding_groups
 from heatfeat.llm.licenses import with_licenses
@@ -12,44 +12,22 @@ from heatfeat.llm.packing import pack_documents
 from heatfeat.llm.repetition import with_repetition_verdict
 from heatfeat.llm.sharding import shard_documents
 from heatfeat.llm.simhash import simhash_groups
-from heatfeat.llm.tokenizing import TextEncoder, tokenizer_file
-
-TOKENIZER = "word_bpe_49k.json"
-END_OF_DOCUMENT = 1
-SEQUENCE_TOKENS = 4096
-SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
-MIN_COSINE = 0.93
-SHARDS = 16
-
-# A source's target weight is its size to this power.
-WEIGHT_EXPONENT = 0.5
-
-
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the third whose labels are kept for judging the classifier."""
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-
-
-def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
-    """A classifier fitted on the folder's labels for ``docs``, without the held-out ones."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return fit_classifier(docs, labels.where(~is_held_out()))
-
-
-def training_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> TextEncoder:
-    """The encoder of the training sequences, which gives 32-bit ids."""
-    return TextEncoder(spark, tokenizer_file(TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+from heatfeat.llm.token_files import count_tokens, write_token_files
+from heatfeat.llm.url_lists import with_list_verdict
+from heatfeat.sources.storage import SharedPath
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and its group of near-duplicates."""
     docs = read_table(spark, data_dir, "documents")
-    return simhash_groups(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
+    return simhash_groups(
+        docs, shingle_words=recipe.SHINGLE_WORDS, max_distance=recipe.MAX_BIT_DISTANCE
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source weighs the square root of its bytes."""
-    return mix_sources(read_table(spark, data_dir, "documents"), exponent=WEIGHT_EXPONENT)
+    return mix_sources(read_table(spark, data_dir, "documents"), exponent=recipe.WEIGHT_EXPONENT)
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +40,34 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences, and list the pieces with their checksums."""
-    docs, encoder = read_table(spark, data_dir, "documents"), training_encoder(spark, tokenizer_dir)
-    pieces = pack_documents(docs, encoder, capacity=SEQUENCE_TOKENS)
+    docs = read_table(spark, data_dir, "documents")
+    encoder = recipe.sequence_encoder(spark, tokenizer_dir)
+    pieces = pack_documents(docs, encoder, capacity=recipe.SEQUENCE_TOKENS)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that point in nearly the same direction."""
-    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=MIN_COSINE)
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=recipe.MIN_COSINE)
+
+
+def export_token_files(
+    spark: SparkSession, data_dir: str, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents into a new folder of flat token files, and tell where each one went."""
+    docs = read_table(spark, data_dir, "documents")
+    encoder = recipe.flat_file_encoder(spark, tokenizer_dir)
+    return write_token_files(docs, encoder, SharedPath(spark, folder))
+
+
+def file_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document in a folder of flat token files."""
+    return count_tokens(spark, folder, recipe.END_OF_TEXT)
+
+
+def capture_verdicts(spark: SparkSession, captures: str, entries: str) -> DataFrame:
+    """Judge a Parquet table of web captures by a Parquet table of dated list entries."""
+    return with_list_verdict(spark.read.parquet(captures), spark.read.parquet(entries))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +77,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     added, is null: balancing by bytes makes no such promise.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return shard_documents(docs, SHARDS).selectExpr(
+    return shard_documents(docs, recipe.SHARDS).selectExpr(
         "doc_id",
         "size",
         "crc32(nvl(text, '')) AS text_crc32",
@@ -93,8 +91,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by compression, and mark those held out from learning."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality_classifier(docs, data_dir).with_score(docs)
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+    scored = recipe.quality_classifier(docs, data_dir).with_score(docs)
+    return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

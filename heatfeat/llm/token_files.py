@@ -57,10 +57,11 @@ def count_tokens(
     # The end of the file closes a last document that has no end id.
     file_end = f"length DIV {id_bytes}"
     has_tail = f"block = {last_block} AND length > (greatest(end, end_peak, -1) + 1) * {id_bytes}"
+    previous = "slice(array_prepend(ends, nvl(end_peak, -1)), 1, size(ends))"
     return (
         searched.join(carried, ["path", "block"])
         .withColumn("ends", F.expr(f"IF({has_tail}, array_append(ends, {file_end}), ends)"))
-        .withColumn("previous", F.expr("slice(array_prepend(ends, nvl(end_peak, -1)), 1, size(ends))"))
+        .withColumn("previous", F.expr(previous))
         .selectExpr("path", "length", "docs_before", "posexplode(arrays_zip(previous, ends))")
         .selectExpr(
             "path",

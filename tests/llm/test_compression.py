@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from heatfeat.llm import queries
+from heatfeat.llm import queries, recipe
 from heatfeat.llm.compression import fit_classifier
 from heatfeat.operators.frames import small_frame
 from tests.llm.corpus import (
@@ -46,7 +46,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
         held_out = [zlib.crc32(b"%d" % number) % 3 == 1 for number in range(90)]
         labels = [(number, (number + flip * held) % 2) for number, held in enumerate(held_out)]
         small_frame(spark, labels, LABELS).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
-        models.append(queries.quality_classifier(docs.repartition(2 + flip), f"{tmp_path}/{flip}"))
+        models.append(recipe.quality_classifier(docs.repartition(2 + flip), f"{tmp_path}/{flip}"))
     assert models[0] == models[1] and models[0].slope > 0
 
 
@@ -61,7 +61,8 @@ def test_a_small_sample_with_odd_rows_tells_the_kinds_apart(spark):
 
 
 @pytest.mark.parametrize(
-    "labels, predicted", [([], {1}), ([(0, 0), (2, 0)], {0}), ([(1, 1)], {1}), ([(0, 0), (1, 1)], {1})]
+    "labels, predicted",
+    [([], {1}), ([(0, 0), (2, 0)], {0}), ([(1, 1)], {1}), ([(0, 0), (1, 1)], {1})],
 )
 def test_too_few_labels_give_one_score_for_all(spark, labels, predicted):
     docs = documents(spark, mixed_texts(4))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from heatfeat.llm import queries, tokenizing
+from heatfeat.llm import queries, recipe, tokenizing
 from heatfeat.llm.packing import best_two_fit, join_sequences, pack_documents
 from heatfeat.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.corpus import (
@@ -26,12 +26,12 @@ from tests.llm.corpus import (
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    return Tokenizer.from_file(tokenizer_file(recipe.TOKENIZER))
 
 
 @pytest.fixture(scope="module")
 def encoder(spark):
-    return queries.training_encoder(spark)
+    return recipe.sequence_encoder(spark)
 
 
 def plain_ids(tokenizer, text):
@@ -54,7 +54,7 @@ def test_encoding_word_by_word_equals_the_tokenizer(tokenizer, encoder, text):
     assert encoder(text.encode()) == plain_ids(tokenizer, text)
 
 
-@pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [recipe.TOKENIZER, "byte_bpe_50k.json"])
 def test_a_full_cache_and_other_tokenizers_give_the_right_ids(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 16)
     text, path = prose(1, 500).title(), tokenizer_file(name)

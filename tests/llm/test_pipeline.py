@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
 def write_folder(spark, folder, texts, labels):
     rows = [(n, text, [None, "web", "web", "books"][n % 4]) for n, text in enumerate(texts)]
-    docs = with_clashing_columns(small_frame(spark, rows, "doc_id long, text string, source string"))
+    schema = "doc_id long, text string, source string"
+    docs = with_clashing_columns(small_frame(spark, rows, schema))
     docs.union(docs.where("doc_id = 3")).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return docs.columns

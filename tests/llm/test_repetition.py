@@ -39,7 +39,8 @@ def plain_verdict(text, rules=RepetitionRules()):
     failed = len(words) < 20 or 100 * in_windows > 30 * len(words)
     kept = not failed and all(share <= limit for share, limit in zip(shares, limits))
     symbols = sum(map((text or "").count, "#*$%&|<>"))
-    return len(words), chars, symbols, len(lines) - len(set(lines)), in_windows, *shares, failed, kept
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), chars, symbols, repeated_lines, in_windows, *shares, failed, kept
 
 
 def test_the_sample_corpus_matches_brute_force(spark):
@@ -73,5 +74,6 @@ def test_other_columns_stay_and_rows_stay_repeated(spark, texts):
 
 
 def test_filtering_measures_each_text_once_and_shuffles_nothing(spark):
-    plan = physical_plan(with_repetition_verdict(documents(spark, ["a"])).where("kept").select("text"))
+    kept = with_repetition_verdict(documents(spark, ["a"])).where("kept")
+    plan = physical_plan(kept.select("text"))
     assert plan.count("repetition(") == 1 and "Exchange" not in plan

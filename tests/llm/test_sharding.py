@@ -58,7 +58,7 @@ def test_the_sample_corpus_gets_sixteen_even_shards(spark):
     texts = {row["doc_id"]: row["text"].encode() for row in sample_rows("documents")}
     manifest = queries.shard_manifest(spark, sample_folder())
     rows = manifest.collect()
-    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts.items()]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     sizes = shard_sizes(rows)
@@ -69,7 +69,8 @@ def test_the_sample_corpus_gets_sixteen_even_shards(spark):
 def test_a_huge_group_stands_alone_and_the_rest_is_still_spread(spark, strained, tmp_path):
     texts = [*ODD_TEXTS, *[prose(0, 30)] * 100, *(prose(n, 30) for n in range(1, 200))]
     docs = with_clashing_columns(documents(spark, texts))
-    write_shards(shard_documents(docs.union(docs), 8, lane_bytes=900), SharedPath(spark, tmp_path / "s"))
+    sharded = shard_documents(docs.union(docs), 8, lane_bytes=900)
+    write_shards(sharded, SharedPath(spark, tmp_path / "s"))
     rows = spark.read.parquet(str(tmp_path / "s")).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(list(enumerate(texts)) * 2)
     (hot, _), (_, second), *_ = (sizes := shard_sizes(rows)).most_common()

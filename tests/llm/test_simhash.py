@@ -84,7 +84,8 @@ def test_chains_and_clouds_of_fingerprints_link_as_all_pairs_do(spark, max_dista
             group.append(chance.choice(group) ^ flips)
         prints |= {bits - (1 << 63) for bits in group}
     nodes = small_frame(spark, zip(prints), "node long")
-    pairs = [p for p in combinations(prints, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_distance]
+    distances = {(a, b): ((a ^ b) % 2**64).bit_count() for a, b in combinations(prints, 2)}
+    pairs = [pair for pair, distance in distances.items() if distance <= max_distance]
     found = close_links(nodes, max_distance, block_rows=3).collect()
     assert smallest_reachable(prints, found) == smallest_reachable(prints, pairs)
 
@@ -100,7 +101,8 @@ def test_components_follow_a_long_path_and_a_large_star_across_tasks(spark, stra
 
 def test_no_tile_of_a_hot_bucket_is_large(spark):
     rows = spark.range(3000).selectExpr("id AS node", "IF(id < 1000, 0, id) AS key")
-    sizes = [row["count"] for row in tiled(rows, ["key"], 100).groupBy("key", *TILE).count().collect()]
+    tiles = tiled(rows, ["key"], 100).groupBy("key", *TILE).count()
+    sizes = [row["count"] for row in tiles.collect()]
     assert max(sizes) < 300 and len(sizes) == 2000 + 55
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from heatfeat.llm.queries import TOKENIZER
+from heatfeat.llm.recipe import TOKENIZER, flat_file_encoder
 from heatfeat.llm.token_files import count_tokens, write_token_files
 from heatfeat.llm.tokenizing import TextEncoder, tokenizer_file
 from heatfeat.sources.storage import SharedPath
@@ -27,8 +27,9 @@ def plain_counts(name, ids, stray):
 @pytest.mark.parametrize("id_bytes, block_tokens", [(2, 1), (4, 7), (2, 1000)])
 def test_documents_are_stitched_across_blocks(spark, strained, tmp_path, id_bytes, block_tokens):
     # Made-up ids. Two files are cut off on purpose, in the middle of an id.
+    drawn = random.Random(1).choices([END, 0, 0xFF00, 0x00C0], [1, 4, 4, 4], k=300)
     files = {
-        "random.bin": (random.Random(1).choices([END, 0, 0xFF00, 0x00C0], [1, 4, 4, 4], k=300), b""),
+        "random.bin": (drawn, b""),
         "long one 50%.bin": ([5] * 90 + [END, END] + [6] * 40, b""),
         "ends.bin": ([END] * 15, b""),
         "on_the_edge.bin": (([1] * 6 + [END]) * 2, b"\x01"),
@@ -46,20 +47,20 @@ def test_documents_are_stitched_across_blocks(spark, strained, tmp_path, id_byte
 
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(1, 20_000), prose(2, 30)]])
 def test_written_documents_are_counted_as_the_tokenizer_does(spark, tmp_path, texts):
-    path = tokenizer_file(TOKENIZER)
-    encoder = TextEncoder(spark, path, END, id_bytes=2, specials_as_text=True)
+    encoder = flat_file_encoder(spark)
     docs = with_clashing_columns(documents(spark, texts))
     listing = write_token_files(docs.union(docs), encoder, SharedPath(spark, tmp_path))
     counts = count_tokens(spark, str(tmp_path), END, block_tokens=5000)
     found = counts.join(listing, ["path", "ordinal"], "full").select("doc_id", "n_tokens").collect()
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
     tokenizer.encode_special_tokens = True
     expected = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
     assert sorted(found) == sorted(list(enumerate(expected)) * 2)
 
 
 def test_an_end_id_that_texts_produce_is_refused_and_leaves_no_file(spark, tmp_path):
-    encoder, folder = TextEncoder(spark, tokenizer_file(TOKENIZER), 320), SharedPath(spark, tmp_path)
+    encoder = TextEncoder(spark, tokenizer_file(TOKENIZER), end_id=320)
+    folder = SharedPath(spark, tmp_path)
     with pytest.raises(PythonException, match="occurs in a text"):
         write_token_files(documents(spark, ["a"]), encoder, folder)
     assert folder.children() == []
