@@ -12,18 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatfeat.llm import queries
+from heatfeat.llm import recipe
 from heatfeat.llm.corpus import boxed, read_table
 from heatfeat.llm.mixing import mix_sources
 from heatfeat.llm.packing import pack_documents
 from heatfeat.llm.repetition import with_repetition_verdict
 from heatfeat.llm.simhash import drop_near_duplicates
-from heatfeat.sources.storage import resume_table, scratch_scope, work_folder
+from heatfeat.sources.storage import resume_table, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier scores below 0.5. Without labels, all rows stay."""
-    scored = queries.quality_classifier(docs, sf_dir).with_score(docs.select("text", boxed(docs)))
+    scored = recipe.quality_classifier(docs, sf_dir).with_score(docs.select("text", boxed(docs)))
     return scored.where("predicted = 1").select("row.*")
 
 
@@ -35,19 +35,19 @@ def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies and repeated rows, keep one row with the smallest id."""
     return drop_near_duplicates(
-        docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
+        docs, shingle_words=recipe.SHINGLE_WORDS, max_distance=recipe.MAX_BIT_DISTANCE
     )
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a shuffled epoch with the target weights. Null is a source; replicas keep their id."""
     rows = docs.select("doc_id", "source", "text", F.struct(boxed(docs)).alias("original"))
-    return mix_sources(rows, exponent=queries.WEIGHT_EXPONENT).select("original.row.*")
+    return mix_sources(rows, exponent=recipe.WEIGHT_EXPONENT).select("original.row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the pieces of every row, replicas included, with their ids and their places."""
-    pieces = pack_documents(docs, queries.training_encoder(spark), capacity=queries.SEQUENCE_TOKENS)
+    pieces = pack_documents(docs, recipe.sequence_encoder(spark), capacity=recipe.SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -64,8 +64,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to a data folder's documents, and return the packed pieces."""
     folder, docs = work_folder(spark, out_dir, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = resume_table(folder / name, partial(stage, spark, docs, sf_dir))
+        docs = resume_table(folder / name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
