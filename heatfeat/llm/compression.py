@@ -6,7 +6,8 @@ fitted on texts that went into neither dictionary. Fitting takes a bounded sampl
 every whole text once and needs no shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,14 +20,18 @@ from heatfeat.llm.batches import utf8_texts
 from heatfeat.llm.corpus import uniform
 from heatfeat.sources.storage import materialize
 
-# The lowest level that searches a large dictionary well.
-_LEVEL = 5
+# The lowest level that searches a large dictionary well, and a table with room for all of it.
+_LEVEL, _TABLE_BITS = 5, 20
 
 # Good text is varied and gains from a large dictionary; junk has few patterns.
-_GOOD_DICTIONARY_BYTES, _BAD_DICTIONARY_BYTES = 240_000, 65_536
+_GOOD_DICTIONARY_BYTES, _BAD_DICTIONARY_BYTES = 1 << 20, 1 << 18
 
-# The length of the excerpts that a dictionary is made of, and of the strings they are chosen by.
-_EXCERPT_BYTES, _MATCH_BYTES = 64, 6
+# The length of the excerpts that a dictionary is made of, and of the shortest match with one.
+_EXCERPT_BYTES, _MATCH_BYTES = 200, 6
+
+# A long text soon serves as its own dictionary, which would wipe out the difference between the
+# two. So texts are compressed in equal blocks of at most this size.
+_BLOCK_BYTES = 2048
 
 # A text is judged as if this many bytes of a typical one were added, since a few words say little.
 _PRIOR_BYTES = 64
@@ -37,7 +42,7 @@ _CALIBRATION_STRIDE = 3
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries and the calibration; a few hundred kilobytes, whatever the corpus."""
+    """The two dictionaries and the calibration; little over a megabyte, whatever the corpus."""
 
     good_dictionary: bytes
     bad_dictionary: bytes
@@ -61,13 +66,11 @@ class CompressionClassifier:
 
     def differences(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bytes that the good dictionary saves over the bad one, and its own."""
-        good, bad = (
-            zstandard.ZstdCompressor(
-                _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
-            ).compress
-            for dictionary in (self.good_dictionary, self.bad_dictionary)
-        )
-        measured = [(len(bad(text)) - len(good(text)), len(text)) for text in texts]
+        good, bad = map(_compressor, (self.good_dictionary, self.bad_dictionary))
+        measured = [
+            (sum(len(bad(block)) - len(good(block)) for block in _blocks(text)), len(text))
+            for text in texts
+        ]
         return tuple(np.array(measured, float).reshape(-1, 2).T)
 
     def normalised(self, differences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -109,7 +112,9 @@ def fit_classifier(
         .agg(F.min("text").alias("text"))
         .collect()
     )
-    bad, good = ([bytes(row.text) for row in sample if row.quality == kind] for kind in (0, 1))
+    # Copies count once, so that no text is both in a dictionary and among those that judge it.
+    kinds = {bytes(row.text): row.quality for row in sample}
+    bad, good = ([text for text in kinds if kinds[text] == kind] for kind in (0, 1))
     return _from_texts(good, bad, counts.get(1, 0) / max(sum(counts.values()), 1))
 
 
@@ -147,6 +152,20 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     return built.as_bytes()
 
 
+def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, min_match=_MATCH_BYTES, hash_log=_TABLE_BITS, write_dict_id=False
+    )
+    prepared = zstandard.ZstdCompressionDict(dictionary)
+    prepared.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings).compress
+
+
+def _blocks(text: bytes) -> Iterator[bytes]:
+    count = math.ceil(len(text) / _BLOCK_BYTES)
+    return (text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count))
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 

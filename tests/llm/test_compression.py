@@ -36,7 +36,8 @@ def test_held_out_documents_are_judged_well_and_with_honest_odds(spark):
     labels = {row["doc_id"]: row["quality"] for row in sample_rows("labels", "sf0.1")}
     judged = [(labels[row.doc_id], row.score) for row in rows if row.held_out and row[0] in labels]
     truth, scores = np.array(judged).T
-    assert (scores[truth == 1] >= 0.5).mean() > 0.98 and (scores[truth == 0] < 0.5).mean() > 0.85
+    assert (scores[truth == 1] >= 0.5).mean() > 0.995
+    assert (scores[truth == 0] < 0.5).mean() > 0.97
     assert abs(scores.mean() - truth.mean()) < 0.02 and ((scores - truth) ** 2).mean() < 0.03
 
 
@@ -51,13 +52,14 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
 
 
 def test_a_small_sample_with_odd_rows_tells_the_kinds_apart(spark):
-    texts = [*mixed_texts(200), prose(1, 40) + junk(2, 60_000), *ODD_TEXTS]
+    texts = [*mixed_texts(200), prose(1, 40) + junk(2, 60_000), *ODD_TEXTS, prose(3, 200_000)]
     labels = [(n, n % 2) for n in range(100)] + [(0, 1), (None, 1), (5, None), (999, 0), (201, 1)]
     docs = with_clashing_columns(documents(spark, texts))
     model = fit_classifier(docs.union(docs), small_frame(spark, labels, LABELS), sample_rows=30)
     rows = model.with_score(docs).orderBy("doc_id").collect()
     assert [row.predicted for row in rows[100:201]] == [number % 2 for number in range(100, 201)]
     assert all(0 <= row.score <= 1 for row in rows) and rows[201].score == rows[202].score
+    assert rows[-1].predicted == 1
 
 
 @pytest.mark.parametrize(
