@@ -27,7 +27,8 @@ def test_the_mean_is_scored_exactly_and_a_tie_goes_to_the_earlier_candidate(spar
     candidates = {"first": LABEL_MEANS, "second": LABEL_MEANS}
     data_dir = write_tables(tmp_path, target_train=rows)
     found = queries.compare_models(spark, data_dir, candidates=candidates)
-    scores = (3, pytest.approx(70 / 3), 0, pytest.approx(4 / 6))
+    # The heat that is listed twice has four feature rows, each 30 degrees off.
+    scores = (5, pytest.approx(26), 0, pytest.approx(0.6))
     assert found.collect() == [("first", *scores, True), ("second", *scores, False)]
 
 
