@@ -136,8 +136,7 @@ class Lake:
     def adopt(self, name: str, files: Sequence[SharedPath], batch: str) -> None:
         """Append finished Parquet files to a table by moving them in, marked as one ``batch``."""
         folder = self._folder_of(name).make_folder()
-        for file in files:
-            file.rename(folder / f"{batch}-{file.name}")
+        run_each(self.spark, lambda file: file.rename(folder / f"{batch}-{file.name}"), files)
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def read_adopted(self, name: str, batch: str, schema: StructType) -> DataFrame:
