@@ -1,11 +1,14 @@
 """Recutting the Arrow batches of a task, so that its memory does not follow its input."""
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = 1 << 19) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, of about ``slice_bytes`` each; nulls become empty."""
@@ -21,6 +24,11 @@ def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
         yield from part.cast(pa.large_binary()).to_pylist()
 
 
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """All words of a text, 64 KiB of it at a time, since a list takes ten times their room."""
+    return (stretch[0].split() for stretch in _STRETCH.finditer(text))
+
+
 def group_numbers(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """For rows sorted by ``keys``, a number that rises wherever a key changes."""
     changes = np.zeros(len(rows), bool)

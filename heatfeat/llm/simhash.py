@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatfeat.llm.batches import group_numbers, utf8_texts, whole_groups
+from heatfeat.llm.batches import group_numbers, utf8_texts, whole_groups, word_lists
 from heatfeat.llm.components import LINK_SCHEMA, merge_links, star_links, with_component_ids
 from heatfeat.llm.corpus import boxed
 from heatfeat.llm.golay import MAX_DISTANCE, fuzzy_keys
@@ -25,9 +25,6 @@ from heatfeat.sources.storage import materialize
 
 _HASH_SEED = 42
 
-# Votes are added up in 16 bits, so this many at a time.
-_VOTES_AT_ONCE = (1 << 16) - 1
-
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """A text's SimHash as a long: the bits that over half of its shingles' XXH64 hashes have.
@@ -94,15 +91,17 @@ def close_links(fingerprints: DataFrame, max_distance: int, block_rows: int) ->
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    runs = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
-    digests = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED))
-    hashes = np.fromiter(digests, "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _VOTES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, shingles, words = np.zeros(64, np.int64), 0, []
+    for more in word_lists(text.lower()):
+        words += more
+        runs = zip(*(words[skipped:] for skipped in range(shingle_words)))
+        digests = map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_HASH_SEED))
+        bits = np.unpackbits(np.fromiter(digests, ">u8").view(np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        shingles, words = shingles + len(bits), words[len(bits) :]
+    if words and not shingles:
+        return _simhash(text, len(words))
+    return int.from_bytes(np.packbits(2 * votes > shingles), signed=True)
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from heatfeat.llm.batches import word_lists
+
 # The steps of a BPE with word ends: it lowers the case, drops white space, and keeps letters apart
 # from punctuation. Its ids for a text are those of the text's words, one after the other.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -93,7 +95,7 @@ class _WordCache(dict):
         return self._packed(encoded.ids)
 
     def word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(text))
 
     def __missing__(self, word: bytes) -> bytes:
         if not (plain := _PLAIN_WORD.fullmatch(word)):

@@ -1,10 +1,10 @@
 """Recutting batches keeps every row, and keeps groups and texts whole."""
 
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heatfeat.llm.batches import text_slices, whole_groups
+from heatfeat.llm.batches import text_slices, whole_groups, word_lists
 
 
 @given(st.lists(st.none() | st.text(max_size=30)), st.integers(1, 60))
@@ -19,3 +19,10 @@ def test_no_group_is_split_between_tables(keys, batch_rows, table_rows):
     tables = [table["key"].to_pylist() for table in whole_groups(batches, ["key"], table_rows)]
     assert [key for table in tables for key in table] == keys
     assert sum(len(set(table)) for table in tables) == len(set(keys))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([b"a", b" ", b"bc\n"]), st.sampled_from([1, 65_535]))))
+def test_no_word_is_split_between_lists(runs):
+    text = b"".join(part * times for part, times in runs)
+    assert [word for words in word_lists(text) for word in words] == text.split()
