@@ -21,6 +21,14 @@ STRAINED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The tests run many thousands of tiny tasks, whose time would go into buffers and compiling.
+TINY_TASKS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -31,6 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
+        .config(map=TINY_TASKS)
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
