@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate, batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,19 @@ from heatfeat.llm.tokenizing import TextEncoder
 from heatfeat.settings import SHUFFLE_PARTITIONS
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-_PIECE_TYPES = {
-    "doc_id": pa.int64(),
-    "piece": pa.int32(),
-    "start": pa.int64(),
-    "length": pa.int64(),
-    "ids": pa.binary(),
-}
+_PIECE = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "piece": pa.int32(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "ids": pa.binary(),
+    }
+)
+_PLACED_PIECE = pa.schema([*_PIECE, ("sequence_id", pa.int64()), ("offset", pa.int64())])
+
+# The memory that a piece takes beside its ids, and the pieces that are converted at a time.
+_PIECE_BYTES, _BATCH_PIECES = 400, 512
 
 # A task numbers its sequences within the low bits of a long, below its own number.
 _SEQUENCE_BITS = 36
@@ -147,37 +154,35 @@ def _cut(
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
                     pieces.append((doc_id, piece, start, len(part) // width, part))
-            yield pa.record_batch(list(zip(*pieces)), pa.schema(_PIECE_TYPES))
+            yield pa.record_batch(list(zip(*pieces)), _PIECE)
 
 
 def _pack(
     capacity: int, pool_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
+    sequence_ids = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
+
+    def placed(pool: list[dict]) -> Iterator[dict]:
+        lengths = [piece["length"] for piece in pool]
+        for items, sequence_id in zip(best_two_fit(lengths, capacity), sequence_ids):
+            for item, offset in zip(items, accumulate((lengths[it] for it in items), initial=0)):
+                yield pool[item] | {"sequence_id": sequence_id, "offset": offset}
+
     for pool in _pools(batches, pool_bytes):
-        lengths = pool["length"].to_numpy()
-        bins = list(best_two_fit(lengths.tolist(), capacity))
-        order, counts = np.concatenate(bins), np.array([len(items) for items in bins])
-        before = np.cumsum(lengths[order]) - lengths[order]
-        offsets = before - np.repeat(before[np.cumsum(counts) - counts], counts)
-        sequence_ids = np.repeat(next_id + np.arange(len(bins)), counts)
-        next_id += len(bins)
-        for part in np.array_split(np.arange(len(order)), min(16, len(order))):
-            columns = [*pool.take(order[part]).columns, sequence_ids[part], offsets[part]]
-            yield pa.record_batch(columns, [*_PIECE_TYPES, "sequence_id", "offset"])
-
-
-def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-
-    def drain() -> pa.RecordBatch:
-        pool = pa.concat_batches(held)
-        held.clear()
-        return pool
+        for pieces in batched(placed(pool), _BATCH_PIECES):
+            yield pa.RecordBatch.from_pylist(pieces, _PLACED_PIECE)
+
 
+def _pools(batches: Iterator[pa.RecordBatch], pool_bytes: int) -> Iterator[list[dict]]:
+    """The pieces in pools, each of which is emptied when the next is asked for."""
+    pool, size = [], 0
     for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= pool_bytes:
-            yield drain()
-    if held:
-        yield drain()
+        for start in range(0, len(batch), _BATCH_PIECES):
+            part = batch.slice(start, _BATCH_PIECES)
+            pool += part.to_pylist()
+            size += part.nbytes + len(part) * _PIECE_BYTES
+            if size >= pool_bytes:
+                yield pool
+                pool.clear()
+                size = 0
+    yield pool

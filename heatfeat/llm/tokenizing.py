@@ -35,7 +35,7 @@ _PLAIN_WORD = re.compile(
 _BYTE_LETTERS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
 
 # The words that a worker remembers, about 150 bytes each, and the longest of them.
-_CACHED_WORDS, _CACHED_WORD_BYTES = 1_000_000, 48
+_CACHED_WORDS, _CACHED_WORD_BYTES = 690_000, 48
 
 _ID_FORMATS = {2: "H", 4: "I"}
 
@@ -102,6 +102,9 @@ class _WordCache(dict):
             ids = self.at_once(word)
         elif (stem := plain[1].lower()) != word:
             ids = self[stem] + self[plain[2]]
+            # Such variants are many and quick to put together, so only the early ones are kept.
+            if len(self) > _CACHED_WORDS // 3:
+                return ids
         else:
             # A run of letters passes the earlier steps in one piece, so the model can take over.
             spelled = word.decode().lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
