@@ -26,6 +26,9 @@ _COMPARABLE = """(
     AND exists(embedding, x -> x != 0)
 ) IS TRUE"""
 
+# Rows find their verdict by 128 bits of hash, so that the vectors are not shuffled again.
+_DIGEST = "struct(xxhash64(1, label, embedding), xxhash64(2, label, embedding)) AS digest"
+
 # The dimensions are accumulated in this many bands, with a check of the bound after each.
 _BANDS = 4
 
@@ -37,7 +40,7 @@ _MARGIN = 1e-9
 
 
 def embedding_groups(
-    vectors: DataFrame, *, threshold: float = 0.93, block_rows: int = 2048
+    vectors: DataFrame, *, threshold: float = 0.93, block_rows: int = 4096
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -66,11 +69,11 @@ def embedding_groups(
     verdicts = materialize(
         with_component_ids(distinct, found.select("node", "root"))
         .join(degrees, "node", "left")
-        .selectExpr("label", "embedding", "copies - 1 + nvl(others, 0) AS n_links", "component_id")
+        .selectExpr(_DIGEST, "copies - 1 + nvl(others, 0) AS n_links", "component_id")
     )
     alone = vectors.where(f"NOT {_COMPARABLE}").selectExpr("vec_id", "0L", "vec_id")
     return (
-        lookup_join(comparable, verdicts, ["label", "embedding"])
+        lookup_join(comparable.selectExpr("vec_id", _DIGEST), verdicts, ["digest"])
         .select("vec_id", "n_links", "component_id")
         .union(alone)
         .withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))
