@@ -8,7 +8,7 @@ over as many tasks; labels are meant to be clusters.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,11 @@ _DIGEST = "struct(xxhash64(1, label, embedding), xxhash64(2, label, embedding))
 # The dimensions are accumulated in this many bands, with a check of the bound after each.
 _BANDS = 4
 
-# The rows of a tile that are compared with its columns at a time.
-_STRIP_ROWS = 128
+# The rows and columns of a tile that are compared at a time; their bounds fit a core's cache.
+_PATCH_ROWS, _PATCH_COLUMNS = 256, 512
 
-# Far more than rounding moves a cosine. Pairs this near the threshold are judged unrotated.
-_MARGIN = 1e-9
+# Once only this many pairs of a patch are left, they cost less one by one than another band does.
+_FEW_PAIRS = 512
 
 
 def embedding_groups(
@@ -83,38 +83,62 @@ def embedding_groups(
 def similar_pairs(
     vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Strip by strip, the pairs of a row and a later column whose cosine reaches the threshold.
+    """Patch by patch, the pairs of a row and a later column whose cosine reaches the threshold.
 
-    ``rows`` and ``columns`` are ascending indices into ``vectors``.
+    ``rows`` and ``columns`` are ascending indices into ``vectors``. The bounds are kept in single
+    precision, with a margin for all that rounding can do. A pair that they leave in doubt is
+    judged by its cosine in double precision.
     """
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     norms = np.linalg.norm(vectors, axis=1)
-    units = vectors / norms[:, None]
-    rotated = units @ np.linalg.svd(units, full_matrices=False).Vh.T
+    steps = [(ours[rows], theirs[columns]) for ours, theirs in _steps(vectors / norms[:, None])]
+    margin = (vectors.shape[1] + 8 * _BANDS) * 2.0**-22
+    for down, across in product(_slices(rows, _PATCH_ROWS), _slices(columns, _PATCH_COLUMNS)):
+        left, right = rows[down], columns[across]
+        if right[-1] <= left[0]:
+            continue
+        changes = (ours[down] @ theirs[across].T for ours, theirs in steps)
+        bounds, bands = next(changes), 1
+        if right[0] <= left[-1]:
+            bounds[right <= left[:, None]] = -np.inf
+        alive = bounds >= threshold - margin
+        while bands < len(steps) and np.count_nonzero(alive) > _FEW_PAIRS:
+            bounds += next(changes)
+            alive, bands = bounds >= threshold - margin, bands + 1
+        at = np.divmod(np.flatnonzero(alive), len(right))
+        left, right = left[at[0]], right[at[1]]
+        linked = (bounds[at] >= threshold + margin) & (bands == len(steps))
+        doubtful = np.flatnonzero(~linked)
+        for some in _slices(doubtful, _FEW_PAIRS):
+            one, other = left[doubtful[some]], right[doubtful[some]]
+            cosines = np.vecdot(vectors[one], vectors[other]) / (norms[one] * norms[other])
+            linked[doubtful[some]] = cosines >= threshold
+        if linked.any():
+            yield left[linked], right[linked]
+
+
+def _steps(units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each band of principal axes, two factors whose product updates the bound on a cosine.
+
+    That product adds the band's own share and what the later bands can add at most, and takes back
+    what was allowed for both before. After the last band, the bound is the cosine.
+    """
+    smaller = units if len(units) < units.shape[1] else units.T @ units
+    rotated = units @ np.linalg.svd(smaller, full_matrices=False).Vh.T
     edges = np.unique(np.linspace(0, rotated.shape[1], _BANDS + 1).astype(int))
-    bands = [
-        (rotated[:, start:stop].copy(), np.linalg.norm(rotated[:, stop:], axis=1))
-        for start, stop in pairwise(edges)
-    ]
-    for first in range(0, len(rows), _STRIP_ROWS):
-        left, right = rows[first : first + _STRIP_ROWS], columns[columns > rows[first]]
-        sums = np.where(left[:, None] < right, 0.0, -np.inf)
-        for band, suffix_norms in bands:
-            sums += band[left] @ band[right].T
-            best_case = sums + np.outer(suffix_norms[left], suffix_norms[right])
-            alive = best_case >= threshold - _MARGIN
-            live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-            left, right = left[live_rows], right[live_columns]
-            sums = sums[live_rows][:, live_columns]
-            if not sums.size:
-                break
-        at = np.nonzero(sums >= threshold - _MARGIN)
-        left, right, cosines = left[at[0]], right[at[1]], sums[at]
-        for pair in np.flatnonzero(cosines < threshold + _MARGIN):
-            one, other = left[pair], right[pair]
-            cosines[pair] = vectors[one] @ vectors[other] / (norms[one] * norms[other])
-        yield left[cosines >= threshold], right[cosines >= threshold]
+    allowed = np.zeros((len(units), 1))
+    for start, stop in pairwise(edges):
+        suffix_norms = np.linalg.norm(rotated[:, stop:], axis=1, keepdims=True)
+        yield tuple(
+            np.hstack([rotated[:, start:stop], suffix_norms, sign * allowed], dtype=np.float32)
+            for sign in (1, -1)
+        )
+        allowed = suffix_norms
+
+
+def _slices(values: np.ndarray, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, len(values), size)]
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

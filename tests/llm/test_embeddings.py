@@ -54,6 +54,18 @@ def test_a_cosine_exactly_at_the_threshold_links():
         assert sum(len(left) for left, _ in similar_pairs(vectors, both, both, threshold)) == links
 
 
+@pytest.mark.parametrize("width", [3, 64, 1024])
+def test_cosines_that_single_precision_cannot_tell_apart_are_judged_right(width):
+    chance, count = np.random.default_rng(1), 600
+    first, second = np.linalg.qr(chance.normal(size=(width, 2))).Q.T
+    cosines = 0.93 + chance.choice([-1e-10, 1e-10], count)
+    turned = np.outer(cosines, first) + np.outer(np.sqrt(1 - cosines**2), second)
+    vectors, rows = np.vstack([np.outer(chance.uniform(1, 9, count), first), turned]), range(count)
+    patches = similar_pairs(vectors, np.array(rows), np.array(rows) + count, 0.93)
+    found = Counter(partner - count for _, right in patches for partner in right.tolist())
+    assert found == {partner: count for partner in rows if cosines[partner] > 0.93}
+
+
 def test_clusters_copies_and_odd_vectors_match_brute_force(spark, strained):
     vectors = [(vector.tolist(), number % 2) for number, vector in enumerate(clustered(240, 16))]
     ones = [1.0] * 15
