@@ -25,6 +25,9 @@ from heatfeat.sources.storage import materialize
 
 _HASH_SEED = 42
 
+# In a tile of up to this many rows, comparing them costs less than sorting them once more.
+_SMALL_TILE_ROWS = 128
+
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """A text's SimHash as a long: the bits that over half of its shingles' XXH64 hashes have.
@@ -110,19 +113,47 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each leading row with the later rows of its tile, for many tiles at once."""
+    """Measure the bit distance of the candidates, for many tiles at once."""
     for rows in whole_groups(batches, ["key", *TILE]):
-        tiles = np.append(group_numbers(rows, ["key", *TILE]), -1)
-        bits = rows["node"].to_numpy().view(np.uint64)
+        tiles, bits = group_numbers(rows, ["key", *TILE]), rows["node"].to_numpy().view(np.uint64)
         nodes, indices = np.unique(rows["node"].to_numpy(), return_inverse=True)
         roots, found, pending = np.arange(len(nodes)), [], 0
-        left = right = np.flatnonzero(rows["leads"].to_numpy())
-        while len(left):
-            inside = tiles[right + 1] == tiles[left]
-            left, right = left[inside], right[inside] + 1
+        for left, right in candidate_pairs(tiles, bits, rows["leads"].to_numpy(), max_distance):
+            if pending > len(rows):
+                roots, found, pending = merge_links(roots, *np.hstack(found)), [], 0
             close = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
             found.append(indices[np.stack([left[close], right[close]])])
             pending += found[-1].size
-            if pending > len(rows) or not len(left):
-                roots, found, pending = merge_links(roots, *np.hstack(found)), [], 0
-        yield star_links(nodes, roots)
+        if found:
+            yield star_links(nodes, merge_links(roots, *np.hstack(found)))
+
+
+def candidate_pairs(
+    tiles: np.ndarray, bits: np.ndarray, leads: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of row indices, among them each leading row with every close row of its tile.
+
+    The rows are sorted by tile, the leading ones first. Billions of fingerprints make every tile
+    large, so large ones are divided again: the bits are dealt onto one comb more than may differ,
+    which leaves close fingerprints equal under at least one comb.
+    """
+    is_large = np.bincount(tiles)[tiles] > _SMALL_TILE_ROWS
+    small, large = np.flatnonzero(~is_large), np.flatnonzero(is_large)
+    yield from _later_neighbours(small, np.diff(tiles[small]) == 0, leads)
+    for first_bit in range(max_distance + 1):
+        comb = np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1)))
+        ranked = large[np.lexsort((bits[large] & comb, tiles[large]))]
+        alike = (np.diff(tiles[ranked]) == 0) & (np.diff(bits[ranked] & comb) == 0)
+        yield from _later_neighbours(ranked, alike, leads)
+
+
+def _later_neighbours(
+    rows: np.ndarray, joins_next: np.ndarray, leads: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each leading row with the next row of its run, then with the one after, and so on."""
+    joins_next = np.append(joins_next, False)
+    reached = np.flatnonzero(leads[rows])
+    leaders = rows[reached]
+    while (goes_on := joins_next[reached]).any():
+        leaders, reached = leaders[goes_on], reached[goes_on] + 1
+        yield leaders, rows[reached]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from heatfeat.llm import golay, queries
 from heatfeat.llm.components import with_component_ids
-from heatfeat.llm.simhash import close_links, drop_near_duplicates, simhash_groups
+from heatfeat.llm.simhash import candidate_pairs, close_links, drop_near_duplicates, simhash_groups
 from heatfeat.llm.tiles import TILE, tiled
 from heatfeat.operators.frames import small_frame
 from tests.llm.corpus import (
@@ -90,6 +90,21 @@ def test_chains_and_clouds_of_fingerprints_link_as_all_pairs_do(spark, max_dista
     assert smallest_reachable(prints, found) == smallest_reachable(prints, pairs)
 
 
+@pytest.mark.parametrize("max_distance", [0, 1, 4])
+def test_large_tiles_try_few_of_their_pairs_and_miss_no_close_one(max_distance):
+    chance, tiles = np.random.default_rng(3), np.repeat(np.arange(4), [1500, 1, 40, 1500])
+    bits = chance.integers(0, 1 << 42, 700, np.uint64)[chance.integers(0, 700, len(tiles))] << 22
+    for _ in range(2):
+        bits ^= np.uint64(1) << chance.integers(22, 64, len(tiles), np.uint64)
+    leads = np.arange(len(tiles)) < 2500
+    pairs = candidate_pairs(tiles, bits, leads, max_distance)
+    tried = {pair for left, right in pairs for pair in zip(left, right)}
+    possible = np.triu(tiles[:, None] == tiles, 1) & leads[:, None]
+    close = possible & (np.bitwise_count(bits[:, None] ^ bits) <= max_distance)
+    assert close.any() and set(zip(*np.nonzero(close))) <= tried
+    assert len(tried) < possible.sum() / 30
+
+
 def test_components_follow_a_long_path_and_a_large_star_across_tasks(spark, strained):
     path = random.Random(2).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((199, leaf) for leaf in range(100, 199)), (70, 70)]
