@@ -52,7 +52,7 @@ class HotKeys:
     all_hot: bool = False
 
     def __bool__(self) -> bool:
-        return bool(self._sizes)
+        return bool(self.sizes)
 
     @property
     def is_hot(self) -> Column:
@@ -70,7 +70,7 @@ class HotKeys:
         ordinary, hot = self.split(rows)
         return [
             (ordinary, replace(self, known={})),
-            (hot, replace(self, known=self._sizes, all_hot=True)),
+            (hot, replace(self, known=self.sizes, all_hot=True)),
         ]
 
     def gather(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ class HotKeys:
         return joined.drop("_slice", *aliases.values())
 
     def _sliced(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
-        needed = min(math.ceil(max(self._sizes.values()) / self._limit), MAX_SLICES)
+        needed = min(math.ceil(max(self.sizes.values()) / self._limit), MAX_SLICES)
         slices = f"IF({self._is_listed}, {needed}, 1)"
         # Unlike a hash of the row, the input partition tells exact copies apart; unlike a random
         # number, it is the same when a lost task runs again.
@@ -111,7 +111,7 @@ class HotKeys:
         )
 
     @cached_property
-    def _sizes(self) -> Mapping[int | None, int]:
+    def sizes(self) -> Mapping[int | None, int]:
         """The number of rows of each hot key, by its value or hash."""
         if self.known is not None:
             return self.known
@@ -136,7 +136,7 @@ class HotKeys:
 
     @property
     def _covers_all(self) -> bool:
-        return self.all_hot or len(self._sizes) == MAX_HOT_KEYS
+        return self.all_hot or len(self.sizes) == MAX_HOT_KEYS
 
     @cached_property
     def _number(self) -> str:
@@ -147,9 +147,9 @@ class HotKeys:
 
     @property
     def _is_listed(self) -> str:
-        numbers = ", ".join(f"{number}L" for number in self._sizes if number is not None)
+        numbers = ", ".join(f"{number}L" for number in self.sizes if number is not None)
         listed = f"{self._number} IN ({numbers})" if numbers else "false"
-        return f"{listed} OR {self._number} IS NULL" if None in self._sizes else listed
+        return f"{listed} OR {self._number} IS NULL" if None in self.sizes else listed
 
 
 def lookup_join(

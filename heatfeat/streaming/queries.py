@@ -18,6 +18,7 @@ from heatfeat.shop import Job, Shop
 from heatfeat.sources.lake import Lake
 from heatfeat.streaming.deliveries import watch_deliveries
 from heatfeat.streaming.gas import WINDOW_KEY, collect_blow_samples, gas_windows
+from heatfeat.streaming.hot_heats import HotHeatWatch
 from heatfeat.streaming.lance import track_sessions
 from heatfeat.streaming.runs import StreamRun, read_stream
 from heatfeat.streaming.scoring import score_requests
@@ -46,10 +47,18 @@ def stream_addition_features(
 
 
 def _keep_current(extractor: Job, log: str, data_dir: str, run: StreamRun) -> DataFrame:
-    """Run a batch extractor unchanged, with its log as a stream and the other tables fixed."""
-    spark = run.folder.spark
-    live = Shop.from_folder(spark, data_dir).replacing(log, read_stream(spark, data_dir, log))
-    return run.upsert(extractor(live), HEAT)
+    """Run a batch extractor unchanged, with its log as a stream and the other tables fixed.
+
+    A running stream's plan cannot change. So when a heat turns hot, the stream stops and resumes
+    with a plan that splits that heat, and that reads the other tables as they are by then.
+    """
+    spark, watch = run.folder.spark, HotHeatWatch(data_dir, log, run.folder / "hot_heats")
+    while True:
+        rows, hot = read_stream(spark, data_dir, log), watch.hot_heats()
+        live = Shop.from_folder(spark, data_dir).replacing(log, rows, hot)
+        table = run.upsert(extractor(live), HEAT, until=watch.look)
+        if not watch.has_news:
+            return table
 
 
 def stream_gas_windows(

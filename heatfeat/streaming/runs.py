@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -84,16 +85,23 @@ class StreamRun:
     def progress(self) -> SharedPath:
         return self.folder / "progress"
 
-    def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Write the changed rows of a streaming aggregate to the table, and return the table."""
-        table = UpsertTable(self.table, keys)
+    def upsert(
+        self, aggregate: DataFrame, keys: Sequence[str], until: Callable[[], bool] | None = None
+    ) -> DataFrame:
+        """Write the changed rows of a streaming aggregate to the table, and return the table.
+
+        A run with an interval asks ``until`` before every batch, and stops if that is true.
+        """
+        table, stop = UpsertTable(self.table, keys), Event()
 
         def write(changed: DataFrame, batch_no: int) -> None:
+            if self.every and until and until():
+                stop.set()
             if not table.upsert(changed, batch_no):
                 # A replayed batch still has to be computed, or its state is not carried forward.
                 changed.write.format("noop").mode("append").save()
 
-        self._run(aggregate.writeStream.outputMode("update").foreachBatch(write))
+        self._run(aggregate.writeStream.outputMode("update").foreachBatch(write), stop)
         return self.read_upserted(table, aggregate.schema)
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
@@ -109,13 +117,15 @@ class StreamRun:
         """A table that this run upserts into, which is empty until the first batch arrives."""
         return small_frame(self.folder.spark, [], schema) if table.version is None else table.read()
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter, stop: Event | None = None) -> None:
         spark = self.folder.spark
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with overridden(spark, _state_settings(spark)):
             query = writer.trigger(**trigger).start(checkpointLocation=str(self.progress))
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if stop and stop.is_set():
+                    break
         finally:
             query.stop()
 

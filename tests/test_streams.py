@@ -1,7 +1,9 @@
 """Streams end up with the same table whatever their batches, stops and restarts."""
 
+import os
 import threading
 import time
+from contextlib import contextmanager
 
 import pytest
 
@@ -10,7 +12,9 @@ from heatfeat.features import plain_sql as features_sql
 from heatfeat.ingest.plain_sql import TABLE_TOTALS
 from heatfeat.schemas import EVENT_TIMES
 from heatfeat.shop import BLOW, Shop
+from heatfeat.sources.storage import SharedPath
 from heatfeat.streaming import plain_sql, queries
+from heatfeat.streaming.hot_heats import HotHeatWatch
 from heatfeat.streaming.monitoring import monitor_hit_rate
 from heatfeat.streaming.runs import StreamRun, read_stream
 from tests.awkward import awkward_files, awkward_tables
@@ -109,24 +113,68 @@ def test_the_monitored_hit_rate_is_that_of_all_results_so_far(spark, tmp_path):
         assert_same_rows(monitored.collect(), daily_hit_rate(shop, predictions).collect())
 
 
-def test_a_stream_with_an_interval_keeps_watching(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data", gas=[{"gas_time": at(0)}])
-    arguments = (spark, data_dir, str(tmp_path / "out"))
+@contextmanager
+def watching(stream, spark, data_dir, out_dir):
+    """Keep a stream running, and give a function that waits for a batch and a condition."""
 
-    def wait_for_batch(number):
+    def wait_for_batch(number, also=lambda: True):
         deadline = time.monotonic() + 120
-        while not (tmp_path / "out" / "progress" / "commits" / str(number)).exists():
+        while not ((out_dir / "progress" / "commits" / str(number)).exists() and also()):
             assert time.monotonic() < deadline and watcher.is_alive()
             time.sleep(0.1)
 
-    watcher = threading.Thread(target=queries.stream_gas_windows, args=(*arguments, "1 second"))
+    watcher = threading.Thread(target=stream, args=(spark, data_dir, str(out_dir), "1 second"))
     watcher.start()
     try:
+        yield wait_for_batch
+    finally:
+        while watcher.is_alive():
+            for query in spark.streams.active:
+                query.stop()
+            watcher.join(0.1)
+
+
+def test_a_stream_with_an_interval_keeps_watching(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "data", gas=[{"gas_time": at(0)}]), tmp_path / "out"
+    with watching(queries.stream_gas_windows, spark, data_dir, out_dir) as wait_for_batch:
         wait_for_batch(0)
         append_rows(data_dir, "gas", [{"gas_time": at(0)}, {"gas_time": at(1)}])
         wait_for_batch(1)
-    finally:
-        for query in spark.streams.active:
-            query.stop()
-        watcher.join()
-    assert [row.samples for row in queries.stream_gas_windows(*arguments).collect()] == [2]
+    windows = queries.stream_gas_windows(spark, data_dir, str(out_dir))
+    assert [row.samples for row in windows.collect()] == [2]
+
+
+def test_a_running_stream_splits_a_heat_that_turns_hot(spark, strained, tmp_path):
+    records = [{"nplv": heat, "plavka_vr_kon": at(150)} for heat in (1, 7)]
+    samples = [{"nplv": heat, "gas_time": at(0)} for heat in (1, 7)]
+    data_dir = write_tables(tmp_path / "data", plavki=records, gas=samples)
+    flood = [{"nplv": 7, "gas_time": at(second), "t": float(second)} for second in range(200)]
+
+    def is_split():
+        return any("_slice" in it._jsq.explainInternal(False) for it in spark.streams.active)
+
+    with watching(queries.stream_gas_features, spark, data_dir, tmp_path / "out") as wait_for_batch:
+        wait_for_batch(0)
+        assert not is_split()
+        (first,) = spark.streams.active
+        append_rows(data_dir, "gas", flood)
+        wait_for_batch(0, lambda: not first.isActive)
+        append_rows(data_dir, "gas", flood)
+        wait_for_batch(2, is_split)
+    table = queries.stream_gas_features(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(table, features_sql.GAS_FEATURES, data_dir)
+
+
+def test_a_restart_remembers_hot_heats_and_opens_no_file_again(spark, strained, tmp_path):
+    data_dir = write_tables(tmp_path / "data", gas=[{"nplv": 7}] * 200)
+
+    def hot_heats():
+        return HotHeatWatch(data_dir, "gas", SharedPath(spark, tmp_path / "hot")).hot_heats().sizes
+
+    assert hot_heats() == {7: 200}
+    for file in (tmp_path / "data" / "gas.parquet").iterdir():
+        # Made-up damage, on which any reader would fail.
+        file.write_bytes(b"no longer Parquet")
+        os.utime(file, (1, 1))
+    append_rows(data_dir, "gas", [{"nplv": 8}] * 300 + [{"nplv": 9}])
+    assert hot_heats() == hot_heats() == {7: 200, 8: 300}
