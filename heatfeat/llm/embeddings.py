@@ -29,6 +29,9 @@ _COMPARABLE = """(
 # Rows find their verdict by 128 bits of hash, so that the vectors are not shuffled again.
 _DIGEST = "struct(xxhash64(1, label, embedding), xxhash64(2, label, embedding)) AS digest"
 
+# The most components in a block, so that wide vectors take no more memory than narrow ones.
+_BLOCK_VALUES = 1 << 21
+
 # The dimensions are accumulated in this many bands, with a check of the bound after each.
 _BANDS = 4
 
@@ -40,7 +43,7 @@ _FEW_PAIRS = 512
 
 
 def embedding_groups(
-    vectors: DataFrame, *, threshold: float = 0.93, block_rows: int = 4096
+    vectors: DataFrame, *, threshold: float = 0.93, block_rows: int = 65_536
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -60,8 +63,9 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "width": F.size("embedding")})
     )
+    fitting = F.expr(f"least({block_rows}, ceil({_BLOCK_VALUES} / width))")
     found = materialize(
-        tiled(distinct.drop("first_id"), ["label", "width"], block_rows)
+        tiled(distinct.drop("first_id"), ["label", "width"], fitting)
         .groupBy("label", "width", *TILE)
         .applyInArrow(lambda tile: _compare_tile(tile, threshold), f"{LINK_SCHEMA}, others long")
     )

@@ -48,7 +48,7 @@ def simhash_groups(
     *,
     shingle_words: int = 4,
     max_distance: int = MAX_DISTANCE,
-    block_rows: int = 2048,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` in hex, ``component_id`` and ``kept``.
 

@@ -1,28 +1,45 @@
 """Cutting buckets whose members must all meet into tiles that fit one task."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatfeat.operators.skew import lookup_join
+from heatfeat.operators.skew import summary_join
+from heatfeat.settings import SHUFFLE_PARTITIONS
 from heatfeat.sources.storage import materialize
 
 TILE = ("low_block", "high_block")
 
+# The tiles of smaller blocks than this are too little work to be worth a copy of their rows.
+_WORTHWHILE_ROWS = 4096
 
-def tiled(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+# With several tiles in each partition, the hash that deals them out evens the tasks' work.
+_TILES_PER_PARTITION = 4
+
+
+def tiled(rows: DataFrame, keys: Sequence[str], block_rows: Column | int) -> DataFrame:
     """Give each row its ``block``, and one copy for each tile that the block is part of.
 
-    The rows of a bucket, which differ in ``node``, are hashed into blocks of about ``block_rows``.
-    A tile is a pair of blocks, or one block with itself, and is named by the columns in ``TILE``.
-    Every two rows of a bucket thus meet in a tile of bounded size, however large the bucket is. A
-    bucket of one block, as nearly all are, is not copied.
+    The rows of a bucket, which differ in ``node``, are hashed into blocks of up to about
+    ``block_rows``, which may depend on the keys. A tile is a pair of blocks, or one block with
+    itself, and is named by the columns in ``TILE``. Every two rows of a bucket thus meet in a tile
+    of bounded size, however large the bucket is.
+
+    A bucket is shuffled once for each of its blocks, and nearly all have only one. So blocks are
+    made smaller than they may be only as far as it takes to give every partition some tiles.
     """
-    crowded = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    sizes = rows.groupBy(*keys).count().withColumn("most", F.lit(block_rows))
+    crowded = materialize(sizes.where(f"count > least(most, {_WORTHWHILE_ROWS})"))
+    pairs = crowded.agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
+    tiles = _TILES_PER_PARTITION * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    even = max(math.ceil(math.sqrt(pairs / tiles)), _WORTHWHILE_ROWS)
+    needed = f"int(ceil(count / least(most, {even}))) AS blocks"
+    cut = crowded.selectExpr(*keys, needed).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        lookup_join(rows, materialize(crowded.where("blocks > 1")), keys, "left")
+        summary_join(rows, cut, keys, "left")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low_block", F.least("block", "partner"))

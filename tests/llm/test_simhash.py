@@ -121,6 +121,12 @@ def test_no_tile_of_a_hot_bucket_is_large(spark):
     assert max(sizes) < 300 and len(sizes) == 2000 + 55
 
 
+@pytest.mark.parametrize("buckets, copies", [(1, 5), (30, 1)])
+def test_buckets_are_copied_only_until_every_partition_has_tiles(spark, buckets, copies):
+    rows = spark.range(300_000).selectExpr("id AS node", f"id % {buckets} AS key")
+    assert tiled(rows, ["key"], 65_536).count() == 300_000 * copies
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = [prose(1, 2000) + " tail", prose(1, 2000), prose(2, 40), None, ""]
     docs = with_clashing_columns(documents(spark, texts))
