@@ -6,6 +6,7 @@ bounded size, and leaves about one sequence per pool, of several thousand, partl
 """
 
 import math
+import random
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -52,6 +53,9 @@ def pack_documents(
     there, gapless from 0). The rows of a sequence are adjacent and in order. A null or empty text
     is a piece of just the end id, and a repeated row is packed as often as it comes. A task holds
     about ``pool_bytes`` of pieces at a time.
+
+    Sequences are numbered in a seeded random order, so training can read them as they come without
+    meeting the long documents first or a document's copies in a row.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -160,11 +164,16 @@ def _cut(
 def _pack(
     capacity: int, pool_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sequence_ids = count(TaskContext.get().partitionId() << _SEQUENCE_BITS)
+    task = TaskContext.get().partitionId()
+    sequence_ids, chance = count(task << _SEQUENCE_BITS), random.Random(task)
 
     def placed(pool: list[dict]) -> Iterator[dict]:
+        # The sort has made neighbours of copies, which would otherwise be taken into one sequence.
+        chance.shuffle(pool)
         lengths = [piece["length"] for piece in pool]
-        for items, sequence_id in zip(best_two_fit(lengths, capacity), sequence_ids):
+        bins = list(best_two_fit(lengths, capacity))
+        chance.shuffle(bins)
+        for items, sequence_id in zip(bins, sequence_ids):
             for item, offset in zip(items, accumulate((lengths[it] for it in items), initial=0)):
                 yield pool[item] | {"sequence_id": sequence_id, "offset": offset}
 

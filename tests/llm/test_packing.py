@@ -4,10 +4,13 @@ import math
 import struct
 import zlib
 from collections import defaultdict
+from itertools import pairwise
+from statistics import correlation
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatfeat.llm import queries, recipe, tokenizing
@@ -102,5 +105,21 @@ def test_odd_and_repeated_rows_come_back_from_the_sequences(spark, tokenizer, en
     assert restored == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_sequences_come_in_a_repeatable_order_that_follows_neither_length_nor_copies(
+    spark, encoder
+):
+    docs = documents(spark, ["a " * (8 + number % 50) for number in range(600)])
+    packed = pack_documents(docs.union(docs), encoder, capacity=64)
+    pieces = packed.collect()
+    assert pack_documents(docs.union(docs).repartition(5), encoder, capacity=64).collect() == pieces
+    members = defaultdict(set)
+    for piece in pieces:
+        members[piece.sequence_id].add(piece.doc_id)
+    sharing = [bool(one & other) for one, other in pairwise(members.values())]
+    assert sum(sharing) / len(sharing) < 0.02
+    openers = [(piece.sequence_id, piece.length) for piece in pieces if piece.offset == 0]
+    assert abs(correlation(*zip(*openers))) < 0.2
+
+
 def test_no_documents_give_no_pieces(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
