@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from heatfeat.llm.batches import text_slices, utf8_texts
 from heatfeat.llm.corpus import stored_size
 from heatfeat.llm.tokenizing import TextEncoder
+from heatfeat.operators.frames import input_bytes
 from heatfeat.settings import SHUFFLE_PARTITIONS
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -42,6 +43,12 @@ _PIECE_BYTES, _BATCH_PIECES = 400, 512
 # A task numbers its sequences within the low bits of a long, below its own number.
 _SEQUENCE_BITS = 36
 
+# A low guess at the bytes of text in a token.
+_TOKEN_TEXT_BYTES = 2
+
+# The size that Spark states for an input of which it knows nothing.
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 
 def pack_documents(
     docs: DataFrame, encoder: TextEncoder, *, capacity: int = 4096, pool_bytes: int = 64 << 20
@@ -60,12 +67,9 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    # Few texts fill one pool, rather than leaving a partly empty sequence in each of many.
-    expected_bytes = (docs.agg(F.sum(stored_size())).first()[0] or 1) * encoder.id_bytes / 2
-    most_tasks = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
         docs.mapInArrow(partial(_cut, encoder, capacity), _PIECE_SCHEMA)
-        .repartition(min(math.ceil(expected_bytes / pool_bytes), most_tasks))
+        .repartition(_packing_tasks(docs, pool_bytes / encoder.id_bytes * _TOKEN_TEXT_BYTES))
         # Shuffled rows arrive in any order; once sorted, a repeated task packs them the same way.
         .sortWithinPartitions(F.xxhash64("doc_id", "piece"), "doc_id", "piece", "ids")
         .mapInArrow(
@@ -146,6 +150,16 @@ class _Waiting:
         return (int(long[filled.argmax()]), int(short[filled.argmax()])) if filled.any() else ()
 
 
+def _packing_tasks(docs: DataFrame, pool_text_bytes: float) -> int:
+    """No more tasks than there are pools, since each leaves a sequence partly empty."""
+    most = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    # If the files alone hold a pool for every task, the texts need not be read to measure them.
+    if most * pool_text_bytes <= input_bytes(docs) < _UNKNOWN_BYTES:
+        return most
+    text_bytes = docs.agg(F.sum(stored_size())).first()[0] or 1
+    return min(math.ceil(text_bytes / pool_text_bytes), most)
+
+
 def _cut(
     encoder: TextEncoder, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatfeat.llm import queries, recipe, tokenizing
+from heatfeat.llm.corpus import read_table
 from heatfeat.llm.packing import best_two_fit, join_sequences, pack_documents
 from heatfeat.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.corpus import (
@@ -121,5 +122,18 @@ def test_sequences_come_in_a_repeatable_order_that_follows_neither_length_nor_co
     assert abs(correlation(*zip(*openers))) < 0.2
 
 
+def test_large_files_are_not_read_for_planning(spark, encoder):
+    docs = read_table(spark, sample_folder(), "documents")
+    unreadable = docs.withColumn("text", F.raise_error(F.col("source")).cast("string"))
+    packed = pack_documents(unreadable, encoder, pool_bytes=4000)
+    assert "RoundRobinPartitioning(3)" in physical_plan(packed)
+
+
+def test_few_texts_of_unknown_size_share_one_sequence(spark, encoder):
+    rows = spark.sparkContext.parallelize([(number, "a b") for number in range(9)], 2)
+    pieces = pack_documents(rows.toDF("doc_id long, text string"), encoder).collect()
+    assert sequence_lengths(pieces) == [27]
+
+
 def test_no_documents_give_no_pieces(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
