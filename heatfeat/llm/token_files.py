@@ -5,12 +5,14 @@ no index. To count, files are cut into blocks that are searched for that id inde
 scan over the blocks' summaries then tells each block how many documents ended before it and where
 the last one did, which stitches together the documents that cross blocks.
 
-Tasks reach the files through ``pyarrow.fs``, so the store must be one that it can open.
+Tasks fetch single blocks through ``pyarrow.fs``, so a file may have any size. On a store that only
+Spark can open, they get whole files from its reader instead, which refuses those over 2 GB. Writing
+always needs ``pyarrow.fs``.
 """
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +29,12 @@ from heatfeat.sources.storage import SharedPath, materialize
 
 _UNFINISHED = "_unfinished-"
 _LISTING = pa.schema({"doc_id": pa.int64(), "path": pa.string(), "ordinal": pa.int64()})
+_SEARCHED = pa.schema(
+    {"path": pa.string(), "length": pa.int64(), "block": pa.int64(), "ends": pa.list_(pa.int64())}
+)
+
+# The row of a batch that names a block's file, the block's number in that file, and its bytes.
+_Block = tuple[int, int, bytes | memoryview]
 
 
 def count_tokens(
@@ -37,17 +45,20 @@ def count_tokens(
     The columns are the file's ``path``, the document's ``ordinal`` in it (from 0), its ``start``
     (the ids before it), ``n_tokens`` (without the end id) and ``terminated``. Two end ids in a row
     enclose a document of 0 tokens. What follows a file's last end id, even a part of an id, is a
-    document that is not ``terminated``. An empty file has no rows. ``block_tokens`` bounds the
-    memory of a task and does not change the result.
+    document that is not ``terminated``. An empty file has no rows. ``block_tokens`` bounds what a
+    task fetches and searches at a time, and does not change the result.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.bin", recursiveFileLookup=True)
     last_block = f"(length - 1) DIV {block_tokens * id_bytes}"
-    blocks = files.where("length > 0").selectExpr(
-        "path", "length", f"explode(sequence(0, {last_block})) AS block"
-    )
+    files = files.where("length > 0")
+    if _arrow_can_open(SharedPath(spark, folder).qualified):
+        blocks = files.selectExpr("path", "length", f"explode(sequence(0, {last_block})) AS block")
+        work, read = blocks.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS))), _fetched_blocks
+    else:
+        work, read = files.select("path", "length", "content"), _cut_blocks
     searched = materialize(
-        blocks.repartition(int(spark.conf.get(SHUFFLE_PARTITIONS))).mapInArrow(
-            partial(_search, end_id, id_bytes, block_tokens),
+        work.mapInArrow(
+            partial(_search, read, end_id, id_bytes, block_tokens),
             "path string, length long, block long, ends array<long>",
         )
     )
@@ -102,23 +113,47 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     return store, posixpath.join(root, inner)
 
 
+def _arrow_can_open(path: str) -> bool:
+    try:
+        store, inner = _file_system(path)
+        store.get_file_info(inner)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _hidden(path: str) -> str:
     folder, name = posixpath.split(path)
     return f"{folder}/{_UNFINISHED}{name}"
 
 
+def _fetched_blocks(blocks: pa.RecordBatch, block_bytes: int) -> Iterator[_Block]:
+    for row, block in enumerate(blocks.to_pylist()):
+        store, path = _file_system(block["path"])
+        with store.open_input_file(path) as file:
+            yield row, block["block"], file.read_at(block_bytes, block["block"] * block_bytes)
+
+
+def _cut_blocks(files: pa.RecordBatch, block_bytes: int) -> Iterator[_Block]:
+    for row, content in enumerate(files["content"]):
+        data = memoryview(content.as_buffer())
+        for number, start in enumerate(range(0, len(data), block_bytes)):
+            yield row, number, data[start : start + block_bytes]
+
+
 def _search(
-    end_id: int, id_bytes: int, block_tokens: int, batches: Iterator[pa.RecordBatch]
+    read: Callable[[pa.RecordBatch, int], Iterator[_Block]],
+    end_id: int,
+    id_bytes: int,
+    block_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for index, block in enumerate(batch.to_pylist()):
-            store, path = _file_system(block["path"])
-            first = block["block"] * block_tokens
-            with store.open_input_file(path) as file:
-                data = file.read_at(block_tokens * id_bytes, first * id_bytes)
+        for row, number, data in read(batch, block_tokens * id_bytes):
             ids = np.frombuffer(data, f"<u{id_bytes}", len(data) // id_bytes)
-            ends = pa.array([first + np.flatnonzero(ids == end_id)], pa.list_(pa.int64()))
-            yield batch.slice(index, 1).append_column("ends", ends)
+            ends = number * block_tokens + np.flatnonzero(ids == end_id)
+            file = batch.select(["path", "length"]).slice(row, 1).to_pydict()
+            yield pa.record_batch(file | {"block": [number], "ends": [ends]}, _SEARCHED)
 
 
 def _write(

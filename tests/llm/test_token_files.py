@@ -1,6 +1,7 @@
 """Counting tokens in flat files, against splitting the files whole."""
 
 import random
+import uuid
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,25 @@ def plain_counts(name, ids, stray):
     return [(name, n, a + 1, b - a - 1, b < len(ids)) for n, (a, b) in enumerate(bounds)]
 
 
-@pytest.mark.parametrize("id_bytes, block_tokens", [(2, 1), (4, 7), (2, 1000)])
-def test_documents_are_stitched_across_blocks(spark, strained, tmp_path, id_bytes, block_tokens):
+def local(spark, folder):
+    return str(folder)
+
+
+def mounted(spark, folder):
+    """The folder under a name that only Hadoop's file systems can resolve."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./tokens"
+    spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    return f"viewfs://{table}/tokens"
+
+
+@pytest.mark.parametrize(
+    "store, id_bytes, block_tokens",
+    [(local, 2, 1), (local, 4, 7), (local, 2, 1000), (mounted, 4, 7)],
+)
+def test_documents_are_stitched_across_blocks(
+    spark, strained, tmp_path, store, id_bytes, block_tokens
+):
     # Made-up ids. Two files are cut off on purpose, in the middle of an id.
     drawn = random.Random(1).choices([END, 0, 0xFF00, 0x00C0], [1, 4, 4, 4], k=300)
     files = {
@@ -40,7 +58,8 @@ def test_documents_are_stitched_across_blocks(spark, strained, tmp_path, id_byte
     for name, (ids, stray) in files.items():
         (tmp_path / name).write_bytes(np.array(ids, f"<u{id_bytes}").tobytes() + stray)
     (tmp_path / "_unfinished-lost.bin").write_bytes(b"\0" * 8)
-    found = count_tokens(spark, str(tmp_path), END, id_bytes=id_bytes, block_tokens=block_tokens)
+    folder = store(spark, tmp_path)
+    found = count_tokens(spark, folder, END, id_bytes=id_bytes, block_tokens=block_tokens)
     expected = [row for name, content in files.items() for row in plain_counts(name, *content)]
     assert sorted((Path(row.path).name, *row[1:]) for row in found.collect()) == sorted(expected)
 
