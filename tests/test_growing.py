@@ -68,13 +68,24 @@ def test_trees_errors_and_importances_equal_those_of_spark_ml(table, monkeypatch
 
 
 def test_models_that_grow_side_by_side_share_their_passes(spark, table):
-    settings = TreeSettings(depth=2, trees=15)
+    settings, alone = TreeSettings(depth=2, trees=15), {}
     with examples(table) as data:
-        alone = data.grow(LabelModel("c", data.encoder.names), settings)
+        data.grow(LabelModel("c", FEATURES), TreeSettings(trees=1))
+        with counted_jobs(spark) as in_turn:
+            for label in ("tst", "c"):
+                alone[label] = data.grow(LabelModel(label, data.encoder.names), settings)
         with counted_jobs(spark) as jobs:
             together = data.per_label(lambda blank: data.grow(blank, settings))
-    assert together["c"] == alone
-    assert 30 <= len(jobs) < 40
+    assert together == alone
+    assert 15 < len(jobs) < 2 / 3 * len(in_turn) <= 40
+
+
+def test_one_pass_often_settles_two_levels(spark, table):
+    with examples(table) as data:
+        model = data.grow(LabelModel("tst", FEATURES), TreeSettings(trees=1))
+        with counted_jobs(spark) as jobs:
+            data.grow(model, TreeSettings(depth=2, trees=20))
+    assert 20 < len(jobs) < 32
 
 
 def test_inputs_with_very_many_values_are_cut_at_their_quantiles(spark):
