@@ -1,8 +1,18 @@
 """The modelling jobs must not read their rows again for every tree, block or feature."""
 
-from heatfeat.models import early_stopping
-from heatfeat.models.boosting import LabelModel
+import pytest
+
+from heatfeat.models import early_stopping, validation
+from heatfeat.models.boosting import LabelModel, TreeSettings, fit_models
 from heatfeat.models.trees import Tree
+from tests.fits import counted_jobs, made_up_table
+
+STUMPS = TreeSettings(depth=1, trees=300)
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    return made_up_table(spark)
 
 
 def test_a_model_is_cut_back_without_its_rows():
@@ -10,3 +20,10 @@ def test_a_model_is_cut_back_without_its_rows():
     model = LabelModel("c", [], [trees[:3], trees[3:6], trees[6:]])
     assert early_stopping.cut_back(model, 3).blocks == [trees[:3]]
     assert early_stopping.cut_back(model, 5).blocks == [trees[:3], trees[3:5]]
+
+
+def test_a_backtest_takes_no_pass_per_stump(spark, table):
+    dated = table.selectExpr("*", "make_date(2023, int(3 + nplv % 2), 1) AS plavka_vr_kon")
+    with counted_jobs(spark) as jobs:
+        assert validation.monthly_backtest(dated, lambda it: fit_models(it, STUMPS)).count() == 450
+    assert 0 < len(jobs) < STUMPS.trees / 2
