@@ -27,3 +27,10 @@ def test_a_backtest_takes_no_pass_per_stump(spark, table):
     with counted_jobs(spark) as jobs:
         assert validation.monthly_backtest(dated, lambda it: fit_models(it, STUMPS)).count() == 450
     assert 0 < len(jobs) < STUMPS.trees / 2
+
+
+def test_folds_take_no_pass_per_stump(spark, table):
+    with counted_jobs(spark) as jobs:
+        scored = validation.score_out_of_fold(table, lambda it: fit_models(it, STUMPS), folds=2)
+    assert scored.count() == table.count()
+    assert 0 < len(jobs) < STUMPS.trees / 2
