@@ -1,8 +1,10 @@
 """Asking whether a way of fitting, a set of features, or a single feature earns its place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from heatfeat.concurrency import run_each
 from heatfeat.evaluation.folds import SEED
 from heatfeat.evaluation.metrics import hit_summary, judge
 from heatfeat.features.table import model_inputs
+from heatfeat.models.bins import Batch, in_batches
 from heatfeat.models.boosting import HeatModels, fits_at_once
 from heatfeat.models.encoding import INPUTS
+from heatfeat.models.growing import totals
+from heatfeat.models.trees import Tree, add_up, comparing
 from heatfeat.models.tuning import FINISHED, Tuned, winner
 from heatfeat.models.validation import Fit, cross_validate
 from heatfeat.operators.frames import small_frame, union_all
@@ -83,21 +88,37 @@ def permutation_scores(models: HeatModels, held_out: DataFrame) -> DataFrame:
     neighbours = seated.selectExpr(
         "(circle_before + 1) % circle_total AS circle_before", f"{INPUTS} AS borrowed"
     )
-    owners = f"array({', '.join(str(names.index(slot.feature)) for slot in slots)})"
-    mixed = f"transform({INPUTS}, (own, at) -> IF({owners}[at] = shuffled, borrowed[at], own))"
-    variants = (
-        seated.join(neighbours, "circle_before")
-        .withColumn("shuffled", F.explode(F.sequence(F.lit(-1), F.lit(len(names) - 1))))
-        .selectExpr("shuffled", *LABELS, f"{mixed} AS {INPUTS}")
+    pairs = seated.join(neighbours, "circle_before").select(
+        F.concat(INPUTS, "borrowed"), F.array(*LABELS), F.lit(1)
     )
-    summaries = hit_summary(judge(models.score_inputs(variants)), ["shuffled"])
-    base, *errors = sorted(summaries.collect())
+    owned = [{at for at, slot in enumerate(slots) if slot.feature == name} for name in names]
+    errors = partial(_shuffled_errors, [models.by_label[it].trees for it in LABELS], owned)
     rows = []
-    for label in LABELS:
-        before, after = base[f"{label}_mae"], [row[f"{label}_mae"] for row in errors]
+    for label, sums in zip(LABELS, totals(pairs.rdd.mapPartitions(in_batches), errors)):
+        before, *after = (sums[1:] / sums[0]).tolist()
         ranked = sorted(zip(names, after), key=lambda it: (before - it[1], it[0]))
         rows += [
             (label, name, before, error, error - before, rank)
             for rank, (name, error) in enumerate(ranked, start=1)
         ]
     return small_frame(held_out.sparkSession, rows, PERMUTATION_SCORES)
+
+
+def _shuffled_errors(
+    models: Sequence[Sequence[Tree]], features: Sequence[set[int]], batch: Batch
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Per label: the rows, their summed errors, and those with each feature's inputs borrowed.
+
+    Only the trees that split on a feature can change with it, so only they are asked again.
+    """
+    inputs, labels, _ = batch
+    (own, borrowed), rows = np.split(inputs, 2), labels.shape[1]
+    for number, trees in enumerate(models):
+        residuals = labels[number] - add_up(trees, comparing(own), rows)
+        sums = [rows, np.abs(residuals).sum()]
+        for places in features:
+            mixed = [(borrowed if at in places else own)[at] for at in range(len(own))]
+            touched = [tree for tree in trees if any(it.place in places for it in tree.splits)]
+            shift = add_up(touched, comparing(mixed), rows) - add_up(touched, comparing(own), rows)
+            sums.append(np.abs(residuals - shift).sum())
+        yield number, np.array(sums)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from heatfeat.models import early_stopping, validation
+from heatfeat.models import early_stopping, studies, validation
 from heatfeat.models.boosting import LabelModel, TreeSettings, fit_models
 from heatfeat.models.trees import Tree
 from tests.fits import counted_jobs, made_up_table
@@ -34,3 +34,16 @@ def test_folds_take_no_pass_per_stump(spark, table):
         scored = validation.score_out_of_fold(table, lambda it: fit_models(it, STUMPS), folds=2)
     assert scored.count() == table.count()
     assert 0 < len(jobs) < STUMPS.trees / 2
+
+
+def test_shuffled_errors_need_no_scored_copy_per_feature(table, monkeypatch):
+    models, pair = fit_models(table, TreeSettings(trees=4)), table.where("nplv IN (1, 2)")
+    swapped = pair.drop("smooth").join(pair.selectExpr("3 - nplv AS nplv", "smooth"), "nplv")
+    expected = [
+        sum(abs(row.tst - row.pred_tst) for row in models.score(rows).collect()) / 2
+        for rows in (pair, swapped)
+    ]
+    monkeypatch.delattr(type(models), "score_inputs")
+    found = {it[:2]: it for it in studies.permutation_scores(models, pair).collect()}
+    assert list(found["tst", "smooth"][2:4]) == pytest.approx(expected)
+    assert found["tst", "smooth"].importance != 0 == found["tst", "constant"].importance
