@@ -1,13 +1,16 @@
 """The modelling jobs must not read their rows again for every tree, block or feature."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from heatfeat.models import early_stopping, studies, validation
+from heatfeat.models import early_stopping, growing, studies, tuning, validation
 from heatfeat.models.boosting import LabelModel, TreeSettings, fit_models
 from heatfeat.models.trees import Tree
 from tests.fits import counted_jobs, made_up_table
 
 STUMPS = TreeSettings(depth=1, trees=300)
+SHORT = early_stopping.StoppingRule(patience=2, max_trees=6)
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +18,12 @@ def table(spark):
     return made_up_table(spark)
 
 
+@pytest.fixture
+def binnings(monkeypatch):
+    monkeypatch.setattr(growing, "find_grid", Mock(wraps=growing.find_grid))
+    return growing.find_grid
+
+
 def test_a_model_is_cut_back_without_its_rows():
     trees = [Tree([], [float(value)]) for value in range(7)]
     model = LabelModel("c", [], [trees[:3], trees[3:6], trees[6:]])
@@ -47,3 +56,10 @@ def test_shuffled_errors_need_no_scored_copy_per_feature(table, monkeypatch):
     found = {it[:2]: it for it in studies.permutation_scores(models, pair).collect()}
     assert list(found["tst", "smooth"][2:4]) == pytest.approx(expected)
     assert found["tst", "smooth"].importance != 0 == found["tst", "constant"].importance
+
+
+def test_a_search_bins_its_rows_once_for_all_trials_and_once_for_the_winners(table, binnings):
+    settings = [TreeSettings(depth, trees=2) for depth in (1, 2)]
+    tuned = tuning.fit_tuned_models(table, tuning.Search(settings, (), SHORT))
+    assert [len(trials) for trials in tuned.trials.values()] == [2, 2]
+    assert binnings.call_count == 2
