@@ -63,3 +63,10 @@ def test_a_search_bins_its_rows_once_for_all_trials_and_once_for_the_winners(tab
     tuned = tuning.fit_tuned_models(table, tuning.Search(settings, (), SHORT))
     assert [len(trials) for trials in tuned.trials.values()] == [2, 2]
     assert binnings.call_count == 2
+
+
+def test_feature_subsets_are_tried_on_the_same_binned_rows(table, binnings):
+    search = tuning.Search([TreeSettings(trees=2)], (0.99, 0.5), SHORT)
+    kept = tuning.select_features(table, search).where("selected").collect()
+    assert {("tst", "smooth"), ("c", "smooth")} <= {row[:2] for row in kept}
+    assert binnings.call_count == 1
