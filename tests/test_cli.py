@@ -47,8 +47,8 @@ def test_the_help_lists_every_job(capsys):
 
 def test_jobs_run_on_loaded_files_by_database_name_or_folder(spark, csv_folder, tmp_path, capsys):
     lake, run = str(tmp_path / "lake"), ["--out-dir", str(tmp_path), "--run-name", "first"]
-    main(["load_csv_folder", csv_folder, "--database", "from_files", "--location", lake])
-    main(["make_submission", "database:from_files", *run, *SEARCH])
+    main(["load_csv_folder", csv_folder, "--database", "cli_files", "--location", lake])
+    main(["make_submission", "database:cli_files", *run, *SEARCH])
     assert (tmp_path / "first" / "first.csv").read_text() == SUBMISSION
     main(["validate_tables", lake])
     main(["sql_text_query", lake, "--query", "SELECT sum(tst) FROM target_train"])
