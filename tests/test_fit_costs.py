@@ -70,3 +70,9 @@ def test_feature_subsets_are_tried_on_the_same_binned_rows(table, binnings):
     kept = tuning.select_features(table, search).where("selected").collect()
     assert {("tst", "smooth"), ("c", "smooth")} <= {row[:2] for row in kept}
     assert binnings.call_count == 1
+
+
+def test_equal_models_of_both_labels_take_one_pass_per_level_at_most(spark, table):
+    with counted_jobs(spark) as jobs:
+        fit_models(table, TreeSettings(depth=2, trees=25))
+    assert 25 < len(jobs) < 75
