@@ -1,5 +1,6 @@
 """The modelling jobs must not read their rows again for every tree, block or feature."""
 
+import pickle
 from unittest.mock import Mock
 
 import pytest
@@ -76,3 +77,15 @@ def test_equal_models_of_both_labels_take_one_pass_per_level_at_most(spark, tabl
     with counted_jobs(spark) as jobs:
         fit_models(table, TreeSettings(depth=2, trees=25))
     assert 25 < len(jobs) < 75
+
+
+def test_histograms_stay_on_the_cluster(table, monkeypatch):
+    def measured(*arguments):
+        found = totals(*arguments)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    totals, sizes = growing.totals, []
+    monkeypatch.setattr(growing, "totals", measured)
+    fit_models(table, TreeSettings(depth=2, trees=3))
+    assert 0 < max(sizes) < 1_000
