@@ -89,3 +89,9 @@ def test_histograms_stay_on_the_cluster(table, monkeypatch):
     monkeypatch.setattr(growing, "totals", measured)
     fit_models(table, TreeSettings(depth=2, trees=3))
     assert 0 < max(sizes) < 1_000
+
+
+def test_later_blocks_use_the_rows_as_binned_for_the_first(table, binnings):
+    errors = early_stopping.evaluation_errors(table, table, TreeSettings(trees=2), SHORT)
+    assert [len(curve) for curve in errors.values()] == [6, 6]
+    assert binnings.call_count == 1
