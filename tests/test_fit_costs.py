@@ -3,11 +3,15 @@
 import pickle
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from heatfeat.models import early_stopping, growing, studies, tuning, validation
-from heatfeat.models.boosting import LabelModel, TreeSettings, fit_models
-from heatfeat.models.trees import Tree
+from heatfeat.models import bins, early_stopping, encoding, growing, studies, tuning, validation
+from heatfeat.models.boosting import LabelModel, TreeSettings, examples, fit_models
+from heatfeat.models.encoding import INPUTS, Encoder
+from heatfeat.models.trees import Split, Tree, comparing
+from heatfeat.settings import overridden
 from tests.fits import counted_jobs, made_up_table
 
 STUMPS = TreeSettings(depth=1, trees=300)
@@ -95,3 +99,97 @@ def test_later_blocks_use_the_rows_as_binned_for_the_first(table, binnings):
     errors = early_stopping.evaluation_errors(table, table, TreeSettings(trees=2), SHORT)
     assert [len(curve) for curve in errors.values()] == [6, 6]
     assert binnings.call_count == 1
+
+
+def test_a_backtest_turns_no_inputs_into_python_rows(table, monkeypatch):
+    def watched(rows):
+        columns.update(rows.columns)
+        return as_rdd(rows)
+
+    columns, as_rdd = set(), type(table).rdd.func
+    monkeypatch.setattr(type(table), "rdd", property(watched))
+    dated = table.selectExpr("*", "make_date(2023, int(3 + nplv % 2), 1) AS plavka_vr_kon")
+    assert validation.monthly_backtest(dated, lambda it: fit_models(it, STUMPS)).count() == 450
+    assert columns and INPUTS not in columns
+
+
+def test_batches_do_not_depend_on_how_the_rows_travel(spark):
+    rows = spark.range(70_000, numPartitions=2).selectExpr(
+        "array(id / 7, id % 3)", "array(id / 2, 1D)", "1 + id % 2"
+    )
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1_500}):
+        found = bins.read_batches(rows).collect()
+    np.testing.assert_equal(found, rows.rdd.mapPartitions(bins.in_batches).collect())
+    with pytest.raises(Exception, match="labels must be finite"):
+        bins.read_batches(spark.sql("SELECT array(1D), array(1D, NULL), 1")).count()
+
+
+def test_a_fold_writes_no_copy_of_its_encoded_rows(table, monkeypatch):
+    def watched(writer, path):
+        write(writer, path)
+        columns.update(table.sparkSession.read.parquet(path).columns)
+
+    columns, write = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    scored = validation.score_out_of_fold(table, lambda it: fit_models(it, STUMPS), folds=2)
+    assert scored.count() == table.count()
+    assert "pred_tst" in columns and INPUTS not in columns
+
+
+@pytest.mark.parametrize("count", [1, 4, 65])
+def test_histograms_take_no_separate_sweeps_for_rows_and_residuals(monkeypatch, count):
+    draw, rows = np.random.default_rng(1), 500
+    lanes = draw.integers(bins.BINS, size=(4, rows), dtype=np.uint8)
+    weights, residuals = draw.choice([1.0, 1.0, 3.0], rows), draw.normal(size=rows)
+    groups, expected = draw.integers(count, size=rows), np.zeros((count, 3, 4, bins.BINS))
+    for (lane, row), value in np.ndenumerate(lanes):
+        expected[groups[row], :, lane, value] += 1, weights[row], weights[row] * residuals[row]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    found = bins.histograms((lanes, None, weights), residuals, groups, count)
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+    assert all(len(call.args[0]) < rows for call in np.bincount.call_args_list)
+
+
+def test_a_feature_subset_counts_only_its_own_lanes():
+    grid, values = bins.Grid([np.arange(31.0)] * 6), np.arange(32.0)
+    batch = grid.pack((np.tile(values, (6, 1)), values[None], np.ones(32)))
+    rules = growing.Limits([5], 1, 0.0), growing.Step(1, 1)
+    level = growing._Level(0, Tree([], [0.0]), [0], *rules)
+    ((_, counted),) = growing._count_levels(grid, [level], [(0, [])], batch, [values])
+    assert counted[0, 0].sum(1).tolist() == [32, 32, 0, 0, 32, 32]
+    (leaves, split), _, _ = growing._choose_splits(grid, counted, *rules)
+    assert (leaves, split[:2]) == ([7.5, 23.5], (5, 15.0))
+
+
+def test_a_further_block_of_stumps_reads_no_row(spark, table):
+    settings = TreeSettings(depth=1, trees=20)
+    with examples(table) as data:
+        first = data.grow(LabelModel("tst", data.encoder.names), settings)
+        with counted_jobs(spark) as jobs:
+            continued = data.grow(first, settings)
+        with counted_jobs(spark) as recount:
+            afresh = data.grow(first, settings)
+    assert (len(jobs), len(recount)) == (0, 1)
+    for one, other in zip(continued.trees, afresh.trees, strict=True):
+        assert [it[:3] for it in one.splits] == [it[:3] for it in other.splits]
+        assert one.values == pytest.approx(other.values, abs=1e-9)
+
+
+@pytest.mark.parametrize("per_scan, scans", [(32, 1), (2, 3)])
+def test_one_scan_gives_a_features_mean_and_gaps(spark, table, monkeypatch, per_scan, scans):
+    monkeypatch.setattr(encoding, "FEATURES_PER_SCAN", per_scan)
+    monkeypatch.setattr(encoding, "_effects", Mock())
+    with counted_jobs(spark) as one_scan:
+        means = encoding._means(table)
+    with counted_jobs(spark) as jobs:
+        encoder = Encoder.fit(table)
+    assert (list(encoder.fill_values.items()), encoder.flagged) == (list(means.items()), ["gappy"])
+    assert len(jobs) == scans * len(one_scan)
+
+
+@pytest.mark.parametrize("splits, size", [(3, 1), (255, 1), (256, 2)])
+def test_leaf_numbers_take_no_more_bytes_than_the_tree_needs(splits, size):
+    values = np.arange(splits + 1.0)
+    tree = Tree([Split(leaf, 0, leaf + 0.5, 1.0) for leaf in range(splits)], list(-values))
+    assert tree.leaves(comparing([values])).itemsize == size
+    assert tree.predict(comparing([values])).tolist() == tree.values
