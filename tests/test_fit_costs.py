@@ -193,3 +193,11 @@ def test_leaf_numbers_take_no_more_bytes_than_the_tree_needs(splits, size):
     tree = Tree([Split(leaf, 0, leaf + 0.5, 1.0) for leaf in range(splits)], list(-values))
     assert tree.leaves(comparing([values])).itemsize == size
     assert tree.predict(comparing([values])).tolist() == tree.values
+
+
+def test_encoded_rows_are_shuffled_once(table, monkeypatch):
+    monkeypatch.setattr("heatfeat.models.boosting.MAX_PARTITION_ROWS", 600)
+    with examples(table) as data:
+        plan = data.rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert dict(data.rows.groupBy(WEIGHT).count().collect()) == {1: 771, 3: 129}
