@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from heatfeat.functions.statistics import WEIGHT
 from heatfeat.models import bins, early_stopping, encoding, growing, studies, tuning, validation
 from heatfeat.models.boosting import LabelModel, TreeSettings, examples, fit_models
 from heatfeat.models.encoding import INPUTS, Encoder
@@ -201,3 +202,20 @@ def test_encoded_rows_are_shuffled_once(table, monkeypatch):
         plan = data.rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
         assert dict(data.rows.groupBy(WEIGHT).count().collect()) == {1: 771, 3: 129}
+
+
+def test_a_search_and_its_refit_hand_each_row_to_python_once(table, monkeypatch):
+    def counted(rows):
+        return read(rows).map(lambda batch: handed.add(int(batch[2].sum())) or batch)
+
+    read, handed = bins.read_batches, table.sparkSession.sparkContext.accumulator(0)
+    monkeypatch.setattr("heatfeat.models.boosting.read_batches", counted)
+    tuning.Search([TreeSettings(depth=1, trees=2)], (), SHORT).fit(table)
+    assert handed.value == table.count()
+
+
+def test_each_side_of_a_split_gets_the_batches_of_its_own_rows(table):
+    with examples(table) as data:
+        for part in (data, *data.split()):
+            alone = bins.read_batches(part.rows.selectExpr(INPUTS, "array(tst, c)", WEIGHT))
+            np.testing.assert_equal(part._batches().collect(), alone.collect())
