@@ -1,5 +1,6 @@
 """The modelling jobs must not read their rows again for every tree, block or feature."""
 
+import gc
 import pickle
 from unittest.mock import Mock
 
@@ -219,3 +220,13 @@ def test_each_side_of_a_split_gets_the_batches_of_its_own_rows(table):
         for part in (data, *data.split()):
             alone = bins.read_batches(part.rows.selectExpr(INPUTS, "array(tst, c)", WEIGHT))
             np.testing.assert_equal(part._batches().collect(), alone.collect())
+
+
+def test_a_worker_searches_a_pass_for_garbage_but_not_its_libraries(spark):
+    def searched(_):
+        own = []
+        tracked = set(map(id, gc.get_objects()))
+        yield 0, np.array([id(own) in tracked, id(vars(np)) in tracked], int)
+
+    (found,) = growing.totals(spark.sparkContext.range(2, numSlices=2), searched)
+    assert found.tolist() == [2, 0]
