@@ -230,3 +230,12 @@ def test_a_worker_searches_a_pass_for_garbage_but_not_its_libraries(spark):
 
     (found,) = growing.totals(spark.sparkContext.range(2, numSlices=2), searched)
     assert found.tolist() == [2, 0]
+
+
+def test_feature_subsets_read_the_cross_tables_once_per_distinct_split(table, monkeypatch):
+    monkeypatch.setattr(growing, "_overlap", Mock(wraps=growing._overlap))
+    with examples(table) as data:
+        subsets = data.encoder.names, ["smooth", "coarse"]
+        models = [data.grow(LabelModel("tst", features), STUMPS) for features in subsets]
+    splits = [it[1:3] for model in models for tree in model.trees for it in tree.splits]
+    assert growing._overlap.call_count == len(set(splits)) < len(splits) / 4
