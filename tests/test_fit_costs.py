@@ -239,3 +239,16 @@ def test_feature_subsets_read_the_cross_tables_once_per_distinct_split(table, mo
         models = [data.grow(LabelModel("tst", features), STUMPS) for features in subsets]
     splits = [it[1:3] for model in models for tree in model.trees for it in tree.splits]
     assert growing._overlap.call_count == len(set(splits)) < len(splits) / 4
+
+
+def test_numeric_features_pass_the_category_joins_as_arrays(table, either_route):
+    graded = table.selectExpr("*", "nullif(string(nplv % 3), '0') AS grade")
+    graded = graded.withMetadata("grade", {"extractor": "made_up"})
+    encoded = Encoder.fit(graded).encode(graded)
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "smooth" not in plan.partition("Join")[0]
+    inputs = dict(encoded.select("nplv", INPUTS).collect())
+    for row in graded.collect():
+        assert row.smooth in inputs[row.nplv][:5]
+        assert any(inputs[row.nplv][5:9]) == (row.grade is not None)
+        assert inputs[row.nplv][9:] == [row.gappy is None, row.grade is None]
