@@ -12,6 +12,7 @@ from heatfeat.functions.statistics import WEIGHT
 from heatfeat.models import bins, early_stopping, encoding, growing, studies, tuning, validation
 from heatfeat.models.boosting import LabelModel, TreeSettings, examples, fit_models
 from heatfeat.models.encoding import INPUTS, Encoder
+from heatfeat.models.queries import baseline_models
 from heatfeat.models.trees import Split, Tree, comparing
 from heatfeat.settings import overridden
 from tests.fits import counted_jobs, made_up_table
@@ -252,3 +253,10 @@ def test_numeric_features_pass_the_category_joins_as_arrays(table, either_route)
         assert row.smooth in inputs[row.nplv][:5]
         assert any(inputs[row.nplv][5:9]) == (row.grade is not None)
         assert inputs[row.nplv][9:] == [row.gappy is None, row.grade is None]
+
+
+def test_baseline_heats_are_scored_once_for_hit_rate_and_predictions(spark, table, monkeypatch):
+    monkeypatch.setattr("heatfeat.models.queries._training_table", lambda *_: table)
+    predictions = baseline_models(spark, "unread", settings=STUMPS)
+    assert "ArrowEvalPython" not in predictions._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.nplv for row in predictions.dropna().collect()) == list(range(0, 900, 5))
