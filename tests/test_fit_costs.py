@@ -260,3 +260,14 @@ def test_baseline_heats_are_scored_once_for_hit_rate_and_predictions(spark, tabl
     predictions = baseline_models(spark, "unread", settings=STUMPS)
     assert "ArrowEvalPython" not in predictions._jdf.queryExecution().executedPlan().toString()
     assert sorted(row.nplv for row in predictions.dropna().collect()) == list(range(0, 900, 5))
+
+
+def test_histograms_count_further_copies_only_where_rows_repeat(monkeypatch):
+    lanes, expected = np.array([[0, 0, 31], [1, 2, 2]], np.uint8), np.zeros((2, 3, 2, bins.BINS))
+    groups, residuals = np.array([0, 1, 1]), np.array([0.5, -2.0, 4.0])
+    for (lane, row), value in np.ndenumerate(lanes):
+        expected[groups[row], :, lane, value] += 1, 1, residuals[row]
+    monkeypatch.setattr(np, "bincount", Mock(wraps=np.bincount))
+    found = bins.histograms((lanes, None, np.ones(3)), residuals, groups, 2)
+    np.testing.assert_equal(found, expected)
+    assert np.bincount.call_count == 0
