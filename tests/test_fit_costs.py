@@ -271,3 +271,14 @@ def test_histograms_count_further_copies_only_where_rows_repeat(monkeypatch):
     found = bins.histograms((lanes, None, np.ones(3)), residuals, groups, 2)
     np.testing.assert_equal(found, expected)
     assert np.bincount.call_count == 0
+
+
+def test_only_the_first_pass_of_a_worker_counts_its_frozen_objects(monkeypatch):
+    tracked, collector = [None] * growing.LIBRARY_OBJECTS, Mock()
+    collector.get_objects.return_value = tracked
+    collector.get_freeze_count.side_effect = lambda: growing.LIBRARY_OBJECTS - len(tracked)
+    collector.freeze.side_effect = tracked.clear
+    monkeypatch.setattr(growing, "gc", collector)
+    for _ in range(3):
+        growing._freeze_libraries()
+    assert (collector.freeze.call_count, collector.get_freeze_count.call_count) == (1, 1)
