@@ -2,6 +2,7 @@
 
 import gc
 import pickle
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -15,6 +16,7 @@ from heatfeat.models.encoding import INPUTS, Encoder
 from heatfeat.models.queries import baseline_models
 from heatfeat.models.trees import Split, Tree, comparing
 from heatfeat.settings import overridden
+from heatfeat.sources.storage import materialize
 from tests.fits import counted_jobs, made_up_table
 
 STUMPS = TreeSettings(depth=1, trees=300)
@@ -282,3 +284,21 @@ def test_only_the_first_pass_of_a_worker_counts_its_frozen_objects(monkeypatch):
     for _ in range(3):
         growing._freeze_libraries()
     assert (collector.freeze.call_count, collector.get_freeze_count.call_count) == (1, 1)
+
+
+def test_a_wide_table_is_encoded_by_methods_that_the_jvm_compiles(spark, table):
+    features = [
+        (table.gappy + number).alias(f"x{number:02d}", metadata={"extractor": "made_up"})
+        for number in range(78)
+    ]
+    wide = materialize(table.select("nplv", "tst", "c", *features))
+    encoder = Encoder.fit(wide)
+    encoded = encoder.encode(wide)
+    inputs = {row.nplv: row[INPUTS] for row in encoded.collect()}
+    for nplv, _, _, *values in wide.collect():
+        is_missing = values[0] is None
+        filled = encoder.fill_values.values() if is_missing else values
+        assert inputs[nplv] == [*filled, *[is_missing] * len(features)]
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    code = debug.codegenString(encoded._jdf.queryExecution().executedPlan())
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
